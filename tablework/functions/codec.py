@@ -1,6 +1,5 @@
 """Converting between Spark types and tagged values, at any depth, as a schema dictates."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -8,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablework.functions import json_text, prefixed, tagged
-from tablework.functions.encoding import from_base64, to_base64
+from tablework.functions.encoding import from_base64
+
+_OMIT_NULLS = {"ignoreNullFields": "true"}
 
 
 def encode(value: Column, data_type: T.DataType, prefix_types: bool = False) -> Column:
@@ -17,60 +18,56 @@ def encode(value: Column, data_type: T.DataType, prefix_types: bool = False) ->
     Raises TypeError for a type without a tagged form. With ``prefix_types``, doubles and instants
     are allowed too and become prefixed bytes.
     """
+    return F.to_json(_tagged(value, data_type, prefix_types), _OMIT_NULLS)
+
+
+def encode_members(value: Column, schema: T.StructType, prefix_types: bool = False) -> Column:
+    """A struct as the text of a JSON object with one tagged member per field, in field order."""
+    return F.to_json(_tagged_fields(value, schema, prefix_types), _OMIT_NULLS)
+
+
+def encode_binary_set(values: Column) -> Column:
+    """The distinct non-null members of an array of bytes, tagged BS."""
+    members = F.sort_array(F.array_distinct(F.array_compact(values)))
+    return F.to_json(F.named_struct(F.lit("BS"), members))
+
+
+def _tagged(value: Column, data_type: T.DataType, prefix_types: bool) -> Column:
+    """A struct with one field per possible tag, of which exactly one is not null."""
 
     def inner(part: Column, part_type: T.DataType) -> Column:
-        return encode(part, part_type, prefix_types)
+        return _tagged(part, part_type, prefix_types)
 
     match data_type:
-        case T.StringType():
-            text = tagged.of_text(value)
+        case T.StringType() | T.NullType():
+            tag, content = "S", value
         case T.IntegralType() | T.DecimalType():
-            text = tagged.of_number(value)
+            tag, content = "N", tagged.digits(value)
         case T.BooleanType():
-            text = _between('{"BOOL":', value.cast("string"), "}")
+            tag, content = "BOOL", value
         case T.BinaryType():
-            text = _between('{"B":"', to_base64(value), '"}')
+            tag, content = "B", value
         case T.DoubleType() if prefix_types:
-            text = inner(prefixed.of_float(value), T.BinaryType())
+            tag, content = "B", prefixed.of_float(value)
         case T.TimestampType() if prefix_types:
-            text = inner(prefixed.of_instant(value), T.BinaryType())
-        case T.ArrayType():
-            elements = F.transform(value, lambda element: inner(element, data_type.elementType))
-            text = _between('{"L":[', F.array_join(elements, ","), "]}")
+            tag, content = "B", prefixed.of_instant(value)
+        case T.ArrayType(elementType=element_type):
+            tag, content = "L", F.transform(value, lambda part: inner(part, element_type))
         case T.StructType():
-            members = encode_members(value, data_type, prefix_types)
-            text = F.when(value.isNotNull(), _between('{"M":', members, "}"))
-        case T.MapType(keyType=T.StringType()):
-            members = F.transform(
-                F.map_entries(value),
-                lambda entry: F.concat(
-                    _quoted(entry["key"]), F.lit(":"), inner(entry["value"], data_type.valueType)
-                ),
-            )
-            text = _between('{"M":{', F.array_join(members, ","), "}}")
-        case T.NullType():
-            text = value.cast("string")
+            tag, content = "M", _tagged_fields(value, data_type, prefix_types)
+        case T.MapType(keyType=T.StringType(), valueType=value_type):
+            tag, content = "M", F.transform_values(value, lambda _, part: inner(part, value_type))
         case _:
             raise TypeError(f"{data_type.simpleString()} has no tagged form")
-    return F.coalesce(text, F.lit(tagged.NULL))
+    return F.named_struct(F.lit(tag), content, F.lit("NULL"), F.when(value.isNull(), True))
 
 
-def encode_members(value: Column, schema: T.StructType, prefix_types: bool = False) -> Column:
-    """A struct as the text of a JSON object with one tagged member per field, in field order."""
-    members = (
-        F.concat(
-            F.lit(json.dumps(field.name, ensure_ascii=False) + ":"),
-            encode(value[field.name], field.dataType, prefix_types),
-        )
+def _tagged_fields(value: Column, schema: T.StructType, prefix_types: bool) -> Column:
+    fields = (
+        _tagged(value[field.name], field.dataType, prefix_types).alias(field.name)
         for field in schema
     )
-    return _between("{", F.concat_ws(",", *members), "}")
-
-
-def encode_binary_set(values: Column) -> Column:
-    """The distinct non-null members of an array of bytes, tagged BS."""
-    members = F.sort_array(F.array_distinct(F.array_compact(F.transform(values, to_base64))))
-    return F.to_json(F.named_struct(F.lit("BS"), members))
+    return F.when(value.isNotNull(), F.struct(*fields))
 
 
 def decode(parsed: Column, data_type: T.DataType) -> Column:
@@ -123,14 +120,6 @@ def decode_binary_set(parsed: Column) -> Column:
     return F.transform(members, lambda member: _using(json_text.string_at(member), from_base64))
 
 
-def _between(opening: str, text: Column, closing: str) -> Column:
-    return F.concat(F.lit(opening), text, F.lit(closing))
-
-
-def _quoted(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
-
 def _using(value: Column, build: Callable[[Column], Column]) -> Column:
     """``build(value)`` with ``value`` evaluated once, so that cost does not double per level."""
     return F.get(F.transform(F.array(value), lambda bound: build(bound)), 0)

@@ -31,7 +31,7 @@ def typed_field_sql(field: str, data_type: str) -> str:
     spelling = _SPELLINGS.get(data_type.partition("(")[0])
     if spelling is None:
         raise ValueError(f"delimited text cannot be read as {data_type}")
-    return rf"try_cast(regexp_extract({field}, r'\A *({spelling}) *\z', 1) AS {data_type})"
+    return rf"IF({field} RLIKE r'\A *{spelling} *\z', try_cast({field} AS {data_type}), NULL)"
 
 
 def csv_fields(line: Column, separator: str = ";") -> Column:

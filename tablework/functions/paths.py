@@ -1,7 +1,8 @@
 """Slash-separated paths and object keys. Nothing is decoded or trimmed, and case matters."""
 
-import re
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ IMAGE_SUFFIXES = (".jpg", ".jpeg", ".png", ".gif", ".webp", ".bmp")
 
 def ends_with_any(path: Column, suffixes: Iterable[str]) -> Column:
     """Whether ``path`` ends in one of the literal ``suffixes``."""
-    return path.rlike(rf"(?:{'|'.join(map(re.escape, suffixes))})\z")
+    return reduce(operator.or_, (F.endswith(path, F.lit(suffix)) for suffix in suffixes))
 
 
 def file_name(path: Column) -> Column:

@@ -36,11 +36,15 @@ def has_prefix(data: Column) -> Column:
 def to_float(data: Column, finite_only: bool = False) -> Column:
     """The double that bytes stand for, or null. ``finite_only`` refuses words such as ``NaN``."""
     spelling = _FINITE if finite_only else f"{_FINITE}|{_NOT_FINITE}"
-    pattern = rf"\A{FLOAT_PREFIX}({spelling})\z"
-    return F.regexp_extract(utf8_text(data), pattern, 1).try_cast("double")
+    return _after_prefix(data, FLOAT_PREFIX, spelling).try_cast("double")
 
 
 def to_instant(data: Column) -> Column:
     """The instant that bytes stand for, or null."""
-    pattern = rf"\A{INSTANT_PREFIX}({times.ISO_TIME})\z"
-    return F.regexp_extract(utf8_text(data), pattern, 1).try_cast("timestamp")
+    return _after_prefix(data, INSTANT_PREFIX, times.ISO_TIME).try_cast("timestamp")
+
+
+def _after_prefix(data: Column, prefix: str, spelling: str) -> Column:
+    text = utf8_text(data)
+    rest = F.substr(text, F.lit(len(prefix) + 1))
+    return F.when(text.rlike(rf"\A{prefix}(?:{spelling})\z"), rest)

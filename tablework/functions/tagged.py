@@ -13,7 +13,6 @@ from tablework.functions import json_text
 
 WHOLE_NUMBER = r"-?[0-9]{1,18}"
 NUMBER = WHOLE_NUMBER + r"(?:\.[0-9]+)?"
-NULL = '{"NULL":true}'
 
 _SPACE = r"[ \t\r\n]*+"
 _PLAIN = r'[^"\\\x00-\x1f]'
@@ -64,7 +63,12 @@ def of_text(value: Column) -> Column:
     return F.when(value.isNotNull(), F.to_json(F.named_struct(F.lit("S"), value)))
 
 
+def digits(value: Column) -> Column:
+    """An integer or decimal in plain notation."""
+    # Unlike cast, try_cast never writes a decimal with an exponent, whatever the ANSI setting.
+    return value.try_cast("string")
+
+
 def of_number(value: Column) -> Column:
     """An integer or decimal tagged N; null stays null."""
-    # Unlike cast, try_cast never writes a decimal with an exponent, whatever the ANSI setting.
-    return F.concat(F.lit('{"N":"'), value.try_cast("string"), F.lit('"}'))
+    return F.concat(F.lit('{"N":"'), digits(value), F.lit('"}'))

@@ -1 +1 @@
-"""Batch jobs, one module per subject. They take DataFrames and paths, and assume no dataset."""
+"""Batch jobs, one module per subject. They take DataFrames and paths as arguments."""

@@ -33,8 +33,9 @@ def with_children(parents: DataFrame, children: DataFrame, key: str, name: str)
     fields = [column for column in children.columns if column != key]
     lists = ordered_lists(children, [key], [], F.struct(*fields))
     empty = F.array().cast(lists.schema["values"].dataType)
-    nested = parents.join(lists, key, "left").withColumn(name, F.coalesce("values", empty))
-    return nested.select(*parents.columns, name)
+    # The lists are partitioned by key already, and far larger than the planner would guess.
+    nested = parents.join(lists.hint("merge"), key, "left")
+    return nested.select(*parents.columns, F.coalesce("values", empty).alias(name))
 
 
 def decode_items(items: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:

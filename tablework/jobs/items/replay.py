@@ -30,7 +30,7 @@ Item = dict[str, str] | None
 WRITE_OPS = ("put", "put_if_absent", "update", "add", "increment", "delete")
 
 _SLICE_KEY = [*KEY, SLICE]
-_FOLD_TOLERANCE = 10
+_FOLD_TOLERANCE = 4
 _ROWS_PER_BATCH = 2_000
 
 _ATTRS = "map<string,string>"

@@ -24,7 +24,7 @@ RESOURCE = ["resource_name"]
 LEASE_SCHEMA = "resource_name string, holder string, lease_end timestamp"
 
 _ORDER = ["requested_at", "request_id"]
-_FOLD_TOLERANCE = 20
+_FOLD_TOLERANCE = 10
 _IS_VALID = "tx_id IS NOT NULL AND (op = 'release' OR op = 'acquire' AND timeout_s IS NOT NULL)"
 
 
@@ -107,8 +107,10 @@ def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current = holder = end = None
     for batch in batches:
         holders, ends = [], []
-        columns = batch.select([*RESOURCE, "action", "tx_id", "now", "ends"]).to_pydict()
-        for resource, action, tx_id, now, wanted_end in zip(*columns.values(), strict=True):
+        texts = batch.select([*RESOURCE, "action", "tx_id"]).columns
+        seconds = [batch[name].fill_null(0) for name in ("now", "ends")]
+        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in texts + seconds)
+        for resource, action, tx_id, now, wanted_end in zip(*columns, strict=True):
             if resource != current:
                 current, holder, end = resource, None, None
             holders.append(holder)

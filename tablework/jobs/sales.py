@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.times import calendar_columns
 from tablework.operators.skew import lookup_join
+from tablework.sources.dataset import read_table
 from tablework.sources.partitioned import CatalogTable
 
 Month = tuple[int, int]
@@ -31,6 +32,12 @@ class SalesTables:
     region: DataFrame
     unique_customers: bool = False
 
+    @classmethod
+    def of_dataset(cls, spark: SparkSession, dataset: str) -> "SalesTables":
+        """The four tables of a dataset folder, in which customer keys are unique."""
+        names = ("orders", "customer", "nation", "region")
+        return cls(*(read_table(spark, dataset, name) for name in names), unique_customers=True)
+
     def geography(self) -> DataFrame:
         """Each nation with its region."""
         return self.nation.join(self.region, F.expr("n_regionkey = r_regionkey"))

@@ -8,10 +8,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.functions.fields import typed_field_sql
+from tablework.operators.skew import spread
 from tablework.session import run_together, shared_folder
-from tablework.sources.delimited import Layout, field_findings, parse_lines
+from tablework.sources.delimited import Layout, parse_lines, split_lines
 from tablework.sources.partitioned import CatalogTable, create_database, quoted_name, quoted_path
 from tablework.sources.storage import OwnFolder, StoragePath
+from tablework.sources.versioned import VersionedTable
 
 MONEY = "decimal(12,2)"
 
@@ -72,14 +75,14 @@ LINEITEM = TableSpec(
 )
 TABLES = (REGION, NATION, CUSTOMER, SUPPLIER, PART, PARTSUPP, ORDERS, LINEITEM)
 
+_TABLE_FILE = r"\Awarehouse/([^/]*)/[^/]*\.tbl\z"
 _FINDINGS = ("missing", "empty", "unreadable", "valid")
 
 
 def table_lines(archive: DataFrame, spec: TableSpec) -> DataFrame:
     """The lines of one table's files, from an archive of (file_path, line_no, line) rows."""
-    folder = f"warehouse/{spec.name}/"
     path = F.col("file_path")
-    return archive.where(path.startswith(folder) & path.rlike(rf"\A\Q{folder}\E[^/]*\.tbl\z"))
+    return archive.where(path.startswith(f"warehouse/{spec.name}/") & path.rlike(_TABLE_FILE))
 
 
 def parse_table(archive: DataFrame, spec: TableSpec) -> DataFrame:
@@ -199,31 +202,41 @@ def partition_summary(
     )
 
 
-def inspect_lines(archive: DataFrame, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
-    """Every non-empty line with its table_name, and the column_names and findings of its fields."""
+def inspect_fields(archive: DataFrame, specs: Sequence[TableSpec] = TABLES) -> DataFrame:
+    """One row per non-empty line and column of its table, from a single scan of the archive.
 
-    def inspected(spec: TableSpec) -> DataFrame:
-        names = ", ".join(f"'{name}'" for name in spec.layout)
-        return field_findings(table_lines(archive, spec), spec.layout).selectExpr(
-            f"'{spec.name}' AS table_name", "*", f"array({names}) AS column_names"
-        )
-
-    return reduce(DataFrame.unionByName, map(inspected, specs))
-
-
-def field_quality(inspected: DataFrame) -> DataFrame:
-    """Per table and column, how many fields are missing, empty, unreadable and valid."""
-    counts = (F.expr(f"count_if(finding = '{name}') AS {name}_count") for name in _FINDINGS)
-    by_column = _per_field(inspected).groupBy("table_name", "column_name")
-    return by_column.agg(F.count("*").alias("row_count"), *counts)
+    ``finding`` is what a load makes of the field: missing, empty, unreadable or valid.
+    """
 
+    def columns_of(spec: TableSpec) -> str:
+        columns = spec.layout.items()
+        return ", ".join(f"struct('{name}' AS name, '{kind}' AS kind)" for name, kind in columns)
 
-def offending_lines(inspected: DataFrame) -> DataFrame:
-    """Each field that a load would turn into null, with its file, line number and line."""
-    offences = _per_field(inspected).where("finding != 'valid'")
-    return offences.select("table_name", "column_name", "finding", "file_path", "line_no", "line")
+    layouts = " ".join(f"WHEN '{spec.name}' THEN array({columns_of(spec)})" for spec in specs)
+    kinds = sorted({kind for spec in specs for kind in spec.layout.values()})
+    fails = " ".join(
+        f"WHEN '{kind}' THEN {typed_field_sql('field', kind)} IS NULL" for kind in kinds
+    )
+    lines = spread(archive.where("startswith(file_path, 'warehouse/')"))
+    return (
+        split_lines(lines.withColumn("table_name", F.regexp_extract("file_path", _TABLE_FILE, 1)))
+        .selectExpr("*", f"posexplode(CASE table_name {layouts} END) AS (place, declared)")
+        .selectExpr("*", "get(fields, place) AS field")
+        .selectExpr(
+            "table_name",
+            "declared.name AS column_name",
+            f"""CASE WHEN field IS NULL THEN 'missing'
+                     WHEN field = '' THEN 'empty'
+                     WHEN CASE declared.kind {fails} END THEN 'unreadable'
+                     ELSE 'valid' END AS finding""",
+            *archive.columns,
+        )
+    )
 
 
-def _per_field(inspected: DataFrame) -> DataFrame:
-    fields = inspected.selectExpr("*", "posexplode(findings) AS (position, finding)")
-    return fields.withColumn("column_name", F.expr("column_names[position]"))
+def field_quality(archive: DataFrame, offences_path: str) -> DataFrame:
+    """Count each column's findings, and store every lost field with its file, number and line."""
+    fields = inspect_fields(archive)
+    VersionedTable(archive.sparkSession, offences_path).replace(fields.where("finding != 'valid'"))
+    counts = (F.expr(f"count_if(finding = '{name}') AS {name}_count") for name in _FINDINGS)
+    return fields.groupBy("table_name", "column_name").agg(F.count("*").alias("row_count"), *counts)

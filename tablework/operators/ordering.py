@@ -117,30 +117,24 @@ def along(
     return result.unionByName(completed.select(*result.columns))
 
 
-def list_parts(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
-    """Each key's values in ascending ``order``, as arrays ``values`` numbered by ``part``.
-
-    An ordinary key has one part. A hot key has several, which follow each other in part order.
-    With an empty ``order``, the values are sorted by themselves.
-    """
-    entries = rows.select(*keys, F.struct(*order, value.alias("_value")).alias("_entry"))
-    ordinary, hot = split_hot(entries, keys)
-    parts = ordinary.withColumn(SLICE, F.lit(0))
-    if hot is not None:
-        parts = parts.unionByName(sliced(hot, [*keys, "_entry"]).drop(_SEQUENCE))
-    grouped = parts.withColumnRenamed(SLICE, "part").groupBy(*keys, "part")
-    return grouped.agg(F.sort_array(F.collect_list("_entry"))["_value"].alias("values"))
-
-
 def ordered_lists(rows: DataFrame, keys: Sequence[str], order: Order, value: Column) -> DataFrame:
-    """One array ``values`` per key, for results that are by definition a whole list in one row.
+    """Each key's values as one array ``values``, in ascending ``order`` or else in their own.
 
-    Sorting happens in parts; only the finished values of a key meet in one task. Lists that may
-    outgrow a row should be consumed through :func:`list_parts`.
+    This is for results that are by definition a whole list in one row. A hot key's values are
+    sorted in slices, and only the finished slices meet in one task, to be joined end to end.
     """
-    parts = F.sort_array(F.collect_list(F.struct("part", "values")))
-    grouped = list_parts(rows, keys, order, value).groupBy(*keys)
-    return grouped.agg(F.flatten(parts["values"]).alias("values"))
+    entry = F.struct(*order, value.alias("_value")) if order else value
+    in_order = F.sort_array(F.collect_list("_entry"))
+    values = (in_order["_value"] if order else in_order).alias("values")
+
+    ordinary, hot = split_hot(rows.select(*keys, entry.alias("_entry")), keys)
+    # Gathering shrinks nothing, so plain rows are shuffled and not half-built lists.
+    lists = ordinary.repartition(*keys).groupBy(*keys).agg(values)
+    if hot is None:
+        return lists
+    parts = sliced(hot, [*keys, "_entry"]).groupBy(*keys, SLICE).agg(values)
+    joined = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "values")))["values"])
+    return lists.unionByName(parts.groupBy(*keys).agg(joined.alias("values")))
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, choose) -> DataFrame:

@@ -21,6 +21,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_HOT_KEY = 50
 _TYPICAL_ROW_BYTES = 100
+_SPLIT_BYTES = 16 * 1024 * 1024
 _MAX_BROADCAST_HASHES = 5_000_000
 
 
@@ -36,9 +37,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], tolerance: int = 1) -> dict[i
     overload a task. ``tolerance`` multiplies the threshold, for steps that are costly to split.
     """
     spark = rows.sparkSession
-    threshold = hot_key_rows(spark) * tolerance
-    if _is_smaller_than(rows, threshold):
+    if _is_smaller_than(rows, hot_key_rows(spark)):
         return {}
+    threshold = hot_key_rows(spark) * tolerance
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
     counts = rows.sample(fraction, seed=0).groupBy(F.expr(_hash_sql(keys))).count()
     hottest = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
@@ -103,6 +104,12 @@ def key_filter(
     return lambda rows: rows.join(hashes, F.expr(f"{_hash_sql(keys)} = _wanted"), "left_semi")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a source of too few splits to occupy the cluster, ahead of costly per-row work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _source_bytes(rows) < cores * _SPLIT_BYTES else rows
+
+
 def _hash_sql(keys: Sequence[str]) -> str:
     # Hashing the text makes equal keys of different integer widths agree.
     return "xxhash64({})".format(", ".join(f"CAST(`{key}` AS STRING)" for key in keys))
@@ -120,6 +127,10 @@ def _row_hash(rows: DataFrame) -> Column:
 
 def _is_smaller_than(rows: DataFrame, row_count: int) -> bool:
     """Whether all the sources of ``rows`` together take less room than so many typical rows."""
+    return _source_bytes(rows) < row_count * _TYPICAL_ROW_BYTES
+
+
+def _source_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(map(int, sizes)) < row_count * _TYPICAL_ROW_BYTES
+    return sum(map(int, sizes))

@@ -9,47 +9,46 @@ from tablework.functions import tagged
 from tablework.jobs import changes
 from tablework.jobs.items.model import KEY, attribute, attrs_text
 from tablework.session import work_folder
-from tablework.sources.dataset import read_table, table_path
+from tablework.sources.dataset import SCHEMAS, read_table, table_path
 from tablework.sources.versioned import VersionedTable
 from tablework.streaming import change_feed as streams
+from tablework.streaming.base import archive_stream
 
 ATTACHED_AT = datetime(2024, 3, 15, 12, tzinfo=UTC)
 VOLATILE_ATTRIBUTES = ("ServiceToken",)
 
-_CLOCK = "created_at"
-
 
 def change_feed_watch(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the feed to a whole-record handler and a summary handler; return the summaries."""
     job = streams.Watcher(spark, work_folder(spark, "watch"), streams.HANDLERS)
-    return job.replay(_records(spark, dataset), _CLOCK).outputs["summaries"].read()
+    return job.catch_up(_stream(spark, dataset)).outputs["summaries"].read()
 
 
 def change_feed_from_latest(spark: SparkSession, dataset: str) -> DataFrame:
     """Attach to the feed in mid-life without replaying its history; report each shard."""
-    records, is_history = _records(spark, dataset), F.col(_CLOCK) < F.lit(ATTACHED_AT)
+    records, is_history = _records(spark, dataset), F.col("created_at") < F.lit(ATTACHED_AT)
     job = streams.LatestWatcher(records.where(is_history), work_folder(spark, "watch_latest"))
-    return job.replay(records.where(~is_history), _CLOCK).deliveries_by_shard()
+    return job.catch_up(_stream(spark, dataset).where(~is_history)).deliveries_by_shard()
 
 
 def change_feed_replica(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the feed into a replica of the keyed table, and return the replica."""
     job = streams.Replica(spark, work_folder(spark, "replica"), _snapshot(dataset))
-    items = job.replay(_records(spark, dataset), _CLOCK).items()
+    items = job.catch_up(_stream(spark, dataset)).items()
     return items.select(*KEY, attrs_text(), "sequence_number")
 
 
 def change_feed_client_totals(spark: SparkSession, dataset: str) -> DataFrame:
     """Keep every client's transaction total current from the feed."""
     job = streams.ClientTotals(spark, work_folder(spark, "client_totals"), _snapshot(dataset))
-    totals = job.replay(_records(spark, dataset), _CLOCK).totals.read()
+    totals = job.catch_up(_stream(spark, dataset)).totals.read()
     return totals.select("client_id", "transactions", "total_sum")
 
 
 def change_feed_index_upkeep(spark: SparkSession, dataset: str) -> DataFrame:
     """Keep the sparse secondary index current from the feed."""
     job = streams.IndexUpkeep(spark, work_folder(spark, "index_upkeep"), _snapshot(dataset))
-    index = job.replay(_records(spark, dataset), _CLOCK).index.read()
+    index = job.catch_up(_stream(spark, dataset)).index.read()
     return index.withColumn("title", tagged.text(attribute("Title"))).drop("attrs")
 
 
@@ -81,3 +80,7 @@ def _records(spark: SparkSession, dataset: str) -> DataFrame:
 
 def _snapshot(dataset: str) -> str:
     return table_path(dataset, "keyed_items")
+
+
+def _stream(spark: SparkSession, dataset: str) -> DataFrame:
+    return archive_stream(spark, table_path(dataset, "change_records"), SCHEMAS["change_records"])

@@ -7,6 +7,7 @@ from tablework.functions import tagged
 from tablework.functions.times import instant_of
 from tablework.jobs.items import exchange
 from tablework.jobs.items.model import KEY, attribute
+from tablework.operators.skew import spread
 from tablework.session import work_folder
 from tablework.sources.dataset import read_table
 from tablework.sources.versioned import VersionedTable
@@ -55,7 +56,7 @@ def flatten_tagged_items(spark: SparkSession, dataset: str) -> DataFrame:
 
 def encode_tagged_binary(spark: SparkSession, dataset: str) -> DataFrame:
     """Store the events' times and values as prefixed bytes, and decode them from storage."""
-    readings = read_table(spark, dataset, "events").select(
+    readings = spread(read_table(spark, dataset, "events")).select(
         "event_id", instant_of(F.col("ts")).alias("instant"), F.col("value").alias("number")
     )
     table = VersionedTable(spark, work_folder(spark, "readings"))

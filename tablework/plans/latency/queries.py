@@ -6,12 +6,11 @@ from tablework.jobs import latency
 from tablework.session import work_folder
 from tablework.sources.dataset import SCHEMAS, read_table, table_path
 from tablework.sources.versioned import VersionedTable
+from tablework.streaming.base import archive_stream
 from tablework.streaming.measurements import HourlyRouteLatency, LatencyRecorder
 
 PROBE_BUCKETS = ("probe-direct", "probe-topic")
 
-_CLOCK = "received_at"
-
 
 def unwrap_notifications(spark: SparkSession, dataset: str) -> DataFrame:
     """Flatten all envelopes, direct or nested in a topic message, into object events."""
@@ -21,14 +20,14 @@ def unwrap_notifications(spark: SparkSession, dataset: str) -> DataFrame:
 def latency_measure_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the notifications into a table of each object's latest latencies."""
     job = LatencyRecorder(spark, work_folder(spark, "latency"))
-    measurements = job.replay(_notifications(spark, dataset), _CLOCK).measurements
+    measurements = job.catch_up(_stream(spark, dataset)).measurements
     return measurements.read().drop("delivery_id", "position", "route")
 
 
 def hourly_route_latency_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the notifications into hourly latency figures for both routes."""
     job = HourlyRouteLatency(spark, work_folder(spark, "hourly_latency"))
-    return job.replay(_notifications(spark, dataset), _CLOCK).figures.read()
+    return job.catch_up(_stream(spark, dataset)).figures.read()
 
 
 def latency_summary_report(spark: SparkSession, dataset: str) -> DataFrame:
@@ -62,3 +61,7 @@ def _notifications(spark: SparkSession, dataset: str) -> DataFrame:
 def _stored_measurements(spark: SparkSession, dataset: str) -> VersionedTable:
     table = latency.measurement_table(spark, work_folder(spark, "measurements"))
     return latency.record_measurements(table, latency.measure(_notifications(spark, dataset)))
+
+
+def _stream(spark: SparkSession, dataset: str) -> DataFrame:
+    return archive_stream(spark, table_path(dataset, "notifications"), SCHEMAS["notifications"])

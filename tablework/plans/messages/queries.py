@@ -5,24 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tablework.jobs import messages
 from tablework.plans import stand_ins
 from tablework.session import work_folder
-from tablework.sources.dataset import read_table
+from tablework.sources.dataset import SCHEMAS, read_table, table_path
+from tablework.streaming.base import archive_stream
 from tablework.streaming.messages import FilteredCounter, OutcomeRouter
 
 WANTED_MESSAGES = {"message_attributes": {"process_with_lambda": {"stringValue": ["1"]}}}
 
-_CLOCK = "sent_at"
-
 
 def filtered_message_counter(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the queue through an attribute filter into one running count."""
     job = FilteredCounter(spark, work_folder(spark, "message_counter"), WANTED_MESSAGES)
-    return job.replay(_messages(spark, dataset), _CLOCK).counter()
+    return job.catch_up(_stream(spark, dataset)).counter()
 
 
 def route_outcomes_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream every job to the success or the failure destination, and read both back."""
     job = OutcomeRouter(spark, work_folder(spark, "routes"))
-    routed = job.replay(_messages(spark, dataset), _CLOCK).routed()
+    routed = job.catch_up(_stream(spark, dataset)).routed()
     return routed.select("message_id", "route", "body")
 
 
@@ -54,3 +53,7 @@ def _messages(spark: SparkSession, dataset: str) -> DataFrame:
 
 def _configurations(spark: SparkSession, dataset: str) -> DataFrame:
     return messages.distinct_members(_messages(spark, dataset), messages.CONFIGURATION)
+
+
+def _stream(spark: SparkSession, dataset: str) -> DataFrame:
+    return archive_stream(spark, table_path(dataset, "queue_messages"), SCHEMAS["queue_messages"])

@@ -22,19 +22,19 @@ _SOURCES = (warehouse.ORDERS, warehouse.CUSTOMER, warehouse.NATION, warehouse.RE
 def daily_sales_load(spark: SparkSession, dataset: str) -> DataFrame:
     """Load one day's revenue by segment, nation and region, and return the stored day."""
     table = sales.daily_table(spark, *_new_table(spark, "daily_sales"))
-    return sales.load_days(_parquet_tables(spark, dataset), table, SALES_DAY)
+    return sales.load_days(sales.SalesTables.of_dataset(spark, dataset), table, SALES_DAY)
 
 
 def daily_sales_backfill(spark: SparkSession, dataset: str) -> DataFrame:
     """Reload a quarter of the daily sales table in one job, and return the stored days."""
     table = sales.daily_table(spark, *_new_table(spark, "daily_sales"))
-    return sales.load_days(_parquet_tables(spark, dataset), table, *BACKFILL_DAYS)
+    return sales.load_days(sales.SalesTables.of_dataset(spark, dataset), table, *BACKFILL_DAYS)
 
 
 def monthly_sales_load(spark: SparkSession, dataset: str) -> DataFrame:
     """Load one month's revenue by segment, nation and region, and return the stored month."""
     table = sales.monthly_table(spark, *_new_table(spark, "monthly_sales"))
-    return sales.load_month(_parquet_tables(spark, dataset), table, SALES_DAY)
+    return sales.load_month(sales.SalesTables.of_dataset(spark, dataset), table, SALES_DAY)
 
 
 def text_to_monthly_sales(spark: SparkSession, dataset: str) -> DataFrame:
@@ -66,11 +66,6 @@ def sales_reconciliation(spark: SparkSession, dataset: str) -> DataFrame:
     return sales.reconcile(_text_tables(read_table(spark, dataset, "landing_lines")))
 
 
-def _parquet_tables(spark: SparkSession, dataset: str) -> sales.SalesTables:
-    tables = {spec.name: read_table(spark, dataset, spec.name) for spec in _SOURCES}
-    return sales.SalesTables(**tables, unique_customers=True)
-
-
 def _text_tables(lines: DataFrame) -> sales.SalesTables:
     return sales.SalesTables(**{spec.name: warehouse.parse_table(lines, spec) for spec in _SOURCES})
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablework.jobs import timings
 from tablework.session import work_folder
-from tablework.sources.dataset import read_table
+from tablework.sources.dataset import SCHEMAS, read_table, table_path
 from tablework.sources.versioned import VersionedTable
+from tablework.streaming.base import archive_stream
 from tablework.streaming.measurements import SampleCollector
 
 UNMEASURED_CASE = {"item_kb": 200, "memory_mb": 512}
@@ -26,7 +27,7 @@ def read_time_report(spark: SparkSession, dataset: str) -> DataFrame:
 def collect_samples_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the samples into one list per configuration, and return the lists as text."""
     job = SampleCollector(spark, work_folder(spark, "samples"))
-    lists = job.replay(_samples(spark, dataset), "recorded_at").lists()
+    lists = job.catch_up(_stream(spark, dataset)).lists()
     return lists.selectExpr(
         *timings.CONFIGURATION,
         "bigint(size(`values`)) AS sample_count",
@@ -50,3 +51,7 @@ def _published(report: DataFrame, name: str) -> DataFrame:
     rows = timings.publish(report, f"{work_folder(report.sparkSession, 'reports')}/{name}")
     cells = (re.sub(r"^(\d+)kb", r"kb\1", heading.lower()) for heading in rows.columns[1:])
     return rows.toDF("memory_size", *cells)
+
+
+def _stream(spark: SparkSession, dataset: str) -> DataFrame:
+    return archive_stream(spark, table_path(dataset, "timing_samples"), SCHEMAS["timing_samples"])

@@ -5,41 +5,40 @@ from pyspark.sql import DataFrame, SparkSession
 from tablework.jobs import views
 from tablework.jobs.items.model import item_table
 from tablework.session import work_folder
-from tablework.sources.dataset import read_table, table_path
+from tablework.sources.dataset import SCHEMAS, read_table, table_path
 from tablework.sources.versioned import VersionedTable
 from tablework.streaming import views as streams
-
-_CLOCK = "arrived_at"
+from tablework.streaming.base import archive_stream
 
 
 def view_counter_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the views into per-url counters of the keyed table, one for every delivery."""
     job = streams.ViewCounter(_items(spark, dataset), work_folder(spark, "view_counter"))
-    return job.replay(_deliveries(spark, dataset), _CLOCK).counters().drop("duplicates")
+    return job.catch_up(_stream(spark, dataset)).counters().drop("duplicates")
 
 
 def unique_view_counter_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the views into the keyed table, counting each event once for ever."""
     job = streams.UniqueViewCounter(_items(spark, dataset), work_folder(spark, "unique_views"))
-    return job.replay(_deliveries(spark, dataset), _CLOCK).counters()
+    return job.catch_up(_stream(spark, dataset)).counters()
 
 
 def expiring_view_counter_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the views into counters whose duplicate markers expire after exactly seven days."""
     job = streams.ExpiringViewCounter(spark, work_folder(spark, "expiring_views"))
-    return job.replay(_deliveries(spark, dataset), _CLOCK).counters.read()
+    return job.replay(_deliveries(spark, dataset), "arrived_at").counters.read()
 
 
 def lazy_expiry_view_counter(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the views into counters whose duplicate markers live at least seven days."""
     job = streams.LazyExpiryViewCounter(spark, work_folder(spark, "lazy_expiry_views"))
-    return job.replay(_deliveries(spark, dataset), _CLOCK).counters.read()
+    return job.replay(_deliveries(spark, dataset), "arrived_at").counters.read()
 
 
 def daily_views_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the views into duplicate-proof counts per url and day of viewing."""
     job = streams.DailyViews(spark, work_folder(spark, "daily_views"))
-    return job.replay(_deliveries(spark, dataset), _CLOCK).counts.read()
+    return job.catch_up(_stream(spark, dataset)).counts.read()
 
 
 def view_overcount_report(spark: SparkSession, dataset: str) -> DataFrame:
@@ -63,3 +62,7 @@ def _deliveries(spark: SparkSession, dataset: str) -> DataFrame:
 
 def _items(spark: SparkSession, dataset: str) -> VersionedTable:
     return item_table(spark, work_folder(spark, "items"), table_path(dataset, "keyed_items"))
+
+
+def _stream(spark: SparkSession, dataset: str) -> DataFrame:
+    return archive_stream(spark, table_path(dataset, "page_views"), SCHEMAS["page_views"])

@@ -8,7 +8,6 @@ from tablework.session import unique_name, work_folder
 from tablework.sources.dataset import SCHEMAS, read_table, table_path
 from tablework.sources.delimited import read_delimited
 from tablework.sources.partitioned import CatalogTable, create_database
-from tablework.sources.versioned import VersionedTable
 
 SHIPMENTS_BY_YEAR = """
     SELECT l_returnflag, l_linestatus, year(l_shipdate) AS ship_year,
@@ -35,10 +34,8 @@ def read_delimited_lineitem(spark: SparkSession, dataset: str) -> DataFrame:
 
 def warehouse_field_quality(spark: SparkSession, dataset: str) -> DataFrame:
     """Count per column the fields that a load would turn into null, and store their lines."""
-    inspected = warehouse.inspect_lines(read_table(spark, dataset, "landing_lines"))
-    offences = VersionedTable(spark, work_folder(spark, "offending_lines"))
-    offences.replace(warehouse.offending_lines(inspected))
-    return warehouse.field_quality(inspected)
+    lines = read_table(spark, dataset, "landing_lines")
+    return warehouse.field_quality(lines, work_folder(spark, "offending_lines"))
 
 
 def stored_sql_query(spark: SparkSession, dataset: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql.types import StructType
 
 from tablework.functions.fields import csv_fields
 from tablework.operators.skew import lookup_join
-from tablework.session import materialize, shared_folder, task_count
+from tablework.session import session_setting, shared_folder, stage, task_count
+from tablework.sources.file_tree import write_files
 from tablework.sources.storage import OwnFolder, StoragePath
 
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 100_000
 
 _DIALECT = {
     "sep": ";",
@@ -65,24 +66,27 @@ def read_by_own_header(spark: SparkSession, root: str, partition_by: str) -> Dat
     files whose headers differ. Here each line is paired with the header of its own file. Files are
     read as splittable text, so values cannot span lines.
     """
-    text = spark.read.schema(f"line string, `{partition_by}` string").text(root)
-    lines = text.selectExpr(
-        f"`{partition_by}`",
-        "line",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block_start",
+    # By default Spark would start one listing task for every folder.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with session_setting(spark, listing_tasks, str(task_count(spark))):
+        text = spark.read.schema(f"line string, `{partition_by}` string").text(root)
+    # The files are read once. Staging fixes the lines' ids, which rise within each split.
+    lines = stage(
+        text.selectExpr(
+            "*",
+            "_metadata.file_path AS file",
+            "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS id",
+        )
+    )
+    headers = lines.groupBy("file").agg(
+        F.min("id").alias("header_id"), csv_fields(F.min_by("line", "id")).alias("names")
+    )
+    return lookup_join(lines.where("line != ''"), headers, ["file"], "inner").select(
+        partition_by,
+        F.expr("id <=> header_id AS is_header"),
+        "names",
+        csv_fields(F.col("line")).alias("fields"),
     )
-    openings = lines.where("block_start = 0").withColumn("place", F.monotonically_increasing_id())
-    headers = openings.groupBy("file").agg(F.min_by("line", "place").alias("header"))
-    headers = materialize(headers.withColumn("names", csv_fields(F.col("header"))))
-
-    paired = lookup_join(lines.where("line != ''"), headers, ["file"], "inner").drop("block_start")
-    # A later line that repeats the header is data, so only one copy per file counts as the header.
-    like_header = paired.where("line = header").groupBy(*paired.columns).count()
-    copies = like_header.withColumn("copy", F.expr("explode(sequence(1, count))")).drop("count")
-    every_line = paired.where("line != header").unionByName(copies, allowMissingColumns=True)
-    fields = csv_fields(F.col("line")).alias("fields")
-    return every_line.select(partition_by, F.expr("copy <=> 1 AS is_header"), "names", fields)
 
 
 def unpack_lines(
@@ -95,9 +99,12 @@ def unpack_lines(
     lines = lines.withColumn("piece", F.expr(f"(line_no - 1) DIV {lines_per_file}"))
     later_pieces = lines.where("piece > 0").select("file_path", "piece").distinct()
     repeated_headers = lines.where("line_no = 1").drop("piece").join(later_pieces, "file_path")
-    pieces = lines.unionByName(repeated_headers).selectExpr(
-        f"`{partition_by}`", "concat(md5(file_path), '_', piece) AS piece", "line_no", "line"
+    pieces = lines.unionByName(repeated_headers).groupBy(partition_by, "file_path", "piece")
+    in_order = "sort_array(collect_list(struct(line_no, line))).line"
+    # Spark unescapes the values in folder names, and Hadoop cannot take a colon in one.
+    value = f"replace(replace(`{partition_by}`, '%', '%25'), ':', '%3A')"
+    files = pieces.agg(F.expr(f"binary(concat_ws('\\n', {in_order}, '')) AS body")).selectExpr(
+        f"concat('{partition_by}=', {value}, '/', md5(file_path), '-', piece, '.csv') AS path",
+        "body",
     )
-    spread = pieces.repartition(task_count(lines.sparkSession), "piece")
-    in_order = spread.sortWithinPartitions(partition_by, "piece", "line_no").drop("line_no")
-    in_order.write.option("maxRecordsPerFile", 0).partitionBy(partition_by, "piece").text(root)
+    write_files(files, root)

@@ -35,19 +35,3 @@ def read_delimited(
 ) -> DataFrame:
     """Query the text files of ``folder`` in place, as a typed table."""
     return parse_lines(spark.read.schema("line string").text(folder), layout, separator)
-
-
-def field_findings(lines: DataFrame, layout: Layout, separator: str = "|") -> DataFrame:
-    """Add ``findings``: for each column of the layout, what a typed load makes of its field.
-
-    A finding is ``missing``, ``empty``, ``unreadable`` or ``valid``.
-    """
-    findings = (
-        f"""CASE WHEN size(fields) <= {position} THEN 'missing'
-                 WHEN get(fields, {position}) = '' THEN 'empty'
-                 WHEN {typed_field_sql(f'get(fields, {position})', data_type)} IS NULL
-                 THEN 'unreadable' ELSE 'valid' END"""
-        for position, data_type in enumerate(layout.values())
-    )
-    found = F.expr(f"array({', '.join(findings)})")
-    return split_lines(lines, separator).withColumn("findings", found).drop("fields")

@@ -72,7 +72,7 @@ def scan_costs(
             test = arrow_parquet.filters_to_expression(list(conditions)) if conditions else None
             metered = _MeteredFile(source)
             whole = arrow_dataset.ParquetFileFormat().make_fragment(pa.PythonFile(metered, "r"))
-            needed = whole.subset(test, whole.physical_schema) if conditions else whole
+            needed = whole.subset(test) if conditions else whole
             batches = needed.to_batches(columns=list(columns), filter=test, use_threads=False)
             rows = sum(batch.num_rows for batch in batches)
             groups = whole.num_row_groups, needed.num_row_groups
@@ -120,6 +120,9 @@ class _MeteredFile(io.RawIOBase):
         self._source = source
         self.bytes_read = 0
 
+    def readable(self) -> bool:
+        return True
+
     def read(self, size: int = -1) -> bytes:
         data = self._source.read(None if size < 0 else size)
         self.bytes_read += len(data)

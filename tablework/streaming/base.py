@@ -1,6 +1,7 @@
 """What every streaming job shares: its folder, its checkpoint, and the ways to run it."""
 
 import json
+import math
 from abc import ABC, abstractmethod
 from functools import cached_property
 from typing import Self
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablework.session import work_folder
 from tablework.sources.storage import OwnFolder, StoragePath
 from tablework.sources.versioned import Batch, VersionedTable
 
-REPLAY_BATCHES = 3
+BACKFILL_BATCHES = 3
 
 
 def read_stream(
@@ -30,6 +32,23 @@ def read_stream(
     return reader.option("recursiveFileLookup", True).load(folder)
 
 
+def archive_stream(
+    spark: SparkSession, path: str, schema: StructType | str, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
+    """The Parquet table at ``path`` as a stream of about ``batches`` batches, in no set order.
+
+    The files are streamed where they lie. Only a table with too few of them is first split.
+    """
+    archive = spark.read.schema(schema).parquet(path)
+    if len(archive.inputFiles()) < batches:
+        path = work_folder(spark, "split")
+        rows_per_file = math.ceil(archive.count() / batches)
+        archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        archive = spark.read.schema(schema).parquet(path)
+    files_per_batch = math.ceil(len(archive.inputFiles()) / batches)
+    return read_stream(spark, path, schema, files_per_batch=files_per_batch)
+
+
 class StreamJob(ABC):
     """A job that turns a stream into stored tables under ``folder``, which also has its checkpoint.
 
@@ -68,8 +87,8 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self
 
-    def replay(self, archive: DataFrame, clock: str, batches: int = REPLAY_BATCHES) -> Self:
-        """Backfill from a table: stream it in ``batches`` consecutive periods of column ``clock``.
+    def replay(self, archive: DataFrame, clock: str, batches: int = BACKFILL_BATCHES) -> Self:
+        """Backfill a job that needs time order: stream a table in periods of column ``clock``.
 
         A period is any number of files. It lands in the job's inbox whole while the stream is
         stopped, so the periods are processed in order whatever the files' modification times.
