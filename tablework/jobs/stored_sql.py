@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.session import unique_name
-from tablework.sources.partitioned import quoted_name, quoted_path
+from tablework.sources.partitioned import quoted_name
 from tablework.sources.storage import StoragePath
 
 SUCCEEDED = "SUCCEEDED"
@@ -85,13 +85,12 @@ class ResultStore:
         if len({name.lower() for name in names}) < len(names):
             # SQL allows two result columns of one name; Parquet does not.
             names = [f"{name}_{position}" for position, name in enumerate(names, start=1)]
-        result.toDF(*names).createTempView(execution_id)
-        folder = quoted_path(self.spark, self._result_folder(execution_id))
+        rows, folder = result.toDF(*names), self._result_folder(execution_id)
+        StoragePath(self.spark, folder).make_folder()
+        self.spark.read.schema(rows.schema).parquet(folder).createTempView(execution_id)
         try:
-            # Unlike DataFrame.write, a SQL write hands back its plan, and with it the scan metrics.
-            write = self.spark.sql(
-                f"INSERT OVERWRITE DIRECTORY {folder} USING parquet TABLE {execution_id}"
-            )
+            # Unlike DataFrame.write, an INSERT hands back its plan, and with it the scan metrics.
+            write = self.spark.sql(f"INSERT INTO {execution_id} TABLE {{rows}}", rows=rows)
         finally:
             self.spark.catalog.dropTempView(execution_id)
         return sum(_scanned_file_sizes(write._jdf.queryExecution().executedPlan()))

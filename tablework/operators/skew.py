@@ -20,6 +20,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Any key beyond the hottest 10,000 holds less than 0.01% of the rows and takes the ordinary path.
 _MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_HOT_KEY = 50
+# Salts are hashed to tasks and collide, so it takes several per task to even the load out.
+_SALTS_PER_TASK = 8
 _TYPICAL_ROW_BYTES = 100
 _SPLIT_BYTES = 16 * 1024 * 1024
 _MAX_BROADCAST_HASHES = 5_000_000
@@ -72,7 +74,7 @@ def lookup_join(
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    pairs = ", ".join(f"{key_hash}L, {tasks}" for key_hash, tasks in hot.items())
+    pairs = ", ".join(f"{key_hash}L, {tasks * _SALTS_PER_TASK}" for key_hash, tasks in hot.items())
     salts = F.expr(f"IF({_is_hot_sql(keys, hot)}, map({pairs})[{_hash_sql(keys)}], 1)")
     # The salt comes from the row and not from chance, so a task that is run again repeats itself.
     salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), salts))

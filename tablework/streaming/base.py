@@ -91,25 +91,24 @@ class StreamJob(ABC):
         """Backfill a job that needs time order: stream a table in periods of column ``clock``.
 
         A period is any number of files. It lands in the job's inbox whole while the stream is
-        stopped, so the periods are processed in order whatever the files' modification times.
+        stopped, so the periods are processed in order whatever the files' modification times. The
+        table is cut up only once per job, so calling this again resumes the same backfill.
         """
-        shares = [number / batches for number in range(1, batches + 1)]
-        ends = archive.agg(F.percentile_approx(F.unix_micros(clock), shares, 100)).first()[0] or []
-        period = " + ".join(f"int(unix_micros({clock}) > {end}L)" for end in ends[:-1]) or "0"
-        periods = OwnFolder(self.spark, self.folder, "replay")
-        archive.selectExpr("*", f"{period} AS period").write.parquet(
-            periods.path, partitionBy="period"
-        )
-
-        inbox = f"{self.folder}/inbox"
+        waiting, inbox = f"{self.folder}/waiting", f"{self.folder}/inbox"
+        if not StoragePath(self.spark, waiting).exists():
+            periods = OwnFolder(self.spark, self.folder, "periods")
+            _with_period(archive, clock, batches).write.partitionBy("period").parquet(periods.path)
+            periods.move_to(StoragePath(self.spark, waiting))
+
         StoragePath(self.spark, inbox).make_folder()
         stream = read_stream(self.spark, inbox, archive.schema)
         for number in range(batches):
-            files = StoragePath(self.spark, f"{periods.path}/period={number}")
+            files = StoragePath(self.spark, f"{waiting}/period={number}")
+            landed = StoragePath(self.spark, f"{inbox}/{number}")
             if files.exists():
-                files.move_to(StoragePath(self.spark, f"{inbox}/{periods.name}_{number}"))
+                files.move_to(landed)
+            if landed.exists():
                 self.catch_up(stream)
-        periods.remove()
         return self
 
     @cached_property
@@ -135,3 +134,11 @@ def add_to(table: VersionedTable, steps: DataFrame, batch: Batch) -> None:
     stored = table.read(for_keys=steps).select(*keys, F.struct(*figures).alias("stored"))
     sums = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in figures)
     table.merge(steps.join(stored, list(keys), "left").selectExpr(*keys, *sums), batch)
+
+
+def _with_period(archive: DataFrame, clock: str, periods: int) -> DataFrame:
+    """Number consecutive spans of ``clock`` from 0, each with about the same number of rows."""
+    shares = [number / periods for number in range(1, periods + 1)]
+    ends = archive.agg(F.percentile_approx(F.unix_micros(clock), shares, 100)).first()[0] or []
+    period = " + ".join(f"int(unix_micros({clock}) > {end}L)" for end in ends[:-1]) or "0"
+    return archive.selectExpr("*", f"{period} AS period")
