@@ -66,8 +66,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.default is inspect.Parameter.empty:
         parser.add_argument(parameter.name, **settings)
     else:
-        flag = f"--{_dashed(parameter.name)}"
-        parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)
+        settings |= {"default": parameter.default, "help": "default: %(default)s"}
+        parser.add_argument(f"--{_dashed(parameter.name)}", **settings)
 
 
 def _dashed(name: str) -> str:

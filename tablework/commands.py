@@ -67,7 +67,12 @@ def ingest(
 
 @command
 def load_days(
-    spark: SparkSession, dataset: str, table: str, location: str, day: date, last: date | None = None
+    spark: SparkSession,
+    dataset: str,
+    table: str,
+    location: str,
+    day: date,
+    last: date | None = None,
 ) -> DataFrame:
     """Replace one day of the daily sales table, or all days up to the last."""
     target = sales.daily_table(spark, table, location)
@@ -75,7 +80,9 @@ def load_days(
 
 
 @command
-def load_month(spark: SparkSession, dataset: str, table: str, location: str, day: date) -> DataFrame:
+def load_month(
+    spark: SparkSession, dataset: str, table: str, location: str, day: date
+) -> DataFrame:
     """Replace the month of the monthly sales table that contains a day."""
     target = sales.monthly_table(spark, table, location)
     return sales.load_month(sales.SalesTables.of_dataset(spark, dataset), target, day)

@@ -16,7 +16,7 @@ from tablework.functions import markdown
 from tablework.jobs.site import Site
 from tablework.operators.calls import DEFAULT_CONCURRENCY, call_per_row
 from tablework.operators.ordering import first_per_key, ordered_lists
-from tablework.operators.skew import lookup_join
+from tablework.operators.skew import lookup_join, stage_if_large
 from tablework.session import stage
 from tablework.sources.dataset import SCHEMAS
 from tablework.sources.file_tree import write_files
@@ -80,7 +80,7 @@ def describe(
     queued = _in_status(ledger.read(), INFERENCE_REQUIRED)
     waves = min(math.ceil(queued.count() / answers_per_save), _MAX_SAVES)
     link = F.col("original_link_md")
-    requests = site.only(queued.select("article_path")).with_context(queued, link)
+    requests = stage_if_large(site.only(queued.select("article_path")).with_context(queued, link))
     requests = site.only(queued.select("abs_img_path")).with_image(requests, "abs_img_path")
     requests = requests.selectExpr(
         "*",

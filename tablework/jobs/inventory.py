@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablework.functions import paths
 from tablework.functions.encoding import to_base64
 from tablework.operators.ordering import with_position
-from tablework.operators.skew import key_filter
+from tablework.operators.skew import key_filter, stage_if_large
 
 OBJECT = ["bucket_name", "object_key"]
 URI_SCHEME = "s3://"
@@ -80,7 +80,7 @@ def directory_listings(objects: DataFrame) -> DataFrame:
     occupied = files.select("bucket_name", "folder").distinct()
     folders = occupied.select("bucket_name", entry).where("entry != ''").distinct()
     folders = folders.select("bucket_name", parent, "entry", F.lit("folder").alias("kind"))
-    return _as_listing(folders.unionByName(files))
+    return _as_listing(stage_if_large(folders).unionByName(files))
 
 
 def list_folder(objects: DataFrame, bucket: str, folder: str = "") -> DataFrame:
@@ -96,7 +96,7 @@ def list_folder(objects: DataFrame, bucket: str, folder: str = "") -> DataFrame:
         F.when(slash > 0, F.left(key, slash)).otherwise(key).alias("entry"),
         F.when(slash > 0, "folder").otherwise("file").alias("kind"),
     )
-    return _as_listing(entries.distinct())
+    return _as_listing(stage_if_large(entries.distinct()))
 
 
 def folder_sizes(objects: DataFrame) -> DataFrame:

@@ -113,7 +113,8 @@ def _leaves(name: str, text: str) -> Iterator[tuple[str, str, str | None]]:
             case "BOOL", bool(flag):
                 yield path, "BOOL", json.dumps(flag)
             case tag, str(content) if tag != "NULL":
-                yield path, tag, content
+                # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
+                yield path, tag, content.encode(errors="replace").decode()
             case tag, _:
                 yield path, tag, None
 

@@ -9,7 +9,7 @@ from tablework.functions import tagged, times
 from tablework.jobs.items.index import INDEX_COLUMNS, index_entries, index_key_columns
 from tablework.jobs.items.model import COUNTER, KEY, attribute, with_key
 from tablework.operators.ordering import with_position
-from tablework.operators.skew import key_filter, lookup_join
+from tablework.operators.skew import key_filter, lookup_join, stage_if_large
 from tablework.session import materialize
 
 _AUTHOR_PREFIX = "AUTHOR#"
@@ -48,8 +48,8 @@ def query_collections(items: DataFrame, requests: DataFrame) -> DataFrame:
     offers = lookup_join(wanted, lengths, ["pk"], "inner").selectExpr(
         "pk", f"explode({prefixes}) AS prefix", "sk", "attrs"
     )
-    answers = lookup_join(offers, questions, ["pk", "prefix"], "left_semi")
-    return with_position(answers, ["pk", "prefix"], ["sk"])
+    answers = lookup_join(stage_if_large(offers), questions, ["pk", "prefix"], "left_semi")
+    return with_position(stage_if_large(answers), ["pk", "prefix"], ["sk"])
 
 
 def query_index(items: DataFrame, requests: DataFrame) -> DataFrame:

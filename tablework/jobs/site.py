@@ -10,7 +10,7 @@ from tablework.functions import markdown, paths
 from tablework.functions.encoding import utf8_text
 from tablework.functions.json_text import with_computed_once
 from tablework.operators.ordering import first_per_key
-from tablework.operators.skew import lookup_join
+from tablework.operators.skew import lookup_join, stage_if_large
 from tablework.sources.file_tree import read_files
 
 
@@ -86,7 +86,7 @@ class Site:
         places = F.array(
             *(F.struct(F.lit(name).alias("name"), base.alias("base")) for name, base in bases)
         )
-        tries = links.select("*", F.posexplode(places).alias("turn", "place"))
+        tries = stage_if_large(links).select("*", F.posexplode(places).alias("turn", "place"))
         tries = tries.withColumn("tried", paths.normalized(F.expr("concat(place.base, '/', path)")))
         existing = self.files.selectExpr("path AS tried", "true AS hit")
         looked_up = lookup_join(tries, existing, ["tried"]).selectExpr(

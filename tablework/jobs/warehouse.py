@@ -85,9 +85,9 @@ def table_lines(archive: DataFrame, spec: TableSpec) -> DataFrame:
     return archive.where(path.startswith(f"warehouse/{spec.name}/") & path.rlike(_TABLE_FILE))
 
 
-def parse_table(archive: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's typed rows, straight from an archive of lines."""
-    return parse_lines(table_lines(archive, spec), spec.layout)
+def parse_table(archive: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """One table's typed rows straight from an archive of lines, with its ``keep`` columns."""
+    return parse_lines(table_lines(archive, spec), spec.layout, keep=keep)
 
 
 def unpack_table(archive: DataFrame, spec: TableSpec, folder: str) -> None:
@@ -169,10 +169,12 @@ class _Loader:
         if not StoragePath(self.spark, folder).exists():
             raise FileNotFoundError(folder)
         location = quoted_path(self.spark, folder)
-        if self.spark.catalog.tableExists(raw_name):
+        if not self.spark.catalog.tableExists(raw_name):
+            self.spark.sql(f"CREATE TABLE {raw_name} (line string) USING text LOCATION {location}")
+        elif self.spark.catalog.getTable(raw_name).tableType == "EXTERNAL":
             self.spark.sql(f"ALTER TABLE {raw_name} SET LOCATION {location}")
         else:
-            self.spark.sql(f"CREATE TABLE {raw_name} (line string) USING text LOCATION {location}")
+            raise ValueError(f"{raw_name} is a managed table, and dropping it would delete files")
 
 
 def partition_summary(

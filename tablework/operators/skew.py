@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampType
 
-from tablework.session import task_count
+from tablework.session import stage, task_count
 
 HOT_KEY_SETTING = "spark.tablework.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -106,6 +106,11 @@ def key_filter(
     return lambda rows: rows.join(hashes, F.expr(f"{_hash_sql(keys)} = _wanted"), "left_semi")
 
 
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """Store a costly intermediate result that probing for hot keys would compute several times."""
+    return rows if _is_smaller_than(rows, hot_key_rows(rows.sparkSession)) else stage(rows)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a source of too few splits to occupy the cluster, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.paths import file_name
 from tablework.jobs import sales, warehouse
-from tablework.session import materialize, unique_name, work_folder
+from tablework.session import materialize, stage, unique_name, work_folder
 from tablework.sources.dataset import read_table
 from tablework.sources.partitioned import create_database
 
@@ -50,9 +50,10 @@ def late_orders_reload(spark: SparkSession, dataset: str) -> DataFrame:
     """Load sales without the late order files, reload the months they touch, and compare."""
     lines = read_table(spark, dataset, "landing_lines")
     is_late = file_name(F.col("file_path")).startswith(LATE_FILE_PREFIX)
-    on_time = warehouse.parse_table(lines.where(~is_late), warehouse.ORDERS)
-    late = warehouse.parse_table(lines.where(is_late), warehouse.ORDERS)
-    tables = _text_tables(lines)
+    orders = warehouse.parse_table(lines.withColumn("late", is_late), warehouse.ORDERS, ["late"])
+    orders = stage(orders.select("o_custkey", "o_totalprice", "o_orderdate", "late"))
+    on_time, late = orders.where("NOT late"), orders.where("late")
+    tables = replace(_text_tables(lines), orders=orders)
     table = sales.monthly_table(spark, *_new_table(spark, "monthly_sales"))
 
     first_load = sales.load_all_months(replace(tables, orders=on_time), table)

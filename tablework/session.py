@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streams checkpoint a little with every batch; this lets Spark remove what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch can generate more classes than the default 100, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

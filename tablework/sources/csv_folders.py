@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tablework.functions.fields import csv_fields
 from tablework.operators.skew import lookup_join
-from tablework.session import session_setting, shared_folder, stage, task_count
+from tablework.session import session_setting, shared_folder, small_table, stage, task_count
 from tablework.sources.file_tree import write_files
 from tablework.sources.storage import OwnFolder, StoragePath
 
@@ -66,18 +66,8 @@ def read_by_own_header(spark: SparkSession, root: str, partition_by: str) -> Dat
     files whose headers differ. Here each line is paired with the header of its own file. Files are
     read as splittable text, so values cannot span lines.
     """
-    # By default Spark would start one listing task for every folder.
-    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with session_setting(spark, listing_tasks, str(task_count(spark))):
-        text = spark.read.schema(f"line string, `{partition_by}` string").text(root)
-    # The files are read once. Staging fixes the lines' ids, which rise within each split.
-    lines = stage(
-        text.selectExpr(
-            "*",
-            "_metadata.file_path AS file",
-            "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS id",
-        )
-    )
+    # The files are read once. Staging also fixes the lines' ids.
+    lines = stage(_numbered_lines(spark, root, partition_by))
     headers = lines.groupBy("file").agg(
         F.min("id").alias("header_id"), csv_fields(F.min_by("line", "id")).alias("names")
     )
@@ -89,6 +79,22 @@ def read_by_own_header(spark: SparkSession, root: str, partition_by: str) -> Dat
     )
 
 
+def _numbered_lines(spark: SparkSession, root: str, partition_by: str) -> DataFrame:
+    """Each line with its file and, in the file's first split, an ``id`` that rises line by line."""
+    columns = f"line string, `{partition_by}` string"
+    # By default Spark would start one listing task for every folder.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with session_setting(spark, listing_tasks, str(task_count(spark))):
+        text = spark.read.schema(columns).text(root)
+    if not StoragePath(spark, root).count_children(f"{partition_by}=*"):
+        return small_table(spark, [], f"{columns}, file string, id bigint")
+    return text.selectExpr(
+        "*",
+        "_metadata.file_path AS file",
+        "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS id",
+    )
+
+
 def unpack_lines(
     lines: DataFrame, root: str, partition_by: str, lines_per_file: int = LINES_PER_FILE
 ) -> None:

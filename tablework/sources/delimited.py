@@ -1,7 +1,7 @@
 """Delimited text without header, quoting or escaping, read under a declared layout."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ def split_lines(lines: DataFrame, separator: str = "|") -> DataFrame:
     return lines.where("line != ''").withColumn("fields", F.split("line", re.escape(separator)))
 
 
-def parse_lines(lines: DataFrame, layout: Layout, separator: str = "|") -> DataFrame:
-    """One typed row per non-empty ``line``.
+def parse_lines(
+    lines: DataFrame, layout: Layout, separator: str = "|", keep: Sequence[str] = ()
+) -> DataFrame:
+    """One typed row per non-empty ``line``, followed by the ``keep`` columns.
 
     No line is lost: a missing, empty or unreadable field becomes null while the others are kept,
     and fields beyond the layout are ignored.
@@ -27,7 +29,7 @@ def parse_lines(lines: DataFrame, layout: Layout, separator: str = "|") -> DataF
         f"{typed_field_sql(f'get(fields, {position})', data_type)} AS `{name}`"
         for position, (name, data_type) in enumerate(layout.items())
     )
-    return split_lines(lines, separator).selectExpr(*columns)
+    return split_lines(lines, separator).selectExpr(*columns, *keep)
 
 
 def read_delimited(

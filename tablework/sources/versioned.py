@@ -149,7 +149,7 @@ class VersionedTable:
     def merge(
         self, rows: DataFrame, batch: Batch | None = None, delete_when: Column | None = None
     ) -> Self:
-        """Insert or replace ``rows``, one per key; those that meet ``delete_when`` delete theirs."""
+        """Upsert ``rows``, one per key; those that meet ``delete_when`` delete their key."""
         version = self.version()
         if not version.keys or version.schema is None:
             raise ValueError(f"there is no table with keys at {self.path}")

@@ -1,7 +1,9 @@
 """View counters under five rules for what a repeated delivery means."""
 
 from abc import abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +105,8 @@ class UniqueViewCounter(_ItemCounterJob):
             F.expr("count_if(known IS NULL) AS added"),
             F.expr("sum(count) - count_if(known IS NULL) AS duplicates"),
         )
-        self.commit(tallies, batch, events.where("known IS NULL").selectExpr(*KEY, "map() AS attrs"))
+        markers = events.where("known IS NULL").selectExpr(*KEY, "map() AS attrs")
+        self.commit(tallies, batch, markers)
 
 
 class ExpiringViewCounter(_ViewJob):
@@ -164,13 +167,23 @@ class LazyExpiryViewCounter(_ViewJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Unusable deliveries are no events, so they repeat only if they arrived together.
         marked = stream.withColumn("unusable_at", F.when(~self.is_usable(), F.col("arrived_at")))
-        watermarked = marked.withWatermark("arrived_at", f"{self.lifetime} seconds")
+        thinned = marked.mapInArrow(_first_arrivals, marked.schema)
+        watermarked = thinned.withWatermark("arrived_at", f"{self.lifetime} seconds")
         return watermarked.dropDuplicatesWithinWatermark([*EVENT, "unusable_at"])
 
     def count(self, deliveries: DataFrame, batch: Batch) -> None:
         add_to(self.counters, deliveries.groupBy("url").agg(F.count("*").alias("views")), batch)
 
 
+def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop nearby repeats early: Spark's deduplication would shuffle every copy to one task."""
+    for batch in batches:
+        same = [name for name in batch.schema.names if name != "arrived_at"]
+        groups = pa.Table.from_batches([batch]).group_by(same, use_threads=False)
+        firsts = groups.aggregate([("arrived_at", "min")]).rename_columns([*same, "arrived_at"])
+        yield from firsts.select(batch.schema.names).to_batches()
+
+
 class DailyViews(_ViewJob):
     """Counts distinct events per url and UTC day of viewing, and corrects past days.
 

@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries spend their time compiling, so compile quickly and only once.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with a half-hour offset and daylight saving exposes any reliance on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

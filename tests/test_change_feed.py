@@ -12,7 +12,8 @@ HUGE = 10**39
 def record(number, pk, sk="x", old=None, new=None, shard="s"):
     name = "INSERT" if old is None else "REMOVE" if new is None else "MODIFY"
     images = (None if attrs is None else key(pk, sk) | attrs for attrs in (old, new))
-    return (f"e{number}", name, shard, None, str(number), at(number % 1000), key(pk, sk), *images, 1)
+    created = at(number % 1000)
+    return (f"e{number}", name, shard, None, str(number), created, key(pk, sk), *images, 1)
 
 
 def indexed(name: str, total: int) -> dict:

@@ -36,10 +36,11 @@ def test_loaded_sales_can_be_queried_and_the_result_reopened(run, data_root, tmp
 
 
 def test_the_three_alt_text_stages(run, tmp_path):
-    root = write_tree(tmp_path / "site", {"posts/a.md": "![old](i.png)\n![](no.png)", "img/i.png": "i"})
-    common = root, tmp_path / "ledger"
+    files = {"posts/a.md": "![old](i.png)\n![](no.png)", "img/i.png": "i"}
+    common = write_tree(tmp_path / "site", files), tmp_path / "ledger"
     options = "--articles", "posts"
-    assert "no.png" in run("discover-links", *common, *options, "--assets", "img", "--include-described")
+    broken = run("discover-links", *common, *options, "--assets", "img", "--include-described")
+    assert "no.png" in broken
     run("describe-images", *common, "tablework.plans.stand_ins:image_model", *options)
     run("rewrite-articles", *common, *options)
     assert (tmp_path / "site/posts/a.md").read_text().startswith("![Image ")

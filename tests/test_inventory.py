@@ -59,7 +59,9 @@ def test_kinds_follow_the_exact_suffix(objects):
 
 
 def test_uris_are_split_without_decoding(frame, objects):
-    uris = frame("uri string", zip(["S3://b/x", "b/a b.txt", "s3://b", "s3://b/", "s3://b/a b.txt"]))
+    # Made up for the test; there is no such bucket.
+    texts = ["S3://b/x", "b/a b.txt", "s3://b", "s3://b/", "s3://b/a b.txt"]
+    uris = frame("uri string", zip(texts))
     assert [row[1:] for row in rows(inventory.object_details(uris, objects({"a b.txt": 1})))] == [
         ("S3:", "S3://b/x", "x", False, None, None, False),
         ("b", "b/a b.txt", "a b.txt", False, None, None, False),

@@ -1,3 +1,5 @@
+"""The items here are made up for the tests, including the deliberately broken values."""
+
 import base64
 import json
 import math
@@ -28,14 +30,17 @@ def test_orders_are_encoded_with_sorted_lines(spark, dataset, either_path):
     lines = [{"M": {"number": number, "product": product}} for number, product in pairs]
     item = {"id": {"N": "1"}, "priority": {"S": 'é"/\n'}, "open": {"BOOL": True}}
     assert first == json.dumps(item | {"lines": {"L": lines}}, separators=",:", ensure_ascii=False)
-    assert second == '{"id":{"N":"2"},"priority":{"NULL":true},"open":{"NULL":true},"lines":{"L":[]}}'
+    assert second == (
+        '{"id":{"N":"2"},"priority":{"NULL":true},"open":{"NULL":true},"lines":{"L":[]}}'
+    )
 
 
 def test_values_in_the_wrong_form_are_misfits(spark, dataset):
     fitting = {"type": s(" a\n"), "total": n("1.005"), "settled": tag("BOOL", False), "ttl": n(-1)}
     misfit = {"type": n(1), "Title": "x", "total": s("12"), "settled": tag("BOOL", "true")}
     items = [("a", "x", fitting | {"views": tag("NULL", True)}), ("b", "x", misfit), ("c", "x", {})]
-    assert [row[2:] for row in rows(queries.decode_tagged_items(spark, dataset(keyed_items=items)))] == [
+    decoded = queries.decode_tagged_items(spark, dataset(keyed_items=items))
+    assert [row[2:] for row in rows(decoded)] == [
         (" a\n", None, Decimal("1.01"), False, None, -1, 0),
         (*[None] * 6, 4),
         (*[None] * 6, 0),
@@ -77,7 +82,7 @@ def test_floats_and_times_survive_storage_bit_for_bit(spark, dataset):
     numbers = [None, -0.0, 5e-324, 1e7, math.inf, -math.inf, math.nan]
     numbers += [struct.unpack("d", draw.randbytes(8))[0] for _ in range(300)]
     clocks = [None, datetime(2024, 3, 10, 2, 30, 0, 120), datetime(1969, 12, 31, 23, 59, 59)]
-    events = [(at, clocks[at % 3], 0, "", number, "") for at, number in enumerate(numbers)]
+    events = [(row, clocks[row % 3], 0, "", number, "") for row, number in enumerate(numbers)]
     stored = rows(queries.encode_tagged_binary(spark, dataset(events=events)))
     for (_, clock, _, _, number, _), row in zip(events, stored, strict=True):
         _, time_bytes, number_bytes, set_size, time_back, number_back = row

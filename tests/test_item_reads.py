@@ -22,7 +22,8 @@ def requests(frame):
 
 def test_gets_default_to_a_zero_counter(frame, requests):
     items = frame("keyed_items", [("a", "x", {"views": n(3)}), ("b", "x", {})])
-    asked = requests(*(("get", one) for one in (key("a"), key("b"), key("A"), {"PK": s("a")}, None)))
+    keys = key("a"), key("b"), key("A"), {"PK": s("a")}, None
+    asked = requests(*(("get", one) for one in keys))
     answers = rows(reads.get_items(items, asked), "request_id", "found", attrs_text(), "views")
     assert [answer[1:] for answer in answers] == [
         (True, 'views={"N":"3"}', 3),
@@ -64,7 +65,8 @@ def test_the_index_holds_only_well_typed_items(frame, requests, tmp_path):
     for _ in range(2):
         assert rows(index.build_index(items, str(tmp_path)).read(), "pk") == [("a",), ("b",)]
     asked = requests(("query_index", BOOKS[0][2]), ("query_index", BOOKS[2][2]))
-    assert rows(reads.query_index(items, asked)) == [(0, 2, "a", "x", None), (1, 0, None, None, None)]
+    answers = rows(reads.query_index(items, asked))
+    assert answers == [(0, 2, "a", "x", None), (1, 0, None, None, None)]
 
 
 def test_numeric_index_keys_are_repaired_and_others_quarantined(spark, frame, tmp_path):
@@ -128,7 +130,7 @@ def test_rows_that_cannot_be_keyed_are_set_aside(spark, frame, tmp_path):
 
 
 def test_ages_are_signed_and_need_an_exact_date(frame):
-    days = [s("2024-02-29"), s("2024-04-02"), s("2023-02-29"), s("2024-4-1"), s(" 2024-04-01"), n(1)]
+    days = [*map(s, ["2024-02-29", "2024-04-02", "2023-02-29", "2024-4-1", " 2024-04-01"]), n(1)]
     authors = [(f"AUTHOR#{place}", "METADATA", {"Birthday": day}) for place, day in enumerate(days)]
     ages = reads.author_ages(frame("keyed_items", authors), date(2024, 4, 1))
     assert [age for _, _, age in rows(ages)] == [32, -1, None, None, None, None]

@@ -48,7 +48,8 @@ def one_at_a_time(items, requests, ops, check_index=True):
     for number, _, op, item_key, attrs in sorted(requests, key=lambda row: (row[1], row[0])):
         if op not in ops:
             continue
-        place = tuple(json.loads((item_key or {}).get(part, "{}")).get("S") for part in ("PK", "SK"))
+        parts = (json.loads((item_key or {}).get(name, "{}")) for name in ("PK", "SK"))
+        place = tuple(part.get("S") for part in parts)
         holds, after = proposal(store.get(place), op, attrs or {})
         index_keys = [text for name, text in (after or {}).items() if name in ("GSI1PK", "GSI1SK")]
         mistyped = check_index and any("S" not in json.loads(text) for text in index_keys)
@@ -147,8 +148,8 @@ def test_only_numbers_below_the_clock_expire(spark, frame, tmp_path):
 
 def test_the_replay_of_a_whole_log(spark, data_root):
     dataset = str(data_root / "sf0.01")
-    tables = (in_order(read_table(spark, dataset, name)) for name in ("keyed_items", "item_requests"))
-    store, _ = one_at_a_time(*tables, replay.WRITE_OPS)
+    tables = (read_table(spark, dataset, name) for name in ("keyed_items", "item_requests"))
+    store, _ = one_at_a_time(*map(in_order, tables), replay.WRITE_OPS)
     expected = [
         (*place, ";".join(f"{name}={text}" for name, text in sorted(store[place].items())))
         for place in sorted(store)

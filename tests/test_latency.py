@@ -47,6 +47,7 @@ def test_an_older_event_never_replaces_a_newer_one(spark, inbox, tmp_path, stop_
     box, folder = inbox("notifications"), str(tmp_path / "job")
     ahead = direct("ahead", "2024-03-01T00:00:01.0034Z")
     first = [delivery(5, 1.0015, direct("a"), topic(direct("a")), ahead)]
+    # Made up for the test: an event without a readable time, and a cut payload.
     late = [delivery(4, 1.0015, direct("a"), direct("timeless", "soon")), (6, at(9), '{"Rec')]
     LatencyRecorder(spark, folder).catch_up(box.land(first))
     with stop_before_commit("measurements"):

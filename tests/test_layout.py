@@ -66,7 +66,8 @@ def test_scans_cost_less_on_sorted_files_and_give_the_same_rows(spark, layouts):
     assert costs["unsorted", "both"].bytes_read == costs["unsorted", "all"].bytes_read
     assert costs["unsorted", "all"].bytes_read < costs["unsorted", "all"].file_bytes / 2
 
-    summaries = [rows(layout.summarize_scans(spark.read.parquet(p), SCANS)) for p in layouts.values()]
+    copies = map(spark.read.parquet, layouts.values())
+    summaries = [rows(layout.summarize_scans(copy, SCANS)) for copy in copies]
     assert summaries[0] == summaries[1]
     assert ("none", 0, 0, None, None, None) in summaries[0]
 
@@ -94,7 +95,8 @@ def test_global_order_has_nulls_last_and_nan_after_numbers(spark, dataset):
     noon = datetime(2024, 1, 1, 12)
     ordered = [("Z", noon, 1.0), ("a", noon, math.inf), ("a", noon, math.nan), ("a", noon, None)]
     ordered += [("a", None, 0.0), ("é", noon, 0.0), (None, noon, 0.0)]
-    events = [(-place, ts, 0, kind, value, "") for place, (kind, ts, value) in enumerate(ordered, 1)]
+    numbered = enumerate(ordered, start=1)
+    events = [(-place, ts, 0, kind, value, "") for place, (kind, ts, value) in numbered]
     result = queries.sort_events(spark, dataset(events=events[::-1]))
     assert rows(result, "position", "event_id") == [(place, -place) for place in range(1, 8)]
 

@@ -24,9 +24,13 @@ STORIES = [
 OUTCOME = ("request_id", "outcome", "holder", "lease_end")
 
 
+def in_time_order(requests):
+    return sorted(requests, key=lambda row: (row[2], row[0]))
+
+
 def one_at_a_time(requests):
     held, outcomes = {}, []
-    for number, resource, moment, op, caller, timeout in sorted(requests, key=lambda r: (r[2], r[0])):
+    for number, resource, moment, op, caller, timeout in in_time_order(requests):
         now, outcome = int(moment.timestamp()), "invalid"
         if caller is not None and op == "acquire" and timeout is not None:
             outcome = "refused"
@@ -72,13 +76,14 @@ def test_lease_rules(frame):
 def test_a_table_is_decided_as_if_one_request_at_a_time(frame, contended, either_path):
     standing = [("busy", "a", at(3)), ("0", "b", at(50)), ("idle", "c", at(9))]
     earlier = [(-1, name, at(-1), "acquire", tx, end.second + 1) for name, tx, end in standing]
-    decided = leases.decide(frame("lease_requests", contended), frame(leases.LEASE_SCHEMA, standing))
+    requests = frame("lease_requests", contended)
+    decided = leases.decide(requests, frame(leases.LEASE_SCHEMA, standing))
     assert rows(decided, *OUTCOME) == one_at_a_time(earlier + contended)[len(earlier) :]
 
 
 def test_leases_survive_a_stop(spark, inbox, tmp_path, contended, stop_before_commit):
     box, folder = inbox("lease_requests"), str(tmp_path / "job")
-    ordered = sorted(contended, key=lambda row: (row[2], row[0]))
+    ordered = in_time_order(contended)
     LeaseArbiter(spark, folder).catch_up(box.land(ordered[:100][::-1]))
     with stop_before_commit("leases"):
         LeaseArbiter(spark, folder).catch_up(box.land(ordered[100:200]))

@@ -49,9 +49,10 @@ def test_unreadable_pages_hold_no_pins(spark, frame, tmp_path):
 
 def test_caches_match_by_name_then_by_description(frame):
     pins = [pin("North"), pin("", "in the South"), pin("zzz"), pin("South", tags=None)]
+    places = locations("North 1", "North 2", "South") | locations("North", kind="Zone")
     pages = [
         page(1, "pins", {"items": pins}),
-        page(2, "locations", locations("North 1", "North 2", "South") | locations("North", kind="")),
+        page(2, "locations", places),
         page(3, "locations", locations("zzz"), second=-1),
     ]
     assert rows(listings.match_edge_caches(frame("api_pages", pages)).drop("page_id")) == [
@@ -68,14 +69,15 @@ def test_all_caches_of_a_dataset_match_as_in_an_exhaustive_search(spark, data_ro
     dataset = data_root / "sf0.01"
     newest = "FROM api_pages WHERE feed = 'locations' ORDER BY fetched_at DESC, page_id DESC"
     places = json.loads(duckdb_rows(dataset, newest)["body"][0].as_py())
-    codes = {name: one["code"] for name, one in places.items() if one["type"] == listings.REGION_TYPE}
+    names = [name for name, place in places.items() if place["type"] == listings.REGION_TYPE]
 
     def match(found):
         for field, cutoff in (("name", 0.4), ("description", 0.3)):
             text = found[f"pin_{field}"] or ""
-            score, name = max((SequenceMatcher(None, one, text, False).ratio(), one) for one in codes)
+            scores = ((SequenceMatcher(None, one, text, False).ratio(), one) for one in names)
+            score, name = max(scores)
             if score >= cutoff:
-                return field, name, codes[name], score
+                return field, name, places[name]["code"], score
         return (None,) * 4
 
     pins = duckdb_rows(dataset, equivalent_sql(queries.flatten_pin_pages)).to_pylist()

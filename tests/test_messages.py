@@ -40,8 +40,9 @@ def test_every_delivery_reaches_one_destination(spark, inbox, tmp_path, stop_bef
     failures = ['{"return":"ok"', '{"return":"ok"} x', '[{"return":"ok"}]', "{'return':'ok'}", ""]
     failures += ['{"return":"\\u0066ailure"}', '{"Return":"ok"}', '{"a":{"return":"ok"}}', "null"]
     box, folder = inbox("queue_messages"), str(tmp_path / "job")
+    box.land(list(map(message, successes + failures)) * 2)
     with stop_before_commit("failure"):
-        OutcomeRouter(spark, folder).catch_up(box.land(list(map(message, successes + failures)) * 2))
+        OutcomeRouter(spark, folder).catch_up(box.stream)
     job = OutcomeRouter(spark, folder).catch_up(box.stream)
     assert rows(job.destinations["success"].read(), "body") == sorted(zip(successes * 2))
     assert rows(job.destinations["failure"].read(), "body") == sorted(zip(failures * 2))
@@ -54,6 +55,7 @@ def test_only_top_level_strings_are_members(frame):
 
 
 def test_broken_log_tails_are_flagged(frame):
+    # Made up for the test, with deliberately broken base64 and UTF-8.
     tails = ["w6kNCg==", "", "w6kNCg", "/w==", None]
     queue = [message(identity=str(place), log_tail=tail) for place, tail in enumerate(tails)]
     assert rows(messages.decode_log_tails(frame("queue_messages", queue * 2))) == [

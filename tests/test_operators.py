@@ -1,6 +1,5 @@
 import asyncio
 import random
-import threading
 import time
 from difflib import SequenceMatcher
 from itertools import groupby
@@ -39,7 +38,7 @@ def test_a_sample_finds_the_hot_key(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(frame, skewed, hot, how):
     facts = frame(SKEWED, skewed)
-    lookup = frame("key string, label string", [("hot", "1"), ("hot", "2"), ("a", "3"), (None, "4")])
+    lookup = frame("key string, label int", [("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
     assert bag(skew.lookup_join(facts, lookup, ["key"], how)) == bag(facts.join(lookup, "key", how))
 
 
@@ -160,7 +159,7 @@ def test_an_error_fails_only_its_own_call(frame):
 def test_calls_overlap_up_to_the_limit(spark):
     def call(_):
         started = time.time()
-        threading.Event().wait(0.1)
+        time.sleep(0.1)
         return [started, time.time()]
 
     settings = {"arguments": ["id"], "keep": ["id"], "reply_type": "array<double>"}

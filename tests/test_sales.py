@@ -61,7 +61,8 @@ def test_days_are_replaced_one_by_one_even_with_no_rows(spark, tables, tmp_path)
 def test_a_month_is_the_sum_of_its_days(spark, tables, tmp_path):
     table = sales.monthly_table(spark, unique_name("monthly"), str(tmp_path))
     stored = sales.load_month(tables, table, date(1995, 6, 30))
-    assert rows(stored, "c_mktsegment", "total_revenue") == [(None, None), ("AUTO", Decimal("13.01"))]
+    revenue = rows(stored, "c_mktsegment", "total_revenue")
+    assert revenue == [(None, None), ("AUTO", Decimal("13.01"))]
 
 
 def test_a_table_stored_elsewhere_is_an_error(spark, tables, tmp_path):

@@ -76,10 +76,11 @@ def test_context_counts_code_points_and_is_clipped(site, frame):
 
 def test_discovery_adds_only_unknown_links_and_reports_broken_ones(site, ledger, frame):
     known = record(HIDDEN, "../../b.png", "elsewhere", "![]()", status=alt_text.UPDATED)
+    new = record(INDEX, "/a.png", "static/a.png", "![](/a.png)")
     ledger.merge(frame("link_ledger", [known]))
     for _ in range(2):
         broken = alt_text.discover(site, ledger)
-        assert rows(ledger.read()) == [record(INDEX, "/a.png", "static/a.png", "![](/a.png)"), known]
+        assert rows(ledger.read()) == [new, known]
     assert rows(broken, "path") == [("../../../b.png",), ("gone.png",)]
     assert rows(alt_text.work_lists(ledger.read(), alt_text.UPDATED), "article_path") == [(HIDDEN,)]
 
@@ -139,7 +140,8 @@ def test_a_refresh_writes_under_the_destination_and_is_done_once(site, ledger, t
 def test_a_rewrite_in_place_is_not_applied_twice_after_a_stop(
     spark, site, ledger, frame, stop_before_commit
 ):
-    steps = [(HIDDEN, "b", "$1$1", "\\0"), (HIDDEN, "a", "$1", "$1$1$1"), ("gone.md", "a", "x", "y")]
+    steps = [(HIDDEN, "b", "$1$1", "\\0"), (HIDDEN, "a", "$1", "$1$1$1")]
+    steps.append(("gone.md", "a", "x", "y"))
     ready = [record(*step[:2], "", *step[2:], alt_text.READY_TO_UPDATE) for step in steps]
     ledger.merge(frame("link_ledger", ready))
     with stop_before_commit("ledger"):

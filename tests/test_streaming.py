@@ -50,4 +50,5 @@ def test_an_empty_archive_gives_no_batches(spark, frame, tmp_path):
     path = write_rows(tmp_path / "empty.parquet", "page_views", [])
     stream = archive_stream(spark, path, SCHEMAS["page_views"])
     assert Recorder(spark, tmp_path / "one").catch_up(stream).batches == []
-    assert Recorder(spark, tmp_path / "two").replay(frame("page_views", []), "arrived_at").batches == []
+    replayed = Recorder(spark, tmp_path / "two").replay(frame("page_views", []), "arrived_at")
+    assert replayed.batches == []

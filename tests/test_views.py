@@ -46,8 +46,8 @@ def test_expiring_counters_survive_a_stop_and_keep_few_markers(
 ):
     draw = random.Random(8)
     deliveries = [
-        (draw.choice(["a", "b", None]), "t", draw.choice(["busy", str(draw.randrange(60))]), arrival)
-        for arrival in sorted(at(draw.uniform(0, 45 * DAY)) for _ in range(500))
+        (draw.choice(["a", "b", None]), "t", draw.choice(["busy", str(draw.randrange(60))]), moment)
+        for moment in sorted(at(draw.uniform(0, 45 * DAY)) for _ in range(500))
     ]
     box, folder = inbox("page_views"), str(tmp_path / "job")
     streams.ExpiringViewCounter(spark, folder).catch_up(box.land(deliveries[:300]))

@@ -70,6 +70,15 @@ def test_raw_tables_and_staged_copies_go_unless_kept(spark, archive, tmp_path, d
     assert (set(shared.glob("region_text_*")) == before) == drop_raw
 
 
+def test_a_managed_table_is_never_taken_for_a_raw_one(spark, tmp_path):
+    source, database = write_tree(tmp_path / "text", TEXT), unique_name("db")
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.range(3).write.saveAsTable(f"{database}.region_raw")
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.ingest(spark, source, str(tmp_path / "target"), database, specs=SPECS[:1])
+    assert spark.table(f"{database}.region_raw").count() == 3
+
+
 def test_field_quality_names_the_offending_lines(spark, archive, tmp_path):
     counts = {row[1]: row[2:] for row in rows(warehouse.field_quality(archive, str(tmp_path)))}
     assert len(counts) == 12
@@ -147,6 +156,12 @@ def test_drifting_partitions_are_found_and_repaired_once(spark, tmp_path):
     assert rows(table.repair()) == []
 
 
+def test_a_csv_table_without_partitions_is_empty(spark, tmp_path):
+    (tmp_path / "products").mkdir()
+    table = CsvTable(spark, str(tmp_path / "products"), DECLARED, str(tmp_path / "catalog"))
+    assert rows(table.repair()) == rows(table.read()) == []
+
+
 def test_every_piece_and_split_of_a_long_csv_file_finds_its_header(spark, frame, tmp_path):
     lines = [("a%41:b", "f", 1, "price"), *(("a%41:b", "f", at, str(at)) for at in range(2, 200))]
     schema = "supplier string, file_path string, line_no bigint, line string"
