@@ -23,14 +23,15 @@ from tablework.jobs.items.model import COUNTER, INDEX_KEYS, KEY, REQUEST_ORDER
 from tablework.jobs.items.writes import WritePlan, keyed_requests
 from tablework.operators.ordering import SLICE, last_per_key, sliced
 from tablework.operators.skew import split_hot
-from tablework.session import arrow_schema, materialize, stage
+from tablework.session import arrow_schema, materialize, stage, task_count
 
 Item = dict[str, str] | None
 
 WRITE_OPS = ("put", "put_if_absent", "update", "add", "increment", "delete")
 
 _SLICE_KEY = [*KEY, SLICE]
-_FOLD_TOLERANCE = 4
+# Splitting a key replays it at least twice, which pays only well above the usual threshold.
+_TOLERANCE = 4
 _ROWS_PER_BATCH = 2_000
 
 _ATTRS = "map<string,string>"
@@ -44,7 +45,7 @@ def plan_replay(items: DataFrame, requests: DataFrame) -> WritePlan:
     """Apply all kinds of write request one by one, in request order."""
     keyed = materialize(keyed_requests(requests, *WRITE_OPS))
     log = keyed.where("reason IS NULL").select(*KEY, *REQUEST_ORDER, "op", "attrs")
-    ordinary, hot = split_hot(log, KEY, _FOLD_TOLERANCE)
+    ordinary, hot = split_hot(log, KEY, _TOLERANCE)
     ordinary = ordinary.withColumn(SLICE, F.lit(0))
     replayed = materialize(_replay(ordinary, _stored_starts(ordinary, items)))
     finals = _effects(replayed).select(*KEY, "attrs")
@@ -103,8 +104,10 @@ def _effects(replayed: DataFrame) -> DataFrame:
 
 
 def _replay(log: DataFrame, starts: DataFrame) -> DataFrame:
+    tasks = task_count(log.sparkSession)
+    task = F.expr(f"int(pmod(bigint(hash(pk, sk)) + {SLICE}, {tasks}))")
+    rows = log.unionByName(starts, allowMissingColumns=True).repartitionById(tasks, task)
     # A start has no request time, so it sorts before the requests of its slice.
-    rows = log.unionByName(starts, allowMissingColumns=True).repartition(*_SLICE_KEY)
     in_order = rows.sortWithinPartitions(*_SLICE_KEY, *REQUEST_ORDER).drop("requested_at")
     return _map_rows(in_order, _replay_slices, _REPLAYED)
 

@@ -24,7 +24,8 @@ RESOURCE = ["resource_name"]
 LEASE_SCHEMA = "resource_name string, holder string, lease_end timestamp"
 
 _ORDER = ["requested_at", "request_id"]
-_FOLD_TOLERANCE = 10
+# The path takes many shuffles, so it pays only well above the usual threshold for a hot key.
+TOLERANCE = 20
 _IS_VALID = "tx_id IS NOT NULL AND (op = 'release' OR op = 'acquire' AND timeout_s IS NOT NULL)"
 
 
@@ -47,7 +48,7 @@ def decide(requests: DataFrame, leases: DataFrame | None = None) -> DataFrame:
         )
         log = log.unionByName(standing, allowMissingColumns=True)
 
-    ordinary, hot = split_hot(log, RESOURCE, _FOLD_TOLERANCE)
+    ordinary, hot = split_hot(log, RESOURCE, TOLERANCE)
     found = _found_by_replay(ordinary)
     if hot is not None:
         found = found.unionByName(_found_by_path(hot))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.fields import typed_field_sql
-from tablework.operators.skew import spread
+from tablework.operators.skew import arranged_for_writing, spread
 from tablework.session import run_together, shared_folder
 from tablework.sources.delimited import Layout, parse_lines, split_lines
 from tablework.sources.partitioned import CatalogTable, create_database, quoted_name, quoted_path
@@ -155,8 +155,7 @@ class _Loader:
         if spec.partition_date:
             year, month = spec.partition_by
             parts = {year: F.year(spec.partition_date), month: F.month(spec.partition_date)}
-            # Rebalancing gives a small month one file and spreads a large one over many tasks.
-            rows = rows.withColumns(parts).hint("rebalance", year, month)
+            rows = arranged_for_writing(rows.withColumns(parts), spec.partition_by)
         attempt = OwnFolder(self.spark, f"{self.target}/{spec.name}", "load")
         rows.write.partitionBy(*spec.partition_by).parquet(attempt.path)
 

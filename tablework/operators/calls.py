@@ -29,10 +29,10 @@ def call_per_row(
 ) -> DataFrame:
     """Pass the ``arguments`` columns of every row to ``call``, a plain or an async function.
 
-    Returns the ``keep`` columns, which should identify a row, with ``error``, the message of
-    whatever the call raised; ``transient``, whether that was a :class:`TransientError`; and, if it
-    has a ``reply_type``, the ``reply``. An error affects only its own row. At most ``concurrency``
-    calls are under way in the whole cluster. Every action calls again, so store the result first.
+    Returns the ``keep`` columns with ``error``, the message of whatever the call raised;
+    ``transient``, whether that was a :class:`TransientError`; and, given a ``reply_type``, the
+    ``reply``. An error affects only its own row. At most ``concurrency`` calls are under way in the
+    whole cluster. Every action calls again, so store the result first; so does a retried task.
     """
     tasks = min(concurrency, task_count(rows.sparkSession))
     threads = concurrency // tasks
@@ -57,7 +57,7 @@ def call_per_row(
                 columns = batch.select(keep).columns + arrow_batch(outcomes, outcome_fields).columns
                 yield pa.RecordBatch.from_arrays(columns, [*keep, *outcome_fields.names])
 
-    inputs = rows.select(*dict.fromkeys([*keep, *arguments])).repartition(tasks, *keep)
+    inputs = rows.select(*dict.fromkeys([*keep, *arguments])).repartition(tasks)
     schema = StructType([*(inputs.schema[name] for name in keep), *outcome_schema])
     outcomes = inputs.mapInArrow(call_batches, schema)
     return outcomes if reply_type else outcomes.drop("reply")

@@ -31,7 +31,7 @@ def closest_names(
     """
     spark = texts.sparkSession
     wanted = texts.select("text").where("text != ''").distinct()
-    best = wanted.repartition(task_count(spark), "text")
+    best = wanted.repartition(task_count(spark))
     best = best.withColumn("best", F.lit(None).cast(_MATCH))
     vocabulary = names.select("name").where("name != ''").distinct().toLocalIterator()
     for block in batched((row.name for row in vocabulary), names_per_pass):

@@ -106,7 +106,7 @@ def along(
     across.update({name: across[name] - F.col(name) for name in sums})
     carried = summaries.withColumns(across).select(*keys, SLICE, F.struct(*values).alias("_carry"))
 
-    within = slices.withColumns(windowed([*keys, SLICE], [_SEQUENCE]))
+    within = _one_task_per_slice(slices).withColumns(windowed([*keys, SLICE], [_SEQUENCE]))
     carry = F.col("_carry")
     completed = null_safe_join(within, carried, [*keys, SLICE], "inner").withColumns(
         {
@@ -132,11 +132,16 @@ def ordered_lists(rows: DataFrame, keys: Sequence[str], order: Order, value: Col
     lists = ordinary.repartition(*keys).groupBy(*keys).agg(values)
     if hot is None:
         return lists
-    parts = sliced(hot, [*keys, "_entry"]).groupBy(*keys, SLICE).agg(values)
+    parts = _one_task_per_slice(sliced(hot, [*keys, "_entry"])).groupBy(*keys, SLICE).agg(values)
     joined = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "values")))["values"])
     return lists.unionByName(parts.groupBy(*keys).agg(joined.alias("values")))
 
 
+def _one_task_per_slice(slices: DataFrame) -> DataFrame:
+    """Hashing the slice numbers would send several slices to one task and none to others."""
+    return slices.repartitionById(task_count(slices.sparkSession), SLICE)
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, choose) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")

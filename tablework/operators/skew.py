@@ -23,7 +23,7 @@ _SAMPLES_PER_HOT_KEY = 50
 # Salts are hashed to tasks and collide, so it takes several per task to even the load out.
 _SALTS_PER_TASK = 8
 _TYPICAL_ROW_BYTES = 100
-_SPLIT_BYTES = 16 * 1024 * 1024
+_FEW_SPLITS_BYTES = 64 * 1024 * 1024
 _MAX_BROADCAST_HASHES = 5_000_000
 
 
@@ -113,8 +113,23 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a source of too few splits to occupy the cluster, ahead of costly per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _source_bytes(rows) < cores * _SPLIT_BYTES else rows
+    return rows.repartition(_cores(rows)) if _has_few_splits(rows) else rows
+
+
+def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle so that a small partition gets one file and a large one is shared by many tasks."""
+    if _has_few_splits(rows):
+        # Rebalancing would leave all the folders of a small table to a single task.
+        return rows.repartition(_cores(rows), *partition_by)
+    return rows.hint("rebalance", *partition_by)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _has_few_splits(rows: DataFrame) -> bool:
+    return _source_bytes(rows) < _FEW_SPLITS_BYTES
 
 
 def _hash_sql(keys: Sequence[str]) -> str:

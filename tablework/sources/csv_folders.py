@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework.functions.fields import csv_fields
-from tablework.operators.skew import lookup_join
+from tablework.operators.skew import arranged_for_writing, lookup_join
 from tablework.session import session_setting, shared_folder, small_table, stage, task_count
 from tablework.sources.file_tree import write_files
 from tablework.sources.storage import OwnFolder, StoragePath
@@ -33,7 +33,7 @@ def export_partitioned(rows: DataFrame, root: str, partition_by: str) -> None:
     exported = folder.count_children(f"{{{partition_by}=*,_SUCCESS,_temporary}}")
     if folder.count_children("*") > exported:
         raise FileExistsError(f"{root} holds something other than an earlier export")
-    writer = rows.hint("rebalance", partition_by).write.mode("overwrite")
+    writer = arranged_for_writing(rows, [partition_by]).write.mode("overwrite")
     writer = writer.options(**_DIALECT, quoteAll="true", partitionOverwriteMode="static")
     writer.partitionBy(partition_by).csv(root)
 

@@ -43,7 +43,7 @@ def list_files(spark: SparkSession, root: str, first_pass: int = FIRST_PASS_FOLD
         folders = entries.where("is_folder").select("path")
         if folders.isEmpty():
             return listed
-        folders = folders.repartition(task_count(spark), "path")
+        folders = folders.repartition(task_count(spark), F.xxhash64("path"))
         allowance *= 8
 
 
@@ -61,7 +61,7 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
             for few in batched(paths, _FILES_PER_BATCH):
                 yield pd.Series([_read(files, f"{base}/{path}") for path in few])
 
-    listing = list_files(spark, root).repartition(task_count(spark), "path")
+    listing = list_files(spark, root).repartition(task_count(spark), F.xxhash64("path"))
     return listing.withColumn("body", contents("path"))
 
 
@@ -73,7 +73,7 @@ def write_files(files: DataFrame, root: str) -> int:
     spark = files.sparkSession
     destination = StoragePath(spark, root)
     destination.make_folder()
-    spread = files.select("path", "body").repartition(task_count(spark), "path")
+    spread = files.select("path", "body").repartition(task_count(spark), F.xxhash64("path"))
     counts = spread.mapInArrow(partial(_write, destination.uri()), "files bigint")
     return counts.agg(F.sum("files")).first()[0] or 0
 

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablework.session import materialize
+from tablework.operators.skew import arranged_for_writing
+from tablework.session import stage
 from tablework.sources.storage import StoragePath
 
 Partition = tuple[int, ...]
@@ -75,7 +76,7 @@ class CatalogTable:
         self.create_if_missing()
         self._check_location()
         stored = self.read()
-        rows = materialize(rows.to(stored.schema))
+        rows = stage(rows.to(stored.schema))
         filled = {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
         existing = self.partitions()
         replaced = existing | filled if partitions is None else set(partitions)
@@ -83,7 +84,7 @@ class CatalogTable:
             raise ValueError(f"rows outside the partitions to replace: {filled - replaced}")
 
         if filled:
-            writer = rows.hint("rebalance", *self.partition_by).write.mode("overwrite")
+            writer = arranged_for_writing(rows, self.partition_by).write.mode("overwrite")
             writer = writer.option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partition_by).parquet(self.location)
         if filled - existing:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework.operators.ordering import last_per_key
-from tablework.operators.skew import key_filter, null_safe_join
+from tablework.operators.skew import arranged_for_writing, key_filter, null_safe_join
 from tablework.sources.storage import OwnFolder, StoragePath
 
 MAX_CHANGE_FOLDERS = 32
@@ -186,7 +186,7 @@ class VersionedTable:
         version = self._known
         folder = OwnFolder(self.spark, self.path, f"v{version.number + 1:08d}")
         if version.partition_by:
-            rows = rows.hint("rebalance", *version.partition_by)
+            rows = arranged_for_writing(rows, version.partition_by)
         if version.cluster_by:
             rows = rows.sortWithinPartitions(*version.partition_by, *version.cluster_by)
         rows.write.partitionBy(*version.partition_by).parquet(folder.path)

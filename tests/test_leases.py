@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 import pytest
 
 from tablework.jobs import leases
+from tablework.operators.skew import hot_keys
 from tablework.streaming.leases import LeaseArbiter
 from tests.helpers import at, rows
 
@@ -81,6 +82,10 @@ def test_a_table_is_decided_as_if_one_request_at_a_time(frame, contended, either
     assert rows(decided, *OUTCOME) == one_at_a_time(earlier + contended)[len(earlier) :]
 
 
+def test_the_busy_resources_of_these_tests_take_the_hot_path(frame, contended, hot):
+    assert len(hot_keys(frame("lease_requests", contended), leases.RESOURCE, leases.TOLERANCE)) == 2
+
+
 def test_leases_survive_a_stop(spark, inbox, tmp_path, contended, stop_before_commit):
     box, folder = inbox("lease_requests"), str(tmp_path / "job")
     ordered = in_time_order(contended)

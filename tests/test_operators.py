@@ -1,10 +1,12 @@
 import asyncio
 import random
 import time
+from collections import Counter
 from difflib import SequenceMatcher
 from itertools import groupby
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablework.operators import chains, ordering, skew
@@ -81,6 +83,13 @@ def test_along_equals_a_walk_through_each_group(frame, skewed, either_path):
     assert {row[1]: row[3:] for row in in_order(result)} == expected
 
 
+def test_no_task_numbers_much_more_than_its_share_of_a_hot_group(spark, hot):
+    numbered = ordering.with_position(spark.range(4000).selectExpr("id % 1 k", "id"), ["k"], ["id"])
+    placed = in_order(numbered.select("id", "position", F.spark_partition_id()))
+    assert all(position == number + 1 for number, position, _ in placed)
+    assert max(Counter(task for _, _, task in placed).values()) < 1400
+
+
 def test_a_group_of_copies_spans_slices_and_gets_consecutive_positions(spark):
     copies = spark.range(0, 4000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, NULL) AS value")
     order = [F.asc_nulls_last("value")]
@@ -156,6 +165,13 @@ def test_an_error_fails_only_its_own_call(frame):
     ]
 
 
+def test_calls_are_spread_over_tasks_even_after_a_small_shuffle(spark):
+    few = spark.range(200).selectExpr("id % 100 AS id").distinct()
+    settings = {"arguments": ["id"], "keep": ["id"], "reply_type": "int"}
+    called = call_per_row(few, lambda _: TaskContext.get().partitionId(), **settings)
+    assert set(rows(called, "reply")) == {(0,), (1,), (2,), (3,)}
+
+
 def test_calls_overlap_up_to_the_limit(spark):
     def call(_):
         started = time.time()
