@@ -51,6 +51,12 @@ def command(function: Callable) -> Callable:
     return function
 
 
+@command
+def queries(spark: SparkSession) -> str:
+    """List the named queries."""
+    return "\n".join(f"{name:30}{named.__doc__}" for name, named in all_queries().items())
+
+
 @command
 def query(spark: SparkSession, name: str, dataset: str) -> DataFrame:
     """Run a named query on a dataset."""
@@ -124,6 +130,12 @@ def preview(
     return layout.preview(table, columns, rows)
 
 
+@command
+def compact(spark: SparkSession, table: str) -> str:
+    """Rewrite a stored table as one folder, and name the folders that it no longer needs."""
+    return "\n".join(VersionedTable(spark, table).compact().unused_folders())
+
+
 @command
 def repair_partitions(
     spark: SparkSession, location: str, types: dict, catalog: str, partition_by: str = "supplier"

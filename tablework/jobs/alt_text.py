@@ -137,9 +137,9 @@ def rewrite(site: Site, ledger: VersionedTable, destination: str | None = None)
     journal = VersionedTable(ledger.spark, f"{ledger.path}/_rewrites")
     rewritten = journal.replace(rewritten, Batch("ledger", ledger.version().number)).read()
     files = rewritten.selectExpr("article_path AS path", "binary(new_text) AS body")
-    if write_files(files, destination):
-        done = lookup_join(ready, rewritten.select("article_path"), ["article_path"], "left_semi")
-        ledger.merge(done.withColumn("status", F.lit(UPDATED)))
+    write_files(files, destination)
+    done = lookup_join(ready, rewritten.select("article_path"), ["article_path"], "left_semi")
+    ledger.merge(done.withColumn("status", F.lit(UPDATED)))
     return rewritten
 
 
@@ -152,6 +152,24 @@ def refresh(
     return rewrite(site, ledger, destination)
 
 
+def audit(site: Site, records: DataFrame) -> DataFrame:
+    """The ledger records that no longer agree with the site, each with its ``finding``.
+
+    An updated record's article should hold the new link, and any other's the original one. If it
+    holds just the opposite one, the finding is ``edit_undone`` or ``already_applied``.
+    """
+    images = site.files.selectExpr("path AS abs_img_path", "true AS has_image")
+    finding = f"""CASE
+        WHEN text IS NULL THEN 'article_gone'
+        WHEN has_image IS NULL THEN 'image_gone'
+        WHEN contains(text, IF(status = '{UPDATED}', new_link_md, original_link_md)) THEN NULL
+        WHEN contains(text, original_link_md) THEN 'edit_undone'
+        WHEN contains(text, new_link_md) THEN 'already_applied'
+        ELSE 'link_gone' END AS finding"""
+    checked = site.with_text(stage_if_large(lookup_join(records, images, ["abs_img_path"])))
+    return checked.selectExpr(*RECORD, "status", finding).where("finding IS NOT NULL")
+
+
 def work_lists(records: DataFrame, status: str | None = None) -> DataFrame:
     """Per status and article, the array ``links`` of its records in order of image path."""
     records = records if status is None else _in_status(records, status)

@@ -1,6 +1,7 @@
 """Reading and auditing the change feed of a keyed table."""
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tablework.functions import json_text, tagged, times
 from tablework.jobs.items.model import KEY, TABLE_KEYS, with_key
 from tablework.operators.chains import trace_roots
-from tablework.operators.ordering import along
+from tablework.operators.ordering import along, last_per_key
 from tablework.operators.skew import stage_if_large
 
 SEQUENCE_DIGITS = 40
@@ -132,6 +133,16 @@ def version_history(records: DataFrame) -> DataFrame:
     )
 
 
+def items_as_of(snapshot: DataFrame, records: DataFrame, moment: datetime) -> DataFrame:
+    """The table as it was at ``moment``, with when each item had last been changed, if at all."""
+    earlier = keyed_changes(records.where(F.col("created_at") <= F.lit(moment)))
+    earlier = earlier.select(*KEY, *feed_order(), "attrs", F.col("created_at").alias("changed_at"))
+    # A stored item has no sequence number, so any record for its key comes after it.
+    states = snapshot.unionByName(earlier, allowMissingColumns=True)
+    latest = last_per_key(states, KEY, ["rank", "event_id"])
+    return latest.where("attrs IS NOT NULL").select(*KEY, "attrs", "changed_at")
+
+
 def shard_lineage(records: DataFrame) -> DataFrame:
     """Each shard's oldest known ancestor, its depth below it, and the records to replay first.
 

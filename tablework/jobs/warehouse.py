@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.fields import typed_field_sql
-from tablework.operators.skew import arranged_for_writing, spread
+from tablework.operators.placement import arranged_for_writing, spread
 from tablework.session import run_together, shared_folder
 from tablework.sources.delimited import Layout, parse_lines, split_lines
 from tablework.sources.partitioned import CatalogTable, create_database, quoted_name, quoted_path

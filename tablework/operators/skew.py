@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampType
 
+from tablework.operators.placement import source_bytes
 from tablework.session import stage, task_count
 
 HOT_KEY_SETTING = "spark.tablework.hotKeyRows"
@@ -23,7 +24,6 @@ _SAMPLES_PER_HOT_KEY = 50
 # Salts are hashed to tasks and collide, so it takes several per task to even the load out.
 _SALTS_PER_TASK = 8
 _TYPICAL_ROW_BYTES = 100
-_FEW_SPLITS_BYTES = 64 * 1024 * 1024
 _MAX_BROADCAST_HASHES = 5_000_000
 
 
@@ -111,27 +111,6 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if _is_smaller_than(rows, hot_key_rows(rows.sparkSession)) else stage(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a source of too few splits to occupy the cluster, ahead of costly per-row work."""
-    return rows.repartition(_cores(rows)) if _has_few_splits(rows) else rows
-
-
-def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle so that a small partition gets one file and a large one is shared by many tasks."""
-    if _has_few_splits(rows):
-        # Rebalancing would leave all the folders of a small table to a single task.
-        return rows.repartition(_cores(rows), *partition_by)
-    return rows.hint("rebalance", *partition_by)
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _has_few_splits(rows: DataFrame) -> bool:
-    return _source_bytes(rows) < _FEW_SPLITS_BYTES
-
-
 def _hash_sql(keys: Sequence[str]) -> str:
     # Hashing the text makes equal keys of different integer widths agree.
     return "xxhash64({})".format(", ".join(f"CAST(`{key}` AS STRING)" for key in keys))
@@ -149,10 +128,4 @@ def _row_hash(rows: DataFrame) -> Column:
 
 def _is_smaller_than(rows: DataFrame, row_count: int) -> bool:
     """Whether all the sources of ``rows`` together take less room than so many typical rows."""
-    return _source_bytes(rows) < row_count * _TYPICAL_ROW_BYTES
-
-
-def _source_bytes(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(map(int, sizes))
+    return source_bytes(rows) < row_count * _TYPICAL_ROW_BYTES

@@ -15,6 +15,7 @@ from tablework.streaming import change_feed as streams
 from tablework.streaming.base import archive_stream
 
 ATTACHED_AT = datetime(2024, 3, 15, 12, tzinfo=UTC)
+RESTORE_POINT = datetime(2024, 3, 20, tzinfo=UTC)
 VOLATILE_ATTRIBUTES = ("ServiceToken",)
 
 
@@ -69,6 +70,13 @@ def item_version_history(spark: SparkSession, dataset: str) -> DataFrame:
     return history.read().withColumn("attrs", attrs_text())
 
 
+def items_as_of(spark: SparkSession, dataset: str) -> DataFrame:
+    """Restore the keyed table as it was at one instant, from its snapshot and the feed."""
+    snapshot = read_table(spark, dataset, "keyed_items")
+    restored = changes.items_as_of(snapshot, _records(spark, dataset), RESTORE_POINT)
+    return restored.withColumn("attrs", attrs_text())
+
+
 def shard_lineage(spark: SparkSession, dataset: str) -> DataFrame:
     """Trace each shard back to its oldest known ancestor, to replay parents before children."""
     return changes.shard_lineage(_records(spark, dataset))

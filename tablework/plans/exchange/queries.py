@@ -7,7 +7,7 @@ from tablework.functions import tagged
 from tablework.functions.times import instant_of
 from tablework.jobs.items import exchange
 from tablework.jobs.items.model import KEY, attribute
-from tablework.operators.skew import spread
+from tablework.operators.placement import spread
 from tablework.session import work_folder
 from tablework.sources.dataset import read_table
 from tablework.sources.versioned import VersionedTable

@@ -57,6 +57,11 @@ def links_by_status(spark: SparkSession, dataset: str, status: str | None = None
     )
 
 
+def ledger_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """Find the ledger records that no longer agree with the site, and say why."""
+    return alt_text.audit(_site(spark, dataset), read_table(spark, dataset, "link_ledger"))
+
+
 def discover_image_links(spark: SparkSession, dataset: str) -> DataFrame:
     """Queue the unseen links without alt text, store the broken ones, and return the ledger."""
     site, ledger = Site.from_folder(spark, _checked_out(spark, dataset)), _ledger(spark, dataset)

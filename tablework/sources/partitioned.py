@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablework.operators.skew import arranged_for_writing
+from tablework.operators.placement import arranged_for_writing
 from tablework.session import stage
 from tablework.sources.storage import StoragePath
 

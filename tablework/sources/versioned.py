@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework.operators.ordering import last_per_key
-from tablework.operators.skew import arranged_for_writing, key_filter, null_safe_join
+from tablework.operators.placement import arranged_for_writing
+from tablework.operators.skew import key_filter, null_safe_join
 from tablework.sources.storage import OwnFolder, StoragePath
 
 MAX_CHANGE_FOLDERS = 32
@@ -72,7 +73,9 @@ class VersionedTable:
 
     def version(self) -> Version:
         """The newest version; its number is 0 while the table does not exist."""
-        newest = self._log.count_children("*.json")
+        newest = self._known.number or self._log.count_children("*.json")
+        while self._log_entry(newest + 1).exists():
+            newest += 1
         if newest != self._known.number:
             self._known = Version(**json.loads(self._log_entry(newest).read_text()))
         return self._known

@@ -128,6 +128,16 @@ def test_versions_continue_after_a_removal(frame, either_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("second", "expected"),
+    [(7, [({"a": s("0")}, None)]), (9, []), (10, [({"a": s("1")}, at(10))])],
+)
+def test_a_table_is_restored_to_any_instant(frame, second, expected):
+    snapshot = frame("keyed_items", [("a", "x", {"a": s("0")})])
+    restored = changes.items_as_of(snapshot, frame("change_records", LIFE * 2), at(second))
+    assert rows(restored, "attrs", "changed_at") == expected
+
+
 def test_a_volatile_attribute_counts_only_when_it_comes_or_goes(frame):
     records = [
         record(1, "a", old={"token": s("1"), "a": n(1)}, new={"token": s("2"), "a": n("1.0")}),

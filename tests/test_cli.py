@@ -19,6 +19,7 @@ def run(spark, capsys):
 
 
 def test_a_named_query_can_be_stored(run, spark, data_root, tmp_path):
+    assert "preview_rows" in run("queries")
     run("query", "preview_rows", data_root / "sf0.001", "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
     with pytest.raises(SystemExit, match="choose from"):
@@ -56,6 +57,7 @@ def test_commands_share_a_keyed_table(run, spark, tmp_path):
     assert "1 items expired" in run("expire-items", table, 6)
     write_rows(tmp_path / "inbox/0.parquet", "page_views", [("a", "t", "c", at(0))] * 2)
     run("count-views", tmp_path / "inbox", tmp_path / "job", table, "--no-unique")
+    assert str(table) in run("compact", table)
     assert 'views -> {"N":"2"}' in run("preview", table, "--rows", 5)
     assert rows(VersionedTable(spark, str(table)).read(), "sk") == [("STATISTICS",), ("SUMMARY",)]
 

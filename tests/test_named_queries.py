@@ -1,9 +1,11 @@
 """Every named query that has equivalent SQL gives the same rows as that SQL."""
 
+import re
+
 import pytest
 
 from tablework.plans import all_queries, equivalent_sql
-from tests.helpers import bag, duckdb_rows
+from tests.helpers import bag, duckdb_rows, plan_of
 
 WITH_SQL = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
@@ -15,6 +17,7 @@ def test_query_matches_its_sql(spark, data_root, query):
     result = query(spark, str(dataset))
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert bag(result) == bag(expected)
 
 

@@ -85,6 +85,21 @@ def test_discovery_adds_only_unknown_links_and_reports_broken_ones(site, ledger,
     assert rows(alt_text.work_lists(ledger.read(), alt_text.UPDATED), "article_path") == [(HIDDEN,)]
 
 
+def test_the_audit_names_what_is_wrong_with_a_record(site, frame):
+    present, absent = "![old](a.png)", "![other](a.png)"
+    records = [
+        record(INDEX, "fine and waiting", "b.png", present),
+        record(INDEX, "fine and done", "b.png", absent, present, alt_text.UPDATED),
+        record(INDEX, "already_applied", "b.png", absent, present, alt_text.READY_TO_UPDATE),
+        record("content/latin.md", "article_gone", "b.png", present),
+        record(INDEX, "edit_undone", "b.png", present, absent, alt_text.UPDATED),
+        record(INDEX, "image_gone", "gone.png", present),
+        record(INDEX, "link_gone", "b.png", absent),
+    ]
+    findings = alt_text.audit(site, frame("link_ledger", records))
+    assert rows(findings, "rel_img_path", "finding") == [(one[1], one[1]) for one in records[2:]]
+
+
 def test_saved_answers_are_not_asked_for_again(site, ledger, frame, tmp_path, monkeypatch):
     calls = tmp_path / "calls"
 
@@ -150,3 +165,11 @@ def test_a_rewrite_in_place_is_not_applied_twice_after_a_stop(
     assert Path(site.root, HIDDEN).read_text("utf-8") == FILES[HIDDEN].replace("$1", "\\0$1")
     statuses = [(HIDDEN, alt_text.UPDATED)] * 2 + [("gone.md", alt_text.READY_TO_UPDATE)]
     assert rows(ledger.read(), "article_path", "status") == statuses
+
+
+def test_a_record_is_applied_once_its_missing_article_is_back(spark, site, ledger, frame):
+    ready = record("content/back.md", "a", "", "old", "new", alt_text.READY_TO_UPDATE)
+    ledger.merge(frame("link_ledger", [ready]))
+    assert rows(alt_text.rewrite(site, ledger)) == []
+    restored = Site.from_folder(spark, write_tree(Path(site.root), {"content/back.md": "old"}))
+    assert rows(alt_text.rewrite(restored, ledger)) == [("content/back.md", "new", 1)]
