@@ -9,7 +9,8 @@ attributes AS (
 )
 SELECT pk, sk, array_to_string(mistyped, ',') AS bad_keys,
        if(repaired, 'repaired', 'quarantined') AS outcome,
-       count(try(value ->> 'S')) FILTER (name IN ('GSI1PK', 'GSI1SK')) = 2 AS indexed,
+       count(*) FILTER (name IN ('GSI1PK', 'GSI1SK') AND try(json_keys(value)) = ['S']) = 2
+           AS indexed,
        string_agg(name || '=' || value, ';' ORDER BY name) AS attrs
 FROM attributes
 GROUP BY pk, sk, mistyped, repaired

@@ -2,11 +2,11 @@
            if(attrs IS NULL, NULL, coalesce(array_to_string(
                [one.key || '=' || one.value FOR one IN list_sort(map_entries(attrs))], ';'), ''))
                AS listed,
-           map_from_entries([(one.key, try(one.value ->> 'S')) FOR one IN map_entries(attrs)])
-               AS strings,
-           map_from_entries([(one.key, try(one.value ->> 'N')) FOR one IN map_entries(attrs)
-               IF try(one.value ->> 'N') SIMILAR TO '-?\d{1,18}(\.\d+)?']) AS numbers,
-           map_from_entries([(one.key, (one.value ->> 'N')::bigint) FOR one IN map_entries(attrs)
-               IF try(one.value ->> 'N') SIMILAR TO '-?\d{1,18}']) AS wholes,
-           [one.key FOR one IN list_sort(map_entries(attrs))
-               IF one.key IN ('GSI1PK', 'GSI1SK') AND try(one.value ->> 'S') IS NULL] AS mistyped
+           [one FOR one IN map_entries(attrs) IF len(try(json_keys(one.value))) = 1] AS tagged,
+           map_from_entries([(one.key, one.value ->> 'S') FOR one IN tagged]) AS strings,
+           map_from_entries([(one.key, one.value ->> 'N') FOR one IN tagged
+               IF (one.value ->> 'N') SIMILAR TO '-?\d{1,18}(\.\d+)?']) AS numbers,
+           map_from_entries([(one.key, (one.value ->> 'N')::bigint) FOR one IN tagged
+               IF (one.value ->> 'N') SIMILAR TO '-?\d{1,18}']) AS wholes,
+           [name FOR name IN ['GSI1PK', 'GSI1SK']
+               IF attrs[name] IS NOT NULL AND strings[name] IS NULL] AS mistyped

@@ -2,8 +2,7 @@ changes AS (
     SELECT *, row_number() OVER (ORDER BY sequence_number::bignum, event_id) AS turn
     FROM (
         SELECT DISTINCT ON (event_id) *,
-               try(item_key['PK'] ->> 'S') AS pk,
-               try(item_key['SK'] ->> 'S') AS sk,
+               {{key_texts}},
                [one FOR one IN list_sort(map_entries(old_image)) IF one.key NOT IN ('PK', 'SK')]
                    AS old_entries,
                [one FOR one IN list_sort(map_entries(new_image)) IF one.key NOT IN ('PK', 'SK')]

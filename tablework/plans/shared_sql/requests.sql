@@ -1,7 +1,6 @@
 requests AS (
     SELECT *,
-           try(item_key['PK'] ->> 'S') AS pk,
-           try(item_key['SK'] ->> 'S') AS sk,
+           {{key_texts}},
            pk IS NOT NULL AND sk IS NOT NULL AS has_key,
            row_number() OVER (ORDER BY requested_at, request_id) AS turn,
            {{attribute_views}}
