@@ -22,8 +22,9 @@ from tablework.jobs.items import model
 from tablework.jobs.items.model import COUNTER, INDEX_KEYS, KEY, REQUEST_ORDER
 from tablework.jobs.items.writes import WritePlan, keyed_requests
 from tablework.operators.ordering import SLICE, last_per_key, sliced
+from tablework.operators.placement import tasks_for
 from tablework.operators.skew import split_hot
-from tablework.session import arrow_schema, materialize, stage, task_count
+from tablework.session import arrow_schema, materialize, stage
 
 Item = dict[str, str] | None
 
@@ -104,7 +105,7 @@ def _effects(replayed: DataFrame) -> DataFrame:
 
 
 def _replay(log: DataFrame, starts: DataFrame) -> DataFrame:
-    tasks = task_count(log.sparkSession)
+    tasks = tasks_for(log)
     task = F.expr(f"int(pmod(bigint(hash(pk, sk)) + {SLICE}, {tasks}))")
     rows = log.unionByName(starts, allowMissingColumns=True).repartitionById(tasks, task)
     # A start has no request time, so it sorts before the requests of its slice.

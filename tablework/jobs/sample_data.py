@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.operators.ordering import with_global_position
-from tablework.session import task_count
 
 _ROWS_PER_TASK = 5_000_000
 
@@ -19,7 +18,7 @@ def draw_rows(templates: DataFrame, count: int, seed: int) -> DataFrame:
     choices = numbered.count()
     if not choices:
         raise ValueError("there are no template rows to draw from")
-    tasks = max(task_count(spark), count // _ROWS_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
     ids = spark.range(0, count, numPartitions=tasks).toDF("row_id")
     drawn = ids.withColumn("_template", uniform(seed, "template", 1, choices))
     return drawn.join(numbered, "_template", "left").drop("_template")

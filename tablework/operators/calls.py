@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tablework.session import arrow_batch, arrow_schema, task_count
+from tablework.operators.placement import tasks_for
+from tablework.session import arrow_batch, arrow_schema
 
 DEFAULT_CONCURRENCY = 64
 
@@ -34,7 +35,7 @@ def call_per_row(
     ``reply``. An error affects only its own row. At most ``concurrency`` calls are under way in the
     whole cluster. Every action calls again, so store the result first; so does a retried task.
     """
-    tasks = min(concurrency, task_count(rows.sparkSession))
+    tasks = min(concurrency, tasks_for(rows))
     threads = concurrency // tasks
     outcome_columns = f"reply {reply_type or 'string'}, error string, transient boolean"
     outcome_schema = StructType.fromDDL(outcome_columns)

@@ -10,7 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.session import materialize, task_count
+from tablework.operators.placement import tasks_for
+from tablework.session import materialize
 
 NAMES_PER_PASS = 10_000
 
@@ -31,7 +32,7 @@ def closest_names(
     """
     spark = texts.sparkSession
     wanted = texts.select("text").where("text != ''").distinct()
-    best = wanted.repartition(task_count(spark))
+    best = wanted.repartition(tasks_for(texts))
     best = best.withColumn("best", F.lit(None).cast(_MATCH))
     vocabulary = names.select("name").where("name != ''").distinct().toLocalIterator()
     for block in batched((row.name for row in vocabulary), names_per_pass):

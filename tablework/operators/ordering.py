@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablework.operators.placement import tasks_for
 from tablework.operators.skew import null_safe_join, split_hot
 from tablework.session import materialize, task_count
 
@@ -39,7 +40,7 @@ def sliced(rows: DataFrame, order: Order) -> DataFrame:
     """
     # The source partition breaks ties, which lets a large group of equal rows span slices.
     ranges = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(
-        task_count(rows.sparkSession), *order, SLICE
+        tasks_for(rows), *order, SLICE
     )
     numbering = {SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
     return materialize(ranges.sortWithinPartitions(*order).withColumns(numbering))

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tablework.session import task_count
+
 _FEW_SPLITS_BYTES = 64 * 1024 * 1024
 
 
@@ -14,6 +16,12 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(map(int, sizes))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks to cut ``rows`` into where adaptive execution cannot choose."""
+    small = source_bytes(rows) < _FEW_SPLITS_BYTES
+    return _cores(rows) if small else task_count(rows.sparkSession)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a source of too few splits to occupy the cluster, ahead of costly per-row work."""
     return rows.repartition(_cores(rows)) if source_bytes(rows) < _FEW_SPLITS_BYTES else rows

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablework.jobs import views
 from tablework.jobs.items.model import item_table
+from tablework.operators.placement import tasks_for
 from tablework.session import work_folder
 from tablework.sources.dataset import SCHEMAS, read_table, table_path
 from tablework.sources.versioned import VersionedTable
@@ -32,7 +33,9 @@ def expiring_view_counter_stream(spark: SparkSession, dataset: str) -> DataFrame
 def lazy_expiry_view_counter(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the views into counters whose duplicate markers live at least seven days."""
     job = streams.LazyExpiryViewCounter(spark, work_folder(spark, "lazy_expiry_views"))
-    return job.replay(_deliveries(spark, dataset), "arrived_at").counters.read()
+    deliveries = _deliveries(spark, dataset)
+    job.state_partitions = tasks_for(deliveries)
+    return job.replay(deliveries, "arrived_at").counters.read()
 
 
 def daily_views_stream(spark: SparkSession, dataset: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,8 +48,8 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks over which a job spreads work that it partitions by hand."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The most tasks over which a job spreads work that it partitions by hand."""
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

@@ -16,7 +16,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.session import arrow_batch, arrow_schema, small_table, stage, task_count
+from tablework.operators.placement import tasks_for
+from tablework.session import arrow_batch, arrow_schema, small_table, stage
 from tablework.sources.storage import StoragePath, open_in_task
 
 FIRST_PASS_FOLDERS = 200
@@ -43,7 +44,7 @@ def list_files(spark: SparkSession, root: str, first_pass: int = FIRST_PASS_FOLD
         folders = entries.where("is_folder").select("path")
         if folders.isEmpty():
             return listed
-        folders = folders.repartition(task_count(spark), F.xxhash64("path"))
+        folders = _dealt_out(folders)
         allowance *= 8
 
 
@@ -61,8 +62,7 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
             for few in batched(paths, _FILES_PER_BATCH):
                 yield pd.Series([_read(files, f"{base}/{path}") for path in few])
 
-    listing = list_files(spark, root).repartition(task_count(spark), F.xxhash64("path"))
-    return listing.withColumn("body", contents("path"))
+    return _dealt_out(list_files(spark, root)).withColumn("body", contents("path"))
 
 
 def write_files(files: DataFrame, root: str) -> int:
@@ -70,14 +70,17 @@ def write_files(files: DataFrame, root: str) -> int:
 
     Folders are created as needed. A repeated task writes the same bytes to the same names.
     """
-    spark = files.sparkSession
-    destination = StoragePath(spark, root)
+    destination = StoragePath(files.sparkSession, root)
     destination.make_folder()
-    spread = files.select("path", "body").repartition(task_count(spark), F.xxhash64("path"))
+    spread = _dealt_out(files.select("path", "body"))
     counts = spread.mapInArrow(partial(_write, destination.uri()), "files bigint")
     return counts.agg(F.sum("files")).first()[0] or 0
 
 
+def _dealt_out(entries: DataFrame) -> DataFrame:
+    return entries.repartition(tasks_for(entries), F.xxhash64("path"))
+
+
 def _walk(
     uri: str, schema: pa.Schema, allowance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

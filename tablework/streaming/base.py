@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablework.session import work_folder
+from tablework.session import SHUFFLE_PARTITIONS, session_setting, work_folder
 from tablework.sources.storage import OwnFolder, StoragePath
 from tablework.sources.versioned import Batch, VersionedTable
 
@@ -58,6 +58,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    state_partitions: int | None = None
+    """The partitions of Spark's state store, fixed at the first start; by default the session's."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -80,7 +82,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(self._process_once).start()
+        partitions = self.state_partitions or self.spark.conf.get(SHUFFLE_PARTITIONS)
+        with session_setting(self.spark, SHUFFLE_PARTITIONS, str(partitions)):
+            return writer.foreachBatch(self._process_once).start()
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process all that has arrived since the last run, then stop."""

@@ -37,6 +37,7 @@ class HourlyRouteLatency(StreamJob):
     """
 
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

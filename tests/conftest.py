@@ -17,7 +17,7 @@ from tests.helpers import Inbox, in_order, write_rows
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

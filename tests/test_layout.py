@@ -8,7 +8,6 @@ from pyarrow import parquet
 
 from tablework.jobs import layout, sample_data
 from tablework.plans.layout import queries
-from tablework.session import session_setting
 from tablework.sources import parquet_files
 from tests.helpers import DAY, at, in_order, plan_of, rows
 
@@ -111,7 +110,7 @@ def test_preview_gives_real_rows_and_stops_early(spark, dataset):
     assert layout.preview(numbers, count=99).count() == 40
 
 
-def test_generated_rows_are_uniform_unique_and_repeatable(spark, frame):
+def test_generated_rows_are_uniform_unique_and_repeatable(frame, monkeypatch):
     count, templates = 20_000, [(0, "a"), (1, None), (2, "c"), (-3, "c")]
     schema = "template_key int, category string"
     generated = rows(sample_data.sample_products(frame(schema, templates), count, seed=42))
@@ -127,6 +126,6 @@ def test_generated_rows_are_uniform_unique_and_repeatable(spark, frame):
     assert set(weights) == {None, *range(1, 51)}
     assert [weight is None for weight in weights] == [key % 2 == 1 for key in keys]
 
-    with session_setting(spark, "spark.sql.shuffle.partitions", "7"):
-        elsewhere = sample_data.sample_products(frame(schema, templates[::-1]), count, seed=42)
-        assert rows(elsewhere) == generated
+    monkeypatch.setattr(sample_data, "_ROWS_PER_TASK", 1500)
+    in_more_tasks = sample_data.sample_products(frame(schema, templates[::-1]), count, seed=42)
+    assert rows(in_more_tasks) == generated

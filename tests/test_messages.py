@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import pytest
@@ -89,6 +90,21 @@ def test_system_tests_are_called_once_however_often_results_are_read(frame, tmp_
     assert sorted(calls.read_text().split()) == names
 
 
+def test_a_task_that_dies_halfway_stores_each_result_once(spark, tmp_path):
+    died = tmp_path / "died"
+
+    def test(name):
+        if name == "17" and not died.exists():
+            died.touch()
+            os._exit(1)
+        return {"system_test_successful": True}
+
+    configurations = spark.range(40).selectExpr(f"string(id) AS {messages.CONFIGURATION}")
+    results = messages.run_system_tests(configurations, test, str(tmp_path / "results"))
+    assert died.exists()
+    assert rows(results) == sorted((str(number), True, None, 40, 0, 40) for number in range(40))
+
+
 def test_retries_resume_without_repeating_calls_and_end_early(frame, tmp_path):
     calls, waits = tmp_path / "calls", []
 
