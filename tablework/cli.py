@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tablework import commands
 from tablework.session import build_session
 
-_PARSERS = {date: date.fromisoformat, dict: json.loads, Callable: pkgutil.resolve_name}
-
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser in which a command's parameters are positional, or options if they have defaults."""
@@ -61,7 +59,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     if kind is bool:
         settings["action"] = argparse.BooleanOptionalAction
     else:
-        settings["type"] = _PARSERS.get(kind, kind)
+        parsers = {date: date.fromisoformat, dict: json.loads, Callable: _function_named}
+        settings["type"] = parsers.get(kind, kind)
 
     if parameter.default is inspect.Parameter.empty:
         parser.add_argument(parameter.name, **settings)
@@ -70,5 +69,12 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(f"--{_dashed(parameter.name)}", **settings)
 
 
+def _function_named(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

@@ -13,7 +13,7 @@ from tablework.jobs.items import replay, totals, writes
 from tablework.jobs.items.model import item_table
 from tablework.jobs.schema_drift import CsvTable
 from tablework.jobs.site import Site
-from tablework.jobs.stored_sql import ResultStore, Status
+from tablework.jobs.stored_sql import FAILED, ResultStore, Status
 from tablework.operators.calls import DEFAULT_CONCURRENCY
 from tablework.plans import all_queries
 from tablework.session import small_table
@@ -98,7 +98,10 @@ def load_month(
 def run_sql(spark: SparkSession, sql: str, database: str, location: str) -> Status:
     """Run SQL against a database, store the result, and print its status and execution id."""
     store = ResultStore(spark, location)
-    return store.status(store.run(sql, database))
+    status = store.status(store.run(sql, database))
+    if status.state == FAILED:
+        raise SystemExit(f"{status.execution_id} failed: {status.reason}")
+    return status
 
 
 @command
@@ -272,11 +275,17 @@ def watch_feed(
     inbox: str,
     folder: str,
     handlers: Sequence[str] = ("records",),
+    from_latest: bool = False,
     every: str | None = None,
 ) -> str:
     """Hand the change records that land in an inbox to the handlers records and summaries."""
     chosen = {name: _choose(change_feed.HANDLERS, name) for name in handlers}
-    return _follow(change_feed.Watcher(spark, folder, chosen), inbox, "change_records", every)
+    if from_latest:
+        reader = spark.read.schema(SCHEMAS["change_records"]).option("recursiveFileLookup", True)
+        job = change_feed.LatestWatcher(reader.parquet(inbox), folder, chosen)
+    else:
+        job = change_feed.Watcher(spark, folder, chosen)
+    return _follow(job, inbox, "change_records", every)
 
 
 @command

@@ -114,10 +114,9 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
             raise TypeError(f"{data_type.simpleString()} has no tagged form")
 
 
-def decode_binary_set(parsed: Column) -> Column:
-    """The bytes of the members of a parsed value tagged BS; a broken member is null."""
-    members = json_text.elements_at(tagged.content_of(parsed, "BS"))
-    return F.transform(members, lambda member: _using(json_text.string_at(member), from_base64))
+def decode_binary_set(text: Column) -> Column:
+    """The bytes of the members of a value tagged BS; null if the text is no such value."""
+    return F.from_json(text, "BS array<binary>")["BS"]
 
 
 def _using(value: Column, build: Callable[[Column], Column]) -> Column:

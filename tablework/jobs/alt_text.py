@@ -5,6 +5,7 @@ INFERENCE_REQUIRED, a model's answer makes it READY_TO_UPDATE, and rewriting the
 UPDATED. Each stage picks up from the ledger, so any of them can be stopped and run again.
 """
 
+import logging
 import math
 from collections.abc import Callable
 from functools import reduce
@@ -35,6 +36,8 @@ Model = Callable[[str, bytes], str]
 
 _MAX_SAVES = 200
 
+logger = logging.getLogger(__name__)
+
 
 def open_ledger(spark: SparkSession, path: str, clone_of: str | None = None) -> VersionedTable:
     """The ledger at ``path``. If missing, it starts empty or as a clone of Parquet data."""
@@ -148,7 +151,8 @@ def refresh(
 ) -> DataFrame:
     """Run all three stages, replacing existing alt texts too, and return the rewritten articles."""
     discover(site, ledger, include_described=True)
-    describe(site, ledger, model)
+    if undescribed := describe(site, ledger, model).count():
+        logger.warning("%d links could not be described and stay queued", undescribed)
     return rewrite(site, ledger, destination)
 
 
@@ -158,7 +162,7 @@ def audit(site: Site, records: DataFrame) -> DataFrame:
     An updated record's article should hold the new link, and any other's the original one. If it
     holds just the opposite one, the finding is ``edit_undone`` or ``already_applied``.
     """
-    images = site.files.selectExpr("path AS abs_img_path", "true AS has_image")
+    images = site.listing.selectExpr("path AS abs_img_path", "true AS has_image")
     finding = f"""CASE
         WHEN text IS NULL THEN 'article_gone'
         WHEN has_image IS NULL THEN 'image_gone'

@@ -137,10 +137,9 @@ def items_as_of(snapshot: DataFrame, records: DataFrame, moment: datetime) -> Da
     """The table as it was at ``moment``, with when each item had last been changed, if at all."""
     earlier = keyed_changes(records.where(F.col("created_at") <= F.lit(moment)))
     earlier = earlier.select(*KEY, *feed_order(), "attrs", F.col("created_at").alias("changed_at"))
-    # A stored item has no sequence number, so any record for its key comes after it.
-    states = snapshot.unionByName(earlier, allowMissingColumns=True)
-    latest = last_per_key(states, KEY, ["rank", "event_id"])
-    return latest.where("attrs IS NOT NULL").select(*KEY, "attrs", "changed_at")
+    latest = last_per_key(earlier, KEY, ["rank", "event_id"]).drop("rank", "event_id")
+    untouched = snapshot.join(latest, KEY, "left_anti")
+    return untouched.unionByName(latest.where("attrs IS NOT NULL"), allowMissingColumns=True)
 
 
 def shard_lineage(records: DataFrame) -> DataFrame:

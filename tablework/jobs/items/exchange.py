@@ -134,8 +134,7 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 
 def decode_readings(stored: DataFrame) -> DataFrame:
     """Add the ``set_size`` of set ``both``, and the ``instant`` and ``number`` found in it."""
-    parsed = stored.withColumn("members", json_text.parse(attribute("both")))
-    opened = parsed.withColumn("members", codec.decode_binary_set(F.col("members")))
+    opened = stored.withColumn("members", codec.decode_binary_set(attribute("both")))
     return opened.select(
         *stored.columns,
         F.size("members").alias("set_size"),

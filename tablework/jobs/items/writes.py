@@ -1,8 +1,8 @@
 """Applying a batch of write requests of one kind to a keyed table.
 
-Each result equals applying the requests one by one in request order, yet no key's requests are
-ever walked in order: every rule reduces to aggregates and joins, so a very busy key costs nothing
-extra. Mixed logs, which do need walking, are in :mod:`tablework.jobs.items.replay`.
+Each result equals applying the requests one by one in request order, yet no task walks through a
+key's requests: the rules reduce to aggregates and joins, which spread a very busy key like any
+other. Mixed logs, which do need walking, are in :mod:`tablework.jobs.items.replay`.
 """
 
 import logging
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablework.functions import tagged
 from tablework.jobs.items import model
 from tablework.jobs.items.model import COUNTER, KEY, REQUEST_ORDER, attribute
-from tablework.operators.ordering import first_per_key, last_per_key
+from tablework.operators.ordering import along, first_per_key, last_per_key
 from tablework.operators.skew import lookup_join
 from tablework.session import materialize
 from tablework.sources.versioned import Batch, VersionedTable
@@ -121,22 +121,24 @@ def plan_updates(items: DataFrame, requests: DataFrame) -> WritePlan:
 
 def plan_counter_steps(items: DataFrame, requests: DataFrame) -> WritePlan:
     """``add`` and ``increment`` add a whole number to a counter; only ``add`` starts one from 0."""
-    step = tagged.whole_number(attribute(COUNTER))
+    number = tagged.whole_number(attribute(COUNTER)).cast("decimal(20,0)")
     keyed = keyed_requests(requests, "add", "increment")
-    counters = items.select(*KEY, attribute(COUNTER).alias("counter")).dropna()
-    counter = F.col("counter")
-    joined = lookup_join(_rejecting(keyed, step.isNull(), model.STEP_NOT_WHOLE), counters, KEY)
-    unusable = counter.isNotNull() & tagged.whole_number(counter).isNull()
+    stepping = _rejecting(keyed.withColumn("step", number), F.isnull("step"), model.STEP_NOT_WHOLE)
+    counters = items.where(attribute(COUNTER).isNotNull())
+    counters = counters.select(*KEY, F.lit(True).alias("counts"), number.alias("start"))
+    unusable = F.expr("counts AND start IS NULL")
     verdicts = _rejecting_until(
-        _rejecting(joined, unusable, model.COUNTER_NOT_WHOLE),
-        blocked=counter.isNull(),
+        _rejecting(lookup_join(stepping, counters, KEY), unusable, model.COUNTER_NOT_WHOLE),
+        blocked=F.isnull("counts"),
         unblocks=F.expr("op = 'add'"),
         reason=model.COUNTER_ABSENT,
-    ).select(*keyed.columns)
+    )
+    verdicts = _rejecting_after_overflow(verdicts.fillna({"start": 0}))
 
-    steps = _accepted(verdicts).groupBy(*KEY).agg(F.sum(step.cast("decimal(20,0)")).alias("steps"))
-    attrs = model.with_counter("attrs", model.counter_or_zero() + F.col("steps")).alias("attrs")
-    return WritePlan(verdicts, steps.join(items, KEY, "left").select(*KEY, attrs))
+    totals = _accepted(verdicts).groupBy(*KEY).agg(F.expr("max(start) + sum(step) AS total"))
+    attrs = model.with_counter("attrs", F.col("total")).alias("attrs")
+    changes = totals.join(items, KEY, "left").select(*KEY, attrs)
+    return WritePlan(verdicts.select(*keyed.columns), changes)
 
 
 def plan_deletes(items: DataFrame, requests: DataFrame) -> WritePlan:
@@ -201,3 +203,19 @@ def _rejecting_until(
     openings = openers.groupBy(*KEY).agg(F.min(order).alias("opened_by"))
     too_early = blocked & F.coalesce(order < F.col("opened_by"), F.lit(True))
     return _rejecting(lookup_join(verdicts, openings, KEY), too_early, reason)
+
+
+def _rejecting_after_overflow(verdicts: DataFrame) -> DataFrame:
+    """A counter that outgrows 18 digits is no whole number any more, and refuses later steps."""
+    limit, accepted = 10**18, _accepted(verdicts)
+    reach = accepted.groupBy(*KEY).agg(F.expr("abs(max(start)) + sum(abs(step)) AS reach"))
+    at_risk = reach.where(f"reach >= {limit}")
+    if at_risk.isEmpty():
+        return verdicts
+    steps = lookup_join(accepted, at_risk, KEY, "left_semi")
+    running = along(steps, KEY, REQUEST_ORDER, sums={"moved": F.col("step")})
+    order = F.struct(*REQUEST_ORDER)
+    beyond = running.where(f"abs(start + moved) >= {limit}")
+    overflows = beyond.groupBy(*KEY).agg(F.min(order).alias("overflowed_by"))
+    too_late = order > F.col("overflowed_by")
+    return _rejecting(lookup_join(verdicts, overflows, KEY), too_late, model.COUNTER_NOT_WHOLE)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions import json_text, times
 from tablework.operators.ordering import last_per_key
+from tablework.operators.placement import for_sketching
 from tablework.operators.skew import lookup_join
 from tablework.session import materialize, run_together
 from tablework.sources.versioned import Batch, VersionedTable
@@ -147,9 +148,8 @@ def hourly_by_route(measured: DataFrame) -> DataFrame:
 def percentiles(measured: DataFrame) -> DataFrame:
     """Median and tail latency per bucket and route, from sketches that are off by 0.01% in rank."""
     estimates = F.percentile_approx(HOPS["total"], list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    groups = measured.groupBy("bucket_name", "route").agg(
-        F.count("*").alias("event_count"), estimates.alias("estimates")
-    )
+    groups = for_sketching(measured).groupBy("bucket_name", "route")
+    groups = groups.agg(F.count("*").alias("event_count"), estimates.alias("estimates"))
     named = {name: F.get("estimates", place) for place, name in enumerate(_QUANTILES)}
     return groups.withColumns(named).drop("estimates")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ class Site:
         fetched = objects.where(F.col("bucket_name") == bucket).where("body IS NOT NULL")
         return cls(fetched.selectExpr("object_key AS path", "size_bytes", "body"), **folders)
 
+    @cached_property
+    def listing(self) -> DataFrame:
+        """The path and size of every file. An inventory's bodies are scanned for it only once."""
+        return stage_if_large(self.files.select("path", "size_bytes"))
+
     def only(self, wanted: DataFrame) -> "Site":
         """The part of the site whose paths the one column of ``wanted`` lists; no more is read."""
         files = self.files.join(wanted.toDF("path").distinct(), "path", "left_semi")
@@ -88,7 +94,7 @@ class Site:
         )
         tries = stage_if_large(links).select("*", F.posexplode(places).alias("turn", "place"))
         tries = tries.withColumn("tried", paths.normalized(F.expr("concat(place.base, '/', path)")))
-        existing = self.files.selectExpr("path AS tried", "true AS hit")
+        existing = self.listing.selectExpr("path AS tried", "true AS hit")
         looked_up = lookup_join(tries, existing, ["tried"]).selectExpr(
             *links.columns,
             "turn",
@@ -102,7 +108,7 @@ class Site:
         """The image files to which no link of any article resolves."""
         used = self.resolve(self.image_links().drop("full_match", "alt_text"))
         used = used.selectExpr("resolved_path AS path").distinct()
-        images = self.files.where(paths.ends_with_any(F.col("path"), paths.IMAGE_SUFFIXES))
+        images = self.listing.where(paths.ends_with_any(F.col("path"), paths.IMAGE_SUFFIXES))
         return images.join(used, "path", "left_anti").selectExpr("path AS image_path", "size_bytes")
 
     def with_text(self, rows: DataFrame, how: str = "left") -> DataFrame:

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablework.operators.placement import for_sketching
 from tablework.operators.skew import lookup_join, split_hot
 from tablework.session import materialize, stage
 
@@ -110,7 +111,7 @@ def estimate_unique(deliveries: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
 
     return (
-        deliveries.where(IS_IDENTIFIED)
+        for_sketching(deliveries.where(IS_IDENTIFIED))
         .groupBy("url")
         .agg(
             F.count("*").alias("deliveries"),
@@ -127,7 +128,8 @@ def frequent_urls(deliveries: DataFrame, share: float = 0.001) -> DataFrame:
     A second pass counts the nominees exactly and drops the false ones.
     """
     urls = deliveries.select("url").where("url IS NOT NULL")
-    nominees = urls.freqItems(["url"], share / 2).selectExpr("explode(url_freqItems) AS nominee")
+    sketch = for_sketching(urls).freqItems(["url"], share / 2)
+    nominees = sketch.selectExpr("explode(url_freqItems) AS nominee")
     # There are at most 2 / share nominees, whatever the size of the table.
     marked = urls.join(F.broadcast(materialize(nominees)), F.expr("url = nominee"), "left")
     counts = materialize(marked.groupBy("nominee").count())

@@ -5,7 +5,7 @@ Each slice is windowed on its own, and what it needs from the other slices comes
 one row per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -143,7 +143,7 @@ def _one_task_per_slice(slices: DataFrame) -> DataFrame:
     return slices.repartitionById(task_count(slices.sparkSession), SLICE)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, choose) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, choose: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
     return rows.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*")

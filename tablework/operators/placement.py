@@ -27,6 +27,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(_cores(rows)) if source_bytes(rows) < _FEW_SPLITS_BYTES else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Limit the number of partitions, as each sends its sketch of a hot group to one task."""
+    return rows.coalesce(4 * task_count(rows.sparkSession))
+
+
 def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle so that a small partition gets one file and a large one is shared by many tasks."""
     if source_bytes(rows) < _FEW_SPLITS_BYTES:

@@ -25,8 +25,9 @@ class StoragePath:
         return self._files.makeQualified(self._path).toString()
 
     def uri(self) -> str:
-        """The absolute, percent-encoded URI, as :func:`open_in_task` takes it."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """Where this existing path really is, behind any mount table, for :func:`open_in_task`."""
+        resolved = self._files.resolvePath(self._files.makeQualified(self._path))
+        return resolved.toUri().toASCIIString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""

@@ -42,8 +42,10 @@ def archive_stream(
     archive = spark.read.schema(schema).parquet(path)
     if len(archive.inputFiles()) < batches:
         path = work_folder(spark, "split")
-        rows_per_file = math.ceil(archive.count() / batches)
-        archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        if rows_per_file := math.ceil(archive.count() / batches):
+            archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        else:
+            StoragePath(spark, path).make_folder()
         archive = spark.read.schema(schema).parquet(path)
     files_per_batch = math.ceil(len(archive.inputFiles()) / batches)
     return read_stream(spark, path, schema, files_per_batch=files_per_batch)
@@ -58,15 +60,17 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    stateful = False
+    """Whether :meth:`prepare` keeps state in Spark's state store."""
     state_partitions: int | None = None
-    """The partitions of Spark's state store, fixed at the first start; by default the session's."""
+    """The partitions of that store, which the first start fixes; by default the session's."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, which may keep state in Spark's state store."""
+        """The part of the job that is itself a streaming query."""
         return stream
 
     @abstractmethod
@@ -122,11 +126,15 @@ class StreamJob(ABC):
         return json.loads(metadata.read_text())["id"]
 
     def _process_once(self, rows: DataFrame, number: int) -> None:
-        # Counting reads the source and advances Spark's own state once, whatever is skipped below.
+        batch = Batch(self._stream_id, number)
+        if not self.stateful:
+            self.process(rows, batch)
+            return
+        # Spark's own state must advance exactly once, however often the rows are used or skipped.
         rows.persist()
         try:
             if rows.count():
-                self.process(rows, Batch(self._stream_id, number))
+                self.process(rows, batch)
         finally:
             rows.unpersist()
 

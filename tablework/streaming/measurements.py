@@ -37,6 +37,7 @@ class HourlyRouteLatency(StreamJob):
     """
 
     output_mode = "update"
+    stateful = True
     state_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -18,6 +18,7 @@ class FilteredCounter(StreamJob):
     """Keeps one running count of the deliveries that match ``pattern``, and discards the others."""
 
     output_mode = "complete"
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, pattern: Pattern):
         super().__init__(spark, folder)

@@ -158,6 +158,8 @@ class LazyExpiryViewCounter(_ViewJob):
     dropped for an old view time.
     """
 
+    stateful = True
+
     def __init__(self, spark: SparkSession, folder: str, lifetime: int = MARKER_SECONDS):
         super().__init__(spark, folder)
         self.lifetime = lifetime

@@ -34,6 +34,8 @@ def test_loaded_sales_can_be_queried_and_the_result_reopened(run, data_root, tmp
     status = run("run-sql", f"SELECT {sums} AS agree", "default", tmp_path / "results")
     execution_id = re.search(r"execution_id='(\w+)'", status)[1]
     assert "true" in run("sql-result", tmp_path / "results", execution_id)
+    with pytest.raises(SystemExit, match="nowhere"):
+        run("run-sql", "SELECT * FROM nowhere", "default", tmp_path / "results")
 
 
 def test_the_three_alt_text_stages(run, tmp_path):

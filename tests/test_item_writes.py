@@ -126,6 +126,16 @@ def test_a_hot_counter_settles_in_one_further_pass(frame, hot, monkeypatch):
     assert len(passes) == 3
 
 
+@pytest.mark.parametrize("planner", [writes.plan_counter_steps, replay.plan_replay])
+def test_a_counter_that_outgrows_a_whole_number_takes_no_more_steps(frame, planner):
+    steps = enumerate([-1, 1, 1, -5])
+    requests = [(turn, at(0), "add", key("a"), {"views": n(step)}) for turn, step in steps]
+    items = frame("keyed_items", [("a", "x", {"views": n(10**18 - 1)})])
+    plan = planner(items, frame("item_requests", requests))
+    assert rows(plan.changes, "attrs") == [({"views": n(10**18)},)]
+    assert rows(plan.rejected(), "request_id", "reason") == [(3, "counter_not_whole")]
+
+
 def test_a_mistyped_item_refuses_updates_until_one_repairs_all_its_keys(frame):
     patches = [{"a": s("lost")}, {"GSI1PK": s("p")}, {"GSI1PK": s("p"), "GSI1SK": s("s")}, None]
     requests = [(turn, at(0), "update", key("a"), patch) for turn, patch in enumerate(patches)]
