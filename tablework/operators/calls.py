@@ -16,7 +16,12 @@ DEFAULT_CONCURRENCY = 64
 
 
 class TransientError(Exception):
-    """Raised by a call whose failure may pass, so that it is worth making again."""
+    """Raised by a call whose failure may pass, so that it is worth making again.
+
+    Any exception with a true ``transient`` attribute counts, so a call need not import this one.
+    """
+
+    transient = True
 
 
 def call_per_row(
@@ -49,7 +54,8 @@ def call_per_row(
             checked = pa.scalar(reply if reply_type else None, outcome_fields.field("reply").type)
             return checked.as_py(), None, False
         except Exception as error:
-            return None, str(error) or type(error).__name__, isinstance(error, TransientError)
+            message = str(error) or type(error).__name__
+            return None, message, bool(getattr(error, "transient", False))
 
     def call_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:

@@ -22,15 +22,18 @@ _SORT_ORDER = ("category", "timestamp", "number")
 
 def sorted_parquet_scans(spark: SparkSession, dataset: str, sort: bool = True) -> DataFrame:
     """Store the events as sorted Parquet, and total six selective scans of the stored files."""
-    path = _store_events(spark, dataset, sort)
+    path = _store_events(spark, dataset, _SORT_ORDER if sort else (), parquet_files.ROWS_PER_GROUP)
     return layout.summarize_scans(spark.read.parquet(path), _scans(NUMBER_BOUND, TIME_BOUND))
 
 
 def scan_cost_report(spark: SparkSession, dataset: str) -> DataFrame:
     """Measure the bytes that the six scans read from sorted and from unsorted Parquet."""
+    # A small table gets smaller row groups, since a single one would leave nothing to skip.
+    tenth = read_table(spark, dataset, "events").count() // 10 + 1
+    rows_per_group = min(tenth, parquet_files.ROWS_PER_GROUP)
     layouts = {
-        "sorted": _store_events(spark, dataset, sort=True),
-        "unsorted": _store_events(spark, dataset, sort=False),
+        "sorted": _store_events(spark, dataset, _SORT_ORDER, rows_per_group),
+        "unsorted": _store_events(spark, dataset, (), rows_per_group),
     }
     scans = _scans(NUMBER_BOUND, TIME_BOUND.astimezone(UTC))
     return layout.compare_scan_costs(spark, layouts, scans, _SORT_ORDER)
@@ -88,7 +91,9 @@ def _scans(number_bound: Decimal | float, time_bound: datetime) -> layout.Scans:
     }
 
 
-def _store_events(spark: SparkSession, dataset: str, sort: bool) -> str:
+def _store_events(
+    spark: SparkSession, dataset: str, sort_by: tuple[str, ...], rows_per_group: int
+) -> str:
     rows = read_table(spark, dataset, "events").select(
         F.col("event_type").alias("category"),
         F.col("value").try_cast("decimal(9,2)").alias("number"),
@@ -96,5 +101,5 @@ def _store_events(spark: SparkSession, dataset: str, sort: bool) -> str:
         "event_id",
     )
     path = work_folder(spark, "events")
-    parquet_files.write_clustered(rows, path, _SORT_ORDER if sort else ())
+    parquet_files.write_clustered(rows, path, sort_by, rows_per_group)
     return path

@@ -4,6 +4,7 @@ Spark's file sources skip empty files and names that start with ``_`` or ``.``,
 choose their own file names. A site needs every file under its real name.
 """
 
+import os
 import posixpath
 from collections import deque
 from collections.abc import Iterator
@@ -86,24 +87,39 @@ def _walk(
 ) -> Iterator[pa.RecordBatch]:
     files, base = open_in_task(uri)
 
-    def entries(waiting: deque[str]) -> Iterator[tuple]:
-        # Every folder handed in is listed, plus ``allowance`` of those found on the way.
-        for _ in range(len(waiting) + allowance):
-            if not waiting:
-                return
+    def entries(folders: list[str]) -> Iterator[tuple]:
+        waiting, spare = deque(folders), allowance
+        while waiting:
             folder = waiting.popleft()
-            for entry in files.get_file_info(arrow_fs.FileSelector(f"{base}/{folder}")):
-                if entry.type == arrow_fs.FileType.Directory:
-                    waiting.append(f"{folder}{entry.base_name}/")
-                elif entry.is_file:
-                    yield f"{folder}{entry.base_name}", entry.size, False
-        yield from ((folder, None, True) for folder in waiting)
+            for name, size in _children(files, f"{base}/{folder}"):
+                if size is not None:
+                    yield f"{folder}{name}", size, False
+                elif spare:
+                    spare -= 1
+                    waiting.append(f"{folder}{name}/")
+                else:
+                    yield f"{folder}{name}/", None, True
 
     for batch in batches:
-        for found in batched(entries(deque(batch["path"].to_pylist())), _ENTRIES_PER_BATCH):
+        for found in batched(entries(batch["path"].to_pylist()), _ENTRIES_PER_BATCH):
             yield arrow_batch(found, schema)
 
 
+def _children(files: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The names inside ``folder``, each with the file's size or None for a folder."""
+    if not isinstance(files, arrow_fs.LocalFileSystem):
+        listed = files.get_file_info(arrow_fs.FileSelector(folder))
+        yield from ((entry.base_name, entry.size if entry.is_file else None) for entry in listed)
+        return
+    # Mounted storage can be listed entry by entry, so even a huge folder takes no memory.
+    with os.scandir(folder.encode()) as listed:
+        for entry in listed:
+            if entry.is_dir():
+                yield entry.name.decode(), None
+            elif entry.is_file():
+                yield entry.name.decode(), entry.stat().st_size
+
+
 def _read(files: arrow_fs.FileSystem, path: str) -> bytes:
     with files.open_input_stream(path, compression=None) as stream:
         return stream.read()

@@ -94,8 +94,9 @@ def stop_before_commit(monkeypatch):
 
 
 @pytest.fixture
-def hot(spark):
-    """Makes any key with more than five rows hot."""
+def hot(spark, monkeypatch):
+    """Makes any key with more than five rows hot, however small its table."""
+    monkeypatch.setattr("tablework.operators.skew._TYPICAL_ROW_BYTES", 0)
     with session_setting(spark, HOT_KEY_SETTING, "5"):
         yield
 

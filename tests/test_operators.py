@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablework.operators import chains, ordering, skew
-from tablework.operators.calls import TransientError, call_per_row
+from tablework.operators.calls import call_per_row
 from tablework.operators.matching import closest_names
 from tablework.session import session_setting
 from tests.helpers import bag, in_order, rows
@@ -149,10 +149,13 @@ def test_closest_names_equal_an_exhaustive_search(frame):
 
 
 def test_an_error_fails_only_its_own_call(frame):
+    class Busy(Exception):
+        transient = True
+
     async def call(number):
         await asyncio.sleep(0)
         if number == 1:
-            raise TransientError("busy")
+            raise Busy
         return "not a number" if number == 2 else 10 // number
 
     numbers = frame("number int", zip([0, 1, 2, 5]))

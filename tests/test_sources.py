@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -107,6 +108,14 @@ def test_a_file_tree_keeps_hidden_empty_and_oddly_named_files(spark, frame, tmp_
     assert dict(rows(file_tree.read_files(spark, root), "path", "body")) == files
 
 
+def test_remote_storage_is_listed_like_mounted_storage(tmp_path):
+    root = write_tree(tmp_path, {"é.md": "abc", "empty": "", "a/b": ""})
+    local = fs.LocalFileSystem()
+    expected = {"é.md": 3, "empty": 0, "a": None}
+    assert dict(file_tree._children(local, root)) == expected
+    assert dict(file_tree._children(fs.SubTreeFileSystem(root, local), "")) == expected
+
+
 @pytest.mark.parametrize("path", ["../outside", "/absolute"])
 def test_files_cannot_be_written_outside_their_root(frame, tmp_path, path):
     with pytest.raises(PythonException, match="not a plain relative file path"):
