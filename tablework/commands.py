@@ -235,9 +235,12 @@ def discover_links(
     articles: str = "content",
     assets: Sequence[str] = ("static",),
     include_described: bool = False,
+    greedy: bool = True,
 ) -> DataFrame:
     """Queue a site's image links in the ledger, and report those whose image is not found."""
-    site = Site.from_folder(spark, root, article_folder=articles, asset_folders=assets)
+    site = Site.from_folder(
+        spark, root, article_folder=articles, asset_folders=assets, greedy_links=greedy
+    )
     return alt_text.discover(site, alt_text.open_ledger(spark, ledger), include_described)
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARACTERS = 1000
 
-# Both patterns are anchored, so a line full of brackets still takes linear time.
+# The patterns are anchored or possessive, so a line full of brackets still takes linear time.
 _FIRST_OPENING_TO_LAST_CLOSING = r"(?s)\A(?>.*?(?=!\[))(.*\))"
+_PLAIN_LINK = r"(!\[[^\[\]]*+\]\([^()]*+\))"
 _LINK = r"(?s)\A!\[(.*)\]\((.*)\)\z"
 
 
@@ -15,30 +16,29 @@ def with_line_feeds(text: Column) -> Column:
     return F.regexp_replace(text, r"\r\n?", "\n")
 
 
-def image_links(text: Column) -> Column:
+def image_links(text: Column, greedy: bool = True) -> Column:
     """The image links of a text, as structs of line_no, full_match, alt_text and path.
 
-    Links are read greedily, so a line has at most one: from its first ``![`` to its last ``)``,
-    split at the last ``](`` between them. An empty alt text is null.
+    Read greedily, a line has at most one: from its first ``![`` to its last ``)``, split at the
+    last ``](`` between them. Otherwise a line can have several, but no alt text holds a square
+    bracket and no path a parenthesis. An empty alt text is null.
     """
+    pattern = F.lit(_FIRST_OPENING_TO_LAST_CLOSING if greedy else _PLAIN_LINK)
 
-    def candidate(line: Column, index: Column) -> Column:
-        span = F.regexp_extract(line, _FIRST_OPENING_TO_LAST_CLOSING, 1)
-        located = F.struct((index + 1).alias("line_no"), span.alias("span"))
-        return F.when(line.contains("!["), located)
-
-    def link(found: Column) -> Column:
-        span = found["span"]
+    def link(span: Column, line_no: Column) -> Column:
         alt_text = F.regexp_extract(span, _LINK, 1)
         return F.struct(
-            found["line_no"].alias("line_no"),
+            line_no.alias("line_no"),
             span.alias("full_match"),
             F.when(alt_text != "", alt_text).alias("alt_text"),
             F.regexp_extract(span, _LINK, 2).alias("path"),
         )
 
-    candidates = F.transform(F.split(text, "\n"), candidate)
-    return F.transform(F.filter(candidates, lambda found: found["span"].rlike(_LINK)), link)
+    def links_on(line: Column, index: Column) -> Column:
+        spans = F.filter(F.regexp_extract_all(line, pattern, 1), lambda span: span.rlike(_LINK))
+        return F.when(line.contains("!["), F.transform(spans, lambda span: link(span, index + 1)))
+
+    return F.flatten(F.array_compact(F.transform(F.split(text, "\n"), links_on)))
 
 
 def image_link(alt_text: Column, path: Column) -> Column:

@@ -54,7 +54,7 @@ def discover(site: Site, ledger: VersionedTable, include_described: bool = False
     links = site.image_links()
     links = stage(site.resolve(links if include_described else links.where("alt_text IS NULL")))
     found = links.where("resolved_path IS NOT NULL")
-    records = first_per_key(found, ["article_path", "path"], ["line_no"]).selectExpr(
+    records = first_per_key(found, ["article_path", "path"], ["link_no"]).selectExpr(
         "article_path",
         "path AS rel_img_path",
         "alt_text AS original_alt_text",

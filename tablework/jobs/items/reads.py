@@ -13,6 +13,7 @@ from tablework.operators.skew import key_filter, lookup_join, stage_if_large
 from tablework.session import materialize
 
 _AUTHOR_PREFIX = "AUTHOR#"
+_FAIL = "raise_error(concat('no item for request ', request_id))"
 
 
 def get_items(items: DataFrame, requests: DataFrame, strict: bool = False) -> DataFrame:
@@ -22,10 +23,9 @@ def get_items(items: DataFrame, requests: DataFrame, strict: bool = False) -> Da
     """
     gets = with_key(requests.where("op = 'get'")).select("request_id", *KEY)
     wanted = key_filter(items, gets, KEY)(items)
-    miss = "raise_error(concat('no item for request ', request_id))" if strict else "false"
     return lookup_join(gets, wanted, KEY).select(
         "request_id",
-        F.expr(f"IF(attrs IS NULL, {miss}, true) AS found"),
+        F.expr(f"IF(attrs IS NULL, {_FAIL if strict else False}, true) AS found"),
         "attrs",
         F.coalesce(tagged.whole_number(attribute(COUNTER)), F.lit(0)).alias(COUNTER),
     )
@@ -52,8 +52,11 @@ def query_collections(items: DataFrame, requests: DataFrame) -> DataFrame:
     return with_position(stage_if_large(answers), ["pk", "prefix"], ["sk"])
 
 
-def query_index(items: DataFrame, requests: DataFrame) -> DataFrame:
-    """Answer every ``query_index`` request with its number of ``hits`` and the first by key."""
+def query_index(items: DataFrame, requests: DataFrame, strict: bool = False) -> DataFrame:
+    """Answer every ``query_index`` request with its number of ``hits`` and the first by key.
+
+    With ``strict``, a request without a hit fails the job.
+    """
     lookups = requests.where("op = 'query_index'").select(
         "request_id", *index_key_columns("item_key")
     )
@@ -61,7 +64,7 @@ def query_index(items: DataFrame, requests: DataFrame) -> DataFrame:
     entries = key_filter(items, lookups, INDEX_COLUMNS)(index_entries(items))
     hits = entries.groupBy(*INDEX_COLUMNS).agg(F.count("*").alias("hits"), F.min(hit).alias("hit"))
     return lookup_join(lookups, hits, INDEX_COLUMNS).selectExpr(
-        "request_id", "coalesce(hits, 0) AS hits", "hit.*"
+        "request_id", f"coalesce(hits, {_FAIL if strict else 0}) AS hits", "hit.*"
     )
 
 

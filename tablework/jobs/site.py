@@ -20,24 +20,25 @@ class Site:
     """The files of a site as rows of ``path``, ``size_bytes`` and ``body``.
 
     Paths and the two folder settings are relative to the site's root. ``root`` says where the files
-    are, if they exist as real files.
+    are, if they exist as real files. Without ``greedy_links``, two images on a line stay apart.
     """
 
     files: DataFrame
     root: str | None = None
     article_folder: str = "content"
     asset_folders: Sequence[str] = ("static",)
+    greedy_links: bool = True
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str, **folders) -> "Site":
+    def from_folder(cls, spark: SparkSession, root: str, **settings) -> "Site":
         """The site in a folder tree, hidden and empty files included."""
-        return cls(read_files(spark, root), root, **folders)
+        return cls(read_files(spark, root), root, **settings)
 
     @classmethod
-    def from_inventory(cls, objects: DataFrame, bucket: str, **folders) -> "Site":
+    def from_inventory(cls, objects: DataFrame, bucket: str, **settings) -> "Site":
         """The site that one bucket of an object inventory mirrors."""
         fetched = objects.where(F.col("bucket_name") == bucket).where("body IS NOT NULL")
-        return cls(fetched.selectExpr("object_key AS path", "size_bytes", "body"), **folders)
+        return cls(fetched.selectExpr("object_key AS path", "size_bytes", "body"), **settings)
 
     @cached_property
     def listing(self) -> DataFrame:
@@ -65,14 +66,15 @@ class Site:
         return self.markdown_files().where("text IS NOT NULL")
 
     def image_links(self) -> DataFrame:
-        """Every image link: article_path, line_no, full_match, alt_text and path."""
-        return self.articles().select("article_path", F.inline(markdown.image_links(F.col("text"))))
+        """Every image link: article_path, link_no, line_no, full_match, alt_text and path."""
+        links = self.articles().select("article_path", F.posexplode(self._links_in_text()))
+        return links.selectExpr("article_path", "pos + 1 AS link_no", "col.*")
 
     def coverage(self) -> DataFrame:
         """Per Markdown file, its characters, links and links lacking an alt; null if not UTF-8."""
         return (
             self.markdown_files()
-            .withColumn("found", markdown.image_links(F.col("text")))
+            .withColumn("found", self._links_in_text())
             .selectExpr(
                 "article_path",
                 "bigint(length(text)) AS characters",
@@ -102,7 +104,7 @@ class Site:
             "IF(hit, place.name, NULL) AS found_in",
         )
         hits_first = [F.isnull("found_in"), "turn"]
-        return first_per_key(looked_up, ["article_path", "line_no"], hits_first).drop("turn")
+        return first_per_key(looked_up, ["article_path", "link_no"], hits_first).drop("turn")
 
     def unused_images(self) -> DataFrame:
         """The image files to which no link of any article resolves."""
@@ -138,6 +140,9 @@ class Site:
         images = self.files.selectExpr(f"path AS {path}", "body AS image")
         return lookup_join(rows, _never_broadcast(images), [path])
 
+    def _links_in_text(self) -> Column:
+        return markdown.image_links(F.col("text"), self.greedy_links)
+
 
 def _never_broadcast(contents: DataFrame) -> DataFrame:
     """The planner sees only the size of a listing, and would take the files' contents as small."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from tablework.operators.placement import source_bytes
-from tablework.session import stage, task_count
+from tablework.session import materialize, stage, task_count
 
 HOT_KEY_SETTING = "spark.tablework.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -24,7 +24,7 @@ _SAMPLES_PER_HOT_KEY = 50
 # Salts are hashed to tasks and collide, so it takes several per task to even the load out.
 _SALTS_PER_TASK = 8
 _TYPICAL_ROW_BYTES = 100
-_MAX_BROADCAST_HASHES = 5_000_000
+_FILTER_WORDS = 4_000_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -94,16 +94,20 @@ def key_filter(
 ) -> Callable[[DataFrame], DataFrame]:
     """A filter that spares a large ``table`` the shuffle of rows that ``wanted`` does not ask for.
 
-    It keeps every row with a wanted key, and possibly others. The keys' 8-byte hashes are counted
-    and broadcast only if there are at most five million; beyond that the filter keeps everything
-    and the join that follows shuffles as usual.
+    It keeps every row with a wanted key, and a few others that the join which follows drops. It is
+    a Bloom filter in which each key sets three bits of one 64-bit word. There are at most four
+    million words to broadcast, however many keys are wanted: thirty million keys let about 4% of
+    the other rows through, and far more only make the filter useless, never wrong.
     """
     if _is_smaller_than(table, 10 * hot_key_rows(table.sparkSession)):
         return lambda rows: rows
-    if wanted.count() > _MAX_BROADCAST_HASHES:
-        return lambda rows: rows
-    hashes = F.broadcast(wanted.selectExpr(f"{_hash_sql(keys)} AS _wanted"))
-    return lambda rows: rows.join(hashes, F.expr(f"{_hash_sql(keys)} = _wanted"), "left_semi")
+    word = f"pmod({_hash_sql(keys)}, {_FILTER_WORDS})"
+    places = (f"int({_hash_sql(keys)} >> {shift} & 63)" for shift in (46, 52, 58))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    words = F.broadcast(materialize(words))
+    may_be_wanted = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return lambda rows: rows.join(words, may_be_wanted, "left_semi")
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:

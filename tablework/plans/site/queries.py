@@ -31,7 +31,7 @@ def link_coverage(spark: SparkSession, dataset: str) -> DataFrame:
 def resolve_image_links(spark: SparkSession, dataset: str) -> DataFrame:
     """Find the file that every image link points to, exposing the broken links."""
     site = _site(spark, dataset)
-    return site.resolve(site.image_links())
+    return site.resolve(site.image_links()).drop("link_no")
 
 
 def unused_images(spark: SparkSession, dataset: str) -> DataFrame:

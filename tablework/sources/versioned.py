@@ -109,6 +109,8 @@ class VersionedTable:
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
+        if not version.keys:
+            return self._scan(version.folders, StructType.fromJson(version.schema))
         base = self._scan(version.base_folders, StructType.fromJson(version.schema))
         change_schema = StructType.fromJson(version.schema)
         change_schema.add("_version", "long").add("_deleted", "boolean")
@@ -139,14 +141,21 @@ class VersionedTable:
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Self:
-        """Add ``rows`` to a table without keys, creating it if need be."""
+        """Add ``rows`` to a table without keys, creating it if need be.
+
+        Every so often the latest additions are packed into one folder, so each row is rewritten
+        once and a long-running stream leaves few small files.
+        """
         version = self.version()
         if version.keys:
             raise ValueError(f"the table at {self.path} has keys; use merge")
-        if not self.has_applied(batch):
-            schema = version.schema or rows.schema.jsonValue()
-            folders = [*version.base_folders, self._write(rows.selectExpr(*_as_stored(schema)))]
-            self._publish(version, batch, schema=schema, base_folders=folders)
+        if self.has_applied(batch):
+            return self
+        schema = version.schema or rows.schema.jsonValue()
+        folders = [*version.change_folders, self._write(rows.selectExpr(*_as_stored(schema)))]
+        self._publish(version, batch, schema=schema, change_folders=folders)
+        if len(folders) >= MAX_CHANGE_FOLDERS:
+            self._pack_additions()
         return self
 
     def merge(
@@ -175,6 +184,13 @@ class VersionedTable:
         names = set(StoragePath(self.spark, self.path).children()) - set(self.version().folders)
         return [f"{self.path}/{name}" for name in sorted(names) if not name.startswith("_")]
 
+    def _pack_additions(self) -> None:
+        version = self._known
+        additions = self._scan(version.change_folders, StructType.fromJson(version.schema))
+        packed = [*version.base_folders, self._write(additions.hint("rebalance"))]
+        self._publish(version, None, base_folders=packed, change_folders=[])
+        self._remove_own_folders(spare=[version, self._known])
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [name if ":/" in name else f"{self.path}/{name}" for name in folders]
         reader = self.spark.read.schema(schema)

@@ -67,6 +67,8 @@ def test_the_index_holds_only_well_typed_items(frame, requests, tmp_path):
     asked = requests(("query_index", BOOKS[0][2]), ("query_index", BOOKS[2][2]))
     answers = rows(reads.query_index(items, asked))
     assert answers == [(0, 2, "a", "x", None), (1, 0, None, None, None)]
+    with pytest.raises(SparkRuntimeException, match="no item for request 1"):
+        reads.query_index(items, asked, strict=True).collect()
 
 
 def test_numeric_index_keys_are_repaired_and_others_quarantined(spark, frame, tmp_path):

@@ -62,6 +62,15 @@ def test_key_filter_keeps_the_wanted_rows(spark, frame, hot):
     assert rows(narrow(table)) == [(3,), (9,)]
 
 
+def test_a_crowded_key_filter_loses_no_row_and_lets_few_others_through(spark, hot, monkeypatch):
+    monkeypatch.setattr(skew, "_FILTER_WORDS", 400)
+    table = spark.range(100_000)
+    kept = skew.key_filter(table, spark.range(3000), ["id"])(table)
+    wanted, others = kept.selectExpr("count_if(id < 3000)", "count_if(id >= 3000)").first()
+    assert wanted == 3000
+    assert others / 97_000 == pytest.approx(0.04, abs=0.01)
+
+
 def test_along_equals_a_walk_through_each_group(frame, skewed, either_path):
     value = F.col("value")
     result = ordering.along(

@@ -63,6 +63,15 @@ def test_links_resolve_to_the_first_file_found(site, either_path):
     assert rows(site.unused_images()) == [("static/b.png", 8), ("static/only_in_notes.png", 0)]
 
 
+def test_two_images_on_a_line_merge_unless_read_sparingly(frame):
+    files = [("content/a.md", 0, b"![](a.png) and ![b](b.png) (so)"), ("b.png", 0, b"")]
+    site = Site(frame("path string, size_bytes bigint, body binary", files))
+    assert rows(site.image_links(), "alt_text", "path") == [("](a.png) and ![b", "b.png) (so")]
+    site = Site(site.files, greedy_links=False)
+    resolved = rows(site.resolve(site.image_links()), "link_no", "line_no", "path", "found_in")
+    assert resolved == [(1, 1, "a.png", None), (2, 1, "b.png", "root")]
+
+
 def test_context_counts_code_points_and_is_clipped(site, frame):
     passages = [(HIDDEN, "![](../../b.png)"), (HIDDEN, "absent"), ("content/latin.md", "![]")]
     asked = frame("article_path string, passage string", passages)

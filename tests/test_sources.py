@@ -72,6 +72,17 @@ def test_compaction_removes_only_what_this_object_wrote(spark, frame, tmp_path,
     assert rows(spark.read.parquet(str(original))) == [("a", 0), ("z", 0)]
 
 
+def test_additions_are_packed_without_rewriting_earlier_packs(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+    log, first_folders = VersionedTable(spark, str(tmp_path)), []
+    for number in (0, 1, 1, 2, 3, 4):
+        log.append(frame(PAIRS, [("a", number)] * 2), Batch("job", number))
+        first_folders.append(log.version().folders[0])
+    assert rows(log.read(), "value") == [(number // 2,) for number in range(10)]
+    assert len(log.version().folders) == 3
+    assert len(set(first_folders[1:])) == 1
+
+
 def test_an_export_reads_back_unchanged(spark, frame, tmp_path):
     schema = "supplier string, name string, price double"
     awkward = [
