@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablework.functions import json_text, prefixed, tagged
+from tablework.functions.binding import let
 from tablework.functions.encoding import from_base64
 
 _OMIT_NULLS = {"ignoreNullFields": "true"}
@@ -74,7 +75,7 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
     """A parsed tagged value as ``data_type``. Any part in another form becomes null."""
 
     def string_under(tag: str) -> Column:
-        return _using(tagged.content_of(parsed, tag), json_text.string_at)
+        return let(tagged.content_of(parsed, tag), json_text.string_at)
 
     def number(spelling: str) -> Column:
         return F.regexp_extract(string_under("N"), rf"\A{spelling}\z", 0).try_cast(data_type)
@@ -82,7 +83,7 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
     def record(members: Column) -> Column:
         def member(field: T.StructField) -> Column:
             found = F.try_element_at(members, F.lit(field.name))
-            return _using(found, lambda part: decode(part, field.dataType)).alias(field.name)
+            return let(found, lambda part: decode(part, field.dataType)).alias(field.name)
 
         return F.when(members.isNotNull(), F.struct(*map(member, data_type)))
 
@@ -97,7 +98,7 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
             flag = tagged.content_of(parsed, "BOOL")
             return F.when(F.schema_of_variant(flag) == "BOOLEAN", flag.try_cast(data_type))
         case T.BinaryType():
-            return _using(string_under("B"), from_base64)
+            return let(string_under("B"), from_base64)
         case T.DoubleType():
             return prefixed.to_float(decode(parsed, T.BinaryType()))
         case T.TimestampType():
@@ -106,7 +107,7 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
             elements = json_text.elements_at(tagged.content_of(parsed, "L"))
             return F.transform(elements, lambda element: decode(element, data_type.elementType))
         case T.StructType():
-            return _using(json_text.members_at(tagged.content_of(parsed, "M")), record)
+            return let(json_text.members_at(tagged.content_of(parsed, "M")), record)
         case T.MapType(keyType=T.StringType()):
             members = json_text.members_at(tagged.content_of(parsed, "M"))
             return F.transform_values(members, lambda _, part: decode(part, data_type.valueType))
@@ -117,8 +118,3 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
 def decode_binary_set(text: Column) -> Column:
     """The bytes of the members of a value tagged BS; null if the text is no such value."""
     return F.from_json(text, "BS array<binary>")["BS"]
-
-
-def _using(value: Column, build: Callable[[Column], Column]) -> Column:
-    """``build(value)`` with ``value`` evaluated once, so that cost does not double per level."""
-    return F.get(F.transform(F.array(value), lambda bound: build(bound)), 0)

@@ -17,11 +17,11 @@ from tablework.functions import markdown
 from tablework.jobs.site import Site
 from tablework.operators.calls import DEFAULT_CONCURRENCY, call_per_row
 from tablework.operators.ordering import first_per_key, ordered_lists
-from tablework.operators.skew import lookup_join, stage_if_large
-from tablework.session import stage
+from tablework.operators.skew import lookup_join
 from tablework.sources.dataset import SCHEMAS
 from tablework.sources.file_tree import write_files
 from tablework.sources.versioned import Batch, VersionedTable
+from tablework.staging import stage
 
 INFERENCE_REQUIRED = "INFERENCE_REQUIRED"
 READY_TO_UPDATE = "READY_TO_UPDATE"
@@ -83,7 +83,7 @@ def describe(
     queued = _in_status(ledger.read(), INFERENCE_REQUIRED)
     waves = min(math.ceil(queued.count() / answers_per_save), _MAX_SAVES)
     link = F.col("original_link_md")
-    requests = stage_if_large(site.only(queued.select("article_path")).with_context(queued, link))
+    requests = stage(site.only(queued.select("article_path")).with_context(queued, link))
     requests = site.only(queued.select("abs_img_path")).with_image(requests, "abs_img_path")
     requests = requests.selectExpr(
         "*",
@@ -170,7 +170,7 @@ def audit(site: Site, records: DataFrame) -> DataFrame:
         WHEN contains(text, original_link_md) THEN 'edit_undone'
         WHEN contains(text, new_link_md) THEN 'already_applied'
         ELSE 'link_gone' END AS finding"""
-    checked = site.with_text(stage_if_large(lookup_join(records, images, ["abs_img_path"])))
+    checked = site.with_text(stage(lookup_join(records, images, ["abs_img_path"])))
     return checked.selectExpr(*RECORD, "status", finding).where("finding IS NOT NULL")
 
 

@@ -10,7 +10,7 @@ from tablework.functions import json_text, tagged, times
 from tablework.jobs.items.model import KEY, TABLE_KEYS, with_key
 from tablework.operators.chains import trace_roots
 from tablework.operators.ordering import along, last_per_key
-from tablework.operators.skew import stage_if_large
+from tablework.staging import stage
 
 SEQUENCE_DIGITS = 40
 
@@ -92,12 +92,12 @@ def find_gaps(snapshot: DataFrame, records: DataFrame) -> DataFrame:
         _digest(image_attrs("old_image")).alias("found"),
         _digest(image_attrs("new_image")).alias("state"),
     )
-    states = stage_if_large(states.distinct())
+    states = stage(states.distinct())
     # The stored item acts as a record without a sequence number, which sorts first.
     stored = snapshot.join(states.select(*KEY).distinct(), KEY, "left_semi")
     stored = stored.select(*KEY, _digest(image_attrs("attrs")).alias("state"))
     in_order = along(
-        states.unionByName(stage_if_large(stored), allowMissingColumns=True),
+        states.unionByName(stage(stored), allowMissingColumns=True),
         KEY,
         ["rank", "event_id"],
         previous={"expected": F.struct("event_id", "state")},
@@ -117,7 +117,7 @@ def version_history(records: DataFrame) -> DataFrame:
     """Every version of every item: its number, when it was valid, and what ended it."""
     changes = keyed_changes(records.dropDuplicates(["event_id"]))
     in_order = along(
-        stage_if_large(changes.select(*KEY, *feed_order(), "created_at", "event_name", "attrs")),
+        stage(changes.select(*KEY, *feed_order(), "created_at", "event_name", "attrs")),
         KEY,
         ["rank", "event_id"],
         sums={"version": F.expr("int(attrs IS NOT NULL)")},

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tablework.functions import paths
 from tablework.functions.encoding import to_base64
 from tablework.operators.ordering import with_position
-from tablework.operators.skew import key_filter, stage_if_large
+from tablework.operators.placement import narrowed_to
+from tablework.staging import stage
 
 OBJECT = ["bucket_name", "object_key"]
 URI_SCHEME = "s3://"
@@ -58,7 +59,7 @@ def object_details(uris: DataFrame, objects: DataFrame) -> DataFrame:
     """Look up each distinct ``uri``: whether it is found, its size and type, and if previewable."""
     wanted = split_uris(uris)
     known = objects.select(*OBJECT, "size_bytes", "content_type")
-    return wanted.join(key_filter(known, wanted, OBJECT)(known), OBJECT, "left").select(
+    return wanted.join(narrowed_to(known, wanted, OBJECT), OBJECT, "left").select(
         *wanted.columns,
         F.isnotnull("size_bytes").alias("found"),
         "size_bytes",
@@ -80,7 +81,7 @@ def directory_listings(objects: DataFrame) -> DataFrame:
     occupied = files.select("bucket_name", "folder").distinct()
     folders = occupied.select("bucket_name", entry).where("entry != ''").distinct()
     folders = folders.select("bucket_name", parent, "entry", F.lit("folder").alias("kind"))
-    return _as_listing(stage_if_large(folders).unionByName(files))
+    return _as_listing(stage(folders).unionByName(files))
 
 
 def list_folder(objects: DataFrame, bucket: str, folder: str = "") -> DataFrame:
@@ -96,7 +97,7 @@ def list_folder(objects: DataFrame, bucket: str, folder: str = "") -> DataFrame:
         F.when(slash > 0, F.left(key, slash)).otherwise(key).alias("entry"),
         F.when(slash > 0, "folder").otherwise("file").alias("kind"),
     )
-    return _as_listing(stage_if_large(entries.distinct()))
+    return _as_listing(stage(entries.distinct()))
 
 
 def folder_sizes(objects: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ from tablework.functions import tagged, times
 from tablework.jobs.items.index import INDEX_COLUMNS, index_entries, index_key_columns
 from tablework.jobs.items.model import COUNTER, KEY, attribute, with_key
 from tablework.operators.ordering import with_position
-from tablework.operators.skew import key_filter, lookup_join, stage_if_large
+from tablework.operators.placement import narrowed_to
+from tablework.operators.skew import lookup_join
 from tablework.session import materialize
+from tablework.staging import stage
 
 _AUTHOR_PREFIX = "AUTHOR#"
 _FAIL = "raise_error(concat('no item for request ', request_id))"
@@ -22,7 +24,7 @@ def get_items(items: DataFrame, requests: DataFrame, strict: bool = False) -> Da
     The counter is 0 where there is none. With ``strict``, a miss fails the job.
     """
     gets = with_key(requests.where("op = 'get'")).select("request_id", *KEY)
-    wanted = key_filter(items, gets, KEY)(items)
+    wanted = narrowed_to(items, gets, KEY)
     return lookup_join(gets, wanted, KEY).select(
         "request_id",
         F.expr(f"IF(attrs IS NULL, {_FAIL if strict else False}, true) AS found"),
@@ -43,13 +45,13 @@ def query_collections(items: DataFrame, requests: DataFrame) -> DataFrame:
     # Testing each question against each item of its partition would be quadratic. Instead an item
     # offers its prefixes of the lengths that were asked for, and these are joined by equality.
     lengths = questions.groupBy("pk").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    wanted = key_filter(items, questions, ["pk"])(items)
+    wanted = narrowed_to(items, questions, ["pk"])
     prefixes = "transform(filter(lengths, n -> n <= length(sk)), n -> substring(sk, 1, n))"
     offers = lookup_join(wanted, lengths, ["pk"], "inner").selectExpr(
         "pk", f"explode({prefixes}) AS prefix", "sk", "attrs"
     )
-    answers = lookup_join(stage_if_large(offers), questions, ["pk", "prefix"], "left_semi")
-    return with_position(stage_if_large(answers), ["pk", "prefix"], ["sk"])
+    answers = lookup_join(stage(offers), questions, ["pk", "prefix"], "left_semi")
+    return with_position(stage(answers), ["pk", "prefix"], ["sk"])
 
 
 def query_index(items: DataFrame, requests: DataFrame, strict: bool = False) -> DataFrame:
@@ -61,7 +63,7 @@ def query_index(items: DataFrame, requests: DataFrame, strict: bool = False) ->
         "request_id", *index_key_columns("item_key")
     )
     hit = F.struct(*KEY, tagged.text(attribute("Title")).alias("title"))
-    entries = key_filter(items, lookups, INDEX_COLUMNS)(index_entries(items))
+    entries = narrowed_to(index_entries(items), lookups, INDEX_COLUMNS)
     hits = entries.groupBy(*INDEX_COLUMNS).agg(F.count("*").alias("hits"), F.min(hit).alias("hit"))
     return lookup_join(lookups, hits, INDEX_COLUMNS).selectExpr(
         "request_id", f"coalesce(hits, {_FAIL if strict else 0}) AS hits", "hit.*"

@@ -22,9 +22,9 @@ from tablework.jobs.items import model
 from tablework.jobs.items.model import COUNTER, INDEX_KEYS, KEY, REQUEST_ORDER
 from tablework.jobs.items.writes import WritePlan, keyed_requests
 from tablework.operators.ordering import SLICE, last_per_key, sliced
-from tablework.operators.placement import tasks_for
 from tablework.operators.skew import split_hot
-from tablework.session import arrow_schema, materialize, stage
+from tablework.session import arrow_schema, materialize, task_count
+from tablework.staging import stage, staged_result
 
 Item = dict[str, str] | None
 
@@ -85,6 +85,7 @@ def apply_request(item: Item, op: str, attrs: dict[str, str]) -> tuple[Item, str
     return written, None
 
 
+@staged_result
 def _settle(slices: DataFrame, items: DataFrame) -> DataFrame:
     replayed = stage(_replay(slices, _stored_starts(slices, items)))
     while True:
@@ -105,7 +106,7 @@ def _effects(replayed: DataFrame) -> DataFrame:
 
 
 def _replay(log: DataFrame, starts: DataFrame) -> DataFrame:
-    tasks = tasks_for(log)
+    tasks = task_count(log.sparkSession)
     task = F.expr(f"int(pmod(bigint(hash(pk, sk)) + {SLICE}, {tasks}))")
     rows = log.unionByName(starts, allowMissingColumns=True).repartitionById(tasks, task)
     # A start has no request time, so it sorts before the requests of its slice.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions import tagged
 from tablework.jobs.items.model import attribute
+from tablework.operators.placement import narrowed_to
 from tablework.session import materialize
 from tablework.sources.versioned import VersionedTable
 
@@ -45,10 +46,11 @@ def sum_shares(shares: DataFrame) -> DataFrame:
 
 def client_totals(items: DataFrame, clients: DataFrame | None = None) -> DataFrame:
     """The figures of the given ``client_id`` rows, by default of all; an unknown client has 0."""
-    totals = sum_shares(client_shares(items))
     if clients is None:
-        return totals
-    return clients.select("client_id").distinct().join(totals, "client_id", "left").fillna(0)
+        return sum_shares(client_shares(items))
+    clients = clients.select("client_id").distinct()
+    theirs = narrowed_to(items, clients.select(_client_key()), ["pk"])
+    return clients.join(sum_shares(client_shares(theirs)), "client_id", "left").fillna(0)
 
 
 def store_client_totals(table: VersionedTable, clients: DataFrame | None = None) -> DataFrame:
@@ -60,10 +62,11 @@ def store_client_totals(table: VersionedTable, clients: DataFrame | None = None)
         F.lit("totalSum"),
         tagged.of_number(F.col("total_sum")),
     )
-    key = {"pk": F.concat(F.lit(CLIENT_PREFIX), "client_id"), "sk": F.lit(SUMMARY)}
+    key = {"pk": _client_key(), "sk": F.lit(SUMMARY)}
     table.merge(totals.withColumns({**key, "attrs": attrs}))
 
-    summaries = _of_clients(table.read()).where(F.col("sk") == SUMMARY)
+    written = None if clients is None else totals.withColumns(key)
+    summaries = _of_clients(table.read(for_keys=written)).where(F.col("sk") == SUMMARY)
     stored_sum = tagged.text(attribute("totalSum"), "N").try_cast(_MONEY).alias("total_sum")
     return summaries.select(_client_id(), stored_sum).join(totals.drop("total_sum"), "client_id")
 
@@ -74,3 +77,7 @@ def _of_clients(items: DataFrame) -> DataFrame:
 
 def _client_id() -> Column:
     return F.substr("pk", F.lit(len(CLIENT_PREFIX) + 1)).alias("client_id")
+
+
+def _client_key() -> Column:
+    return F.concat(F.lit(CLIENT_PREFIX), "client_id").alias("pk")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tablework.operators.chains import path_from_first
 from tablework.operators.ordering import along, last_per_key
 from tablework.operators.skew import split_hot
-from tablework.session import stage
+from tablework.staging import stage, staged_result
 
 RESOURCE = ["resource_name"]
 LEASE_SCHEMA = "resource_name string, holder string, lease_end timestamp"
@@ -124,6 +124,7 @@ def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("found_end", pa.array(ends, pa.int64()))
 
 
+@staged_result
 def _found_by_path(log: DataFrame) -> DataFrame:
     """The same columns as :func:`_found_by_replay`, with no task seeing a whole resource."""
     counts = {"place": F.lit(1), "node": F.expr("int(action <=> 'acquire')")}

@@ -11,8 +11,12 @@ from tablework.functions import markdown, paths
 from tablework.functions.encoding import utf8_text
 from tablework.functions.json_text import with_computed_once
 from tablework.operators.ordering import first_per_key
-from tablework.operators.skew import lookup_join, stage_if_large
+from tablework.operators.skew import lookup_join
 from tablework.sources.file_tree import read_files
+from tablework.staging import stage
+
+# The planner sees only the size of a listing, and would take the files' contents as small.
+_NEVER_BROADCAST = "merge"
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class Site:
     @cached_property
     def listing(self) -> DataFrame:
         """The path and size of every file. An inventory's bodies are scanned for it only once."""
-        return stage_if_large(self.files.select("path", "size_bytes"))
+        return stage(self.files.select("path", "size_bytes"))
 
     def only(self, wanted: DataFrame) -> "Site":
         """The part of the site whose paths the one column of ``wanted`` lists; no more is read."""
@@ -94,7 +98,7 @@ class Site:
         places = F.array(
             *(F.struct(F.lit(name).alias("name"), base.alias("base")) for name, base in bases)
         )
-        tries = stage_if_large(links).select("*", F.posexplode(places).alias("turn", "place"))
+        tries = stage(links).select("*", F.posexplode(places).alias("turn", "place"))
         tries = tries.withColumn("tried", paths.normalized(F.expr("concat(place.base, '/', path)")))
         existing = self.listing.selectExpr("path AS tried", "true AS hit")
         looked_up = lookup_join(tries, existing, ["tried"]).selectExpr(
@@ -115,7 +119,7 @@ class Site:
 
     def with_text(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the ``text`` of each row's ``article_path``."""
-        return lookup_join(rows, _never_broadcast(self.articles()), ["article_path"], how)
+        return lookup_join(rows, self.articles(), ["article_path"], how, _NEVER_BROADCAST)
 
     def with_context(
         self, rows: DataFrame, passage: Column, reach: int = markdown.CONTEXT_CHARACTERS
@@ -138,12 +142,7 @@ class Site:
     def with_image(self, rows: DataFrame, path: str) -> DataFrame:
         """Add as ``image`` the bytes of the file that column ``path`` names; null if it is gone."""
         images = self.files.selectExpr(f"path AS {path}", "body AS image")
-        return lookup_join(rows, _never_broadcast(images), [path])
+        return lookup_join(rows, images, [path], strategy=_NEVER_BROADCAST)
 
     def _links_in_text(self) -> Column:
         return markdown.image_links(F.col("text"), self.greedy_links)
-
-
-def _never_broadcast(contents: DataFrame) -> DataFrame:
-    """The planner sees only the size of a listing, and would take the files' contents as small."""
-    return contents.hint("merge")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tablework.operators.placement import for_sketching
 from tablework.operators.skew import lookup_join, split_hot
-from tablework.session import materialize, stage
+from tablework.session import materialize
+from tablework.staging import stage, staged_result
 
 EVENT = ["url", "view_time", "client_id"]
 IS_IDENTIFIED = " AND ".join(f"{name} IS NOT NULL" for name in EVENT)
@@ -54,6 +55,7 @@ def count_with_expiry(
     return counts if hot is None else counts.unionByName(_count_hot_events(hot, lifetime))
 
 
+@staged_result
 def _count_hot_events(rows: DataFrame, lifetime: int) -> DataFrame:
     """The same counts for events with too many deliveries to gather in one place.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.fields import typed_field_sql
-from tablework.operators.placement import arranged_for_writing, spread
+from tablework.operators.placement import arranged_for_writing
 from tablework.session import run_together, shared_folder
 from tablework.sources.delimited import Layout, parse_lines, split_lines
 from tablework.sources.partitioned import CatalogTable, create_database, quoted_name, quoted_path
@@ -218,7 +218,7 @@ def inspect_fields(archive: DataFrame, specs: Sequence[TableSpec] = TABLES) -> D
     fails = " ".join(
         f"WHEN '{kind}' THEN {typed_field_sql('field', kind)} IS NULL" for kind in kinds
     )
-    lines = spread(archive.where("startswith(file_path, 'warehouse/')"))
+    lines = archive.where("startswith(file_path, 'warehouse/')")
     return (
         split_lines(lines.withColumn("table_name", F.regexp_extract("file_path", _TABLE_FILE, 1)))
         .selectExpr("*", f"posexplode(CASE table_name {layouts} END) AS (place, declared)")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.operators.skew import hot_key_rows, lookup_join
-from tablework.session import stage
+from tablework.staging import stage, staged_result
 
 _HOPS_PER_PASS = 3
 
 
+@staged_result
 def trace_roots(nodes: DataFrame) -> DataFrame:
     """Walk from every (node, parent, weight) row up to the first node without a known parent.
 
@@ -62,6 +63,7 @@ def _extend(walks: DataFrame) -> DataFrame:
     return walks.where("arrived").unionByName(moving)
 
 
+@staged_result
 def path_from_first(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The nodes met, for each key, by starting at node 1 and following ``next``.
 

@@ -1,30 +1,26 @@
-"""Choosing how to partition rows from the size of the files that they come from."""
+"""Which files a read touches, and how rows are divided among tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablework.session import task_count
 
-_FEW_SPLITS_BYTES = 64 * 1024 * 1024
+PUSHED_VALUES = 200
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The total size of everything that ``rows`` are read from. Asking starts no job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(map(int, sizes))
+def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` that have the ``keys`` of a ``wanted`` row; null matches none.
 
-
-def tasks_for(rows: DataFrame) -> int:
-    """How many tasks to cut ``rows`` into where adaptive execution cannot choose."""
-    small = source_bytes(rows) < _FEW_SPLITS_BYTES
-    return _cores(rows) if small else task_count(rows.sparkSession)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a source of too few splits to occupy the cluster, ahead of costly per-row work."""
-    return rows.repartition(_cores(rows)) if source_bytes(rows) < _FEW_SPLITS_BYTES else rows
+    Unlike an outer join, this semi-join lets Spark broadcast a small ``wanted`` and leave the table
+    unshuffled. Up to ``PUSHED_VALUES`` values of the first key are also handed to the scan, so a
+    table ordered by that key skips the row groups that cannot hold them.
+    """
+    values = wanted.select(keys[0]).dropna().distinct().take(PUSHED_VALUES + 1)
+    if len(values) <= PUSHED_VALUES:
+        table = table.where(F.col(keys[0]).isin([value for (value,) in values]))
+    return table.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -34,11 +30,4 @@ def for_sketching(rows: DataFrame) -> DataFrame:
 
 def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle so that a small partition gets one file and a large one is shared by many tasks."""
-    if source_bytes(rows) < _FEW_SPLITS_BYTES:
-        # Rebalancing would leave all the folders of a small table to a single task.
-        return rows.repartition(_cores(rows), *partition_by)
     return rows.hint("rebalance", *partition_by)
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism

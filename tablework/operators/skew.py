@@ -5,26 +5,56 @@ never splits a window or a grouped fold. The operators here work in all those ca
 taken as hot affects only how work is divided, never a result.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampType
 
-from tablework.operators.placement import source_bytes
-from tablework.session import materialize, stage, task_count
+from tablework.session import small_table, task_count
+from tablework.staging import stage
 
 HOT_KEY_SETTING = "spark.tablework.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_KEYS = 100_000
 
-# Any key beyond the hottest 10,000 holds less than 0.01% of the rows and takes the ordinary path.
-_MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_HOT_KEY = 50
 # Salts are hashed to tasks and collide, so it takes several per task to even the load out.
 _SALTS_PER_TASK = 8
-_TYPICAL_ROW_BYTES = 100
-_FILTER_WORDS = 4_000_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of a table's hot keys, each with the number of salts that spreads it evenly.
+
+    ``hottest`` has at most ``BROADCAST_KEYS`` rows and is broadcast. Only if it is full is there
+    the table ``every``. That one is joined by a shuffle, in which no key is left that holds more
+    than a hundred-thousandth of the rows.
+    """
+
+    keys: Sequence[str]
+    hottest: DataFrame
+    every: DataFrame | None
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and those of hot keys."""
+        ordinary, hot = (self._join(rows, self.hottest, how) for how in ("anti", "semi"))
+        if self.every is None:
+            return ordinary, hot
+        ordinary, further = (self._join(ordinary, self.every, how) for how in ("anti", "semi"))
+        return ordinary, hot.unionByName(further)
+
+    def with_salts(self, rows: DataFrame) -> DataFrame:
+        """Add the number of ``_salts`` of each row's key, which is 1 unless the key is hot."""
+        marked = self._join(rows, self.hottest, "left")
+        if self.every is not None:
+            further = self._join(self._join(rows, self.hottest, "anti"), self.every, "left")
+            marked = marked.where("_salts > 1").unionByName(further)
+        return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key_hash")
+
+    def _join(self, rows: DataFrame, hashes: DataFrame, how: str) -> DataFrame:
+        return rows.join(hashes, _key_hash(self.keys) == F.col("_key_hash"), how)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -32,54 +62,58 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], tolerance: int = 1) -> dict[int, int]:
-    """The hashes of the hot keys, hottest first, each with the number of tasks it deserves.
+def hot_keys(rows: DataFrame, keys: Sequence[str], tolerance: float = 1) -> HotKeys | None:
+    """The hot keys of ``rows``, estimated from a thin sample; None if there are none.
 
-    They are estimated from a thin sample, and not at all where the whole input is too small to
-    overload a task. ``tolerance`` multiplies the threshold, for steps that are costly to split.
+    ``tolerance`` multiplies the threshold: more for steps that are costly to split, less for those
+    whose work grows faster than a key's rows.
     """
     spark = rows.sparkSession
-    if _is_smaller_than(rows, hot_key_rows(spark)):
-        return {}
-    threshold = hot_key_rows(spark) * tolerance
+    threshold = max(hot_key_rows(spark) * tolerance, 1)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
-    counts = rows.sample(fraction, seed=0).groupBy(F.expr(_hash_sql(keys))).count()
-    hottest = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"))
-    tasks = task_count(spark)
-    return {
-        key_hash: min(tasks, math.ceil(sampled / fraction / threshold))
-        for key_hash, sampled in hottest.take(_MAX_HOT_KEYS)
-    }
+    counts = rows.sample(fraction, seed=0).groupBy(_key_hash(keys).alias("_key_hash")).count()
+    hot = counts.where(f"count > {threshold * fraction}")
+    tasks = f"least(ceil(count / {threshold * fraction}D), {task_count(spark)})"
+    columns = ("_key_hash", f"int({tasks}) * {_SALTS_PER_TASK} AS _salts")
+
+    hottest = hot.orderBy(F.desc("count")).selectExpr(*columns).take(BROADCAST_KEYS)
+    if not hottest:
+        return None
+    every = stage(hot.selectExpr(*columns)) if len(hottest) == BROADCAST_KEYS else None
+    hottest = small_table(spark, hottest, "_key_hash bigint, _salts int")
+    return HotKeys(keys, F.broadcast(hottest), every)
 
 
 def split_hot(
-    rows: DataFrame, keys: Sequence[str], tolerance: int = 1
+    rows: DataFrame, keys: Sequence[str], tolerance: float = 1
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys and those of hot keys; the latter is None if no key is hot."""
     hot = hot_keys(rows, keys, tolerance)
-    if not hot:
-        return rows, None
-    is_hot = F.expr(_is_hot_sql(keys, hot))
-    return rows.where(~is_hot), rows.where(is_hot)
+    return hot.split(rows) if hot else (rows, None)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may repeat any number of times, to few rows per key.
 
     The rows of a hot key are salted, and only the lookup rows of that key are copied to each salt.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``strategy`` is a join hint,
+    for a ``lookup`` whose size the planner would misjudge.
     """
-    hot = hot_keys(rows, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    pairs = ", ".join(f"{key_hash}L, {tasks * _SALTS_PER_TASK}" for key_hash, tasks in hot.items())
-    salts = F.expr(f"IF({_is_hot_sql(keys, hot)}, map({pairs})[{_hash_sql(keys)}], 1)")
-    # The salt comes from the row and not from chance, so a task that is run again repeats itself.
-    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if hot := hot_keys(rows, keys):
+        # The salt comes from the row and not from chance, so a repeated task repeats itself.
+        salt = F.pmod(_row_hash(rows), "_salts")
+        every_salt = F.expr("explode(sequence(0, _salts - 1))")
+        rows = hot.with_salts(rows).withColumn("_salt", salt).drop("_salts")
+        lookup = hot.with_salts(lookup).withColumn("_salt", every_salt).drop("_salts")
+        keys = [*keys, "_salt"]
+    joined = rows.join(lookup.hint(strategy) if strategy else lookup, list(keys), how)
+    return joined.drop("_salt") if hot else joined
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -89,47 +123,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
-def key_filter(
-    table: DataFrame, wanted: DataFrame, keys: Sequence[str]
-) -> Callable[[DataFrame], DataFrame]:
-    """A filter that spares a large ``table`` the shuffle of rows that ``wanted`` does not ask for.
-
-    It keeps every row with a wanted key, and a few others that the join which follows drops. It is
-    a Bloom filter in which each key sets three bits of one 64-bit word. There are at most four
-    million words to broadcast, however many keys are wanted: thirty million keys let about 4% of
-    the other rows through, and far more only make the filter useless, never wrong.
-    """
-    if _is_smaller_than(table, 10 * hot_key_rows(table.sparkSession)):
-        return lambda rows: rows
-    word = f"pmod({_hash_sql(keys)}, {_FILTER_WORDS})"
-    places = (f"int({_hash_sql(keys)} >> {shift} & 63)" for shift in (46, 52, 58))
-    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    words = F.broadcast(materialize(words))
-    may_be_wanted = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
-    return lambda rows: rows.join(words, may_be_wanted, "left_semi")
-
-
-def stage_if_large(rows: DataFrame) -> DataFrame:
-    """Store a costly intermediate result that probing for hot keys would compute several times."""
-    return rows if _is_smaller_than(rows, hot_key_rows(rows.sparkSession)) else stage(rows)
-
-
-def _hash_sql(keys: Sequence[str]) -> str:
+def _key_hash(keys: Sequence[str]) -> Column:
     # Hashing the text makes equal keys of different integer widths agree.
-    return "xxhash64({})".format(", ".join(f"CAST(`{key}` AS STRING)" for key in keys))
-
-
-def _is_hot_sql(keys: Sequence[str], hot: dict[int, int]) -> str:
-    return "{} IN ({})".format(_hash_sql(keys), ", ".join(f"{key_hash}L" for key_hash in hot))
+    return F.expr("xxhash64({})".format(", ".join(f"CAST(`{key}` AS STRING)" for key in keys)))
 
 
 def _row_hash(rows: DataFrame) -> Column:
     plain_types = (NumericType, StringType, TimestampType)
     plain = [field.name for field in rows.schema if isinstance(field.dataType, plain_types)]
     return F.hash(F.spark_partition_id(), *plain)
-
-
-def _is_smaller_than(rows: DataFrame, row_count: int) -> bool:
-    """Whether all the sources of ``rows`` together take less room than so many typical rows."""
-    return source_bytes(rows) < row_count * _TYPICAL_ROW_BYTES

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tablework.functions.paths import file_name
 from tablework.jobs import sales, warehouse
-from tablework.session import materialize, stage, unique_name, work_folder
+from tablework.session import materialize, unique_name, work_folder
 from tablework.sources.dataset import read_table
 from tablework.sources.partitioned import create_database
+from tablework.staging import stage
 
 SALES_DAY = date(1995, 6, 19)
 BACKFILL_DAYS = (date(1995, 4, 1), date(1995, 6, 30))

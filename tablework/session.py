@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -48,7 +49,7 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 
 
 def task_count(spark: SparkSession) -> int:
-    """The most tasks over which a job spreads work that it partitions by hand."""
+    """The number of tasks over which a job spreads work that it partitions by hand."""
     shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
@@ -84,19 +85,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once, into Parquet files in the shared folder.
-
-    A checkpoint inherits the planner's guess at its size, whereas files have a real one. Use this
-    in loops and after steps whose output is far larger than their input, so that later joins
-    never broadcast on a wrong guess.
-    """
-    spark = rows.sparkSession
-    folder = work_folder(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def arrow_schema(schema: StructType | str) -> pa.Schema:
     """The Arrow form of a Spark schema, which may be given as DDL text."""
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
@@ -117,6 +105,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
+    targets = (inheritable_thread_target(spark)(action) for action in actions)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]

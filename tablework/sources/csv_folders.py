@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 from tablework.functions.fields import csv_fields
 from tablework.operators.placement import arranged_for_writing
 from tablework.operators.skew import lookup_join
-from tablework.session import session_setting, shared_folder, small_table, stage, task_count
+from tablework.session import session_setting, shared_folder, small_table, task_count
 from tablework.sources.file_tree import write_files
 from tablework.sources.storage import OwnFolder, StoragePath
+from tablework.staging import stage
 
 LINES_PER_FILE = 100_000
 

@@ -17,9 +17,9 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.operators.placement import tasks_for
-from tablework.session import arrow_batch, arrow_schema, small_table, stage
+from tablework.session import arrow_batch, arrow_schema, small_table, task_count
 from tablework.sources.storage import StoragePath, open_in_task
+from tablework.staging import stage
 
 FIRST_PASS_FOLDERS = 200
 
@@ -79,7 +79,7 @@ def write_files(files: DataFrame, root: str) -> int:
 
 
 def _dealt_out(entries: DataFrame) -> DataFrame:
-    return entries.repartition(tasks_for(entries), F.xxhash64("path"))
+    return entries.repartition(task_count(entries.sparkSession), F.xxhash64("path"))
 
 
 def _walk(

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.operators.placement import arranged_for_writing
-from tablework.session import stage
 from tablework.sources.storage import StoragePath
+from tablework.staging import stage
 
 Partition = tuple[int, ...]
 

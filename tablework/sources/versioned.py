@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework.operators.ordering import last_per_key
-from tablework.operators.placement import arranged_for_writing
-from tablework.operators.skew import key_filter, null_safe_join
+from tablework.operators.placement import arranged_for_writing, narrowed_to
 from tablework.sources.storage import OwnFolder, StoragePath
 
 MAX_CHANGE_FOLDERS = 32
@@ -103,27 +102,32 @@ class VersionedTable:
     def read(self, for_keys: DataFrame | None = None) -> DataFrame:
         """The rows of the version that is newest now.
 
-        ``for_keys`` holds the keys that the caller is about to join with. Rows with other keys
-        may then be left out, which spares a large table its shuffle.
+        With ``for_keys``, only the rows that have the key of one of its rows are read.
         """
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         if not version.keys:
             return self._scan(version.folders, StructType.fromJson(version.schema))
+        keys = list(version.keys)
         base = self._scan(version.base_folders, StructType.fromJson(version.schema))
-        change_schema = StructType.fromJson(version.schema)
-        change_schema.add("_version", "long").add("_deleted", "boolean")
-        changes = self._scan(version.change_folders, change_schema)
-        if for_keys is not None:
-            stored = base.unionByName(changes, allowMissingColumns=True)
-            narrow = key_filter(stored, for_keys, version.keys)
-            base, changes = narrow(base), narrow(changes)
         if not version.change_folders:
-            return base
-        untouched = null_safe_join(base, changes.select(*version.keys), version.keys, "left_anti")
-        changed = last_per_key(changes, version.keys, ["_version"]).where("NOT _deleted")
-        return untouched.unionByName(changed.select(*base.columns))
+            return base if for_keys is None else narrowed_to(base, for_keys, keys)
+
+        def current(rows: DataFrame) -> DataFrame:
+            newest = last_per_key(rows, keys, ["_version"])
+            return newest.where("NOT _deleted").select(*base.columns)
+
+        changes = self._changes()
+        first = base.selectExpr("*", "0L AS _version", "false AS _deleted")
+        if for_keys is not None:
+            return current(narrowed_to(first.unionByName(changes), for_keys, keys))
+        # A null-safe join would partition the base in a way that no later join could reuse, so
+        # the few rows with a null in their key go with the changes.
+        null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+        changed = current(first.where(null_key).unionByName(changes))
+        untouched = base.where(~null_key).join(changes, keys, "left_anti")
+        return untouched.select(*base.columns).unionByName(changed)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Self:
         """Make ``rows`` the whole table, creating it if need be.
@@ -161,7 +165,11 @@ class VersionedTable:
     def merge(
         self, rows: DataFrame, batch: Batch | None = None, delete_when: Column | None = None
     ) -> Self:
-        """Upsert ``rows``, one per key; those that meet ``delete_when`` delete their key."""
+        """Upsert ``rows``, one per key; those that meet ``delete_when`` delete their key.
+
+        Every so often the stored changes are folded into one folder with the newest row of each
+        key. The table's base is rewritten only by :meth:`compact`.
+        """
         version = self.version()
         if not version.keys or version.schema is None:
             raise ValueError(f"there is no table with keys at {self.path}")
@@ -173,7 +181,9 @@ class VersionedTable:
         )
         folders = [*version.change_folders, self._write(changes)]
         self._publish(version, batch, change_folders=folders)
-        return self.compact() if len(folders) >= MAX_CHANGE_FOLDERS else self
+        if len(folders) >= MAX_CHANGE_FOLDERS:
+            self._fold_changes()
+        return self
 
     def compact(self) -> Self:
         """Rewrite the table as one folder of its own, so that reading it needs no merging."""
@@ -184,6 +194,17 @@ class VersionedTable:
         names = set(StoragePath(self.spark, self.path).children()) - set(self.version().folders)
         return [f"{self.path}/{name}" for name in sorted(names) if not name.startswith("_")]
 
+    def _changes(self) -> DataFrame:
+        schema = StructType.fromJson(self._known.schema)
+        schema.add("_version", "long").add("_deleted", "boolean")
+        return self._scan(self._known.change_folders, schema)
+
+    def _fold_changes(self) -> None:
+        version = self._known
+        newest = last_per_key(self._changes(), version.keys, ["_version"])
+        self._publish(version, None, change_folders=[self._write(newest)])
+        self._remove_own_folders(spare=[version, self._known])
+
     def _pack_additions(self) -> None:
         version = self._known
         additions = self._scan(version.change_folders, StructType.fromJson(version.schema))

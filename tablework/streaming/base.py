@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tablework.session import SHUFFLE_PARTITIONS, session_setting, work_folder
 from tablework.sources.storage import OwnFolder, StoragePath
 from tablework.sources.versioned import Batch, VersionedTable
+from tablework.staging import temporary_stages
 
 BACKFILL_BATCHES = 3
 
@@ -125,6 +126,7 @@ class StreamJob(ABC):
         metadata = StoragePath(self.spark, f"{self.folder}/checkpoint/metadata")
         return json.loads(metadata.read_text())["id"]
 
+    @temporary_stages()
     def _process_once(self, rows: DataFrame, number: int) -> None:
         batch = Batch(self._stream_id, number)
         if not self.stateful:

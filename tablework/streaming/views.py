@@ -11,7 +11,7 @@ from tablework.functions import times
 from tablework.jobs.items import model
 from tablework.jobs.items.model import KEY
 from tablework.jobs.views import EVENT, IS_IDENTIFIED, MARKER_SECONDS, count_with_expiry
-from tablework.operators.skew import key_filter
+from tablework.operators.placement import narrowed_to
 from tablework.session import materialize, run_together
 from tablework.sources.dataset import SCHEMAS
 from tablework.sources.versioned import Batch, VersionedTable
@@ -128,7 +128,7 @@ class ExpiringViewCounter(_ViewJob):
 
     def count(self, deliveries: DataFrame, batch: Batch) -> None:
         markers = self.markers.read()
-        relevant = key_filter(markers, deliveries, EVENT)(markers)
+        relevant = narrowed_to(markers, deliveries, EVENT)
         events = count_with_expiry(deliveries, relevant, self.lifetime).where("deliveries > 0")
         events, (now,), (oldest,) = run_together(
             self.spark,

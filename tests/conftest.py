@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -94,9 +96,8 @@ def stop_before_commit(monkeypatch):
 
 
 @pytest.fixture
-def hot(spark, monkeypatch):
-    """Makes any key with more than five rows hot, however small its table."""
-    monkeypatch.setattr("tablework.operators.skew._TYPICAL_ROW_BYTES", 0)
+def hot(spark):
+    """Makes any key with more than five rows hot."""
     with session_setting(spark, HOT_KEY_SETTING, "5"):
         yield
 

@@ -96,6 +96,10 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def staged_folders(spark) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("stage_*"))
+
+
 class Inbox:
     """A folder into which a test lands one file per batch, and the stream of that folder."""
 

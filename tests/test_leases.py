@@ -83,7 +83,8 @@ def test_a_table_is_decided_as_if_one_request_at_a_time(frame, contended, either
 
 
 def test_the_busy_resources_of_these_tests_take_the_hot_path(frame, contended, hot):
-    assert len(hot_keys(frame("lease_requests", contended), leases.RESOURCE, leases.TOLERANCE)) == 2
+    found = hot_keys(frame("lease_requests", contended), leases.RESOURCE, leases.TOLERANCE)
+    assert found.hottest.count() == 2
 
 
 def test_leases_survive_a_stop(spark, inbox, tmp_path, contended, stop_before_commit):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablework.operators import chains, ordering, skew
 from tablework.operators.calls import call_per_row
 from tablework.operators.matching import closest_names
+from tablework.operators.placement import PUSHED_VALUES, narrowed_to
 from tablework.session import session_setting
 from tests.helpers import bag, in_order, rows
 
@@ -27,8 +28,24 @@ def skewed():
 SKEWED = "key string, place int, value int"
 
 
-def test_small_inputs_are_not_probed(frame, skewed):
-    assert skew.hot_keys(frame(SKEWED, skewed), ["key"]) == {}
+def test_a_small_table_has_no_hot_key(frame, skewed):
+    assert skew.hot_keys(frame(SKEWED, skewed), ["key"]) is None
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(2_000_000).selectExpr("'same' AS key").write.parquet(f"{tmp_path}/tiny")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
+    ordinary, hot = skew.split_hot(spark.read.parquet(f"{tmp_path}/tiny"), ["key"])
+    assert (ordinary.count(), hot.count()) == (0, 2_000_000)
+
+
+def test_more_hot_keys_than_can_be_broadcast_are_all_split(spark, hot, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 3)
+    facts = spark.range(130).selectExpr("IF(id < 100, id % 10, id) AS key", "id")
+    ordinary, many = skew.split_hot(facts, ["key"])
+    assert (ordinary.count(), many.count()) == (30, 100)
+    lookup = spark.range(0, 130, 2).selectExpr("id AS key", "-id AS label")
+    assert bag(skew.lookup_join(facts, lookup, ["key"])) == bag(facts.join(lookup, "key", "left"))
 
 
 def test_a_sample_finds_the_hot_key(spark):
@@ -56,19 +73,10 @@ def test_lookup_join_spreads_a_hot_key_over_tasks(spark, frame, hot):
     assert max(sizes) < 1200
 
 
-def test_key_filter_keeps_the_wanted_rows(spark, frame, hot):
-    table = spark.range(5000)
-    narrow = skew.key_filter(table, frame("id int", [(3,), (3,), (9,), (None,)]), ["id"])
-    assert rows(narrow(table)) == [(3,), (9,)]
-
-
-def test_a_crowded_key_filter_loses_no_row_and_lets_few_others_through(spark, hot, monkeypatch):
-    monkeypatch.setattr(skew, "_FILTER_WORDS", 400)
-    table = spark.range(100_000)
-    kept = skew.key_filter(table, spark.range(3000), ["id"])(table)
-    wanted, others = kept.selectExpr("count_if(id < 3000)", "count_if(id >= 3000)").first()
-    assert wanted == 3000
-    assert others / 97_000 == pytest.approx(0.04, abs=0.01)
+@pytest.mark.parametrize("count", [0, 3, PUSHED_VALUES + 1])
+def test_narrowing_keeps_exactly_the_wanted_rows(spark, frame, count):
+    wanted = frame("id bigint", zip([*range(count), *range(count), None]))
+    assert rows(narrowed_to(spark.range(5000), wanted, ["id"])) == list(zip(range(count)))
 
 
 def test_along_equals_a_walk_through_each_group(frame, skewed, either_path):

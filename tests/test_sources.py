@@ -1,4 +1,5 @@
 import math
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,10 +8,11 @@ from pyarrow import fs
 from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tablework.session import shared_folder, work_folder
+from tablework.session import run_together, shared_folder, work_folder
 from tablework.sources import csv_folders, file_tree, versioned
 from tablework.sources.versioned import Batch, VersionedTable
-from tests.helpers import bag, rows, write_tree
+from tablework.staging import stage, staged_result
+from tests.helpers import bag, rows, staged_folders, write_tree
 
 PAIRS = "name string, value int"
 
@@ -65,13 +67,37 @@ def test_compaction_removes_only_what_this_object_wrote(spark, frame, tmp_path,
     table = VersionedTable(spark, str(path))
     for value in range(2, 7):
         table.merge(frame(PAIRS, [("a", value)]))
-    assert rows(table.read()) == [("a", 6), ("z", 0)]
+    assert rows(table.compact().read()) == [("a", 6), ("z", 0)]
     assert len(table.version().folders) == 1
     assert f"{path}/{foreign}" in table.unused_folders()
-    assert len(table.unused_folders()) == 4
+    assert len(table.unused_folders()) == 2
     assert rows(spark.read.parquet(str(original))) == [("a", 0), ("z", 0)]
 
 
+def test_many_merges_leave_the_base_untouched(frame, table):
+    table.replace(frame(PAIRS, [("gone", 0), ("busy", 0), ("idle", 0)]))
+    base = table.version().base_folders
+    table.merge(frame(PAIRS, [("gone", None)]), delete_when=F.isnull("value"))
+    for value in range(39):
+        table.merge(frame(PAIRS, [("busy", value)]))
+    assert table.version().base_folders == base
+    assert len(table.version().change_folders) < versioned.MAX_CHANGE_FOLDERS
+    assert rows(table.read()) == [("busy", 38), ("idle", 0)]
+    assert rows(table.read(for_keys=frame(PAIRS, [("busy", 1), ("gone", 1)]))) == [("busy", 38)]
+
+
+def test_only_the_result_of_a_staged_job_stays_on_storage(spark):
+    @staged_result
+    def doubled_thrice(numbers):
+        for _ in range(3):
+            (numbers,) = run_together(spark, partial(stage, numbers.selectExpr("2 * id AS id")))
+        return numbers
+
+    before = staged_folders(spark)
+    assert rows(doubled_thrice(spark.range(2))) == [(0,), (8,)]
+    assert len(staged_folders(spark) - before) == 1
+
+
 def test_additions_are_packed_without_rewriting_earlier_packs(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
     log, first_folders = VersionedTable(spark, str(tmp_path)), []

@@ -1,8 +1,9 @@
 import pytest
 
 from tablework.sources.dataset import SCHEMAS
+from tablework.staging import stage
 from tablework.streaming.base import StreamJob, archive_stream
-from tests.helpers import at, rows, write_rows
+from tests.helpers import at, rows, staged_folders, write_rows
 
 VIEWS = [("a", "t", "c", at(second * 7 % 30)) for second in range(30)]
 
@@ -52,3 +53,14 @@ def test_an_empty_archive_gives_no_batches(spark, frame, tmp_path):
     assert Recorder(spark, tmp_path / "one").catch_up(stream).batches == []
     replayed = Recorder(spark, tmp_path / "two").replay(frame("page_views", []), "arrived_at")
     assert replayed.batches == []
+
+
+def test_a_stream_frees_what_each_batch_staged(spark, frame, tmp_path):
+    class Staging(Recorder):
+        def process(self, deliveries, batch):
+            super().process(stage(deliveries), batch)
+
+    before = staged_folders(spark)
+    job = Staging(spark, tmp_path).replay(frame("page_views", VIEWS), "arrived_at")
+    assert len(job.batches) == 3
+    assert staged_folders(spark) == before
