@@ -1,7 +1,5 @@
 """Converting between Spark types and tagged values, at any depth, as a schema dictates."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

@@ -12,6 +12,13 @@ from tablework.sources.dataset import SCHEMAS
 from tablework.sources.versioned import VersionedTable
 from tests.helpers import Inbox, in_order, write_rows
 
+# Thousands of tiny queries spend their time compiling code and touching fresh memory.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +30,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny queries spend their time compiling, so compile quickly and only once.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
         # A zone with a half-hour offset and daylight saving exposes any reliance on it.
         "spark.sql.session.timeZone": "America/St_Johns",
