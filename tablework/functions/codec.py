@@ -1,5 +1,8 @@
 """Converting between Spark types and tagged values, at any depth, as a schema dictates."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -8,82 +11,103 @@ from tablework.functions import json_text, prefixed, tagged
 from tablework.functions.binding import let
 from tablework.functions.encoding import from_base64
 
-_OMIT_NULLS = {"ignoreNullFields": "true"}
+_NULL = '{"NULL":true}'
 
 
-def encode(value: Column, data_type: T.DataType, prefix_types: bool = False) -> Column:
-    """``value`` as compact tagged JSON text; null becomes the value tagged NULL.
+class MixedList(T.StructType):
+    """Declares that a struct is stored as a list, tagged L, of its fields in order."""
 
-    Raises TypeError for a type without a tagged form. With ``prefix_types``, doubles and instants
-    are allowed too and become prefixed bytes.
-    """
-    return F.to_json(_tagged(value, data_type, prefix_types), _OMIT_NULLS)
 
+class BinarySet(T.StructType):
+    """Declares that a struct is stored as one set, tagged BS, or as NULL if that would be empty.
 
-def encode_members(value: Column, schema: T.StructType, prefix_types: bool = False) -> Column:
-    """A struct as the text of a JSON object with one tagged member per field, in field order."""
-    return F.to_json(_tagged_fields(value, schema, prefix_types), _OMIT_NULLS)
+    It has at most one field of doubles and one of instants, each a single value or an array.
+    """
 
 
-def encode_binary_set(values: Column) -> Column:
-    """The distinct non-null members of an array of bytes, tagged BS."""
-    members = F.sort_array(F.array_distinct(F.array_compact(values)))
-    return F.to_json(F.named_struct(F.lit("BS"), members))
-
+def encode(value: Column, data_type: T.DataType, prefix_types: bool = False) -> Column:
+    """``value`` as compact tagged JSON text; null becomes the value tagged NULL.
 
-def _tagged(value: Column, data_type: T.DataType, prefix_types: bool) -> Column:
-    """A struct with one field per possible tag, of which exactly one is not null."""
+    Raises TypeError for a type without a tagged form. With ``prefix_types``, doubles and instants
+    are allowed too and become prefixed bytes.
+    """
 
     def inner(part: Column, part_type: T.DataType) -> Column:
-        return _tagged(part, part_type, prefix_types)
+        return encode(part, part_type, prefix_types)
+
+    def entry(member: Column) -> Column:
+        return F.concat(_json(member["key"]), F.lit(":"), inner(member["value"], value_type))
 
     match data_type:
         case T.StringType() | T.NullType():
-            tag, content = "S", value
+            tag, content = "S", _json(value.cast("string"))
         case T.IntegralType() | T.DecimalType():
-            tag, content = "N", tagged.digits(value)
+            tag, content = "N", F.concat(F.lit('"'), tagged.digits(value), F.lit('"'))
         case T.BooleanType():
-            tag, content = "BOOL", value
+            tag, content = "BOOL", value.cast("string")
         case T.BinaryType():
-            tag, content = "B", value
-        case T.DoubleType() if prefix_types:
-            tag, content = "B", prefixed.of_float(value)
-        case T.TimestampType() if prefix_types:
-            tag, content = "B", prefixed.of_instant(value)
+            tag, content = "B", _json(value)
+        case T.DoubleType() | T.TimestampType() if prefix_types:
+            tag, content = "B", _json(_prefixed(value, data_type))
+        case BinarySet():
+            members = F.concat(*(_set_members(value[one.name], one.dataType) for one in data_type))
+            return F.replace(encode_binary_set(members), F.lit('{"BS":[]}'), F.lit(_NULL))
+        case MixedList():
+            fields = F.array(*(inner(value[one.name], one.dataType) for one in data_type))
+            tag, content = "L", _listed("[]", fields)
         case T.ArrayType(elementType=element_type):
-            tag, content = "L", F.transform(value, lambda part: inner(part, element_type))
+            tag, content = "L", _listed("[]", F.transform(value, lambda p: inner(p, element_type)))
         case T.StructType():
-            tag, content = "M", _tagged_fields(value, data_type, prefix_types)
+            tag, content = "M", encode_members(value, data_type, prefix_types)
         case T.MapType(keyType=T.StringType(), valueType=value_type):
-            tag, content = "M", F.transform_values(value, lambda _, part: inner(part, value_type))
+            tag, content = "M", _listed("{}", F.transform(F.map_entries(value), entry))
         case _:
             raise TypeError(f"{data_type.simpleString()} has no tagged form")
-    return F.named_struct(F.lit(tag), content, F.lit("NULL"), F.when(value.isNull(), True))
+    text = F.concat(F.lit(f'{{"{tag}":'), content, F.lit("}"))
+    return F.when(value.isNull(), _NULL).otherwise(text)
+
+
+def encode_members(value: Column, schema: T.StructType, prefix_types: bool = False) -> Column:
+    """A struct as the text of a JSON object with one tagged member per field, in field order."""
+
+    def member(field: T.StructField) -> Column:
+        name = F.lit(f"{json.dumps(field.name, ensure_ascii=False)}:")
+        return F.concat(name, encode(value[field.name], field.dataType, prefix_types))
+
+    return _listed("{}", F.array(*map(member, schema)))
 
 
-def _tagged_fields(value: Column, schema: T.StructType, prefix_types: bool) -> Column:
-    fields = (
-        _tagged(value[field.name], field.dataType, prefix_types).alias(field.name)
-        for field in schema
-    )
-    return F.when(value.isNotNull(), F.struct(*fields))
+def encode_binary_set(values: Column) -> Column:
+    """The distinct non-null members of an array of bytes, tagged BS."""
+    members = F.sort_array(F.array_distinct(F.array_compact(values)))
+    return F.to_json(F.named_struct(F.lit("BS"), members))
 
 
 def decode(parsed: Column, data_type: T.DataType) -> Column:
     """A parsed tagged value as ``data_type``. Any part in another form becomes null."""
 
     def string_under(tag: str) -> Column:
-        return let(tagged.content_of(parsed, tag), json_text.string_at)
+        return json_text.string_at(tagged.content_of(parsed, tag))
 
     def number(spelling: str) -> Column:
         return F.regexp_extract(string_under("N"), rf"\A{spelling}\z", 0).try_cast(data_type)
 
     def record(members: Column) -> Column:
         def member(field: T.StructField) -> Column:
-            found = F.try_element_at(members, F.lit(field.name))
-            return let(found, lambda part: decode(part, field.dataType)).alias(field.name)
+            return decode(F.try_element_at(members, F.lit(field.name)), field.dataType)
+
+        return fields(members, map(member, data_type))
+
+    def mixed_list(elements: Column) -> Column:
+        numbered = enumerate(data_type)
+        return fields(elements, (decode(F.get(elements, at), one.dataType) for at, one in numbered))
 
-        return F.when(members.isNotNull(), F.struct(*map(member, data_type)))
+    def binary_set(members: Column) -> Column:
+        return fields(members, (_set_field(members, field.dataType) for field in data_type))
+
+    def fields(source: Column, values: Iterable[Column]) -> Column:
+        named = (value.alias(name) for value, name in zip(values, data_type.names, strict=True))
+        return F.when(source.isNotNull(), F.struct(*named))
 
     match data_type:
         case T.StringType():
@@ -93,21 +117,27 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
         case T.DecimalType():
             return number(tagged.NUMBER)
         case T.BooleanType():
-            flag = tagged.content_of(parsed, "BOOL")
-            return F.when(F.schema_of_variant(flag) == "BOOLEAN", flag.try_cast(data_type))
+            flag = F.regexp_extract(tagged.content_of(parsed, "BOOL"), r"\A(true|false)\z", 1)
+            return flag.try_cast(data_type)
         case T.BinaryType():
             return let(string_under("B"), from_base64)
         case T.DoubleType():
-            return prefixed.to_float(decode(parsed, T.BinaryType()))
+            return let(decode(parsed, T.BinaryType()), prefixed.to_float)
         case T.TimestampType():
-            return prefixed.to_instant(decode(parsed, T.BinaryType()))
+            return let(decode(parsed, T.BinaryType()), prefixed.to_instant)
+        case BinarySet():
+            texts = json_text.elements_at(tagged.content_of(parsed, "BS"))
+            members = F.transform(texts, lambda one: let(json_text.string_at(one), from_base64))
+            return let(members, binary_set)
+        case MixedList():
+            return let(json_text.elements_at(tagged.content_of(parsed, "L")), mixed_list)
         case T.ArrayType():
             elements = json_text.elements_at(tagged.content_of(parsed, "L"))
             return F.transform(elements, lambda element: decode(element, data_type.elementType))
         case T.StructType():
-            return let(json_text.members_at(tagged.content_of(parsed, "M")), record)
+            return let(json_text.members_of(tagged.content_of(parsed, "M")), record)
         case T.MapType(keyType=T.StringType()):
-            members = json_text.members_at(tagged.content_of(parsed, "M"))
+            members = json_text.members_of(tagged.content_of(parsed, "M"))
             return F.transform_values(members, lambda _, part: decode(part, data_type.valueType))
         case _:
             raise TypeError(f"{data_type.simpleString()} has no tagged form")
@@ -116,3 +146,36 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
 def decode_binary_set(text: Column) -> Column:
     """The bytes of the members of a value tagged BS; null if the text is no such value."""
     return F.from_json(text, "BS array<binary>")["BS"]
+
+
+def _json(value: Column) -> Column:
+    """A string, or bytes in base64, as a JSON string."""
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+
+
+def _listed(brackets: str, texts: Column) -> Column:
+    return F.concat(F.lit(brackets[0]), F.concat_ws(",", texts), F.lit(brackets[1]))
+
+
+def _prefixed(value: Column, data_type: T.DataType) -> Column:
+    match data_type:
+        case T.DoubleType():
+            return prefixed.of_float(value)
+        case T.TimestampType():
+            return prefixed.of_instant(value)
+    raise TypeError(f"{data_type.simpleString()} has no tagged form inside a set")
+
+
+def _set_members(value: Column, data_type: T.DataType) -> Column:
+    if not isinstance(data_type, T.ArrayType):
+        return F.array(_prefixed(value, data_type))
+    members = F.transform(value, lambda one: _prefixed(one, data_type.elementType))
+    return F.coalesce(members, F.array())
+
+
+def _set_field(members: Column, data_type: T.DataType) -> Column:
+    is_array = isinstance(data_type, T.ArrayType)
+    holds_floats = (data_type.elementType if is_array else data_type) == T.DoubleType()
+    read = prefixed.to_float if holds_floats else prefixed.to_instant
+    values = F.sort_array(F.array_compact(F.transform(members, lambda one: read(one))))
+    return values if is_array else F.get(values, 0)

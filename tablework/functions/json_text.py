@@ -1,40 +1,70 @@
-"""Strict JSON reading.
+"""Strict JSON reading, of values of any size.
 
-Spark's JSON functions accept single quotes, ignore text after the first value and turn numbers
-into strings on request. These helpers do none of that, and member names are case-sensitive.
+Spark's JSON functions accept single quotes, ignore text after the first value and turn numbers into
+strings, and its variants refuse large values and repeated member names. These helpers do none of
+that. Member names are case-sensitive, and of a repeated one the last counts. Spark's parser still
+refuses text that is nested about a thousand levels deep.
+
+A parsed value is text. A string is a mark followed by its characters, JSON null is null, and
+anything else is its JSON with the same mark at the start of every string value inside it. So at any
+depth, a string cannot be mistaken for the number or object that it spells.
 """
 
+import operator
+import uuid
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablework.functions.binding import let
+
+_MARK = "~"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
+_SEAL = uuid.uuid4().hex
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
+    "columnNameOfCorruptRecord": "_damaged",
+    **dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
 
 def parse(text: Column) -> Column:
-    """JSON text as a variant; null unless the whole text is one JSON value."""
-    # Inside a wrapper, anything that follows the value is a syntax error.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(wrapped, "$[0].value", "variant")
+    """JSON text as a parsed value; null unless the whole text is one JSON value."""
+    marked = F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_MARK}$2")
+    # No text can know the seal, so it is the list's second element only after exactly one value.
+    sealed = _read(F.concat(F.lit("["), marked, F.lit(f',"{_SEAL}"]')), "array<string>")
+    return let(sealed, lambda both: F.when(F.get(both, 1) == _SEAL, F.get(both, 0)))
+
+
+def string_at(value: Column, *path: str) -> Column:
+    """The string under the member names ``path``; null if there is nothing or something else."""
+
+    def text(found: Column) -> Column:
+        return F.when(found.startswith(_MARK), _unmarked(found, T.StringType()))
+
+    return let(_at(value, path), text)
 
 
-def string_at(value: Column, path: str = "$") -> Column:
-    """The JSON string at ``path`` of a variant; null if there is nothing or something else."""
-    found = value if path == "$" else F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(value, path, "string"))
+def elements_at(value: Column, *path: str) -> Column:
+    """The parsed elements of the array under ``path``; null if there is no array."""
+    return _read(_at(value, path), "array<string>")
 
 
-def elements_at(value: Column, path: str = "$") -> Column:
-    """The elements of the JSON array at ``path`` of a variant; null if there is no array."""
-    return F.try_variant_get(value, path, "array<variant>")
+def members_of(value: Column) -> Column:
+    """The parsed members of an object by name; null if ``value`` is no object."""
 
+    def last_of_each(members: Column) -> Column:
+        names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+        distinct = F.array_distinct(names)
+        last = F.transform(distinct, lambda name: values[F.array_position(names, name) - 1])
+        has_repeats = F.array_size(distinct) < F.array_size(names)
+        return F.when(has_repeats, F.map_from_arrays(distinct, last)).otherwise(members)
 
-def members_at(value: Column, path: str = "$") -> Column:
-    """The members of the JSON object at ``path`` of a variant; null if there is no object."""
-    return F.try_variant_get(value, path, "map<string,variant>")
+    return let(_read(value, "map<string,string>"), last_of_each)
 
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -49,10 +79,48 @@ def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 def with_parsed_object(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add ``text`` read as the struct or map ``data_type``; null unless it is JSON of that shape.
 
-    A member declared as a variant is null only when absent, so JSON null stays recognisable.
+    Members may be absent, null or undeclared, but none may have another type than its own.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    schema = f"value {data_type}, closed boolean, damaged string"
-    parsed = with_computed_once(rows, name, F.from_json(wrapped, schema, _STRICT_OPTIONS))
-    intact = f"CASE WHEN {name}.closed AND {name}.damaged IS NULL THEN {name}.value END"
-    return parsed.withColumn(name, F.expr(intact))
+    wrapped = F.concat(F.lit('{"value":'), parse(text), F.lit("}"))
+    read = with_computed_once(rows, name, _read(wrapped, f"value {data_type}, _damaged string"))
+    value, shape = F.col(name)["value"], T.DataType.fromDDL(data_type)
+    fits = F.col(name)["_damaged"].isNull() & _has_strings_as_declared(value, shape)
+    return read.withColumn(name, F.when(fits, _unmarked(value, shape)))
+
+
+def _read(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, _STRICT_OPTIONS)
+
+
+def _at(value: Column, path: tuple[str, ...]) -> Column:
+    return reduce(lambda outer, name: _read(outer, f"`{name}` string")[name], path, value)
+
+
+def _has_strings_as_declared(value: Column, shape: T.DataType) -> Column:
+    match shape:
+        case T.StringType():
+            fits = value.startswith(_MARK)
+        case T.ArrayType():
+            fits = F.forall(value, lambda one: _has_strings_as_declared(one, shape.elementType))
+        case T.MapType():
+            fits = _has_strings_as_declared(F.map_values(value), T.ArrayType(shape.valueType))
+        case T.StructType():
+            fields = (_has_strings_as_declared(value[one.name], one.dataType) for one in shape)
+            fits = reduce(operator.and_, fields)
+        case _:
+            fits = F.lit(True)
+    return F.coalesce(fits, F.lit(True))
+
+
+def _unmarked(value: Column, shape: T.DataType) -> Column:
+    match shape:
+        case T.StringType():
+            return F.substr(value, F.lit(len(_MARK) + 1))
+        case T.ArrayType():
+            return F.transform(value, lambda one: _unmarked(one, shape.elementType))
+        case T.MapType():
+            return F.transform_values(value, lambda _, one: _unmarked(one, shape.valueType))
+        case T.StructType():
+            fields = (_unmarked(value[one.name], one.dataType).alias(one.name) for one in shape)
+            return F.when(value.isNotNull(), F.struct(*fields))
+    return value

@@ -10,13 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablework.functions import json_text
+from tablework.functions.binding import let
 
 WHOLE_NUMBER = r"-?[0-9]{1,18}"
 NUMBER = WHOLE_NUMBER + r"(?:\.[0-9]+)?"
 
 _SPACE = r"[ \t\r\n]*+"
 _PLAIN = r'[^"\\\x00-\x1f]'
-_STRING = rf'{_SPACE}"(?:{_PLAIN}++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_SPACE}'
+_QUOTED = rf'"(?:{_PLAIN}++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"'
+_STRING = f"{_SPACE}{_QUOTED}{_SPACE}"
+_SCALAR = _SPACE.join([r"\A", r"\{", f"({_QUOTED})", ":", f"({_QUOTED}|true|false)", r"\}", r"\z"])
 _ONE_STRING_MEMBER = rf"\A{_SPACE}\{{{_STRING}:{_STRING}\}}{_SPACE}\z"
 
 
@@ -46,16 +49,40 @@ def whole_number(value: Column) -> Column:
 
 def tag_of(parsed: Column) -> Column:
     """The tag of a value that :func:`json_text.parse` has read; null if it has none."""
-    names = F.map_keys(json_text.members_at(parsed))
-    return F.when(F.size(names) == 1, F.get(names, 0))
+    return only_member(parsed)["key"]
 
 
 def content_of(parsed: Column, tag: str | None = None) -> Column:
-    """The variant under the tag of a parsed value; null if it has no tag, or not ``tag``."""
-    members = json_text.members_at(parsed)
-    if tag is None:
-        return F.when(F.size(members) == 1, F.get(F.map_values(members), 0))
-    return F.when(F.size(members) == 1, F.try_variant_get(parsed, f"$.{tag}", "variant"))
+    """What lies under the tag of a parsed value; null if it has no tag, or not ``tag``."""
+    return only_member(parsed, tag)["value"]
+
+
+def only_member(parsed: Column, tag: str | None = None) -> Column:
+    """Both at once, as the struct of ``key`` and ``value``."""
+
+    def only(members: Column) -> Column:
+        is_wanted = F.lit(True) if tag is None else F.map_contains_key(members, tag)
+        return F.when((F.size(members) == 1) & is_wanted, F.get(F.map_entries(members), 0))
+
+    return let(json_text.members_of(parsed), only)
+
+
+def is_scalar(value: Column) -> Column:
+    """Whether text is a tagged string, true or false, which a pattern can take apart."""
+    return F.coalesce(value.rlike(_SCALAR), F.lit(False))
+
+
+def scalar_parts(value: Column) -> tuple[Column, Column]:
+    """The tag of a scalar, and the JSON text under it."""
+    tag, content = (F.regexp_extract(value, _SCALAR, group) for group in (1, 2))
+    return unquoted(tag), content
+
+
+def unquoted(string: Column) -> Column:
+    """The characters of a valid JSON string; null for other JSON."""
+    plain = F.substr(string, F.lit(2), F.length(string) - 2)
+    characters = F.when(string.contains("\\"), F.get_json_object(string, "$")).otherwise(plain)
+    return F.when(string.startswith('"'), characters)
 
 
 def of_text(value: Column) -> Column:

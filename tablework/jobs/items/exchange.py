@@ -1,6 +1,5 @@
 """Whole tables to and from the tagged form in which a key-value store imports and exports them."""
 
-import json
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 
@@ -9,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablework.functions import codec, json_text, prefixed, tagged
+from tablework.functions import codec, json_text, prefixed, tagged, tagged_tree
 from tablework.functions.encoding import from_base64
-from tablework.jobs.items.model import KEY, attribute
+from tablework.jobs.items.model import KEY, TABLE_KEYS, attribute
 from tablework.operators.ordering import ordered_lists
 from tablework.session import arrow_batch, arrow_schema
 
+ITEM_BYTES = 400 * 1024
+
 _LEAF = "pk string, sk string, path string, tag string, value string"
 _LEAVES_PER_BATCH = 10_000
 
@@ -76,8 +77,8 @@ def explode_list(items: DataFrame, name: str, element_type: str) -> DataFrame:
 def flatten_items(items: DataFrame) -> DataFrame:
     """Every leaf value with its ``path`` and ``tag``, for items of unknown schema.
 
-    The depth is unbounded, which column expressions cannot follow, so tasks walk the values in
-    Python, in a single pass.
+    Scalar attributes are read in the JVM. Nested ones have no bound on their depth, so tasks walk
+    them in Python, in a single pass.
     """
     fields = arrow_schema(_LEAF)
 
@@ -86,37 +87,101 @@ def flatten_items(items: DataFrame) -> DataFrame:
             leaves = (
                 (pk, sk, *leaf)
                 for pk, sk, name, text in zip(*batch.to_pydict().values(), strict=True)
-                for leaf in _leaves(name, text)
+                for leaf in tagged_tree.leaves(name, text)
             )
             for some in batched(leaves, _LEAVES_PER_BATCH):
                 yield arrow_batch(some, fields)
 
-    return items.select(*KEY, F.explode("attrs")).mapInArrow(flatten, _LEAF)
-
-
-def _leaves(name: str, text: str) -> Iterator[tuple[str, str, str | None]]:
-    try:
-        waiting = [(name, json.loads(text))]
-    except (TypeError, ValueError):
-        return
-    while waiting:
-        path, value = waiting.pop()
-        if not isinstance(value, dict) or len(value) != 1:
-            continue
-        match next(iter(value.items())):
-            case "M", dict(members):
-                waiting += ((f"{path}/{key}", member) for key, member in members.items())
-            case "L", list(elements):
-                waiting += ((f"{path}/{place}", one) for place, one in enumerate(elements, 1))
-            case "BS", list(members):
-                waiting += ((f"{path}/{place}", {"B": one}) for place, one in enumerate(members, 1))
-            case "BOOL", bool(flag):
-                yield path, "BOOL", json.dumps(flag)
-            case tag, str(content) if tag != "NULL":
-                # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-                yield path, tag, content.encode(errors="replace").decode()
-            case tag, _:
-                yield path, tag, None
+    scalars, nested = _scalar_and_nested(items)
+    text = F.coalesce(tagged.unquoted(F.col("content")), F.expr("IF(tag = 'BOOL', content, NULL)"))
+    scalars = scalars.select(*KEY, "path", "tag", F.when(F.expr("tag != 'NULL'"), text))
+    return nested.mapInArrow(flatten, _LEAF).union(scalars)
+
+
+def audit_sizes(items: DataFrame, limit: int = ITEM_BYTES) -> DataFrame:
+    """Each item's ``size_bytes`` as a key-value store counts them, to find those it would refuse.
+
+    Names and texts count their UTF-8 bytes, binary values their decoded ones, a number 1 plus half
+    its significant digits, a flag or null 1, and a list or map 3 plus 1 per element. The
+    ``verdict`` is ``fits``, ``too_large``, or ``unreadable`` if any value has no known form.
+    """
+
+    @F.arrow_udf("bigint")
+    def nested_size(values: pa.Array) -> pa.Array:
+        return pa.array([tagged_tree.stored_size(text) for text in values.to_pylist()], pa.int64())
+
+    scalars, nested = _scalar_and_nested(items)
+    text, significant = tagged.unquoted(F.col("content")), "btrim(translate(number, '-.', ''), '0')"
+    scalars = scalars.withColumns({"text": text, "number": tagged.number_text(F.col("value"))})
+    scalar_size = f"""CASE
+        WHEN tag = 'S' THEN octet_length(text)
+        WHEN tag = 'N' THEN 1 + (length({significant}) + 1) DIV 2
+        WHEN tag = 'B' THEN length(data)
+        WHEN tag = 'BOOL' AND text IS NULL OR tag = 'NULL' AND content = 'true' THEN 1 END"""
+    sizes = (
+        scalars.withColumn("data", from_base64(F.col("text")))
+        .selectExpr(*KEY, f"octet_length(path) + {scalar_size} AS size")
+        .union(nested.select(*KEY, F.octet_length("path") + nested_size("value")))
+        .union(items.select(*KEY, F.octet_length(F.concat(*map(F.lit, TABLE_KEYS), *KEY))))
+    )
+    total = F.expr("IF(count(size) = count(*), sum(size), NULL) AS size_bytes")
+    verdict = f"""CASE WHEN size_bytes IS NULL THEN 'unreadable'
+        WHEN size_bytes > {limit:d} THEN 'too_large' ELSE 'fits' END AS verdict"""
+    return sizes.groupBy(*KEY).agg(total).selectExpr("*", verdict)
+
+
+def _scalar_and_nested(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    attributes = items.select(*KEY, F.explode("attrs").alias("path", "value"))
+    value = F.col("value")
+    parts = dict(zip(("tag", "content"), tagged.scalar_parts(value), strict=True))
+    is_scalar = tagged.is_scalar(value)
+    return attributes.where(is_scalar).withColumns(parts), attributes.where(~is_scalar)
+
+
+def encode_attributes(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
+    """Replace the columns that ``types`` declares by the map ``attrs`` of their tagged values."""
+    values = (codec.encode(F.col(name), kind, prefix_types=True) for name, kind in types.items())
+    attrs = F.map_from_arrays(F.lit(list(types)), F.array(*values))
+    return rows.withColumn("attrs", attrs).drop(*types)
+
+
+def stored_leaves(
+    stored: DataFrame, keys: Sequence[str], plain_bytes: Sequence[str] = (), depth: int = 1
+) -> DataFrame:
+    """Every leaf of ``attrs``, through ``depth`` levels of lists and the sets in them.
+
+    Each has its ``path``, the ``tags`` down to it, and its ``stored`` text or the ``float_back``
+    that it stands for; a time has both its text and ``time_back``. The members of a set share its
+    path. Bytes at the paths ``plain_bytes`` are never read by their prefix.
+    """
+
+    def opened(leaves: DataFrame, tag: str) -> DataFrame:
+        inside = F.when(F.col("tag") == tag, json_text.elements_at(F.col("node")))
+        return leaves.select("*", F.posexplode_outer(inside).alias("place", "element"))
+
+    member = tagged.only_member(json_text.parse(F.col("value")))
+    leaves = stored.select(*keys, F.explode("attrs").alias("path", "value"))
+    leaves = json_text.with_computed_once(leaves, "member", member).selectExpr(
+        *keys, "path", "member.key AS tags", "member.key AS tag", "member.value AS node"
+    )
+    for _ in range(depth):
+        member = tagged.only_member(F.col("element"))
+        leaves = json_text.with_computed_once(opened(leaves, "L"), "member", member).selectExpr(
+            *keys,
+            "concat_ws('/', path, string(place + 1)) AS path",
+            "concat_ws('/', tags, member.key) AS tags",
+            "IF(place IS NULL, tag, member.key) AS tag",
+            "IF(place IS NULL, node, member.value) AS node",
+        )
+    text = json_text.string_at(F.coalesce("element", "node"))
+    is_prefixed = F.col("tag").isin("B", "BS") & ~F.col("path").isin(list(plain_bytes))
+    leaves = json_text.with_computed_once(opened(leaves, "BS"), "text", text)
+    leaves = leaves.withColumn("data", F.when(is_prefixed, from_base64(F.col("text"))))
+    data = F.col("data")
+    read = {"float_back": prefixed.to_float(data), "time_back": prefixed.to_instant(data)}
+    return leaves.withColumns(read).selectExpr(
+        *keys, "path", "tags", "IF(float_back IS NULL, text, NULL) AS stored", *read
+    )
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:
@@ -152,10 +217,12 @@ def binary_values(items: DataFrame) -> DataFrame:
     node, data = F.col("node"), F.col("data")
     attributes = items.select(*KEY, F.explode("attrs").alias("path", "node"))
     # Only text that holds a binary tag, or an escape that could spell one, is worth parsing.
-    values = attributes.where(node.rlike(r'"BS?"|\\u00')).withColumn("node", json_text.parse(node))
-    values = _opened(values, "L", otherwise=node)
-    values = _opened(values, "BS", otherwise=tagged.content_of(node, "B"))
-    values = values.where(node.isNotNull()).withColumn("node", json_text.string_at(node))
+    values = attributes.where(node.rlike(r'"BS?"|\\u00'))
+    values = json_text.with_computed_once(values, "node", json_text.parse(node))
+    values = _opened(values, "L", otherwise=F.array(node))
+    single = F.array_compact(F.array(tagged.only_member(node, "B")))["value"]
+    values = _opened(values, "BS", otherwise=single)
+    values = json_text.with_computed_once(values, "node", json_text.string_at(node))
 
     read = values.withColumn("data", from_base64(node)).withColumns(
         {
@@ -178,10 +245,10 @@ def binary_values(items: DataFrame) -> DataFrame:
 
 
 def _opened(values: DataFrame, tag: str, otherwise: Column) -> DataFrame:
-    """Replace each ``node`` tagged ``tag`` by its elements, and any other by ``otherwise``."""
+    """Replace each ``node`` tagged ``tag`` by its elements, any other by those ``otherwise``."""
     inside = json_text.elements_at(tagged.content_of(F.col("node"), tag))
     marked = values.withColumn("inside", inside).withColumn("entered", F.isnotnull("inside"))
-    elements = F.posexplode(F.coalesce("inside", F.array(otherwise)))
+    elements = F.posexplode(F.coalesce("inside", otherwise))
     return marked.select(*KEY, "path", "entered", elements).selectExpr(
         *KEY, "IF(entered, concat(path, '/', pos + 1), path) AS path", "col AS node"
     )

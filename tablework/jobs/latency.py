@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions import json_text, times
+from tablework.functions.binding import let
 from tablework.operators.ordering import last_per_key
 from tablework.operators.placement import for_sketching
 from tablework.operators.skew import lookup_join
@@ -46,19 +47,22 @@ def object_events(notifications: DataFrame) -> DataFrame:
     def event(route: str, body: Column, topic_time: Column) -> Column:
         return F.struct(
             F.lit(route).alias("route"),
-            json_text.string_at(body, "$.s3.bucket.name").alias("bucket_name"),
-            json_text.string_at(body, "$.s3.object.key").alias("object_key"),
-            json_text.string_at(body, "$.eventTime").alias("event_time"),
+            json_text.string_at(body, "s3", "bucket", "name").alias("bucket_name"),
+            json_text.string_at(body, "s3", "object", "key").alias("object_key"),
+            json_text.string_at(body, "eventTime").alias("event_time"),
             topic_time.alias("topic_time"),
         )
 
     def events_of(record: Column) -> Column:
-        message = json_text.parse(json_text.string_at(record, "$.Sns.Message"))
-        published = json_text.string_at(record, "$.Sns.Timestamp")
-        wrapped = F.transform(_records(message), lambda body: event("topic", body, published))
+        message = json_text.parse(json_text.string_at(record, "Sns", "Message"))
+        published = json_text.string_at(record, "Sns", "Timestamp")
+        wrapped = let(
+            published,
+            lambda time: F.transform(_records(message), lambda body: event("topic", body, time)),
+        )
         itself = F.array(event("direct", record, F.lit(None).cast("string")))
-        from_topic = F.try_variant_get(record, "$.EventSource", "string") == TOPIC_SOURCE
-        from_store = F.try_variant_get(record, "$.eventSource", "string") == STORE_SOURCE
+        from_topic = json_text.string_at(record, "EventSource") == TOPIC_SOURCE
+        from_store = json_text.string_at(record, "eventSource") == STORE_SOURCE
         return F.when(from_topic, wrapped).when(from_store, itself)
 
     per_record = F.transform(_records(json_text.parse(F.col("payload"))), events_of)
@@ -223,7 +227,7 @@ def clear_experiment(
 
 
 def _records(document: Column) -> Column:
-    return json_text.elements_at(document, "$.Records")
+    return json_text.elements_at(document, "Records")
 
 
 def _with_instants(events: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablework.functions import json_text
+from tablework.functions.binding import let
 from tablework.functions.encoding import from_base64, utf8_text
 from tablework.operators.calls import DEFAULT_CONCURRENCY, call_per_row
 from tablework.sources.versioned import Batch, VersionedTable
@@ -48,16 +49,20 @@ def with_route(messages: DataFrame) -> DataFrame:
 
     A job fails if its body is not a JSON object, has no member ``return``, or returns "failure".
     """
-    jobs = json_text.with_parsed_object(messages, "job", F.col("body"), "struct<return: variant>")
-    failed = "job.return IS NULL OR try_variant_get(job.return, '$', 'string') <=> 'failure'"
-    return jobs.withColumn("route", F.expr(f"IF({failed}, 'failure', 'success')")).drop("job")
+
+    def route(job: Column) -> Column:
+        returned = json_text.string_at(F.try_element_at(job, F.lit("return")))
+        succeeded = F.map_contains_key(job, "return") & ~returned.eqNullSafe("failure")
+        return F.when(succeeded, "success").otherwise("failure")
+
+    job = json_text.members_of(json_text.parse(F.col("body")))
+    return json_text.with_computed_once(messages, "route", let(job, route))
 
 
 def distinct_members(messages: DataFrame, name: str) -> DataFrame:
     """The distinct strings that bodies hold as their top-level JSON member ``name``."""
-    shape = f"struct<`{name}`: variant>"
-    jobs = json_text.with_parsed_object(messages.select("body"), "job", F.col("body"), shape)
-    return jobs.select(json_text.string_at(F.col("job")[name]).alias(name)).dropna().distinct()
+    member = json_text.string_at(json_text.parse(F.col("body")), name)
+    return json_text.with_computed_once(messages, name, member).select(name).dropna().distinct()
 
 
 def decode_log_tails(messages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions import tagged
+from tablework.functions.codec import BinarySet, MixedList
 from tablework.functions.times import instant_of
 from tablework.jobs.items import exchange
 from tablework.jobs.items.model import KEY, attribute
@@ -73,3 +74,23 @@ def encode_tagged_binary(spark: SparkSession, dataset: str) -> DataFrame:
 def decode_tagged_binary(spark: SparkSession, dataset: str) -> DataFrame:
     """Recover floats and times from all binary attributes, and pass other bytes through."""
     return exchange.binary_values(read_table(spark, dataset, "keyed_items"))
+
+
+def nested_item_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
+    """Store each event as bytes and a mixed list with a set in it, and read the leaves back."""
+    events = read_table(spark, dataset, "events").withColumn("ts", instant_of(F.col("ts")))
+    rows = events.selectExpr(
+        "event_id",
+        "binary(props) AS raw",
+        "struct(value, ts, event_type, user_id, struct(value, ts) AS pair) AS mixed",
+    )
+    *singles, pair = rows.schema["mixed"].dataType
+    mixed = MixedList(singles).add(pair.name, BinarySet(pair.dataType.fields))
+    items = exchange.encode_attributes(rows, {"raw": rows.schema["raw"].dataType, "mixed": mixed})
+    stored = VersionedTable(spark, work_folder(spark, "nested_items")).replace(items).read()
+    return exchange.stored_leaves(stored, ["event_id"], plain_bytes=["raw"])
+
+
+def item_size_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """Size every item as a key-value store does, and find those that it would refuse."""
+    return exchange.audit_sizes(read_table(spark, dataset, "keyed_items"))

@@ -85,6 +85,15 @@ def write_rows(path: Path, table: str, values: list[tuple]) -> str:
     return str(path)
 
 
+def landing_lines(files: dict[str, str], folder: str = "warehouse") -> list[tuple]:
+    """The rows of table ``landing_lines`` for some text files."""
+    return [
+        (f"{folder}/{path}", number, line)
+        for path, text in files.items()
+        for number, line in enumerate(text.split("\n"), start=1)
+    ]
+
+
 def write_tree(root: Path, files: dict[str, str | bytes]) -> str:
     for name, body in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)

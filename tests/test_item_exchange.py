@@ -57,23 +57,22 @@ def test_odd_list_elements_keep_their_places(spark, dataset):
 
 
 def test_flattening_reaches_any_depth(frame):
-    deep = {"N": "1.50"}
-    for _ in range(150):
-        deep = {"L": [deep]}
     members = {"a/b": {"BOOL": False}, "set": {"BS": ["QQ==", "QQ=="]}, "none": {"M": {}}}
     attrs = {
-        "deep": json.dumps(deep),
+        "deep": '{"L":[' * 20_000 + n("1.50") + "]}" * 20_000,
         "map": tag("M", members),
         "list": tag("L", ["untagged", {"NULL": True}]),
         "broken": '{"S":',
+        "scalar": ' { "\\u0053" : "a\\n" }',
     }
     leaves = exchange.flatten_items(frame("keyed_items", [("a", "x", attrs)]))
     assert rows(leaves, "path", "tag", "value") == [
-        ("deep" + "/1" * 150, "N", "1.50"),
+        ("deep" + "/1" * 20_000, "N", "1.50"),
         ("list/2", "NULL", None),
         ("map/a/b", "BOOL", "false"),
         ("map/set/1", "B", "QQ=="),
         ("map/set/2", "B", "QQ=="),
+        ("scalar", "S", "a\n"),
     ]
 
 
@@ -114,3 +113,19 @@ def test_binary_values_are_read_by_their_prefix(frame):
         ("set/5", "invalid", None, None, None),
         ("unpadded", "invalid", None, None, None),
     ]
+
+
+def test_mixed_lists_with_sets_are_stored_leaf_by_leaf(spark, dataset):
+    events = [(1, datetime(2024, 3, 1), 7, "FL:1", -0.5, "FL:2"), (2, *[None] * 5)]
+    time = b64(b"DT:2024-03-01T00:00:00.000000+00:00")
+    assert rows(queries.nested_item_round_trip(spark, dataset(events=events))) == [
+        (1, "mixed/1", "L/B", None, -0.5, None),
+        (1, "mixed/2", "L/B", time, None, at(0)),
+        (1, "mixed/3", "L/S", "FL:1", None, None),
+        (1, "mixed/4", "L/N", "7", None, None),
+        (1, "mixed/5", "L/BS", None, -0.5, None),
+        (1, "mixed/5", "L/BS", time, None, at(0)),
+        (1, "raw", "B", b64(b"FL:2"), None, None),
+        *((2, f"mixed/{place}", "L/NULL", None, None, None) for place in range(1, 6)),
+        (2, "raw", "NULL", None, None, None),
+    ]
