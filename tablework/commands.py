@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.jobs import alt_text, inventory, latency, layout, messages, sales, timings, warehouse
-from tablework.jobs.items import replay, totals, writes
-from tablework.jobs.items.model import item_table
+from tablework.jobs.items import lookups, replay, totals, writes
+from tablework.jobs.items.model import INDEX_KEYS, item_table
 from tablework.jobs.schema_drift import CsvTable
 from tablework.jobs.site import Site
 from tablework.jobs.stored_sql import FAILED, ResultStore, Status
@@ -180,6 +180,32 @@ def client_totals(
     return totals.store_client_totals(item_table(spark, table, clone_of), chosen)
 
 
+@command
+def store_for_lookups(
+    spark: SparkSession, items: str, folder: str, index_keys: Sequence[str] = INDEX_KEYS
+) -> str:
+    """Store a Parquet table of keyed items and its index on two attributes, for cheap lookups."""
+    lookups.LookupStore(spark, folder).build(spark.read.parquet(items), index_keys)
+    return f"the tables in {folder} are ready for lookups"
+
+
+@command
+def look_up(spark: SparkSession, folder: str, op: str, key: str, sort_key: str = "") -> DataFrame:
+    """Answer one get, query, query_prefix or query_index from stored items."""
+    question = _choose({name: name for name in lookups.OPS}, op), key, sort_key
+    asked = small_table(spark, [question], "op string, key_value string, sort_value string")
+    return lookups.LookupStore(spark, folder).answer(asked)
+
+
+@command
+def look_up_all(
+    spark: SparkSession, folder: str, requests: str, index_keys: Sequence[str] = INDEX_KEYS
+) -> DataFrame:
+    """Answer a Parquet table of read requests from stored items."""
+    asked = lookups.questions_of(spark.read.parquet(requests), index_keys)
+    return lookups.LookupStore(spark, folder).answer(asked)
+
+
 @command
 def list_folder(spark: SparkSession, dataset: str, bucket: str, folder: str = "") -> DataFrame:
     """List one folder of one bucket."""

@@ -1,19 +1,27 @@
 """The sparse secondary index, and the key types that decide whether an item is in it."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions import json_text, tagged
 from tablework.jobs.items.model import INDEX_KEYS, KEY, TABLE_KEYS, attribute, mistyped_index_keys
-from tablework.session import materialize, run_together
+from tablework.session import materialize, run_together, small_table
 from tablework.sources.versioned import VersionedTable
+from tablework.staging import stage
 
 INDEX_COLUMNS = [name.lower() for name in INDEX_KEYS]
 
+_STATES = ("indexed", "absent", "mistyped")
+
 
-def index_key_columns(attrs: Column | str = "attrs") -> list[Column]:
-    """The texts of the index keys; each is null unless it is tagged S."""
-    return [tagged.text(attribute(name, attrs)).alias(name.lower()) for name in INDEX_KEYS]
+def index_key_columns(
+    attrs: Column | str = "attrs", index_keys: Sequence[str] = INDEX_KEYS
+) -> list[Column]:
+    """The texts of the two ``index_keys`` as ``INDEX_COLUMNS``; each is null unless tagged S."""
+    named = zip(index_keys, INDEX_COLUMNS, strict=True)
+    return [tagged.text(attribute(name, attrs)).alias(column) for name, column in named]
 
 
 def is_indexed(attrs: Column | str = "attrs") -> Column:
@@ -22,9 +30,10 @@ def is_indexed(attrs: Column | str = "attrs") -> Column:
     return partition_key.isNotNull() & sort_key.isNotNull()
 
 
-def index_entries(items: DataFrame) -> DataFrame:
+def index_entries(items: DataFrame, index_keys: Sequence[str] = INDEX_KEYS) -> DataFrame:
     """The indexed items under their index keys. The others are left out without error."""
-    return items.select(*index_key_columns(), *KEY, "attrs").dropna(subset=INDEX_COLUMNS)
+    keys = index_key_columns(index_keys=index_keys)
+    return items.select(*keys, *KEY, "attrs").dropna(subset=INDEX_COLUMNS)
 
 
 def index_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -32,12 +41,14 @@ def index_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, keys=KEY, cluster_by=[*INDEX_COLUMNS, *KEY])
 
 
-def build_index(items: DataFrame, path: str) -> VersionedTable:
+def build_index(
+    items: DataFrame, path: str, index_keys: Sequence[str] = INDEX_KEYS
+) -> VersionedTable:
     """Store the index of ``items`` with all attributes, in place of an earlier one."""
-    return index_table(items.sparkSession, path).replace(index_entries(items))
+    return index_table(items.sparkSession, path).replace(index_entries(items, index_keys))
 
 
-def check_key_types(requests: DataFrame) -> DataFrame:
+def check_key_types(requests: DataFrame, index_keys: Sequence[str] = INDEX_KEYS) -> DataFrame:
     """Check the key types of every ``put`` and ``put_if_absent`` request.
 
     Table keys must be present and tagged S; index keys must be tagged S if present. Adds the
@@ -51,13 +62,13 @@ def check_key_types(requests: DataFrame) -> DataFrame:
 
     first = F.coalesce(
         *(offence(name, "item_key", required=True) for name in TABLE_KEYS),
-        *(offence(name, "attrs", required=False) for name in INDEX_KEYS),
+        *(offence(name, "attrs", required=False) for name in index_keys),
     )
     checked = requests.where("op IN ('put', 'put_if_absent')").withColumn("offence", first)
     checked = checked.withColumn("tag", tagged.tag_of(json_text.parse(F.col("offence.value"))))
     return checked.selectExpr(
         *requests.columns,
-        f"coalesce(offence.name IN {INDEX_KEYS}, true) AS valid_without_index",
+        f"coalesce(offence.name NOT IN {TABLE_KEYS}, true) AS valid_without_index",
         "offence IS NULL AS valid_with_index",
         "offence.name AS key_name",
         "IF(offence IS NULL, NULL, 'S') AS expected_type",
@@ -114,3 +125,59 @@ def repair_index_keys(table: VersionedTable, quarantine_path: str) -> DataFrame:
         lambda: table.merge(findings.where("outcome = 'repaired'")),
     )
     return findings.withColumn("indexed", is_indexed())
+
+
+def design_report(
+    items: DataFrame, indexes: Mapping[str, Mapping[str, str]], mistyped_path: str
+) -> DataFrame:
+    """What each planned index would hold and omit, and how evenly its keys would spread.
+
+    ``indexes`` gives each one's key attributes in order, with their type S or N. An item is
+    ``indexed``, ``absent`` for lack of a key, or ``mistyped``; those are stored with both types.
+    ``partitions`` and ``largest_partition`` describe the first key, and ``ambiguous`` counts the
+    items that share their whole key. Numbers compare by value.
+    """
+
+    def key(name: str, kind: str) -> Column:
+        value = attribute(name)
+        text = {"S": tagged.text, "N": _number_by_value}[kind](value)
+        declared = F.lit(name).alias("key_name"), F.lit(kind).alias("expected_type")
+        return F.struct(*declared, text.alias("text"), F.when(text.isNull(), value).alias("misfit"))
+
+    def planned(name: str, keys: Mapping[str, str]) -> Column:
+        found = F.array(*(key(*one) for one in keys.items()))
+        return F.struct(F.lit(name).alias("index_name"), found.alias("keys"))
+
+    entries = stage(items.select(*KEY, F.inline(F.array(*(planned(*i) for i in indexes.items())))))
+    misfits = entries.selectExpr("index_name", *KEY, "inline(keys)").where("misfit IS NOT NULL")
+    actual = F.coalesce(tagged.tag_of(json_text.parse(F.col("misfit"))), F.lit("untagged"))
+    misfits = misfits.withColumn("actual_type", actual).drop("text")
+    VersionedTable(items.sparkSession, mistyped_path).replace(misfits)
+
+    state = """CASE WHEN exists(keys.misfit, one -> one IS NOT NULL) THEN 'mistyped'
+        WHEN exists(keys.text, one -> one IS NULL) THEN 'absent' ELSE 'indexed' END AS state"""
+    whole_key = F.expr("IF(state = 'indexed', keys.text, NULL) AS key")
+    counts = entries.selectExpr("*", state).groupBy("index_name", "state", whole_key).count()
+    partitions = counts.groupBy("index_name", "state", F.expr("key[0] AS first_key")).agg(
+        F.expr("sum(count) AS items"),
+        F.expr("sum(count) FILTER (WHERE key IS NOT NULL AND count > 1) AS shared"),
+    )
+    figures = {
+        **{name: f"sum(items) FILTER (WHERE state = '{name}')" for name in _STATES},
+        "partitions": "count(first_key)",
+        "largest_partition": "max(items) FILTER (WHERE state = 'indexed')",
+        "ambiguous": "sum(shared)",
+    }
+    names = small_table(items.sparkSession, zip(indexes), "index_name string")
+    return (
+        partitions.unionByName(names, allowMissingColumns=True)
+        .groupBy("index_name")
+        .agg(*(F.expr(f"coalesce({sql}, 0)").alias(name) for name, sql in figures.items()))
+    )
+
+
+def _number_by_value(value: Column) -> Column:
+    """A number's shortest spelling, which is exact at any precision."""
+    trimmed = F.regexp_replace(tagged.number_text(value), r"\A(-?)0+(?=\d)", "$1")
+    trimmed = F.regexp_replace(trimmed, r"\.0*+\z|(\.\d*[1-9])0++\z", "$1")
+    return F.regexp_replace(trimmed, r"\A-0\z", "0")

@@ -46,16 +46,16 @@ def patched(attrs: Column | str, patch: Column) -> Column:
     return F.map_concat(kept, patch)
 
 
-def with_counter(attrs: Column | str, value: Column) -> Column:
-    """The attributes with the counter set to ``value``."""
-    others = F.map_filter(or_empty(attrs), lambda name, _: name != COUNTER)
-    return F.map_concat(others, F.create_map(F.lit(COUNTER), tagged.of_number(value)))
+def with_counter(attrs: Column | str, value: Column, counter: str = COUNTER) -> Column:
+    """The attributes with the ``counter`` set to ``value``."""
+    others = F.map_filter(or_empty(attrs), lambda name, _: name != counter)
+    return F.map_concat(others, F.create_map(F.lit(counter), tagged.of_number(value)))
 
 
-def counter_or_zero(attrs: Column | str = "attrs") -> Column:
+def counter_or_zero(attrs: Column | str = "attrs", counter: str = COUNTER) -> Column:
     """The counter's value: 0 if it is absent, and null if it is not a whole number."""
-    counter = attribute(COUNTER, attrs)
-    return F.when(counter.isNull(), 0).otherwise(tagged.whole_number(counter))
+    value = attribute(counter, attrs)
+    return F.when(value.isNull(), 0).otherwise(tagged.whole_number(value))
 
 
 def mistyped_index_keys(attrs: Column | str = "attrs") -> Column:

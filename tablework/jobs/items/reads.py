@@ -18,7 +18,9 @@ _AUTHOR_PREFIX = "AUTHOR#"
 _FAIL = "raise_error(concat('no item for request ', request_id))"
 
 
-def get_items(items: DataFrame, requests: DataFrame, strict: bool = False) -> DataFrame:
+def get_items(
+    items: DataFrame, requests: DataFrame, strict: bool = False, counter: str = COUNTER
+) -> DataFrame:
     """Answer every ``get`` request: whether its item was ``found``, its attrs, and its counter.
 
     The counter is 0 where there is none. With ``strict``, a miss fails the job.
@@ -29,7 +31,7 @@ def get_items(items: DataFrame, requests: DataFrame, strict: bool = False) -> Da
         "request_id",
         F.expr(f"IF(attrs IS NULL, {_FAIL if strict else False}, true) AS found"),
         "attrs",
-        F.coalesce(tagged.whole_number(attribute(COUNTER)), F.lit(0)).alias(COUNTER),
+        F.coalesce(tagged.whole_number(attribute(counter)), F.lit(0)).alias(counter),
     )
 
 
@@ -41,7 +43,12 @@ def query_collections(items: DataFrame, requests: DataFrame) -> DataFrame:
     """
     asked = with_key(requests.where("op IN ('query', 'query_prefix')"))
     questions = asked.selectExpr("pk", "IF(op = 'query', '', sk) AS prefix").dropna().distinct()
-    questions = materialize(questions)
+    answers = with_prefix(items, materialize(questions))
+    return with_position(stage(answers), ["pk", "prefix"], ["sk"])
+
+
+def with_prefix(items: DataFrame, questions: DataFrame) -> DataFrame:
+    """For distinct (pk, prefix) questions, the items of that pk whose sk starts with the prefix."""
     # Testing each question against each item of its partition would be quadratic. Instead an item
     # offers its prefixes of the lengths that were asked for, and these are joined by equality.
     lengths = questions.groupBy("pk").agg(F.collect_set(F.length("prefix")).alias("lengths"))
@@ -50,8 +57,7 @@ def query_collections(items: DataFrame, requests: DataFrame) -> DataFrame:
     offers = lookup_join(wanted, lengths, ["pk"], "inner").selectExpr(
         "pk", f"explode({prefixes}) AS prefix", "sk", "attrs"
     )
-    answers = lookup_join(stage(offers), questions, ["pk", "prefix"], "left_semi")
-    return with_position(stage(answers), ["pk", "prefix"], ["sk"])
+    return lookup_join(stage(offers), questions, ["pk", "prefix"], "left_semi")
 
 
 def query_index(items: DataFrame, requests: DataFrame, strict: bool = False) -> DataFrame:

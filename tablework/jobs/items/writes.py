@@ -119,12 +119,12 @@ def plan_updates(items: DataFrame, requests: DataFrame) -> WritePlan:
     return WritePlan(verdicts, patches.join(items, KEY, "left").select(*KEY, attrs))
 
 
-def plan_counter_steps(items: DataFrame, requests: DataFrame) -> WritePlan:
+def plan_counter_steps(items: DataFrame, requests: DataFrame, counter: str = COUNTER) -> WritePlan:
     """``add`` and ``increment`` add a whole number to a counter; only ``add`` starts one from 0."""
-    number = tagged.whole_number(attribute(COUNTER)).cast("decimal(20,0)")
+    number = tagged.whole_number(attribute(counter)).cast("decimal(20,0)")
     keyed = keyed_requests(requests, "add", "increment")
     stepping = _rejecting(keyed.withColumn("step", number), F.isnull("step"), model.STEP_NOT_WHOLE)
-    counters = items.where(attribute(COUNTER).isNotNull())
+    counters = items.where(attribute(counter).isNotNull())
     counters = counters.select(*KEY, F.lit(True).alias("counts"), number.alias("start"))
     unusable = F.expr("counts AND start IS NULL")
     verdicts = _rejecting_until(
@@ -136,7 +136,7 @@ def plan_counter_steps(items: DataFrame, requests: DataFrame) -> WritePlan:
     verdicts = _rejecting_after_overflow(verdicts.fillna({"start": 0}))
 
     totals = _accepted(verdicts).groupBy(*KEY).agg(F.expr("max(start) + sum(step) AS total"))
-    attrs = model.with_counter("attrs", F.col("total")).alias("attrs")
+    attrs = model.with_counter("attrs", F.col("total"), counter).alias("attrs")
     changes = totals.join(items, KEY, "left").select(*KEY, attrs)
     return WritePlan(verdicts.select(*keyed.columns), changes)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.fields import typed_field_sql
 from tablework.operators.placement import arranged_for_writing
-from tablework.session import run_together, shared_folder
+from tablework.session import run_together, shared_folder, small_table
 from tablework.sources.delimited import Layout, parse_lines, split_lines
 from tablework.sources.partitioned import CatalogTable, create_database, quoted_name, quoted_path
 from tablework.sources.storage import OwnFolder, StoragePath
@@ -76,7 +76,7 @@ LINEITEM = TableSpec(
 TABLES = (REGION, NATION, CUSTOMER, SUPPLIER, PART, PARTSUPP, ORDERS, LINEITEM)
 
 _TABLE_FILE = r"\Awarehouse/([^/]*)/[^/]*\.tbl\z"
-_FINDINGS = ("missing", "empty", "unreadable", "valid")
+_LOSSES = ("missing", "empty", "unreadable")
 
 
 def table_lines(archive: DataFrame, spec: TableSpec) -> DataFrame:
@@ -237,7 +237,15 @@ def inspect_fields(archive: DataFrame, specs: Sequence[TableSpec] = TABLES) -> D
 
 def field_quality(archive: DataFrame, offences_path: str) -> DataFrame:
     """Count each column's findings, and store every lost field with its file, number and line."""
-    fields = inspect_fields(archive)
-    VersionedTable(archive.sparkSession, offences_path).replace(fields.where("finding != 'valid'"))
-    counts = (F.expr(f"count_if(finding = '{name}') AS {name}_count") for name in _FINDINGS)
-    return fields.groupBy("table_name", "column_name").agg(F.count("*").alias("row_count"), *counts)
+    spark, is_lost = archive.sparkSession, F.col("finding") != "valid"
+    offences = VersionedTable(spark, offences_path).replace(inspect_fields(archive).where(is_lost))
+    losses = [f"{name}_count" for name in _LOSSES]
+    counts = (F.count_if(F.col("finding") == name).alias(f"{name}_count") for name in _LOSSES)
+    lost = offences.read().groupBy("table_name", "column_name").agg(*counts)
+
+    table_name = F.regexp_extract("file_path", _TABLE_FILE, 1).alias("table_name")
+    lines = archive.where("line != ''").groupBy(table_name).agg(F.count("*").alias("row_count"))
+    declared = [(spec.name, column) for spec in TABLES for column in spec.layout]
+    columns = small_table(spark, declared, "table_name string, column_name string")
+    report = columns.join(lines, "table_name").join(lost, columns.columns, "left").fillna(0)
+    return report.selectExpr("*", f"row_count - {' - '.join(losses)} AS valid_count")

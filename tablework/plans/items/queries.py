@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions import tagged
-from tablework.jobs.items import entities, index, reads, replay, totals, writes
+from tablework.jobs.items import entities, index, lookups, reads, recount, replay, totals, writes
 from tablework.jobs.items.model import COUNTER, KEY, attribute, attrs_text, item_table
 from tablework.session import work_folder
 from tablework.sources.dataset import read_table, table_path
@@ -15,6 +15,13 @@ from tablework.sources.versioned import Batch, VersionedTable
 
 EXPIRY_CLOCK = 1_709_510_400
 AGE_DATE = date(2024, 4, 1)
+PLANNED_INDEXES = {
+    "isbn": {"GSI1PK": "S"},
+    "author_title": {"Author": "S", "Title": "S"},
+    "type_birthday": {"type": "S", "Birthday": "S"},
+    "amount": {"total": "N"},
+    "expiry": {"ttl": "N"},
+}
 
 logger = logging.getLogger(__name__)
 
@@ -135,6 +142,24 @@ def expire_items(spark: SparkSession, dataset: str) -> DataFrame:
     return table.read().select(*KEY, writes.time_to_live().alias("ttl"))
 
 
+def stored_item_lookups(spark: SparkSession, dataset: str) -> DataFrame:
+    """Store the keyed table and its index once, and answer all four kinds of lookup from them."""
+    store = lookups.LookupStore(spark, work_folder(spark, "lookups")).build(_items(spark, dataset))
+    answers = store.answer(lookups.questions_of(_requests(spark, dataset)))
+    return answers.withColumn("attrs", attrs_text())
+
+
+def counter_marker_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """Check every url's counter against its event markers, and store the recount beside it."""
+    return recount.recount_markers(_clone(spark, dataset)).withColumn("attrs", attrs_text())
+
+
+def index_design_report(spark: SparkSession, dataset: str) -> DataFrame:
+    """Show what five planned indexes would hold and omit, and store their mistyped items."""
+    mistyped = work_folder(spark, "mistyped_items")
+    return index.design_report(_items(spark, dataset), PLANNED_INDEXES, mistyped)
+
+
 def _items(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "keyed_items")
 

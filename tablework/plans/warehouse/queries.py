@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablework.jobs import warehouse
+from tablework.jobs import key_audit, warehouse
 from tablework.jobs.stored_sql import ResultStore
 from tablework.session import unique_name, work_folder
 from tablework.sources.dataset import SCHEMAS, read_table, table_path
@@ -38,6 +38,13 @@ def warehouse_field_quality(spark: SparkSession, dataset: str) -> DataFrame:
     return warehouse.field_quality(lines, work_folder(spark, "offending_lines"))
 
 
+def warehouse_key_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """Find the null, repeated and dangling keys of the eight text tables, and store them."""
+    lines = read_table(spark, dataset, "landing_lines")
+    tables = {spec.name: warehouse.parse_table(lines, spec) for spec in warehouse.TABLES}
+    return key_audit.audit_keys(tables, work_folder(spark, "offending_keys"))
+
+
 def stored_sql_query(spark: SparkSession, dataset: str) -> DataFrame:
     """Run a summary of the line items as stored SQL, and reopen its result by execution id."""
     folder, database = work_folder(spark, "stored_sql"), unique_name("shipping")

@@ -126,7 +126,7 @@ class VersionedTable:
         # the few rows with a null in their key go with the changes.
         null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
         changed = current(first.where(null_key).unionByName(changes))
-        untouched = base.where(~null_key).join(changes, keys, "left_anti")
+        untouched = base.dropna(subset=keys).join(changes, keys, "left_anti")
         return untouched.select(*base.columns).unionByName(changed)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Self:
