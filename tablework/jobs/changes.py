@@ -17,7 +17,9 @@ SEQUENCE_DIGITS = 40
 
 def sequence_rank(sequence_number: Column | str = "sequence_number") -> Column:
     """Text that sorts like the sequence number as an integer, which no Spark number can hold."""
-    return F.lpad(sequence_number, SEQUENCE_DIGITS, "0")
+    too_long = F.raise_error(f"a sequence number has more than {SEQUENCE_DIGITS} digits")
+    rank = F.lpad(sequence_number, SEQUENCE_DIGITS, "0")
+    return F.when(F.length(sequence_number) > SEQUENCE_DIGITS, too_long).otherwise(rank)
 
 
 def sequence_digits(rank: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablework.jobs import views
 from tablework.jobs.items.model import item_table
-from tablework.session import task_count, work_folder
+from tablework.session import work_folder
 from tablework.sources.dataset import SCHEMAS, read_table, table_path
 from tablework.sources.versioned import VersionedTable
 from tablework.streaming import views as streams
@@ -32,9 +32,7 @@ def expiring_view_counter_stream(spark: SparkSession, dataset: str) -> DataFrame
 def lazy_expiry_view_counter(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the views into counters whose duplicate markers live at least seven days."""
     job = streams.LazyExpiryViewCounter(spark, work_folder(spark, "lazy_expiry_views"))
-    deliveries = _deliveries(spark, dataset)
-    job.state_partitions = task_count(spark)
-    return job.replay(deliveries, "arrived_at").counters.read()
+    return job.replay(_deliveries(spark, dataset), "arrived_at").counters.read().drop("duplicates")
 
 
 def daily_views_stream(spark: SparkSession, dataset: str) -> DataFrame:

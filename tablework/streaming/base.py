@@ -16,7 +16,9 @@ from tablework.sources.storage import OwnFolder, StoragePath
 from tablework.sources.versioned import Batch, VersionedTable
 from tablework.staging import temporary_stages
 
-BACKFILL_BATCHES = 3
+MIN_BATCHES = 3
+BYTES_PER_BATCH = 64 * 1024**3
+ROWS_PER_BATCH = 1_000_000_000
 
 
 def read_stream(
@@ -24,32 +26,45 @@ def read_stream(
     folder: str,
     schema: StructType | str,
     file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """The files that land anywhere under ``folder``, oldest first, under a declared schema."""
+    """The files that land anywhere under ``folder``, oldest first, under a declared schema.
+
+    A batch takes whole files up to ``bytes_per_batch``, and at least one; None takes all there are.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.option("recursiveFileLookup", True).load(folder)
 
 
 def archive_stream(
-    spark: SparkSession, path: str, schema: StructType | str, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    min_batches: int = MIN_BATCHES,
 ) -> DataFrame:
-    """The Parquet table at ``path`` as a stream of about ``batches`` batches, in no set order.
+    """The Parquet table at ``path`` as a stream of bounded batches, in no set order.
 
-    The files are streamed where they lie. Only a table with too few of them is first split.
+    The files are streamed where they lie. A batch cannot take part of a file, so a table with too
+    few files for ``min_batches`` is first split.
     """
-    archive = spark.read.schema(schema).parquet(path)
-    if len(archive.inputFiles()) < batches:
-        path = work_folder(spark, "split")
-        if rows_per_file := math.ceil(archive.count() / batches):
+
+    def files_and_largest(folder: str) -> tuple[int, int]:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        return listing.selectExpr("count(*)", "coalesce(max(length), 0)").first()
+
+    files, largest = files_and_largest(path)
+    if files < min_batches:
+        archive, path = spark.read.schema(schema).parquet(path), work_folder(spark, "split")
+        if rows_per_file := math.ceil(archive.count() / min_batches):
             archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         else:
             StoragePath(spark, path).make_folder()
-        archive = spark.read.schema(schema).parquet(path)
-    files_per_batch = math.ceil(len(archive.inputFiles()) / batches)
-    return read_stream(spark, path, schema, files_per_batch=files_per_batch)
+        files, largest = files_and_largest(path)
+    share = math.ceil(files / min_batches) * largest
+    return read_stream(spark, path, schema, bytes_per_batch=min(bytes_per_batch, share))
 
 
 class StreamJob(ABC):
@@ -96,28 +111,36 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self
 
-    def replay(self, archive: DataFrame, clock: str, batches: int = BACKFILL_BATCHES) -> Self:
+    def replay(
+        self,
+        archive: DataFrame,
+        clock: str,
+        rows_per_batch: int = ROWS_PER_BATCH,
+        min_batches: int = MIN_BATCHES,
+    ) -> Self:
         """Backfill a job that needs time order: stream a table in periods of column ``clock``.
 
+        There are at least ``min_batches`` periods, each of no more than about ``rows_per_batch``.
         A period is any number of files. It lands in the job's inbox whole while the stream is
         stopped, so the periods are processed in order whatever the files' modification times. The
         table is cut up only once per job, so calling this again resumes the same backfill.
         """
         waiting, inbox = f"{self.folder}/waiting", f"{self.folder}/inbox"
         if not StoragePath(self.spark, waiting).exists():
+            batches = max(min_batches, math.ceil(archive.count() / rows_per_batch))
             periods = OwnFolder(self.spark, self.folder, "periods")
             _with_period(archive, clock, batches).write.partitionBy("period").parquet(periods.path)
             periods.move_to(StoragePath(self.spark, waiting))
 
         StoragePath(self.spark, inbox).make_folder()
-        stream = read_stream(self.spark, inbox, archive.schema)
-        for number in range(batches):
+        stream = read_stream(self.spark, inbox, archive.schema, bytes_per_batch=None)
+        if StoragePath(self.spark, inbox).children():
+            self.catch_up(stream)
+        names = (name.partition("=") for name in StoragePath(self.spark, waiting).children())
+        for number in sorted(int(number) for label, _, number in names if label == "period"):
             files = StoragePath(self.spark, f"{waiting}/period={number}")
-            landed = StoragePath(self.spark, f"{inbox}/{number}")
-            if files.exists():
-                files.move_to(landed)
-            if landed.exists():
-                self.catch_up(stream)
+            files.move_to(StoragePath(self.spark, f"{inbox}/{number}"))
+            self.catch_up(stream)
         return self
 
     @cached_property
@@ -153,6 +176,7 @@ def add_to(table: VersionedTable, steps: DataFrame, batch: Batch) -> None:
 def _with_period(archive: DataFrame, clock: str, periods: int) -> DataFrame:
     """Number consecutive spans of ``clock`` from 0, each with about the same number of rows."""
     shares = [number / periods for number in range(1, periods + 1)]
-    ends = archive.agg(F.percentile_approx(F.unix_micros(clock), shares, 100)).first()[0] or []
-    period = " + ".join(f"int(unix_micros({clock}) > {end}L)" for end in ends[:-1]) or "0"
-    return archive.selectExpr("*", f"{period} AS period")
+    time = F.unix_micros(clock)
+    ends = archive.agg(F.percentile_approx(time, shares, 30 * periods)).first()[0] or [0]
+    listed = F.expr("array({})".format(", ".join(f"{end}L" for end in ends)))
+    return archive.withColumn("period", F.size(F.filter(listed, lambda end: end < time)))

@@ -1,26 +1,26 @@
 """View counters under five rules for what a repeated delivery means."""
 
 from abc import abstractmethod
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.functions import times
+from tablework.functions import tagged, times
 from tablework.jobs.items import model
 from tablework.jobs.items.model import KEY
+from tablework.jobs.items.recount import MARKER_PREFIX, STATISTICS, URL_PREFIX
 from tablework.jobs.views import EVENT, IS_IDENTIFIED, MARKER_SECONDS, count_with_expiry
 from tablework.operators.placement import narrowed_to
 from tablework.session import materialize, run_together
 from tablework.sources.dataset import SCHEMAS
 from tablework.sources.versioned import Batch, VersionedTable
+from tablework.staging import stage
 from tablework.streaming.base import StreamJob, add_to
 
 # The keys under which a url's counter and its event markers live in the keyed table.
-_URL_KEY = "concat('URL#', url) AS pk"
-_COUNTER_KEY = (_URL_KEY, "'STATISTICS' AS sk")
-_MARKER_KEY = (_URL_KEY, "concat('T#', view_time, '#CID#', client_id) AS sk")
+_URL_KEY = f"concat('{URL_PREFIX}', url) AS pk"
+_COUNTER_KEY = (_URL_KEY, f"'{STATISTICS}' AS sk")
+_MARKER_KEY = (_URL_KEY, f"concat('{MARKER_PREFIX}', view_time, '#CID#', client_id) AS sk")
 
 _SWEEP_SECONDS = 24 * 3600
 
@@ -52,12 +52,15 @@ class _ViewJob(StreamJob):
 class _ItemCounterJob(_ViewJob):
     """Keeps each url's counter as an item of a keyed table, and a log of what it added.
 
-    A stored counter that is not a whole number is left as it is.
+    A stored counter that is not a whole number is left as it is. One that the job itself has raised
+    beyond the 18 digits of a whole number is noted in table ``outgrown``, and goes on counting.
     """
 
-    def __init__(self, items: VersionedTable, folder: str):
+    def __init__(self, items: VersionedTable, folder: str, counter: str = model.COUNTER):
         super().__init__(items.spark, folder)
         self.items = items
+        self.counter = counter
+        self.outgrown = self.table("outgrown")
         self.tallies = self.table("tallies")
         self.tallies.create_if_missing("url string, added bigint, duplicates bigint")
 
@@ -65,21 +68,32 @@ class _ItemCounterJob(_ViewJob):
         """Per url seen: what was ``added``, the ``duplicates`` skipped and the stored ``views``."""
         totals = self.tallies.read().groupBy("url")
         totals = totals.agg(*(F.sum(name).alias(name) for name in ("added", "duplicates")))
-        joined = totals.selectExpr("*", *_COUNTER_KEY).join(self._stored_counters(), KEY, "left")
-        return joined.select(*totals.columns, model.counter_or_zero().alias("views"))
-
-    def commit(self, tallies: DataFrame, batch: Batch, markers: DataFrame | None = None) -> None:
-        """Raise the counters by ``tallies``, in one commit with any new ``markers``."""
-        self.tallies.append(tallies, batch)
-        steps = tallies.where("added > 0").selectExpr(*_COUNTER_KEY, "added")
-        raised = steps.join(self._stored_counters(steps), KEY, "left")
-        raised = raised.withColumn("views", model.counter_or_zero() + F.col("added"))
-        attrs = model.with_counter("attrs", F.col("views")).alias("attrs")
-        counters = raised.where("views IS NOT NULL").select(*KEY, attrs)
+        counted = self._with_views(totals.selectExpr("*", *_COUNTER_KEY), self.items.read())
+        return counted.select(*totals.columns, "views")
+
+    def commit(
+        self, tallies: DataFrame, stored: DataFrame, batch: Batch, markers: DataFrame | None = None
+    ) -> None:
+        """Raise the ``stored`` counters by ``tallies``, in one commit with any new ``markers``."""
+        raised = self._with_views(tallies.selectExpr("*", *_COUNTER_KEY), stored)
+        raised = stage(raised.withColumn("views", F.expr("views + added")))
+        outgrown = raised.where(f"views >= {10**18}").select(*KEY)
+        self.tallies.append(raised, batch)
+        if not outgrown.isEmpty():
+            self.outgrown.append(outgrown, batch)
+        attrs = model.with_counter("attrs", F.col("views"), self.counter).alias("attrs")
+        counters = raised.where("added > 0 AND views IS NOT NULL").select(*KEY, attrs)
         self.items.merge(counters if markers is None else counters.unionByName(markers), batch)
 
-    def _stored_counters(self, for_keys: DataFrame | None = None) -> DataFrame:
-        return self.items.read(for_keys).where("sk = 'STATISTICS'")
+    def _with_views(self, keyed: DataFrame, stored: DataFrame) -> DataFrame:
+        joined = keyed.join(stored.where(F.col("sk") == STATISTICS), KEY, "left")
+        views = model.counter_or_zero(counter=self.counter)
+        if not self.outgrown.exists():
+            return joined.withColumn("views", views)
+        own = self.outgrown.read().distinct().withColumn("is_own", F.lit(True))
+        beyond = tagged.text(model.attribute(self.counter), "N").try_cast("bigint")
+        views = F.coalesce(views, F.when(F.col("is_own"), beyond))
+        return joined.join(own, KEY, "left").withColumn("views", views)
 
 
 class ViewCounter(_ItemCounterJob):
@@ -90,7 +104,8 @@ class ViewCounter(_ItemCounterJob):
 
     def count(self, deliveries: DataFrame, batch: Batch) -> None:
         counts = deliveries.groupBy("url").count()
-        self.commit(counts.selectExpr("url", "count AS added", "0 AS duplicates"), batch)
+        stored = self.items.read(for_keys=deliveries.selectExpr(*_COUNTER_KEY))
+        self.commit(counts.selectExpr("url", "count AS added", "0 AS duplicates"), stored, batch)
 
 
 class UniqueViewCounter(_ItemCounterJob):
@@ -98,15 +113,17 @@ class UniqueViewCounter(_ItemCounterJob):
 
     def count(self, deliveries: DataFrame, batch: Batch) -> None:
         seen = deliveries.selectExpr("url", *_MARKER_KEY)
-        known = self.items.read(for_keys=seen).where("startswith(sk, 'T#')")
+        # The batch's markers and counters are fetched together, in one pass over the table.
+        wanted = seen.select("pk", F.explode(F.array("sk", F.lit(STATISTICS))).alias("sk"))
+        stored = stage(self.items.read(for_keys=wanted))
         events = seen.groupBy("url", *KEY).count()
-        events = materialize(events.join(known.selectExpr(*KEY, "true AS known"), KEY, "left"))
+        events = stage(events.join(stored.selectExpr(*KEY, "true AS known"), KEY, "left"))
         tallies = events.groupBy("url").agg(
             F.expr("count_if(known IS NULL) AS added"),
             F.expr("sum(count) - count_if(known IS NULL) AS duplicates"),
         )
         markers = events.where("known IS NULL").selectExpr(*KEY, "map() AS attrs")
-        self.commit(tallies, batch, markers)
+        self.commit(tallies, stored, batch, markers)
 
 
 class ExpiringViewCounter(_ViewJob):
@@ -126,10 +143,13 @@ class ExpiringViewCounter(_ViewJob):
             "url string, view_time string, client_id string, counted_at bigint"
         )
 
+    def tally(self, deliveries: DataFrame, markers: DataFrame) -> DataFrame:
+        """Per event: its ``deliveries``, the ``views`` among them, and when it was counted last."""
+        return count_with_expiry(deliveries, markers, self.lifetime)
+
     def count(self, deliveries: DataFrame, batch: Batch) -> None:
         markers = self.markers.read()
-        relevant = narrowed_to(markers, deliveries, EVENT)
-        events = count_with_expiry(deliveries, relevant, self.lifetime).where("deliveries > 0")
+        events = self.tally(deliveries, narrowed_to(markers, deliveries, EVENT))
         events, (now,), (oldest,) = run_together(
             self.spark,
             lambda: materialize(events),
@@ -151,39 +171,20 @@ class ExpiringViewCounter(_ViewJob):
             self.markers.append(fresh, batch)
 
 
-class LazyExpiryViewCounter(_ViewJob):
-    """Counts an event again at some time after ``lifetime`` seconds, when Spark has forgotten it.
+class LazyExpiryViewCounter(ExpiringViewCounter):
+    """Counts an event again at some time after ``lifetime`` seconds, once its marker is swept out.
 
-    The markers live in Spark's state store. The watermark follows arrival time, so no event is
-    dropped for an old view time.
+    An event counts at most once per batch, so its deliveries need no order and are reduced before
+    their shuffle, however many there are.
     """
 
-    stateful = True
-
-    def __init__(self, spark: SparkSession, folder: str, lifetime: int = MARKER_SECONDS):
-        super().__init__(spark, folder)
-        self.lifetime = lifetime
-        self.counters = self.table("counters", keys=["url"])
-        self.counters.create_if_missing("url string, views bigint")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Unusable deliveries are no events, so they repeat only if they arrived together.
-        marked = stream.withColumn("unusable_at", F.when(~self.is_usable(), F.col("arrived_at")))
-        thinned = marked.mapInArrow(_first_arrivals, marked.schema)
-        watermarked = thinned.withWatermark("arrived_at", f"{self.lifetime} seconds")
-        return watermarked.dropDuplicatesWithinWatermark([*EVENT, "unusable_at"])
-
-    def count(self, deliveries: DataFrame, batch: Batch) -> None:
-        add_to(self.counters, deliveries.groupBy("url").agg(F.count("*").alias("views")), batch)
-
-
-def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop nearby repeats early: Spark's deduplication would shuffle every copy to one task."""
-    for batch in batches:
-        same = [name for name in batch.schema.names if name != "arrived_at"]
-        groups = pa.Table.from_batches([batch]).group_by(same, use_threads=False)
-        firsts = groups.aggregate([("arrived_at", "min")]).rename_columns([*same, "arrived_at"])
-        yield from firsts.select(batch.schema.names).to_batches()
+    def tally(self, deliveries: DataFrame, markers: DataFrame) -> DataFrame:
+        events = deliveries.groupBy(*EVENT).agg(
+            F.expr("count(*) AS deliveries"), F.expr("unix_seconds(min(arrived_at)) AS first_seen")
+        )
+        views = "IF(counted_at IS NULL, 1L, 0L) AS views"
+        marked = events.join(markers, EVENT, "left")
+        return marked.selectExpr(*EVENT, "deliveries", views, "first_seen AS counted_at")
 
 
 class DailyViews(_ViewJob):

@@ -149,3 +149,8 @@ def test_a_volatile_attribute_counts_only_when_it_comes_or_goes(frame):
         ("e2", "Token", "added", None, s("2")),
         ("e2", "token", "removed", s("2"), None),
     ]
+
+
+def test_a_sequence_number_too_long_to_order_is_an_error(evaluate):
+    with pytest.raises(Exception, match="more than 40 digits"):
+        evaluate(changes.sequence_rank, ["1" * 41])

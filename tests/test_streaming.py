@@ -64,3 +64,12 @@ def test_a_stream_frees_what_each_batch_staged(spark, frame, tmp_path):
     job = Staging(spark, tmp_path).replay(frame("page_views", VIEWS), "arrived_at")
     assert len(job.batches) == 3
     assert staged_folders(spark) == before
+
+
+def test_a_bound_per_batch_makes_more_batches(spark, frame, tmp_path):
+    for number in range(5):
+        write_rows(tmp_path / "archive" / f"{number}.parquet", "page_views", VIEWS[number::5])
+    stream = archive_stream(spark, f"{tmp_path}/archive", SCHEMAS["page_views"], bytes_per_batch=1)
+    assert list(map(len, Recorder(spark, tmp_path / "one").catch_up(stream).batches)) == [6] * 5
+    replayed = Recorder(spark, tmp_path / "two").replay(frame("page_views", VIEWS), "arrived_at", 6)
+    assert list(map(len, replayed.batches)) == [6] * 5

@@ -90,6 +90,22 @@ def test_item_counters_survive_a_stop(
     assert all(after[pk, sk] == attrs for pk, sk, attrs in stored[1:])
 
 
+def test_a_counter_that_starts_as_a_whole_number_may_outgrow_one(spark, frame, inbox, tmp_path):
+    starts = {"valid": 10**18 - 1, "too long": 10**18}
+    stored = [(f"URL#{url}", "STATISTICS", {"hits": n(start)}) for url, start in starts.items()]
+    items = item_table(spark, str(tmp_path / "items")).replace(frame("keyed_items", stored))
+    box, job = inbox("page_views"), streams.ViewCounter(items, str(tmp_path / "job"), "hits")
+    for _ in range(2):
+        job.catch_up(box.land([(url, "t", "c", at(0)) for url in starts] * 2))
+    assert rows(job.counters(), "url", "views") == [("too long", None), ("valid", 10**18 + 3)]
+
+
+def test_lazy_expiry_sets_every_unusable_delivery_aside(spark, inbox, tmp_path):
+    unusable = [(None, "t", "c", at(0))] * 3
+    job = streams.LazyExpiryViewCounter(spark, str(tmp_path / "job"))
+    assert rows(job.catch_up(inbox("page_views").land(unusable)).set_aside.read()) == unusable
+
+
 def test_daily_counts_are_corrected_by_deliveries_out_of_order(
     spark, inbox, tmp_path, stop_before_commit
 ):
