@@ -3,18 +3,25 @@
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.operators.ordering import with_global_position
-from tablework.session import small_table
-from tablework.sources.parquet_files import Condition, scan_costs
+from tablework.session import run_together, small_table
+from tablework.sources.metering import metered
+
+Condition = tuple[str, str, object]
+"""A column, one of the operators ``==``, ``in`` and ``<=``, and a literal."""
 
 Scans = Mapping[str, Sequence[Condition]]
 """Scans by name. A row matches a scan if it meets all the conditions; null meets none."""
 
+_COSTS = """layout string, scan string, bytes_read bigint, rows_read bigint, row_count bigint,
+    checksum string"""
+
 
 def scan(rows: DataFrame, conditions: Sequence[Condition], columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of the matching rows. Both choices are pushed down to the file reader."""
@@ -107,27 +114,25 @@ def skipping_forecast(
 def compare_scan_costs(
     spark: SparkSession, layouts: Mapping[str, str], scans: Scans, columns: Sequence[str]
 ) -> DataFrame:
-    """What each scan really reads from each of several Parquet copies of one table.
+    """The ``bytes_read`` and ``rows_read`` by Spark for each scan of several copies of one table.
 
-    ``layouts`` names the copies' folders. ``same_rows`` tells whether a scan gave the same rows
-    from every copy, judged by their number and an order-independent checksum.
+    ``layouts`` names the copies' Parquet folders. ``same_rows`` tells whether a scan gave the same
+    rows from every copy, judged by their ``row_count`` and an order-independent checksum.
     """
+    # Hadoop's counters, on which Spark's metrics rest, miss the reads of vectored I/O.
+    reader = spark.read.option("parquet.hadoop.vectored.io.enabled", False)
+    copies = {layout: reader.parquet(path) for layout, path in layouts.items()}
+    digest = F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("string")
 
-    def measurements(layout: str, path: str) -> DataFrame:
-        found = run_scans(spark.read.parquet(path), scans, columns)
-        row_hash = F.xxhash64(*columns).cast("decimal(20,0)").alias("checksum")
-        costs = scan_costs(spark, path, columns, scans)
-        both = costs.unionByName(found.select("scan", row_hash), allowMissingColumns=True)
-        return both.withColumn("layout", F.lit(layout))
-
-    figures = ("row_groups", "row_groups_read", "file_bytes", "bytes_read", "row_count")
-    totals = (
-        reduce(DataFrame.unionByName, (measurements(*copy) for copy in layouts.items()))
-        .groupBy("scan", "layout")
-        .agg(*(F.sum(name).alias(name) for name in (*figures, "checksum")))
-    )
+    def measure(layout: str, name: str) -> tuple:
+        totals = scan(copies[layout], scans[name], columns).agg(*digest)
+        found, reading = metered(spark, totals.first)
+        return layout, name, *reading, *found
+
+    measured = run_together(spark, *(partial(measure, *one) for one in product(layouts, scans)))
     results = "collect_set(struct(row_count, checksum)) OVER (PARTITION BY scan)"
-    return totals.selectExpr("layout", "scan", *figures, f"size({results}) = 1 AS same_rows")
+    costs = small_table(spark, measured, _COSTS)
+    return costs.selectExpr("*", f"size({results}) = 1 AS same_rows").drop("checksum")
 
 
 def _matches(column: str, comparison: str, value) -> Column:

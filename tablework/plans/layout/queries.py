@@ -26,11 +26,10 @@ def sorted_parquet_scans(spark: SparkSession, dataset: str, sort: bool = True) -
     return layout.summarize_scans(spark.read.parquet(path), _scans(NUMBER_BOUND, TIME_BOUND))
 
 
-def scan_cost_report(spark: SparkSession, dataset: str) -> DataFrame:
+def scan_cost_report(
+    spark: SparkSession, dataset: str, rows_per_group: int = parquet_files.ROWS_PER_GROUP
+) -> DataFrame:
     """Measure the bytes that the six scans read from sorted and from unsorted Parquet."""
-    # A small table gets smaller row groups, since a single one would leave nothing to skip.
-    tenth = read_table(spark, dataset, "events").count() // 10 + 1
-    rows_per_group = min(tenth, parquet_files.ROWS_PER_GROUP)
     layouts = {
         "sorted": _store_events(spark, dataset, _SORT_ORDER, rows_per_group),
         "unsorted": _store_events(spark, dataset, (), rows_per_group),

@@ -1,10 +1,8 @@
-"""The physical side of Parquet: sorted layouts, footers, and the bytes that a scan fetches."""
+"""The physical side of Parquet: sorted layouts and footers."""
 
-import io
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import dataset as arrow_dataset
 from pyarrow import parquet as arrow_parquet
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +11,9 @@ from tablework.sources.storage import StoragePath, open_in_task
 
 ROWS_PER_GROUP = 200_000
 
-Condition = tuple[str, str, object]
-"""A column, one of the operators ``==``, ``in`` and ``<=``, and a literal."""
-
 _STATS = """
     file_name string, row_group int, column_name string, physical_type string, logical_type string,
     row_count bigint, group_bytes bigint, min_value string, max_value string"""
-_COSTS = """
-    file_name string, scan string, row_groups bigint, row_groups_read bigint, file_bytes bigint,
-    bytes_read bigint, row_count bigint"""
 
 
 def write_clustered(
@@ -55,32 +47,6 @@ def row_group_stats(spark: SparkSession, path: str) -> DataFrame:
     return _per_file(spark, path, describe, _STATS)
 
 
-def scan_costs(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    scans: Mapping[str, Sequence[Condition]],
-) -> DataFrame:
-    """Run each scan on each file under ``path`` and count the bytes that leave storage.
-
-    Spark reports only the sizes of the files that it opens, so the tasks scan with Arrow through
-    a counting file handle.
-    """
-
-    def measure(source: pa.NativeFile) -> Iterator[tuple]:
-        for name, conditions in scans.items():
-            test = arrow_parquet.filters_to_expression(list(conditions)) if conditions else None
-            metered = _MeteredFile(source)
-            whole = arrow_dataset.ParquetFileFormat().make_fragment(pa.PythonFile(metered, "r"))
-            needed = whole.subset(test) if conditions else whole
-            batches = needed.to_batches(columns=list(columns), filter=test, use_threads=False)
-            rows = sum(batch.num_rows for batch in batches)
-            groups = whole.num_row_groups, needed.num_row_groups
-            yield name, *groups, source.size(), metered.bytes_read, rows
-
-    return _per_file(spark, path, measure, _COSTS)
-
-
 def _per_file(
     spark: SparkSession, path: str, inspect: Callable[[pa.NativeFile], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -111,25 +77,3 @@ def _bounds(statistics: arrow_parquet.Statistics | None) -> tuple[str | None, st
         for bound in (statistics.min_raw, statistics.max_raw)
     )
     return low, high
-
-
-class _MeteredFile(io.RawIOBase):
-    """Counts the bytes read from an open file."""
-
-    def __init__(self, source: pa.NativeFile):
-        self._source = source
-        self.bytes_read = 0
-
-    def readable(self) -> bool:
-        return True
-
-    def read(self, size: int = -1) -> bytes:
-        data = self._source.read(None if size < 0 else size)
-        self.bytes_read += len(data)
-        return data
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._source.seek(offset, whence)
-
-    def tell(self) -> int:
-        return self._source.tell()

@@ -2,12 +2,14 @@ import math
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyarrow import parquet
 
 from tablework.jobs import layout, sample_data
 from tablework.plans.layout import queries
+from tablework.session import session_setting
 from tablework.sources import parquet_files
 from tests.helpers import DAY, at, in_order, plan_of, rows
 
@@ -37,7 +39,8 @@ MATCHING_TEMPLATES = dict(zip(SCANS, (7, 3, 3, 3, 3, 2, 0), strict=True))
 @pytest.fixture
 def layouts(frame, tmp_path):
     table = frame("category string, timestamp timestamp, number decimal(9,2)", TEMPLATES * 1000)
-    table = table.selectExpr("*", "uuid() AS padding").coalesce(1)
+    padding = "concat_ws('', transform(sequence(1, 20), _ -> uuid())) AS padding"
+    table = table.selectExpr("*", padding).coalesce(1)
     paths = {name: str(tmp_path / name) for name in ("sorted", "unsorted")}
     parquet_files.write_clustered(table, paths["sorted"], COLUMNS, rows_per_group=1000)
     parquet_files.write_clustered(table, paths["unsorted"], rows_per_group=1000)
@@ -59,11 +62,12 @@ def test_scans_cost_less_on_sorted_files_and_give_the_same_rows(spark, layouts):
     costs = {(row.layout, row.scan): row for row in report}
     assert len(costs) == 14 and all(row.same_rows for row in report)
     for name, templates in MATCHING_TEMPLATES.items():
-        assert costs["sorted", name].row_groups_read == templates
+        assert costs["sorted", name].rows_read == 1000 * templates
         assert costs["unsorted", name].row_count == 1000 * templates
     assert costs["sorted", "both"].bytes_read < costs["sorted", "all"].bytes_read
-    assert costs["unsorted", "both"].bytes_read == costs["unsorted", "all"].bytes_read
-    assert costs["unsorted", "all"].bytes_read < costs["unsorted", "all"].file_bytes / 2
+    assert costs["unsorted", "both"].rows_read == costs["unsorted", "all"].rows_read == 7000
+    file_bytes = sum(file.stat().st_size for file in Path(layouts["unsorted"]).glob("*.parquet"))
+    assert 0 < costs["unsorted", "all"].bytes_read < file_bytes / 2
 
     copies = map(spark.read.parquet, layouts.values())
     summaries = [rows(layout.summarize_scans(copy, SCANS)) for copy in copies]
@@ -71,6 +75,12 @@ def test_scans_cost_less_on_sorted_files_and_give_the_same_rows(spark, layouts):
     assert ("none", 0, 0, None, None, None) in summaries[0]
 
 
+def test_scan_costs_show_when_pushdown_is_off(spark, layouts):
+    with session_setting(spark, "spark.sql.parquet.filterPushdown", "false"):
+        report = layout.compare_scan_costs(spark, layouts, {"both": SCANS["both"]}, COLUMNS)
+    assert rows(report, "rows_read", "row_count") == [(7000, 2000)] * 2
+
+
 def test_footers_bound_the_values_of_their_row_groups(spark, layouts, dataset):
     stats = parquet_files.row_group_stats(spark, layouts["sorted"]).collect()
     assert sum(row.row_count for row in stats) == 4 * 7000
