@@ -46,12 +46,6 @@ def image_link(alt_text: Column, path: Column) -> Column:
     return F.concat(F.lit("!["), alt_text, F.lit("]("), path, F.lit(")"))
 
 
-def surroundings(text: Column, start: Column, length: Column, reach: int) -> Column:
-    """A passage of ``text`` with up to ``reach`` characters on each side."""
-    first = F.greatest(start - reach, F.lit(1))
-    return F.substring(text, first, start + length + reach - first)
-
-
 def replace_in_turn(text: Column, replacements: Column) -> Column:
     """Apply an array of literal (old, new) replacements in order, each to every occurrence."""
     return F.aggregate(

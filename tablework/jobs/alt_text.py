@@ -8,7 +8,6 @@ UPDATED. Each stage picks up from the ledger, so any of them can be stopped and
 import logging
 import math
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +15,14 @@ from pyspark.sql import functions as F
 from tablework.functions import markdown
 from tablework.jobs.site import Site
 from tablework.operators.calls import DEFAULT_CONCURRENCY, call_per_row
-from tablework.operators.ordering import first_per_key, ordered_lists
+from tablework.operators.ordering import first_per_key, ordered_lists, with_global_position
+from tablework.operators.placement import arranged_for_writing
 from tablework.operators.skew import lookup_join
+from tablework.session import work_folder
 from tablework.sources.dataset import SCHEMAS
 from tablework.sources.file_tree import write_files
 from tablework.sources.versioned import Batch, VersionedTable
-from tablework.staging import stage
+from tablework.staging import stage, temporary_stages
 
 INFERENCE_REQUIRED = "INFERENCE_REQUIRED"
 READY_TO_UPDATE = "READY_TO_UPDATE"
@@ -34,8 +35,6 @@ ANSWERS_PER_SAVE = 10_000
 Model = Callable[[str, bytes], str]
 """Takes the text around a link and the image's bytes, and returns the alt text."""
 
-_MAX_SAVES = 200
-
 logger = logging.getLogger(__name__)
 
 
@@ -68,6 +67,7 @@ def discover(site: Site, ledger: VersionedTable, include_described: bool = False
     return links.where("resolved_path IS NULL").drop("resolved_path", "found_in")
 
 
+@temporary_stages()
 def describe(
     site: Site,
     ledger: VersionedTable,
@@ -81,22 +81,30 @@ def describe(
     its article, link or image is gone, or if the model fails on it.
     """
     queued = _in_status(ledger.read(), INFERENCE_REQUIRED)
-    waves = min(math.ceil(queued.count() / answers_per_save), _MAX_SAVES)
+    waves = math.ceil(queued.count() / answers_per_save)
+    numbered = with_global_position(queued, RECORD)
     link = F.col("original_link_md")
-    requests = stage(site.only(queued.select("article_path")).with_context(queued, link))
+    requests = stage(site.only(queued.select("article_path")).with_context(numbered, link))
     requests = site.only(queued.select("abs_img_path")).with_image(requests, "abs_img_path")
     requests = requests.selectExpr(
         "*",
         """CASE WHEN NOT has_article THEN 'article_gone'
                 WHEN context IS NULL THEN 'link_gone'
                 WHEN image IS NULL THEN 'image_gone' END AS problem""",
-        f"pmod(xxhash64({', '.join(RECORD)}), {max(waves, 1)}) AS wave",
+        f"(position - 1) DIV {answers_per_save:d} AS wave",
     )
-    requests = stage(requests, partition_by=["wave"])
-
-    problems = [requests.select(*RECORD, "problem")]
+    requests = stage(arranged_for_writing(requests, ["wave"]), partition_by=["wave"])
+
+    problems = VersionedTable(ledger.spark, work_folder(ledger.spark, "undescribed"))
+    problems.append(requests.select(*RECORD, "problem").where("problem IS NOT NULL"))
+    described = {
+        "new_alt_text": F.col("reply"),
+        "new_link_md": markdown.image_link(F.col("reply"), F.col("rel_img_path")),
+        "status": F.lit(READY_TO_UPDATE),
+    }
+    failure = "concat('model_failed: ', coalesce(error, 'no answer')) AS problem"
     for wave in range(waves):
-        answers = call_per_row(
+        calls = call_per_row(
             requests.where(f"wave = {wave} AND problem IS NULL"),
             model,
             arguments=["context", "image"],
@@ -104,16 +112,11 @@ def describe(
             reply_type="string",
             concurrency=concurrency,
         )
-        answers = stage(answers)
-        described = {
-            "new_alt_text": F.col("reply"),
-            "new_link_md": markdown.image_link(F.col("reply"), F.col("rel_img_path")),
-            "status": F.lit(READY_TO_UPDATE),
-        }
-        ledger.merge(answers.where("reply IS NOT NULL").withColumns(described))
-        failure = "concat('model_failed: ', coalesce(error, 'no answer')) AS problem"
-        problems.append(answers.where("reply IS NULL").selectExpr(*RECORD, failure))
-    return reduce(DataFrame.unionByName, problems).where("problem IS NOT NULL")
+        with temporary_stages():
+            answers = stage(calls)
+            ledger.merge(answers.where("reply IS NOT NULL").withColumns(described))
+            problems.append(answers.where("reply IS NULL").selectExpr(*RECORD, failure))
+    return problems.read()
 
 
 def rewrite(site: Site, ledger: VersionedTable, destination: str | None = None) -> DataFrame:
@@ -163,14 +166,21 @@ def audit(site: Site, records: DataFrame) -> DataFrame:
     holds just the opposite one, the finding is ``edit_undone`` or ``already_applied``.
     """
     images = site.listing.selectExpr("path AS abs_img_path", "true AS has_image")
+    both = records.select("article_path", F.explode(F.array("original_link_md", "new_link_md")))
+    located = stage(site.locate(both).drop("context"))
+    checked = lookup_join(records, images, ["abs_img_path"])
+    for link in ("original", "new"):
+        found = located.selectExpr(
+            "article_path", f"passage AS {link}_link_md", f"struct(has_article, link_start) {link}"
+        )
+        checked = lookup_join(checked, found, ["article_path", f"{link}_link_md"])
     finding = f"""CASE
-        WHEN text IS NULL THEN 'article_gone'
+        WHEN NOT original.has_article THEN 'article_gone'
         WHEN has_image IS NULL THEN 'image_gone'
-        WHEN contains(text, IF(status = '{UPDATED}', new_link_md, original_link_md)) THEN NULL
-        WHEN contains(text, original_link_md) THEN 'edit_undone'
-        WHEN contains(text, new_link_md) THEN 'already_applied'
+        WHEN IF(status = '{UPDATED}', new, original).link_start > 0 THEN NULL
+        WHEN original.link_start > 0 THEN 'edit_undone'
+        WHEN new.link_start > 0 THEN 'already_applied'
         ELSE 'link_gone' END AS finding"""
-    checked = site.with_text(stage(lookup_join(records, images, ["abs_img_path"])))
     return checked.selectExpr(*RECORD, "status", finding).where("finding IS NOT NULL")
 
 

@@ -1,22 +1,30 @@
 """A static site: its Markdown articles, their image links and the files these point to."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import batched, chain
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions import markdown, paths
 from tablework.functions.encoding import utf8_text
 from tablework.functions.json_text import with_computed_once
-from tablework.operators.ordering import first_per_key
+from tablework.operators.ordering import first_per_key, with_position
 from tablework.operators.skew import lookup_join
+from tablework.session import arrow_batch, arrow_schema
 from tablework.sources.file_tree import read_files
 from tablework.staging import stage
 
 # The planner sees only the size of a listing, and would take the files' contents as small.
 _NEVER_BROADCAST = "merge"
+_PASSAGES_PER_SEARCH = 50_000
+_CONTEXTS_PER_BATCH = 2_000
+_LOCATED = """
+    article_path string, passage string, has_article boolean, link_start int, context string"""
 
 
 @dataclass(frozen=True)
@@ -129,15 +137,25 @@ class Site:
         Both ``link_start`` and ``context`` are null if the passage is gone, or the article is,
         which ``has_article`` tells.
         """
-        located = self.with_text(rows).withColumn("_start", F.instr("text", passage))
-        start = F.col("_start")
-        context = markdown.surroundings(F.col("text"), start, F.length(passage), reach)
-        return located.select(
-            *rows.columns,
-            F.isnotnull("text").alias("has_article"),
-            F.when(start > 0, start).alias("link_start"),
-            F.when(start > 0, context).alias("context"),
-        )
+        asked = rows.withColumn("_passage", passage)
+        located = self.locate(asked.select("article_path", "_passage"), reach)
+        located = located.withColumnRenamed("passage", "_passage")
+        found = lookup_join(asked, located, ["article_path", "_passage"], strategy=_NEVER_BROADCAST)
+        return found.select(*rows.columns, "has_article", "link_start", "context")
+
+    def locate(self, passages: DataFrame, reach: int = 0) -> DataFrame:
+        """The same three columns for each distinct (article_path, passage) row.
+
+        An article is searched once for a whole block of its passages, so the work grows with the
+        sum and not the product of its length and its links.
+        """
+        distinct = passages.toDF("article_path", "passage").dropna().distinct()
+        numbered = with_position(distinct, ["article_path"], ["passage"])
+        block = F.expr(f"position DIV {_PASSAGES_PER_SEARCH} AS block")
+        blocks = numbered.groupBy("article_path", block).agg(F.collect_list("passage"))
+        texts = blocks.join(self.articles().hint(_NEVER_BROADCAST), "article_path", "left")
+        search = partial(_search, reach, arrow_schema(_LOCATED))
+        return texts.drop("block").mapInArrow(search, _LOCATED)
 
     def with_image(self, rows: DataFrame, path: str) -> DataFrame:
         """Add as ``image`` the bytes of the file that column ``path`` names; null if it is gone."""
@@ -146,3 +164,30 @@ class Site:
 
     def _links_in_text(self) -> Column:
         return markdown.image_links(F.col("text"), self.greedy_links)
+
+
+def _search(
+    reach: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def located(path: str, passages: list[str], text: str | None) -> Iterator[tuple]:
+        starts = {} if text is None else _first_occurrences(passages, text)
+        for passage in passages:
+            if (start := starts.get(passage)) is None:
+                yield path, passage, text is not None, None, None
+            else:
+                context = text[max(start - reach, 0) : start + len(passage) + reach]
+                yield path, passage, True, start + 1, context
+
+    for batch in batches:
+        rows = chain.from_iterable(map(located, *batch.to_pydict().values()))
+        yield from (arrow_batch(some, schema) for some in batched(rows, _CONTEXTS_PER_BATCH))
+
+
+def _first_occurrences(passages: list[str], text: str) -> dict[str, int]:
+    automaton, starts = ahocorasick.Automaton(), {"": 0}
+    for passage in passages:
+        automaton.add_word(passage, passage)
+    automaton.make_automaton()
+    for last, passage in automaton.iter(text) if len(automaton) else ():
+        starts.setdefault(passage, last + 1 - len(passage))
+    return starts

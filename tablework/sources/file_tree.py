@@ -21,23 +21,22 @@ from tablework.session import arrow_batch, arrow_schema, small_table, task_count
 from tablework.sources.storage import StoragePath, open_in_task
 from tablework.staging import stage
 
-FIRST_PASS_FOLDERS = 200
-
 _ENTRY = "path string, size_bytes bigint, is_folder boolean"
+_ALLOWANCE_GROWTH = 32
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
 
 
-def list_files(spark: SparkSession, root: str, first_pass: int = FIRST_PASS_FOLDERS) -> DataFrame:
+def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The relative ``path`` and ``size_bytes`` of every file under ``root``; opens none of them.
 
     A task lists a limited number of folders and hands back those that it found but did not enter.
-    The next pass deals these out again and allows more, so lopsided trees spread over the cluster
-    and deep ones take few passes.
+    The first pass enters none. Each further one deals them out again and allows more, so a tree
+    spreads over the cluster from its first level and a deep one takes few passes.
     """
     walk = partial(_walk, StoragePath(spark, root).uri(), arrow_schema(_ENTRY))
     folders = small_table(spark, [("",)], "path string")
-    allowance, listed = first_pass, None
+    allowance, listed = 0, None
     while True:
         entries = stage(folders.mapInArrow(partial(walk, allowance), _ENTRY))
         files = entries.where("NOT is_folder").drop("is_folder")
@@ -46,7 +45,7 @@ def list_files(spark: SparkSession, root: str, first_pass: int = FIRST_PASS_FOLD
         if folders.isEmpty():
             return listed
         folders = _dealt_out(folders)
-        allowance *= 8
+        allowance = (allowance + 1) * _ALLOWANCE_GROWTH
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:

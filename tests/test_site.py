@@ -83,6 +83,18 @@ def test_context_counts_code_points_and_is_clipped(site, frame):
     ]
 
 
+def test_a_long_article_with_many_links_takes_linear_time(frame):
+    # Searching the article anew for each of these links would take about an hour.
+    links = [f"![é]({number:05}.png)" for number in range(60_000)]
+    text = " 😀 ".join(links)
+    site = Site(frame("path string, size_bytes bigint, body binary", [(INDEX, 0, text.encode())]))
+    asked = frame("article_path string, passage string", [(INDEX, link) for link in links])
+    starts = range(0, len(text), len(links[0]) + 3)
+    assert rows(site.with_context(asked, F.col("passage"), reach=2), "link_start", "context") == [
+        (start + 1, text[max(start - 2, 0) : start + len(links[0]) + 2]) for start in starts
+    ]
+
+
 def test_discovery_adds_only_unknown_links_and_reports_broken_ones(site, ledger, frame):
     known = record(HIDDEN, "../../b.png", "elsewhere", "![]()", status=alt_text.UPDATED)
     new = record(INDEX, "/a.png", "static/a.png", "![](/a.png)")
@@ -136,7 +148,7 @@ def test_saved_answers_are_not_asked_for_again(site, ledger, frame, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ledger, "merge", merge_and_stop)
         alt_text.describe(site, ledger, model, answers_per_save=8)
-    assert 0 < len(calls.read_text()) < 12
+    assert 0 < len(calls.read_text()) <= 8
 
     problems = alt_text.describe(site, ledger, model)
     assert len(calls.read_text()) == 12
