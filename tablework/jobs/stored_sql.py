@@ -72,13 +72,10 @@ class ResultStore:
         return self.spark.read.parquet(self._result_folder(execution_id)).toDF(*status.columns)
 
     def _plan(self, query: str, database: str, parameters: Mapping | None) -> DataFrame:
-        catalog = self.spark.catalog
-        earlier = catalog.currentDatabase()
-        catalog.setCurrentDatabase(quoted_name(database))
-        try:
-            return self.spark.sql(query, args=dict(parameters or {}))
-        finally:
-            catalog.setCurrentDatabase(earlier)
+        # The current database belongs to a session, so every execution gets a copy of its own.
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.catalog.setCurrentDatabase(quoted_name(database))
+        return session.sql(query, args=dict(parameters or {}))
 
     def _store(self, result: DataFrame, execution_id: str) -> int:
         names = result.columns
@@ -87,12 +84,10 @@ class ResultStore:
             names = [f"{name}_{position}" for position, name in enumerate(names, start=1)]
         rows, folder = result.toDF(*names), self._result_folder(execution_id)
         StoragePath(self.spark, folder).make_folder()
-        self.spark.read.schema(rows.schema).parquet(folder).createTempView(execution_id)
-        try:
-            # Unlike DataFrame.write, an INSERT hands back its plan, and with it the scan metrics.
-            write = self.spark.sql(f"INSERT INTO {execution_id} TABLE {{rows}}", rows=rows)
-        finally:
-            self.spark.catalog.dropTempView(execution_id)
+        session = result.sparkSession
+        session.read.schema(rows.schema).parquet(folder).createTempView(execution_id)
+        # Unlike DataFrame.write, an INSERT hands back its plan, and with it the scan metrics.
+        write = session.sql(f"INSERT INTO {execution_id} TABLE {{rows}}", rows=rows)
         return sum(_scanned_file_sizes(write._jdf.queryExecution().executedPlan()))
 
     def _status_file(self, execution_id: str) -> StoragePath:

@@ -50,7 +50,7 @@ def write_supplier_csv(spark: SparkSession, dataset: str) -> DataFrame:
     )
     root = work_folder(spark, "supplier_export")
     csv_folders.export_partitioned(products, root, "supplier")
-    return csv_folders.read_export(spark, root, products.schema)
+    return csv_folders.read_export(spark, root, products.schema, "supplier")
 
 
 def _product_table(spark: SparkSession, dataset: str) -> CsvTable:

@@ -1,19 +1,21 @@
 """Semicolon CSV with a header, in one ``<column>=<value>`` folder per partition."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablework.functions.fields import csv_fields
 from tablework.operators.placement import arranged_for_writing
 from tablework.operators.skew import lookup_join
-from tablework.session import session_setting, shared_folder, small_table, task_count
+from tablework.session import session_setting, shared_folder, task_count
 from tablework.sources.file_tree import write_files
 from tablework.sources.storage import OwnFolder, StoragePath
 from tablework.staging import stage
 
 LINES_PER_FILE = 100_000
 
+# The folder value by which Spark means null. Text that looks like it gets one more underscore.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _DIALECT = {
     "sep": ";",
     "header": "true",
@@ -35,16 +37,24 @@ def export_partitioned(rows: DataFrame, root: str, partition_by: str) -> None:
     exported = folder.count_children(f"{{{partition_by}=*,_SUCCESS,_temporary}}")
     if folder.count_children("*") > exported:
         raise FileExistsError(f"{root} holds something other than an earlier export")
+    escaped = F.regexp_replace(partition_by, rf"\A{_NULL_FOLDER}_*\z", "$0_")
+    rows = rows.withColumn(partition_by, escaped)
     writer = arranged_for_writing(rows, [partition_by]).write.mode("overwrite")
     writer = writer.options(**_DIALECT, quoteAll="true", partitionOverwriteMode="static")
     writer.partitionBy(partition_by).csv(root)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None
+) -> DataFrame:
     """Read back an export or a report. Empty text comes back as null; nothing else changes."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", mode="FAILFAST")
-    return reader.csv(path).select(*schema.names)
+    rows = reader.csv(path).select(*schema.names)
+    if partition_by is None:
+        return rows
+    value = F.regexp_replace(partition_by, rf"\A({_NULL_FOLDER}_*)_\z", "$1")
+    return rows.withColumn(partition_by, value.cast(schema[partition_by].dataType))
 
 
 def publish_report(report: DataFrame, path: str) -> None:
@@ -83,14 +93,20 @@ def read_by_own_header(spark: SparkSession, root: str, partition_by: str) -> Dat
 
 def _numbered_lines(spark: SparkSession, root: str, partition_by: str) -> DataFrame:
     """Each line with its file and, in the file's first split, an ``id`` that rises line by line."""
-    columns = f"line string, `{partition_by}` string"
     # By default Spark would start one listing task for every folder.
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     with session_setting(spark, listing_tasks, str(task_count(spark))):
-        text = spark.read.schema(columns).text(root)
-    if not StoragePath(spark, root).count_children(f"{partition_by}=*"):
-        return small_table(spark, [], f"{columns}, file string, id bigint")
-    return text.selectExpr(
+        text = spark.read.schema("line string").text(root, recursiveFileLookup=True)
+
+    def decoded(escaped: Column) -> Column:
+        literal = F.regexp_replace(escaped, r"%(?!\p{XDigit}{2})", "%25")
+        return F.url_decode(F.replace(literal, F.lit("+"), F.lit("%2B")))
+
+    # Spark's own discovery fails on an empty value. Here it is taken from the file's URI, which
+    # escapes once more what the folder's name has escaped.
+    path, in_folder = F.col("_metadata.file_path"), rf"/\Q{partition_by}\E=([^/]*+)/[^/]*+\z"
+    value = decoded(decoded(F.regexp_extract(path, in_folder, 1)))
+    return text.where(path.rlike(in_folder)).withColumn(partition_by, value).selectExpr(
         "*",
         "_metadata.file_path AS file",
         "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS id",

@@ -118,12 +118,14 @@ def test_an_export_reads_back_unchanged(spark, frame, tmp_path):
         (" Case ", "﻿#null", 0.1),
         (" case ", '"', None),
         (None, None, None),
+        ("__HIVE_DEFAULT_PARTITION__", "not null", 1.0),
+        ("__HIVE_DEFAULT_PARTITION___", "nor this", 1.0),
     ]
     root = str(tmp_path / "export")
     csv_folders.export_partitioned(frame(schema, [("old", "old", 1.0)]), root, "supplier")
     csv_folders.export_partitioned(frame(schema, [*awkward, ("", "", 2.0)]), root, "supplier")
     expected = frame(schema, [*awkward, (None, None, 2.0)])
-    assert bag(csv_folders.read_export(spark, root, schema)) == bag(expected)
+    assert bag(csv_folders.read_export(spark, root, schema, "supplier")) == bag(expected)
     (file,) = Path(root, "supplier=007").glob("*.csv")
     assert file.read_text().startswith('"name";"price"\n')
 
@@ -140,11 +142,18 @@ def test_a_file_tree_keeps_hidden_empty_and_oddly_named_files(spark, frame, tmp_
     files |= {f"wide/{number}/deep/er/file": b"1" for number in range(12)}
     root = str(tmp_path / "my site%41")
     assert file_tree.write_files(frame("path string, body binary", files.items()), root) == 16
-    listing = file_tree.list_files(spark, root, first_pass=1)
+    listing = file_tree.list_files(spark, root)
     assert rows(listing) == sorted((path, len(body)) for path, body in files.items())
     assert dict(rows(file_tree.read_files(spark, root), "path", "body")) == files
 
 
+def test_a_tree_is_listed_by_several_tasks_from_its_first_level(spark, tmp_path):
+    root = write_tree(tmp_path, {f"{number}/inner/file": "" for number in range(40)})
+    per_task = file_tree.list_files(spark, root).inputFiles()
+    sizes = [spark.read.parquet(written).count() for written in per_task]
+    assert len(sizes) > 4 and sorted(sizes)[-2] < 20
+
+
 def test_remote_storage_is_listed_like_mounted_storage(tmp_path):
     root = write_tree(tmp_path, {"é.md": "abc", "empty": "", "a/b": ""})
     local = fs.LocalFileSystem()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablework.jobs import stored_sql, warehouse
 from tablework.jobs.schema_drift import CsvTable
+from tablework.plans.products.queries import product_catalog_crawl
 from tablework.session import session_setting, shared_folder, unique_name
 from tablework.sources import csv_folders
 from tablework.sources.versioned import VersionedTable
-from tests.helpers import rows, write_tree
+from tests.helpers import landing_lines, rows, write_tree
 
 SPECS = (warehouse.REGION, warehouse.ORDERS)
 
@@ -23,13 +24,8 @@ TEXT = {
 
 @pytest.fixture
 def archive(frame):
-    lines = [
-        (f"warehouse/{path}", number, line)
-        for path, text in TEXT.items()
-        for number, line in enumerate(text.split("\n"), start=1)
-    ]
     strays = [("warehouse/orders/notes.txt", 1, "9"), ("warehouse/other/a.tbl", 1, "9")]
-    return frame("landing_lines", lines + strays)
+    return frame("landing_lines", landing_lines(TEXT) + strays)
 
 
 def files_under(folder: Path) -> dict[Path, int]:
@@ -171,3 +167,10 @@ def test_every_piece_and_split_of_a_long_csv_file_finds_its_header(spark, frame,
         read = csv_folders.read_by_own_header(spark, str(tmp_path), "supplier")
     data = rows(read.where("NOT is_header"), "supplier", "names", F.expr("int(fields[0])"))
     assert data == [("a%41:b", ["price"], number) for number in range(2, 200)]
+
+
+def test_a_supplier_is_its_folders_value_even_if_that_is_empty(spark, dataset):
+    suppliers = ["", "100% a+b", "__HIVE_DEFAULT_PARTITION__", "é"]
+    lines = landing_lines({f"supplier={name}/a.csv": "price\n1" for name in suppliers}, "products")
+    crawled = product_catalog_crawl(spark, dataset(landing_lines=lines))
+    assert rows(crawled, "supplier", "value_count") == [(name, 1) for name in suppliers]
