@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.operators.ordering import ordered_lists
+from tablework.operators.ordering import ordered_lists, ordered_parts
 from tablework.session import materialize
 from tablework.sources.csv_folders import publish_report, read_export
 
 CONFIGURATION = ["experiment", "test_method", "memory_size", "item_size"]
 SAMPLE_ORDER = ["recorded_at", "sample_id"]
+SAMPLES_PER_PART = 10_000
 
 # The measured item sizes in KB, the item shapes, and the access methods with their column suffixes.
 ITEM_SIZES = (4, 64, 128, 256, 400)
@@ -62,6 +63,12 @@ def sample_lists(samples: DataFrame) -> DataFrame:
     return ordered_lists(timed, CONFIGURATION, SAMPLE_ORDER, F.col("time_in_millis"))
 
 
+def sample_parts(samples: DataFrame, part_size: int = SAMPLES_PER_PART) -> DataFrame:
+    """The same lists cut into numbered parts, which stay small however long measuring goes on."""
+    timed = samples.where("time_in_millis IS NOT NULL")
+    return ordered_parts(timed, CONFIGURATION, SAMPLE_ORDER, F.col("time_in_millis"), part_size)
+
+
 def fit_read_times(samples: DataFrame) -> DataFrame:
     """Per method and shape, the least-squares line of read time on item KB per MB of memory.
 

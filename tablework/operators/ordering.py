@@ -137,6 +137,19 @@ def ordered_lists(rows: DataFrame, keys: Sequence[str], order: Order, value: Col
     return lists.unionByName(parts.groupBy(*keys).agg(joined.alias("values")))
 
 
+def ordered_parts(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, part_size: int
+) -> DataFrame:
+    """The same lists in numbered ``part`` rows of at most ``part_size`` values, from part 1.
+
+    No row and no task grows with a key, so this is the form for lists without a bound.
+    """
+    part = F.expr(f"(position - 1) DIV {part_size:d} + 1 AS part")
+    in_order = F.sort_array(F.collect_list(F.struct("position", value.alias("value"))))
+    numbered = with_position(rows, keys, order)
+    return numbered.groupBy(*keys, part).agg(in_order["value"].alias("values"))
+
+
 def _one_task_per_slice(slices: DataFrame) -> DataFrame:
     """Hashing the slice numbers would send several slices to one task and none to others."""
     return slices.repartitionById(task_count(slices.sparkSession), SLICE)

@@ -27,12 +27,12 @@ def read_time_report(spark: SparkSession, dataset: str) -> DataFrame:
 def collect_samples_stream(spark: SparkSession, dataset: str) -> DataFrame:
     """Stream the samples into one list per configuration, and return the lists as text."""
     job = SampleCollector(spark, work_folder(spark, "samples"))
-    lists = job.catch_up(_stream(spark, dataset)).lists()
-    return lists.selectExpr(
-        *timings.CONFIGURATION,
-        "bigint(size(`values`)) AS sample_count",
-        "array_join(CAST(`values` AS array<string>), ',') AS samples",
-    )
+    return _as_text(job.catch_up(_stream(spark, dataset)).lists())
+
+
+def sample_list_parts(spark: SparkSession, dataset: str) -> DataFrame:
+    """List each configuration's samples in order, in numbered parts of a bounded size."""
+    return _as_text(timings.sample_parts(_samples(spark, dataset)))
 
 
 def read_time_model(spark: SparkSession, dataset: str) -> DataFrame:
@@ -46,6 +46,14 @@ def _samples(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "timing_samples")
 
 
+def _as_text(lists: DataFrame) -> DataFrame:
+    return lists.selectExpr(
+        "* EXCEPT (`values`)",
+        "bigint(size(`values`)) AS sample_count",
+        "array_join(CAST(`values` AS array<string>), ',') AS samples",
+    )
+
+
 def _published(report: DataFrame, name: str) -> DataFrame:
     """The rows of the published file, under column names that need no quoting in SQL."""
     rows = timings.publish(report, f"{work_folder(report.sparkSession, 'reports')}/{name}")

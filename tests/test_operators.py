@@ -3,7 +3,7 @@ import random
 import time
 from collections import Counter
 from difflib import SequenceMatcher
-from itertools import groupby
+from itertools import batched, groupby
 
 import pytest
 from pyspark import TaskContext
@@ -122,6 +122,13 @@ def test_ordered_lists(frame, skewed, either_path):
     assert dict(in_order(lists)) == expected
 
 
+def test_ordered_parts_are_bounded_and_add_up_to_the_lists(frame, skewed, hot):
+    parts = ordering.ordered_parts(frame(SKEWED, skewed), ["key"], ["place"], F.col("value"), 50)
+    for name, numbered in groupby(rows(parts), lambda row: row[0]):
+        whole = [value for key, _, value in skewed if key == name]
+        assert [tuple(values) for *_, values in numbered] == list(batched(whole, 50))
+
+
 def test_roots_of_long_chains_cycles_and_orphans(frame):
     chain = [(f"n{depth}", f"n{depth - 1}" if depth else None, 2) for depth in range(70)]
     odd = [("self", "self", 1), ("a", "b", 1), ("b", "a", 1), ("tail", "a", 1), ("lost", "?", 5)]
