@@ -8,7 +8,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +16,11 @@ from tablework import commands
 from tablework.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: ModuleType = commands) -> argparse.ArgumentParser:
     """A parser in which a command's parameters are positional, or options if they have defaults."""
-    parser = argparse.ArgumentParser(prog="tablework", description=commands.__doc__)
+    parser = argparse.ArgumentParser(prog=offered.__package__, description=offered.__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in commands.COMMANDS:
+    for command in offered.COMMANDS:
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             _dashed(command.__name__), help=description.splitlines()[0], description=description
@@ -34,9 +34,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command, and print or store its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: ModuleType = commands,
+) -> None:
+    """Run one of the ``COMMANDS`` of the module ``offered``, and print or store its result."""
+    options = vars(build_parser(offered).parse_args(arguments))
     command, output, show = (options.pop(name) for name in ("command", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tablework").setLevel(logging.INFO)

@@ -12,6 +12,7 @@ depth, a string cannot be mistaken for the number or object that it spells.
 
 import operator
 import uuid
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,14 @@ def elements_at(value: Column, *path: str) -> Column:
     return _read(_at(value, path), "array<string>")
 
 
+def with_members(value: Column, names: Sequence[str], build: Callable[..., Column]) -> Column:
+    """``build`` applied to the parsed members ``names``, which are found in a single pass."""
+    # The fields are renamed by place, as Spark cannot tell names apart that differ only in case.
+    by_place = T.StructType([T.StructField(f"_{at}", T.StringType()) for at in range(len(names))])
+    found = _read(value, ", ".join(f"`{name}` string" for name in names)).cast(by_place)
+    return let(found, lambda members: build(*(members[name] for name in by_place.names)))
+
+
 def members_of(value: Column) -> Column:
     """The parsed members of an object by name; null if ``value`` is no object."""
 

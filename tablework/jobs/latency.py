@@ -1,12 +1,12 @@
 """How long it takes until a function hears of a stored object, directly or through a topic."""
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions import json_text, times
-from tablework.functions.binding import let
 from tablework.operators.ordering import last_per_key
 from tablework.operators.placement import for_sketching
 from tablework.operators.skew import lookup_join
@@ -31,6 +31,7 @@ STORE_SOURCE = "aws:s3"
 NO_LATENCY = -1
 NO_TIME = "N/A"
 
+_EVENT = ("s3", "eventTime")
 _IS_COMPLETE = """bucket_name IS NOT NULL AND object_key IS NOT NULL AND stored_at IS NOT NULL
     AND (route = 'direct' OR published_at IS NOT NULL)"""
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
@@ -44,26 +45,30 @@ def object_events(notifications: DataFrame) -> DataFrame:
     ``topic``). ``position`` numbers a delivery's events; the other fields are texts as sent.
     """
 
-    def event(route: str, body: Column, topic_time: Column) -> Column:
+    def event(route: str, topic_time: Column, stored: Column, event_time: Column) -> Column:
         return F.struct(
             F.lit(route).alias("route"),
-            json_text.string_at(body, "s3", "bucket", "name").alias("bucket_name"),
-            json_text.string_at(body, "s3", "object", "key").alias("object_key"),
-            json_text.string_at(body, "eventTime").alias("event_time"),
-            topic_time.alias("topic_time"),
+            json_text.string_at(stored, "bucket", "name").alias("bucket_name"),
+            json_text.string_at(stored, "object", "key").alias("object_key"),
+            json_text.string_at(event_time).alias("event_time"),
+            json_text.string_at(topic_time).alias("topic_time"),
         )
 
-    def events_of(record: Column) -> Column:
-        message = json_text.parse(json_text.string_at(record, "Sns", "Message"))
-        published = json_text.string_at(record, "Sns", "Timestamp")
-        wrapped = let(
-            published,
-            lambda time: F.transform(_records(message), lambda body: event("topic", body, time)),
+    def wrapped_events(message: Column, published: Column) -> Column:
+        return F.transform(
+            _records(json_text.parse(json_text.string_at(message))),
+            lambda body: json_text.with_members(body, _EVENT, partial(event, "topic", published)),
         )
-        itself = F.array(event("direct", record, F.lit(None).cast("string")))
-        from_topic = json_text.string_at(record, "EventSource") == TOPIC_SOURCE
-        from_store = json_text.string_at(record, "eventSource") == STORE_SOURCE
-        return F.when(from_topic, wrapped).when(from_store, itself)
+
+    def by_route(wrapper: Column, source: Column, topic: Column, *own: Column) -> Column:
+        wrapped = json_text.with_members(topic, ("Message", "Timestamp"), wrapped_events)
+        itself = F.array(event("direct", F.lit(None).cast("string"), *own))
+        from_topic = json_text.string_at(wrapper) == TOPIC_SOURCE
+        return F.when(from_topic, wrapped).when(json_text.string_at(source) == STORE_SOURCE, itself)
+
+    def events_of(record: Column) -> Column:
+        names = ("EventSource", "eventSource", "Sns", *_EVENT)
+        return json_text.with_members(record, names, by_route)
 
     per_record = F.transform(_records(json_text.parse(F.col("payload"))), events_of)
     events = F.posexplode(F.flatten(F.array_compact(per_record)))

@@ -30,8 +30,7 @@ def all_queries() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """SQL over the dataset's tables that gives the same rows as ``query``, if there is any."""
-    subject = query.__module__.rpartition(".")[0]
-    statement = resources.files(subject) / f"{query.__name__}.sql"
+    statement = resources.files(query.__module__) / f"{query.__name__}.sql"
     return _expanded(statement.read_text("utf-8")) if statement.is_file() else None
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tablework.session import unique_name
@@ -26,8 +27,14 @@ def metered[T](spark: SparkSession, action: Callable[[], T]) -> tuple[T, Reading
     scheduler = context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    numbers = {number for job in jobs for number in job.stageIds}
-    stages = [scheduler.statusStore().lastStageAttempt(number) for number in numbers]
+    stages = []
+    for number in {number for job in jobs for number in job.stageIds}:
+        try:
+            stages.append(scheduler.statusStore().lastStageAttempt(number))
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and those have read nothing.
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
     return result, Reading(
         sum(stage.inputBytes() for stage in stages), sum(stage.inputRecords() for stage in stages)
     )

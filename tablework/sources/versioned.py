@@ -107,7 +107,7 @@ class VersionedTable:
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        if not version.keys:
+        if not (version.keys and version.folders):
             return self._scan(version.folders, StructType.fromJson(version.schema))
         keys = list(version.keys)
         base = self._scan(version.base_folders, StructType.fromJson(version.schema))

@@ -127,7 +127,7 @@ def test_lazy_expiry_forgets_old_events_but_not_within_a_week(spark, inbox, tmp_
     for day, views_so_far in [(0, 1), (6, 1), (20, 1), (21, 2)]:
         url = "clock" if day == 20 else "a"
         job.catch_up(box.land([(url, "1999-01-01T00:00:00Z", "c", at(day * DAY))] * 2))
-        assert dict(rows(job.counters.read()))["a"] == views_so_far
+        assert dict(rows(job.counters.read(), "url", "views"))["a"] == views_so_far
 
 
 def test_lazy_expiry_stays_between_never_and_promptly(spark, data_root):
