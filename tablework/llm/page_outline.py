@@ -60,6 +60,7 @@ class Node:
 
     id: int
     parent: int
+    look: str = ""
     tag: str = ""
     is_furniture: bool = False
     seems_furniture: bool = False
@@ -180,7 +181,7 @@ class _Reader(HTMLParser):
         node_id = hash_of(f"{look} {self._siblings[parent, look]}", self.nodes[parent].id)
         if node_id not in self._numbers:
             self._numbers[node_id] = len(self.nodes)
-            self.nodes.append(Node(node_id, parent))
+            self.nodes.append(Node(node_id, parent, look))
         return self._numbers[node_id]
 
     def _add_to_style(self, number: int, look: str) -> None:
@@ -210,22 +211,29 @@ def _mark(nodes: list[Node]) -> None:
         prose[node.parent] += 0 if node.is_furniture else prose[number]
         node.has_title |= node.tag == "main"
         nodes[node.parent].has_title |= node.has_title and not node.is_furniture
+    innermost_wrapper = nodes[0]
     for node, size in zip(nodes[1:], prose[1:], strict=True):
-        is_wrapper = node.has_title and 2 * size > prose[0]
         node.is_furniture |= nodes[node.parent].is_furniture
-        node.is_furniture |= node.seems_furniture and not is_wrapper
+        if node.has_title and 2 * size > prose[0] and not node.is_furniture:
+            innermost_wrapper = node
+        else:
+            node.is_furniture |= node.seems_furniture
 
-    declared = (
+    declared = [
         (node.has_title or 2 * size > prose[0], node.tag == "article", size, number)
         for number, (node, size) in enumerate(zip(nodes, prose, strict=True))
         if node.tag in ("article", "main") and not node.is_furniture
-    )
-    article = max(declared, default=[None])[-1]
-    for number, node in enumerate(nodes):
+    ]
+    # Where no article is declared, the wrapper only rules out what lies outside it and its like.
+    article = nodes[max(declared)[-1]] if declared else innermost_wrapper
+    for node in nodes:
         if node.is_furniture:
             node.mark = FURNITURE
-        elif number == article:
+        elif declared and node is article:
             node.mark = ARTICLE
-        elif article is not None:
-            is_inside = number > 0 and nodes[node.parent].mark in (ARTICLE, INSIDE)
-            node.mark = INSIDE if is_inside else OUTSIDE
+        elif not declared and (node.parent, node.look) == (article.parent, article.look):
+            node.mark = PLAIN
+        elif node.parent < 0 or nodes[node.parent].mark == OUTSIDE:
+            node.mark = OUTSIDE
+        else:
+            node.mark = INSIDE if declared else PLAIN

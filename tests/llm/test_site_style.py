@@ -56,6 +56,8 @@ def test_markup_decides_where_the_tree_cannot(cluttered):
         <article>First!</article></article><div>Unnamed teaser.</div></main>
         <aside>{prose(3, 90)}</aside></div></form><section id="comments"><p>Nice.</section>"""
     plain = f'<div><a href="/a">One</a> <a href="/b">Two</a></div><div><p>{long_story}</p></div>'
+    unnamed = f"""<div class="x">Buy now.</div><div class="y"><h1>Title</h1>{story}</div>
+        <div class="y">Second part.</div><div class="z">Imprint.</div>"""
     near_copy = "<article><h1>Same</h1><blockquote>Same too.</blockquote><p>{}</p></article>"
     pages = [
         (1, "http://lone.net/", lone),
@@ -64,6 +66,7 @@ def test_markup_decides_where_the_tree_cannot(cluttered):
         *((4, "http://near.net/", near_copy.format(letter)) for letter in "abcd"),
         (5, "http://empty.net/", "<nav>Menu</nav><article></article><footer>End</footer>"),
         (6, None, None),
+        (7, "http://unnamed.net/", unnamed),
         (None, "", ""),
     ]
     texts = [
@@ -74,6 +77,7 @@ def test_markup_decides_where_the_tree_cannot(cluttered):
         *((4, f"Same\n\nSame too.\n\n{letter}") for letter in "abcd"),
         (5, ""),
         (6, ""),
+        (7, f"Title\n\n{story}\n\nSecond part."),
     ]
     extracted = rows(extract_main_text(cluttered(PAGES, pages)), "page_id", "text", "n_chars")
     assert extracted == [(page_id, text, len(text)) for page_id, text in texts]
