@@ -3,17 +3,13 @@
 An acquire is granted if the resource has no lease or its lease ended before the current second;
 even the holder is refused otherwise. A release is granted only to the holder, expired or not.
 
-Ordinary resources are replayed by tasks that stream through sorted partitions. A hot resource is
-not replayed at all: what follows a granted acquire does not depend on what came before it, so each
+The requests of an ordinary resource are gathered and folded in order, in the JVM. Those of a hot
+resource are not: what follows a granted acquire does not depend on what came before it, so each
 acquire knows which one would be granted next, and the granted ones form a path from the first.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablework.operators.chains import path_from_first
 from tablework.operators.ordering import along, last_per_key
@@ -24,8 +20,8 @@ RESOURCE = ["resource_name"]
 LEASE_SCHEMA = "resource_name string, holder string, lease_end timestamp"
 
 _ORDER = ["requested_at", "request_id"]
-# The path takes many shuffles, so it pays only well above the usual threshold for a hot key.
-TOLERANCE = 20
+# The path takes many shuffles, so it pays only above the usual threshold for a hot key.
+TOLERANCE = 2
 _IS_VALID = "tx_id IS NOT NULL AND (op = 'release' OR op = 'acquire' AND timeout_s IS NOT NULL)"
 
 
@@ -49,7 +45,7 @@ def decide(requests: DataFrame, leases: DataFrame | None = None) -> DataFrame:
         log = log.unionByName(standing, allowMissingColumns=True)
 
     ordinary, hot = split_hot(log, RESOURCE, TOLERANCE)
-    found = _found_by_replay(ordinary)
+    found = _found_by_fold(ordinary)
     if hot is not None:
         found = found.unionByName(_found_by_path(hot))
 
@@ -97,36 +93,37 @@ def contention_report(requests: DataFrame) -> DataFrame:
     return decide(requests).groupBy(*RESOURCE).agg(*map(F.expr, figures))
 
 
-def _found_by_replay(log: DataFrame) -> DataFrame:
+def _found_by_fold(log: DataFrame) -> DataFrame:
     """Add the lease that each request finds, as ``found_holder`` and ``found_end``."""
-    in_order = log.repartition(*RESOURCE).sortWithinPartitions(*RESOURCE, *_ORDER)
-    schema = StructType([*log.schema]).add("found_holder", "string").add("found_end", "long")
-    return in_order.mapInArrow(_replay, schema)
-
-
-def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current = holder = end = None
-    for batch in batches:
-        holders, ends = [], []
-        texts = batch.select([*RESOURCE, "action", "tx_id"]).columns
-        seconds = [batch[name].fill_null(0) for name in ("now", "ends")]
-        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in texts + seconds)
-        for resource, action, tx_id, now, wanted_end in zip(*columns, strict=True):
-            if resource != current:
-                current, holder, end = resource, None, None
-            holders.append(holder)
-            ends.append(end)
-            if action == "acquire" and (end is None or end < now):
-                holder, end = tx_id, wanted_end
-            elif action == "release" and tx_id == holder:
-                holder = end = None
-        batch = batch.append_column("found_holder", pa.array(holders, pa.string()))
-        yield batch.append_column("found_end", pa.array(ends, pa.int64()))
+    carried = [name for name in log.columns if name not in (*RESOURCE, *_ORDER)]
+    in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, *carried))).alias("requests")
+    # The fold notes just one letter per request, since it copies what it has noted at every step.
+    grants = """aggregate(
+        requests,
+        named_struct('holder', string(NULL), 'ends', bigint(NULL), 'grants', ''),
+        (lease, one) -> CASE
+            WHEN one.action = 'acquire' AND (lease.ends IS NULL OR lease.ends < one.now)
+                THEN (one.tx_id AS holder, one.ends, lease.grants || 'y' AS grants)
+            WHEN one.action = 'release' AND one.tx_id = lease.holder
+                THEN (NULL AS holder, NULL AS ends, lease.grants || 'y' AS grants)
+            ELSE (lease.holder, lease.ends, lease.grants || 'n' AS grants) END).grants"""
+    zipped = f"arrays_zip(requests, split({grants}, ''))"
+    resources = log.repartition(*RESOURCE).groupBy(*RESOURCE).agg(in_order)
+    decided = resources.selectExpr(*RESOURCE, f"inline({zipped}) AS (request, granted)")
+
+    def found(column: str) -> str:
+        left = f"IF(granted = 'y', array(IF(action = 'acquire', {column}, NULL)), NULL)"
+        window = f"PARTITION BY {', '.join(RESOURCE)} ORDER BY {', '.join(_ORDER)}"
+        return f"(lag({left}) IGNORE NULLS OVER ({window}))[0]"
+
+    return decided.select(*RESOURCE, "request.*", "granted").selectExpr(
+        *log.columns, f"{found('tx_id')} AS found_holder", f"{found('ends')} AS found_end"
+    )
 
 
 @staged_result
 def _found_by_path(log: DataFrame) -> DataFrame:
-    """The same columns as :func:`_found_by_replay`, with no task seeing a whole resource."""
+    """The same columns as :func:`_found_by_fold`, with no task seeing a whole resource."""
     counts = {"place": F.lit(1), "node": F.expr("int(action <=> 'acquire')")}
     numbered = stage(along(log, RESOURCE, _ORDER, sums=counts))
 
