@@ -53,9 +53,13 @@ def group_near_copies(
     equal results. A component of only null ids is named null. Other columns are ignored.
     """
     members = _members(docs, shingle_words, radius).select("doc_id", "fingerprint", "component")
-    names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup_join(members, names, ["component"], "inner").selectExpr(
-        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    groups = members.groupBy("component").agg(F.expr("min(doc_id) name"), F.expr("count(*) size"))
+    # Most documents are alone and name themselves. Staged, the rest can be broadcast or split.
+    names = stage(groups.where("size > 1").drop("size"))
+    return lookup_join(members, names, ["component"]).selectExpr(
+        "doc_id",
+        "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
+        "coalesce(name, doc_id) AS component_id",
     )
 
 
