@@ -150,8 +150,10 @@ class _Reader(HTMLParser):
 
     def _enter_block(self, tag: str, attributes: dict) -> None:
         outer = self._open[-1]
-        names = f"{attributes.get('id') or ''} {attributes.get('class') or ''}"
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
+        id_words, words = (_name_words(attributes.get(name)) for name in ("id", "class"))
+        # Inside an article, a longer id is the anchor of a section and is made from its heading.
+        if len(id_words) == 1 or not outer.in_article:
+            words += id_words
         role = attributes.get("role")
         kind = role if role in ("article", "main") else tag
         is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
@@ -198,6 +200,10 @@ class _Reader(HTMLParser):
         return tag
 
 
+def _name_words(name: str | None) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)] if name else []
+
+
 def _is_hidden(attributes: dict) -> bool:
     style = attributes.get("style") or ""
     return "hidden" in attributes or "display:none" in style.replace(" ", "")
@@ -216,7 +222,7 @@ def _mark(nodes: list[Node]) -> None:
         node.is_furniture |= nodes[node.parent].is_furniture
         if node.has_title and 2 * size > prose[0] and not node.is_furniture:
             innermost_wrapper = node
-        else:
+        elif not (node.has_title and node.tag in ("article", "main")):
             node.is_furniture |= node.seems_furniture
 
     declared = [

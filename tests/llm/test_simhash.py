@@ -104,3 +104,9 @@ def test_one_row_of_each_group_stays(cluttered, hot):
 
 def test_no_documents(frame):
     assert rows(group_near_copies(frame(DOCS, []))) == []
+
+
+def test_null_and_repeated_ids_in_groups(cluttered):
+    docs = [(None, "a"), (None, "b"), (2, "b"), *[(3, "c")] * 2, (3, "b")]
+    groups = rows(group_near_copies(cluttered(DOCS, docs)), "doc_id", "component_id")
+    assert groups == [(None, None), (None, 2), (2, 2), (3, 2), (3, 3), (3, 3)]

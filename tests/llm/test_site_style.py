@@ -58,6 +58,8 @@ def test_markup_decides_where_the_tree_cannot(cluttered):
     plain = f'<div><a href="/a">One</a> <a href="/b">Two</a></div><div><p>{long_story}</p></div>'
     unnamed = f"""<div class="x">Buy now.</div><div class="y"><h1>Title</h1>{story}</div>
         <div class="y">Second part.</div><div class="z">Imprint.</div>"""
+    misleading = f"""<article class="post tag-social"><h1>Title</h1>
+        <section id="related-work">Kept.</section></article><div id="comments">{story}</div>"""
     near_copy = "<article><h1>Same</h1><blockquote>Same too.</blockquote><p>{}</p></article>"
     pages = [
         (1, "http://lone.net/", lone),
@@ -67,6 +69,7 @@ def test_markup_decides_where_the_tree_cannot(cluttered):
         (5, "http://empty.net/", "<nav>Menu</nav><article></article><footer>End</footer>"),
         (6, None, None),
         (7, "http://unnamed.net/", unnamed),
+        (8, "http://misleading.net/", misleading),
         (None, "", ""),
     ]
     texts = [
@@ -78,6 +81,7 @@ def test_markup_decides_where_the_tree_cannot(cluttered):
         (5, ""),
         (6, ""),
         (7, f"Title\n\n{story}\n\nSecond part."),
+        (8, "Title\n\nKept."),
     ]
     extracted = rows(extract_main_text(cluttered(PAGES, pages)), "page_id", "text", "n_chars")
     assert extracted == [(page_id, text, len(text)) for page_id, text in texts]
