@@ -27,8 +27,10 @@ def text(value: Column, tag: str = "S") -> Column:
     """The string under ``tag``, with JSON escapes undone."""
     # Nearly all values are compact and free of escapes, and those need no JSON parser.
     compact = rf'\A\{{"{tag}":"({_PLAIN}*+)"\}}\z'
+    name = f'{_SPACE}"{tag}"{_SPACE}:'
+    last = F.regexp_replace(value, rf"\A{_SPACE}\{{(?:{name}{_STRING},(?={name}))++", "{")
     return F.when(value.rlike(compact), F.regexp_extract(value, compact, 1)).when(
-        value.rlike(_ONE_STRING_MEMBER), F.get_json_object(value, f"$.{tag}")
+        last.rlike(_ONE_STRING_MEMBER), F.get_json_object(last, f"$.{tag}")
     )
 
 

@@ -7,19 +7,19 @@ replayed, until every slice starts from exactly what the one before it left. Put
 counter steps settle in two or three passes; every pass settles at least one more slice.
 """
 
-import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.functions.tagged import WHOLE_NUMBER
+from tablework.functions import tagged, tagged_tree
 from tablework.jobs.items import model
-from tablework.jobs.items.model import COUNTER, INDEX_KEYS, KEY, REQUEST_ORDER
+from tablework.jobs.items.model import COUNTER, KEY, REQUEST_ORDER
 from tablework.jobs.items.writes import WritePlan, keyed_requests
 from tablework.operators.ordering import SLICE, last_per_key, sliced
 from tablework.operators.skew import split_hot
@@ -62,27 +62,40 @@ def plan_replay(items: DataFrame, requests: DataFrame) -> WritePlan:
     return WritePlan(verdicts, finals.where("attrs IS NOT NULL").unionByName(deleted))
 
 
-def apply_request(item: Item, op: str, attrs: dict[str, str]) -> tuple[Item, str | None]:
+class _Read(NamedTuple):
+    """Attributes with what the JVM has read in them, so that no request is parsed in Python."""
+
+    attrs: Item = None
+    counter: int | None = None
+    mistyped: Sequence[str] = ()
+
+
+def _apply(item: _Read, op: str, sent: _Read) -> tuple[_Read, str | None]:
     """The item after one request, and the reason if the request is rejected."""
     if op == "delete":
-        if item is None:
-            return None, model.ITEM_ABSENT
-        return (None, None) if attrs.items() <= item.items() else (item, model.CONDITION_FAILED)
-    if op == "put_if_absent" and item is not None:
+        if item.attrs is None:
+            return item, model.ITEM_ABSENT
+        holds = sent.attrs.items() <= item.attrs.items()
+        return (_Read(), None) if holds else (item, model.CONDITION_FAILED)
+    if op == "put_if_absent" and item.attrs is not None:
         return item, model.ITEM_EXISTS
     if op in ("add", "increment"):
-        step, counter = _whole_number(attrs.get(COUNTER)), _counter(item)
-        if step is None:
+        has_counter = COUNTER in (item.attrs or {})
+        if sent.counter is None:
             return item, model.STEP_NOT_WHOLE
-        if counter is None:
+        if has_counter and item.counter is None:
             return item, model.COUNTER_NOT_WHOLE
-        if op == "increment" and COUNTER not in (item or {}):
+        if op == "increment" and not has_counter:
             return item, model.COUNTER_ABSENT
-        attrs = _counter_at(counter + step)
-    written = attrs if op == "put" or item is None else item | attrs
-    if any(name in written and _text(written[name], "S") is None for name in INDEX_KEYS):
-        return item, model.MISTYPED_INDEX_KEY
-    return written, None
+        total = (item.counter or 0) + sent.counter
+        sent = _Read(_counter_at(total), total if abs(total) < 10**18 else None)
+    if op != "put" and item.attrs is not None:
+        sent = _Read(
+            item.attrs | sent.attrs,
+            (sent if COUNTER in sent.attrs else item).counter,
+            [*sent.mistyped, *(name for name in item.mistyped if name not in sent.attrs)],
+        )
+    return (item, model.MISTYPED_INDEX_KEY) if sent.mistyped else (sent, None)
 
 
 @staged_result
@@ -111,7 +124,9 @@ def _replay(log: DataFrame, starts: DataFrame) -> DataFrame:
     rows = log.unionByName(starts, allowMissingColumns=True).repartitionById(tasks, task)
     # A start has no request time, so it sorts before the requests of its slice.
     in_order = rows.sortWithinPartitions(*_SLICE_KEY, *REQUEST_ORDER).drop("requested_at")
-    return _map_rows(in_order, _replay_slices, _REPLAYED)
+    counter = tagged.whole_number(model.attribute(COUNTER))
+    read = in_order.withColumns({"counter": counter, "mistyped": model.mistyped_index_keys()})
+    return _map_rows(read, _replay_slices, _REPLAYED)
 
 
 def _map_rows(
@@ -130,21 +145,22 @@ def _map_rows(
 def _replay_slices(rows: Iterator[dict]) -> Iterator[dict]:
     for values, slice_rows in groupby(rows, itemgetter(*_SLICE_KEY)):
         place = dict(zip(_SLICE_KEY, values, strict=True))
-        item = started_as = None
+        item = started_as = _Read()
         applied, assigned = set(), set()
         for row in slice_rows:
+            sent = _Read(row["attrs"], row["counter"], row["mistyped"])
             if row["op"] is None:
-                item = started_as = row["attrs"]
+                item = started_as = sent
                 continue
-            item, reason = apply_request(item, row["op"], row["attrs"])
+            item, reason = _apply(item, row["op"], sent)
             if reason:
                 yield place | {"request_id": row["request_id"], "refusal": reason}
             else:
                 applied.add(row["op"])
                 assigned.update(row["attrs"] if row["op"] == "update" else ())
         yield place | {
-            "attrs": item,
-            "started_as": started_as,
+            "attrs": item.attrs,
+            "started_as": started_as.attrs,
             "restarted": not applied.isdisjoint({"put", "delete"}),
             "assigned": sorted(assigned),
             "stepped": not applied.isdisjoint({"add", "increment"}),
@@ -170,26 +186,16 @@ def _likely_end(effect: dict, start: Item) -> Item:
         return end
     written = {name: end[name] for name in effect["assigned"]}
     if effect["stepped"] and COUNTER not in written:
-        moved = (_counter(end) or 0) - (_counter(effect["started_as"]) or 0)
-        written |= _counter_at((_counter(start) or 0) + moved)
+        moved = _counter(end) - _counter(effect["started_as"])
+        written |= _counter_at(_counter(start) + moved)
     return (start or {}) | written if written else start
 
 
-def _text(value: str | None, tag: str) -> str | None:
-    try:
-        ((found, content),) = json.loads(value).items()
-    except (TypeError, ValueError, AttributeError):
-        return None
-    return content if found == tag and isinstance(content, str) else None
-
-
-def _whole_number(value: str | None) -> int | None:
-    digits = _text(value, "N")
-    return int(digits) if digits and re.fullmatch(WHOLE_NUMBER, digits) else None
-
-
-def _counter(item: Item) -> int | None:
-    return _whole_number(item[COUNTER]) if item and COUNTER in item else 0
+def _counter(item: Item) -> int:
+    match tagged_tree.load((item or {}).get(COUNTER)):
+        case {"N": str(digits)} if re.fullmatch(tagged.WHOLE_NUMBER, digits):
+            return int(digits)
+    return 0
 
 
 def _counter_at(value: int) -> dict[str, str]:
