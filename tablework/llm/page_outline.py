@@ -35,11 +35,11 @@ _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "share sidebar social sponsor sponsored subscribe widget".split()
 )
 # The open elements that a start tag closes, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -51,6 +51,8 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _CUT_MARKUP = re.compile(r"<[A-Za-z/!?]")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+_HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -77,7 +79,8 @@ def outline(html: str, site: str) -> tuple[list[Node], list[tuple[int, str]]]:
     Character references are decoded and white space is collapsed. Markup may be broken or cut off.
     """
     reader = _Reader(hash_of(site))
-    reader.feed(html)
+    # Python refuses to read thousands of digits, and eight are already beyond every code point.
+    reader.feed(_LONG_REFERENCE.sub(lambda long: f"&#0{long[1].lstrip('0')[:8]}", html))
     if not _CUT_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
@@ -114,12 +117,12 @@ class _Reader(HTMLParser):
             while self._open[-1].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._close_innermost()
         attributes = dict(attrs)
-        if tag == "a":
-            self._in_link = "href" in attributes
-        elif tag == "br":
+        if tag == "br":
             self.handle_data(" ")
-        elif tag in _UNSEEN or tag not in _VOID and _is_hidden(attributes):
+        elif tag in _UNSEEN or attributes and _is_left_out(tag, attributes):
             self._push(self._open[-1]._replace(tag=tag, is_unseen=True))
+        elif tag == "a":
+            self._in_link = "href" in attributes
         elif is_block:
             self._enter_block(tag, attributes)
         elif self._open_tags[tag]:
@@ -128,12 +131,20 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif self._open_tags[tag]:
+        if self._open_tags[tag]:
             if tag in _CONTAINERS or tag in _RUNNING_TEXT:
                 self.end_block()
                 self._in_link = False
             while self._close_innermost() != tag:
                 pass
+        elif tag == "br":
+            self.handle_data(" ")
+        elif tag == "p" and not self._open[-1].is_unseen:
+            self.end_block()
+
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![`` up to the next ``>``, as browsers do; the parent raises on most of them."""
+        return self.parse_bogus_comment(start, report)
 
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
@@ -204,9 +215,16 @@ def _name_words(name: str | None) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(name)] if name else []
 
 
-def _is_hidden(attributes: dict) -> bool:
-    style = attributes.get("style") or ""
-    return "hidden" in attributes or "display:none" in style.replace(" ", "")
+def _is_left_out(tag: str, attributes: dict) -> bool:
+    """Whether an element is hidden, or is an advert within a line and so gets no node to prune.
+
+    A page that hides its whole body shows it again once its scripts have loaded.
+    """
+    if tag in _VOID or tag in ("body", "html"):
+        return False
+    if tag in ("a", "ins", "span") and _ADVERT_WORDS & set(_name_words(attributes.get("class"))):
+        return True
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
 def _mark(nodes: list[Node]) -> None:

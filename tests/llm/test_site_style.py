@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -32,6 +33,31 @@ def test_blocks(markup, blocks):
     assert [text for _, text in outline(markup, "site")[1]] == blocks
 
 
+# The corrupted markup is made up for the test.
+@pytest.mark.parametrize(
+    "markup, blocks",
+    [
+        ("a<![x y]>b<![>c<![if IE]>d<![endif]><![CDATA[e]]>", ["abcd"]),
+        (f"<p id='&#{'9' * 5000}'>&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
+        ("<div>a</p>b</br>c</div>", ["a", "b c"]),
+        ("a<a hidden>b</a><i style='DISPLAY : none'>c</i>d<b style=visibility:hidden>e", ["ad"]),
+        ("<body style='display:none'><p>a <span class='inline-ad'>Buy!</span>b", ["a b"]),
+    ],
+    ids=["marked sections", "endless references", "stray ends", "hidden inline", "inline advert"],
+)
+def test_blocks_of_odd_markup(markup, blocks):
+    assert [text for _, text in outline(markup, "site")[1]] == blocks
+
+
+def test_no_jumble_of_markup_stops_the_reader():
+    draw = random.Random(6)
+    pieces = [*"<>/=&;'\" é9\0", *"</ <! <![ ]]> <!-- --> <? &# &#x d800 CDATA[ p a hidden".split()]
+    pieces += [f"<{end}{tag}>" for tag in "a article h1 p svg td".split() for end in ("", "/")]
+    for _ in range(20_000):
+        nodes, blocks = outline("".join(draw.choices(pieces, k=draw.randint(1, 15))), "site")
+        assert all(number < len(nodes) and text == text.strip() != "" for number, text in blocks)
+
+
 def test_the_tree_alone_removes_a_template_that_no_markup_gives_away(frame, either_path):
     articles = [[prose(at, 5), "A line in most articles.", prose(at + 20, 40)] for at in range(11)]
     articles.append(["Brief."])
