@@ -1,5 +1,7 @@
 """The graph of links between hosts, and personalised PageRank on it."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,8 @@ def personalised_pagerank(
     ``edges`` are distinct (graph, source, target) rows and ``seeds`` distinct (graph, node) rows.
     Every seed receives one unit, and a node passes ``damping`` of whatever it receives on to its
     targets in equal shares. A score is all that a node receives; divided by their sum, a graph's
-    scores are its personalised PageRank. The walk ends once less than ``tolerance`` of a unit per
-    seed is still under way in every graph.
+    scores are its personalised PageRank. The walk ends once at most ``tolerance`` of each seed's
+    unit is still under way, so how far one seed reaches does not depend on the others.
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
@@ -56,13 +58,9 @@ def personalised_pagerank(
     edges = edges.select(*origin, F.pmod(F.xxhash64("target"), blocks).alias("block"), "target")
     edges = edges.repartition(*origin, "block").sortWithinPartitions(*origin, "block").persist()
 
-    def under_way(step: DataFrame) -> dict:
-        return dict(step.groupBy("graph").sum("score").collect())
-
     try:
         received = step = stage(seeds.selectExpr(*origin, "1D AS score"))
-        units = left = under_way(step)
-        while any(left[graph] >= tolerance * units[graph] for graph in left):
+        for _ in range(math.ceil(math.log(tolerance, damping))):
             shares = step.join(degrees, origin).select(
                 *origin,
                 F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
@@ -70,7 +68,9 @@ def personalised_pagerank(
             )
             arrivals = shares.join(edges, [*origin, "block"]).groupBy("graph", "target")
             step = stage(arrivals.sum("score").toDF(*step.columns))
-            received, left = received.union(step), under_way(step)
+            if step.isEmpty():
+                break
+            received = received.union(step)
     finally:
         edges.unpersist()
     return received.groupBy(*origin).agg(F.sum("score").alias("score"))

@@ -58,6 +58,15 @@ def test_trust_flows_forward_and_distrust_backward(frame):
     assert found["casino.com"] == [BLOCK, 1]
 
 
+def test_unrelated_seeds_do_not_shorten_the_reach_of_distrust(frame):
+    chain = [page(1, "a.net", "casino.com"), page(2, "b.net", "a.net"), page(3, "c.net", "b.net")]
+    unlinked = [page(number, f"spam.site{number}.net") for number in range(4, 1000)]
+    judged = filter_urls(frame(PAGES, chain + unlinked)).where("page_id < 4")
+    assert rows(judged, "page_id", "verdict", "distrust") == [
+        (hops, BLOCK, pytest.approx(0.85**hops)) for hops in (1, 2, 3)
+    ]
+
+
 def test_pagerank_equals_the_solved_equations_with_a_split_hub(frame, hot):
     draw, size, damping = random.Random(2), 30, 0.3
     edges = {(0, node) for node in range(1, size)}
