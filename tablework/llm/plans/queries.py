@@ -85,7 +85,7 @@ def stored_tokens(spark: SparkSession, corpus: str) -> DataFrame:
     """Write all documents to a token store, and read each back through the store's index."""
     docs, folder = _documents(spark, corpus), work_folder(spark, "tokens")
     store = write_token_store(docs, folder, tokenizer_file(TOKENIZER), STORED_END_ID)
-    return store.fetch(store.catalog()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return store.read_all().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def _documents(spark: SparkSession, corpus: str) -> DataFrame:

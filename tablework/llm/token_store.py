@@ -33,7 +33,7 @@ from tablework.llm import perfect_hash
 from tablework.llm.batches import SLICE_BYTES, raw_bytes, slices
 from tablework.llm.perfect_hash import PILOT_TYPE
 from tablework.llm.tokenizing import ID_TYPE, Encode, largest_id, shared_encoder
-from tablework.session import task_count
+from tablework.session import small_table, task_count
 from tablework.sources.storage import StoragePath, open_in_task
 
 TOKENS_PER_SHARD = 2**28
@@ -43,6 +43,7 @@ _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"),
 _SPARK_HASH_SEED = 42
 _CATALOG = "doc_id bigint, shard string, offset bigint, n_tokens bigint"
 _ADDRESS = "doc_id bigint, shard bigint, offset bigint, n_tokens bigint"
+_SHARD_NUMBER = "number bigint, shard string"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
@@ -129,16 +130,40 @@ class TokenStore:
         Returns doc_id, the ``start`` and ``n_tokens`` of its ids among those of the whole store,
         and the ``ids`` as little-endian 32-bit bytes.
         """
-        indexes, shards = self.manifest["indexes"], self.manifest["shards"]
+        return self._read_at(self._addresses(wanted))
+
+    def read_all(self) -> DataFrame:
+        """Every stored row, as :meth:`fetch` returns it.
+
+        The index has no address for a null id or for the later rows of a repeated one. Only those
+        are taken from the catalog.
+        """
+        catalog = self.catalog()
+        firsts = _first_addresses(catalog).select("shard", "offset")
+        unindexed = catalog.join(firsts, ["shard", "offset"], "left_anti")
+        numbers = small_table(self.spark, enumerate(self.manifest["shards"]), _SHARD_NUMBER)
+        others = unindexed.join(numbers, "shard").select("doc_id", "number", "offset", "n_tokens")
+        return self._read_at(self._addresses(catalog).union(others))
+
+    def _addresses(self, wanted: DataFrame) -> DataFrame:
+        indexes = self.manifest["indexes"]
         keys = wanted.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
         keys = _by_file(keys.select("doc_id", *_index_key(len(indexes))), "part", len(indexes))
-        addresses = keys.sortWithinPartitions("part").mapInArrow(
-            partial(_look_up, self._uri, indexes), _ADDRESS
-        )
+        look_up = partial(_look_up, self._uri, indexes)
+        return keys.sortWithinPartitions("part").mapInArrow(look_up, _ADDRESS)
+
+    def _read_at(self, addresses: DataFrame) -> DataFrame:
+        shards = self.manifest["shards"]
         in_order = _by_file(addresses, "shard", len(shards)).sortWithinPartitions("shard", "offset")
         return in_order.mapInArrow(partial(_read_documents, self._uri, self.manifest), _DOCUMENT)
 
 
+def _first_addresses(catalog: DataFrame) -> DataFrame:
+    address = F.min(F.struct("shard", "offset", "n_tokens")).alias("address")
+    firsts = catalog.dropna(subset="doc_id").groupBy("doc_id").agg(address)
+    return firsts.select("doc_id", "address.*")
+
+
 def _index_key(parts: int) -> tuple[Column, Column]:
     fingerprint = F.xxhash64("doc_id")
     part = F.shiftrightunsigned(fingerprint, 1) % parts
@@ -188,10 +213,9 @@ def _write_indexes(
     def write(part: pa.Table) -> pa.Table:
         return _write_index(uri, shard_numbers, part)
 
-    address = F.min(F.struct("shard", "offset", "n_tokens")).alias("address")
-    firsts = catalog.dropna(subset="doc_id").groupBy("doc_id").agg(address)
     parts = catalog.count() // keys_per_index + 1
-    entries = _by_file(firsts.select(*_index_key(parts), "address.*"), "part", parts)
+    firsts = _first_addresses(catalog).select(*_index_key(parts), "shard", "offset", "n_tokens")
+    entries = _by_file(firsts, "part", parts)
     written = entries.groupBy("part").applyInArrow(write, "part bigint, name string, keys bigint")
     found = {part: (name, keys) for part, name, keys in written.collect()}
     return [found.get(part, (None, 0)) for part in range(parts)]
@@ -241,7 +265,7 @@ def _read_documents(
 ) -> Iterator[pa.RecordBatch]:
     files, base = open_in_task(uri)
     for batch in batches:
-        doc_ids, shards, offsets, lengths = (column.to_numpy() for column in batch.columns)
+        shards, offsets, lengths = (column.to_numpy() for column in batch.columns[1:])
         portions = list(zip(shards, np.cumsum(lengths) // SLICE_BYTES, strict=True))
         for (number, _), group in groupby(range(len(batch)), portions.__getitem__):
             rows = list(group)
@@ -249,7 +273,7 @@ def _read_documents(
                 ids = [_read(shard, manifest["id_type"], offsets[i], lengths[i]) for i in rows]
             yield pa.record_batch(
                 {
-                    "doc_id": doc_ids[rows],
+                    "doc_id": batch["doc_id"].take(rows),
                     "start": manifest["shard_starts"][number] + offsets[rows],
                     "n_tokens": lengths[rows],
                     "ids": [one.astype(ID_TYPE).tobytes() for one in ids],

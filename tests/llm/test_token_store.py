@@ -52,6 +52,10 @@ def test_odd_rows_and_wide_token_ids_are_stored(cluttered, tmp_path, tokenizer_p
     assert stored_ids(store) == [one for text in "abbc" for one in (*plain_ids(text), 70_000)]
     assert rows(store.catalog(), "doc_id") == [(None,), (1,), (2,), (2,)]
     assert rows(store.fetch(store.catalog()), "doc_id", "start") == [(1, 0), (2, 2)]
+    assert rows(store.read_all(), "start", "doc_id", "ids") == [
+        (2 * place, doc_id, np.array([*plain_ids(text), 70_000], "<u4").tobytes())
+        for place, (doc_id, text) in enumerate(reversed(docs))
+    ]
     with pytest.raises(FileExistsError):
         write_token_store(cluttered(DOCS, docs), str(tmp_path), tokenizer_path, 0)
 
@@ -73,4 +77,5 @@ def test_a_task_that_dies_after_writing_does_no_harm(frame, tmp_path, tokenizer_
 def test_no_documents(frame, tmp_path, tokenizer_path):
     store = write_token_store(frame(DOCS, []), str(tmp_path), tokenizer_path, 0)
     assert store.get(1) is None
+    assert rows(store.read_all()) == []
     assert rows(store.fetch(frame("doc_id int", [(1,)]))) == []
