@@ -50,10 +50,15 @@ def judge_quality(
 
 
 def remove_lines(
-    spark: SparkSession, docs: str, site: str = "source", min_sites: int = line_dedup.MIN_SITES
+    spark: SparkSession,
+    docs: str,
+    site: str = "source",
+    min_sites: int = line_dedup.MIN_SITES,
+    spare_reprints: bool = False,
 ) -> DataFrame:
     """Remove the lines that occur on many sites."""
-    return line_dedup.remove_cross_site_lines(spark.read.parquet(docs), site, min_sites)
+    rows = spark.read.parquet(docs)
+    return line_dedup.remove_cross_site_lines(rows, site, min_sites, spare_reprints=spare_reprints)
 
 
 def remove_passages(

@@ -27,12 +27,17 @@ def remove_cross_site_lines(
     site: Column | str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    spare_reprints: bool = False,
 ) -> DataFrame:
     """Add each document's ``kept_text``, its ``n_lines`` and its ``n_removed_lines``.
 
     A line ends at a line feed. It is removed everywhere if it occurs on at least ``min_sites``
     sites. Lines are compared by a 64-bit hash of their text without surrounding white space.
 
+    An article that so many sites reprint consists only of such lines, and no copy of it is left.
+    With ``spare_reprints`` a document that would lose every line loses none, which leaves it to
+    the removal of near copies to keep one.
+
     Blank lines stay. A null site adds to no line's spread, and repeated rows add nothing either. A
     null text has no lines and stays null; an empty one is one blank line. See
     :mod:`tablework.llm.documents` for odd ids and other columns.
@@ -49,10 +54,16 @@ def remove_cross_site_lines(
             F.coalesce(F.array_size(removed), F.lit(0)).cast("bigint").alias("n_removed_lines"),
         )
 
+    def cleaned(spread: Column, lines: Column) -> Column:
+        if spare_reprints:
+            worded = F.filter(lines, lambda line: _trimmed(line) != "")
+            spread = F.when(F.array_size(spread) < F.array_size(worded), spread)
+        return let(spread, lambda removed: without(removed, lines))
+
     return with_findings(
         docs,
         _boilerplate_by_document(docs, site, min_sites, sketch_bits),
-        lambda found: let(F.split("text", "\n"), lambda lines: without(found["numbers"], lines)),
+        lambda found: let(F.split("text", "\n"), lambda lines: cleaned(found["numbers"], lines)),
     )
 
 
@@ -84,9 +95,13 @@ def _boilerplate_by_document(
     lines = docs.select(*key_columns(), site_hash, "text").select(
         *KEY, "site", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
-    trimmed = F.btrim("line", F.lit(WHITE_SPACE))
+    trimmed = _trimmed(F.col("line"))
     occurrences = stage(lines.where(trimmed != "").withColumn("line", F.xxhash64(trimmed)))
 
     boilerplate = stage(spread_lines(occurrences.select("line", "site"), min_sites, sketch_bits))
     removed = lookup_join(occurrences.drop("site"), boilerplate, ["line"], "left_semi")
     return removed.groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE_SPACE))

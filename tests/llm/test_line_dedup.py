@@ -41,6 +41,17 @@ def test_lines_go_by_their_number_of_sites_and_not_of_occurrences(cluttered, eit
     )
 
 
+def test_reprints_can_be_spared_while_their_lines_go_elsewhere(frame):
+    docs = [(1, "one\n \ntwo", "a"), (2, "one\ntwo", "b"), (3, "own\ntwo", "c"), (4, None, "c")]
+    cleaned = remove_cross_site_lines(frame(SOURCED, docs), min_sites=2, spare_reprints=True)
+    assert rows(cleaned, *RESULT) == [
+        (1, "one\n \ntwo", 3, 0),
+        (2, "one\ntwo", 2, 0),
+        (3, "own", 2, 1),
+        (4, None, 0, 0),
+    ]
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     spreads = [5, *range(990, 1011), 5000]
     occurrences = spark.range(5000).selectExpr(
