@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tablework.llm import packing
 from tablework.llm.corpus import DOCUMENT_COLUMNS, SEQUENCE_END_ID, TOKENIZER, read_corpus_table
 from tablework.llm.decontamination import find_leaks
-from tablework.llm.documents import WORD
 from tablework.llm.line_dedup import remove_cross_site_lines
 from tablework.llm.quality_rules import apply_quality_rules
 from tablework.llm.simhash import drop_near_copies
@@ -26,13 +25,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that consisted only of them.
+    """Remove the lines that many sources share. Null and empty texts lose nothing and stay.
 
-    Null and empty texts lose nothing and stay.
+    A text that many sources reprint whole goes on whole, so that the next stage keeps one copy.
     """
-    cleaned = remove_cross_site_lines(docs, site="source")
-    is_untouched = F.col("n_removed_lines") == 0
-    return _with_kept_text(cleaned.where(is_untouched | F.col("kept_text").rlike(WORD)))
+    return _with_kept_text(remove_cross_site_lines(docs, site="source", spare_reprints=True))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
