@@ -27,6 +27,8 @@ def test_each_stage_removes_its_own_kind_and_clean_text_arrives(spark, frame, co
         23: f"{prose(23, 80)} {QUESTION}",
         24: None,
     }
+    clean[30] = prose(30, 80)
+    texts |= dict.fromkeys(range(30, 45), clean[30])
     docs = [(number, text, "en", f"site {number}", 0) for number, text in texts.items()]
     frame(DOCUMENTS, docs).write.parquet(f"{corpus}/documents.parquet")
 
