@@ -9,10 +9,13 @@ match is confirmed on the words themselves and mapped back to its place in the o
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,25 +85,53 @@ def _blocks(benchmark: DataFrame, text_columns: Sequence[str], limit: int) -> It
     yield block
 
 
-def _index(items: list, window: int) -> tuple[ahocorasick.Automaton, dict[bytes, set]]:
-    """The automaton, which reports a match's length, and the item ids of each window's words."""
+class _Index(NamedTuple):
+    """The automaton, which reports a match's length, and each window's outline and item ids."""
+
+    automaton: ahocorasick.Automaton
+    outlines: np.ndarray
+    items_of: dict[bytes, set]
+
+
+def _index(items: list, window: int) -> _Index:
     words = Words.of(pa.array([text for _, text in items], pa.large_string()), _NORMALISED)
     starts, ends = words.shingles(window)
-    automaton, letters, items_of = ahocorasick.Automaton(), _letters(words), defaultdict(set)
+    hashes = words.hashes()
+    automaton, letters, items_of = ahocorasick.Automaton(), _letters(hashes), defaultdict(set)
     for start, end, run in zip(starts, ends, words.runs(starts, ends), strict=True):
         automaton.add_word(letters[start:end], int(end - start))
         items_of[run].add(items[words.owners[start]][0])
     automaton.make_automaton()
-    return automaton, dict(items_of)
+    return _Index(automaton, _outlines(hashes, starts, ends), dict(items_of))
+
+
+def _letters(hashes: np.ndarray) -> str:
+    return (hashes % _LETTERS + 1).astype(np.uint8).tobytes().decode("ascii")
 
 
-def _letters(words: Words) -> str:
-    return (words.hashes() % _LETTERS + 1).astype(np.uint8).tobytes().decode("ascii")
+def _outlines(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the first and the last word of each run."""
+    return hashes[starts] + 2 * hashes[ends - 1]
+
+
+def _matches(words: Words, index: _Index) -> Iterator[tuple[int, int, int]]:
+    """The text, start and end of the runs of words that may be windows.
+
+    Short answers use up the letters, and then every word matches one. Outlines discard such chance
+    matches all at once.
+    """
+    hashes = words.hashes()
+    reported = index.automaton.iter(_letters(hashes)) if index.items_of else ()
+    lasts, lengths = np.fromiter(chain.from_iterable(reported), np.int64).reshape(-1, 2).T
+    owners, starts, ends = words.owners[lasts], lasts + 1 - lengths, lasts + 1
+    is_known = pc.is_in(pa.array(_outlines(hashes, starts, ends)), pa.array(index.outlines))
+    likely = is_known.to_numpy(zero_copy_only=False) & (words.owners[starts] == owners)
+    return zip(*(column[likely].tolist() for column in (owners, starts, ends)), strict=True)
 
 
 def _scan(index: Broadcast, texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> list[tuple]:
     """Scan ``texts``, and add what is found to the ``item_ids`` and ``spans`` of earlier scans."""
-    automaton, items_of = index.value
+    items_of = index.value.items_of
     words = Words.of(texts, _NORMALISED)
     firsts = words.firsts.tolist()
     found = [set(known or ()) for known in item_ids.to_pylist()]
@@ -108,12 +139,14 @@ def _scan(index: Broadcast, texts: pa.Array, item_ids: pa.Array, spans: pa.Array
         [(span["first_word"], span["end_word"]) for span in known or ()]
         for known in spans.to_pylist()
     ]
-    for last, length in automaton.iter(_letters(words)) if items_of else ():
-        start, end, owner = last + 1 - length, last + 1, words.owners[last]
+    occurring = set()
+    for owner, start, end in _matches(words, index.value):
         run = words.spaced[words.bounds[start] : words.bounds[end] - 1]
-        if start >= firsts[owner] and run in items_of:
-            found[owner] |= items_of[run]
+        if run in items_of:
+            occurring.add((owner, run))
             hits[owner].append((start - firsts[owner], end - firsts[owner]))
+    for owner, run in occurring:
+        found[owner] |= items_of[run]
 
     results = []
     for number, count in enumerate(words.counts.tolist()):

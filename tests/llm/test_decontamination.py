@@ -50,6 +50,14 @@ def test_equals_brute_force(frame, words_per_automaton):
     assert rows(found, *RESULT) == expected
 
 
+def test_many_short_answers_hit_only_their_own_words(frame):
+    items = [(seed, prose(seed, 1 + seed % 3)) for seed in range(1500)]
+    texts = [prose(2000 + number, 150) for number in range(5)]
+    expected = [(number, *by_brute_force(text, items)) for number, text in enumerate(texts)]
+    assert all(0 < n_hit < n_words / 2 for _, n_words, n_hit, _, _ in expected)
+    assert rows(find_leaks(frame(DOCS, enumerate(texts)), frame(ITEMS, items)), *RESULT) == expected
+
+
 def test_spans_point_into_the_original_text_of_questions_and_answers(frame):
     text = "Größe 😀: WHAT is -- two+two?\nÉh… bien,  Four, of course!"
     benchmark = frame(
