@@ -5,12 +5,13 @@ A dataset is a folder with one <table>.parquet per table. Functions are named as
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.jobs import alt_text, inventory, latency, layout, messages, sales, timings, warehouse
 from tablework.jobs.items import lookups, replay, totals, writes
-from tablework.jobs.items.model import INDEX_KEYS, item_table
+from tablework.jobs.items.model import COUNTER, INDEX_KEYS, item_table
 from tablework.jobs.schema_drift import CsvTable
 from tablework.jobs.site import Site
 from tablework.jobs.stored_sql import FAILED, ResultStore, Status
@@ -158,10 +159,13 @@ def write_items(
     rejected: str,
     batch_name: str,
     clone_of: str | None = None,
+    counter: str = COUNTER,
+    index_keys: Sequence[str] = INDEX_KEYS,
 ) -> DataFrame | str:
     """Apply a Parquet log of write requests to a keyed table, once per batch name."""
     items, log = item_table(spark, table, clone_of), spark.read.parquet(requests)
-    plan = writes.apply_writes(items, log, replay.plan_replay, rejected, Batch(batch_name))
+    planner = partial(replay.plan_replay, counter=counter, index_keys=index_keys)
+    plan = writes.apply_writes(items, log, planner, rejected, Batch(batch_name))
     return plan.receipts() if plan else f"batch {batch_name} has been applied before"
 
 

@@ -91,7 +91,9 @@ def quarantine_requests(requests: DataFrame, valid_path: str, quarantine_path: s
     return valid.read().unionByName(quarantined.read())
 
 
-def repair_index_keys(table: VersionedTable, quarantine_path: str) -> DataFrame:
+def repair_index_keys(
+    table: VersionedTable, quarantine_path: str, index_keys: Sequence[str] = INDEX_KEYS
+) -> DataFrame:
     """Turn numeric index keys into strings, so that their items enter the index.
 
     An item with an index key of any other wrong type stays unchanged and is copied to the
@@ -108,7 +110,7 @@ def repair_index_keys(table: VersionedTable, quarantine_path: str) -> DataFrame:
 
     findings = materialize(
         table.read()
-        .withColumn("bad_keys", mistyped_index_keys())
+        .withColumn("bad_keys", mistyped_index_keys(index_keys))
         .where("size(bad_keys) > 0")
         .withColumn("repairable", F.forall("bad_keys", is_number))
         .select(

@@ -1,5 +1,7 @@
 """What all jobs on keyed items agree on: keys, index keys, counters and the stored table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +60,14 @@ def counter_or_zero(attrs: Column | str = "attrs", counter: str = COUNTER) -> Co
     return F.when(value.isNull(), 0).otherwise(tagged.whole_number(value))
 
 
-def mistyped_index_keys(attrs: Column | str = "attrs") -> Column:
+def mistyped_index_keys(index_keys: Sequence[str] = INDEX_KEYS) -> Column:
     """The sorted names of the index keys that are present but are not strings."""
 
     def is_mistyped(name: Column) -> Column:
-        value = F.try_element_at(attrs, name)
+        value = F.try_element_at("attrs", name)
         return value.isNotNull() & tagged.text(value).isNull()
 
-    return F.filter(F.lit(list(INDEX_KEYS)), is_mistyped)
+    return F.filter(F.lit(sorted(index_keys)).cast("array<string>"), is_mistyped)
 
 
 def with_key(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ counter steps settle in two or three passes; every pass settles at least one mor
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions import tagged, tagged_tree
 from tablework.jobs.items import model
-from tablework.jobs.items.model import COUNTER, KEY, REQUEST_ORDER
+from tablework.jobs.items.model import COUNTER, INDEX_KEYS, KEY, REQUEST_ORDER
 from tablework.jobs.items.writes import WritePlan, keyed_requests
 from tablework.operators.ordering import SLICE, last_per_key, sliced
 from tablework.operators.skew import split_hot
@@ -39,19 +40,29 @@ _ATTRS = "map<string,string>"
 _START = f"pk string, sk string, {SLICE} int, attrs {_ATTRS}"
 # A replayed row is either a rejected request or, without a request_id, the effect of a slice.
 _REPLAYED = f"""{_START}, request_id bigint, refusal string, started_as {_ATTRS},
-    restarted boolean, assigned array<string>, stepped boolean"""
+    restarted boolean, assigned array<string>, stepped_counter string"""
 
 
-def plan_replay(items: DataFrame, requests: DataFrame) -> WritePlan:
-    """Apply all kinds of write request one by one, in request order."""
+def plan_replay(
+    items: DataFrame,
+    requests: DataFrame,
+    counter: str = COUNTER,
+    index_keys: Sequence[str] = INDEX_KEYS,
+) -> WritePlan:
+    """Apply all kinds of write request one by one, in request order.
+
+    Steps move the attribute ``counter``. No write may leave one of ``index_keys`` mistyped.
+    """
+    replay = partial(_replay, counter, index_keys)
     keyed = materialize(keyed_requests(requests, *WRITE_OPS))
     log = keyed.where("reason IS NULL").select(*KEY, *REQUEST_ORDER, "op", "attrs")
     ordinary, hot = split_hot(log, KEY, _TOLERANCE)
     ordinary = ordinary.withColumn(SLICE, F.lit(0))
-    replayed = materialize(_replay(ordinary, _stored_starts(ordinary, items)))
+    replayed = materialize(replay(ordinary, _stored_starts(ordinary, items)))
     finals = _effects(replayed).select(*KEY, "attrs")
     if hot is not None:
-        settled = _settle(sliced(hot, [*KEY, *REQUEST_ORDER]).select(*ordinary.columns), items)
+        slices = sliced(hot, [*KEY, *REQUEST_ORDER]).select(*ordinary.columns)
+        settled = _settle(replay, slices, items)
         replayed = replayed.unionByName(settled)
         finals = finals.union(last_per_key(_effects(settled), KEY, [SLICE]).select(*KEY, "attrs"))
 
@@ -70,7 +81,7 @@ class _Read(NamedTuple):
     mistyped: Sequence[str] = ()
 
 
-def _apply(item: _Read, op: str, sent: _Read) -> tuple[_Read, str | None]:
+def _apply(item: _Read, op: str, sent: _Read, counter: str) -> tuple[_Read, str | None]:
     """The item after one request, and the reason if the request is rejected."""
     if op == "delete":
         if item.attrs is None:
@@ -80,7 +91,7 @@ def _apply(item: _Read, op: str, sent: _Read) -> tuple[_Read, str | None]:
     if op == "put_if_absent" and item.attrs is not None:
         return item, model.ITEM_EXISTS
     if op in ("add", "increment"):
-        has_counter = COUNTER in (item.attrs or {})
+        has_counter = counter in (item.attrs or {})
         if sent.counter is None:
             return item, model.STEP_NOT_WHOLE
         if has_counter and item.counter is None:
@@ -88,25 +99,25 @@ def _apply(item: _Read, op: str, sent: _Read) -> tuple[_Read, str | None]:
         if op == "increment" and not has_counter:
             return item, model.COUNTER_ABSENT
         total = (item.counter or 0) + sent.counter
-        sent = _Read(_counter_at(total), total if abs(total) < 10**18 else None)
+        sent = _Read(_counter_at(total, counter), total if abs(total) < 10**18 else None)
     if op != "put" and item.attrs is not None:
         sent = _Read(
             item.attrs | sent.attrs,
-            (sent if COUNTER in sent.attrs else item).counter,
+            (sent if counter in sent.attrs else item).counter,
             [*sent.mistyped, *(name for name in item.mistyped if name not in sent.attrs)],
         )
     return (item, model.MISTYPED_INDEX_KEY) if sent.mistyped else (sent, None)
 
 
 @staged_result
-def _settle(slices: DataFrame, items: DataFrame) -> DataFrame:
-    replayed = stage(_replay(slices, _stored_starts(slices, items)))
+def _settle(replay: Callable[..., DataFrame], slices: DataFrame, items: DataFrame) -> DataFrame:
+    replayed = stage(replay(slices, _stored_starts(slices, items)))
     while True:
         in_order = _effects(replayed).repartition(*KEY).sortWithinPartitions(*_SLICE_KEY)
         starts = stage(_map_rows(in_order, _corrected_starts, _START))
         if starts.isEmpty():
             return replayed
-        again = _replay(slices.join(starts, _SLICE_KEY, "left_semi"), starts)
+        again = replay(slices.join(starts, _SLICE_KEY, "left_semi"), starts)
         replayed = stage(replayed.join(starts, _SLICE_KEY, "left_anti").unionByName(again))
 
 
@@ -118,15 +129,20 @@ def _effects(replayed: DataFrame) -> DataFrame:
     return replayed.where("request_id IS NULL")
 
 
-def _replay(log: DataFrame, starts: DataFrame) -> DataFrame:
+def _replay(
+    counter: str, index_keys: Sequence[str], log: DataFrame, starts: DataFrame
+) -> DataFrame:
     tasks = task_count(log.sparkSession)
     task = F.expr(f"int(pmod(bigint(hash(pk, sk)) + {SLICE}, {tasks}))")
     rows = log.unionByName(starts, allowMissingColumns=True).repartitionById(tasks, task)
     # A start has no request time, so it sorts before the requests of its slice.
     in_order = rows.sortWithinPartitions(*_SLICE_KEY, *REQUEST_ORDER).drop("requested_at")
-    counter = tagged.whole_number(model.attribute(COUNTER))
-    read = in_order.withColumns({"counter": counter, "mistyped": model.mistyped_index_keys()})
-    return _map_rows(read, _replay_slices, _REPLAYED)
+    read = in_order.select(
+        "*",
+        tagged.whole_number(model.attribute(counter)).alias("counter"),
+        model.mistyped_index_keys(index_keys).alias("mistyped"),
+    )
+    return _map_rows(read, partial(_replay_slices, counter), _REPLAYED)
 
 
 def _map_rows(
@@ -142,7 +158,7 @@ def _map_rows(
     return rows.mapInArrow(transform_batches, schema)
 
 
-def _replay_slices(rows: Iterator[dict]) -> Iterator[dict]:
+def _replay_slices(counter: str, rows: Iterator[dict]) -> Iterator[dict]:
     for values, slice_rows in groupby(rows, itemgetter(*_SLICE_KEY)):
         place = dict(zip(_SLICE_KEY, values, strict=True))
         item = started_as = _Read()
@@ -152,7 +168,7 @@ def _replay_slices(rows: Iterator[dict]) -> Iterator[dict]:
             if row["op"] is None:
                 item = started_as = sent
                 continue
-            item, reason = _apply(item, row["op"], sent)
+            item, reason = _apply(item, row["op"], sent, counter)
             if reason:
                 yield place | {"request_id": row["request_id"], "refusal": reason}
             else:
@@ -163,7 +179,7 @@ def _replay_slices(rows: Iterator[dict]) -> Iterator[dict]:
             "started_as": started_as.attrs,
             "restarted": not applied.isdisjoint({"put", "delete"}),
             "assigned": sorted(assigned),
-            "stepped": not applied.isdisjoint({"add", "increment"}),
+            "stepped_counter": counter if applied & {"add", "increment"} else None,
         }
 
 
@@ -185,18 +201,18 @@ def _likely_end(effect: dict, start: Item) -> Item:
     if effect["restarted"]:
         return end
     written = {name: end[name] for name in effect["assigned"]}
-    if effect["stepped"] and COUNTER not in written:
-        moved = _counter(end) - _counter(effect["started_as"])
-        written |= _counter_at(_counter(start) + moved)
+    if (counter := effect["stepped_counter"]) and counter not in written:
+        moved = _counter(end, counter) - _counter(effect["started_as"], counter)
+        written |= _counter_at(_counter(start, counter) + moved, counter)
     return (start or {}) | written if written else start
 
 
-def _counter(item: Item) -> int:
-    match tagged_tree.load((item or {}).get(COUNTER)):
+def _counter(item: Item, name: str) -> int:
+    match tagged_tree.load((item or {}).get(name)):
         case {"N": str(digits)} if re.fullmatch(tagged.WHOLE_NUMBER, digits):
             return int(digits)
     return 0
 
 
-def _counter_at(value: int) -> dict[str, str]:
-    return {COUNTER: f'{{"N":"{value}"}}'}
+def _counter_at(value: int, name: str) -> dict[str, str]:
+    return {name: f'{{"N":"{value}"}}'}

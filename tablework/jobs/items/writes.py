@@ -6,7 +6,7 @@ other. Mixed logs, which do need walking, are in :mod:`tablework.jobs.items.repl
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions import tagged
 from tablework.jobs.items import model
-from tablework.jobs.items.model import COUNTER, KEY, REQUEST_ORDER, attribute
+from tablework.jobs.items.model import COUNTER, INDEX_KEYS, KEY, REQUEST_ORDER, attribute
 from tablework.operators.ordering import along, first_per_key, last_per_key
 from tablework.operators.skew import lookup_join
 from tablework.session import materialize
@@ -77,16 +77,20 @@ def apply_writes(
     return plan
 
 
-def plan_puts(items: DataFrame, requests: DataFrame) -> WritePlan:
+def plan_puts(
+    items: DataFrame, requests: DataFrame, index_keys: Sequence[str] = INDEX_KEYS
+) -> WritePlan:
     """``put`` creates an item or replaces it whole, whatever ``items`` hold; the last one wins."""
-    verdicts = _rejecting_mistyped(keyed_requests(requests, "put"))
+    verdicts = _rejecting_mistyped(keyed_requests(requests, "put"), index_keys)
     accepted = _accepted(verdicts).select(*KEY, *REQUEST_ORDER, "attrs")
     return WritePlan(verdicts, last_per_key(accepted, KEY, REQUEST_ORDER).select(*KEY, "attrs"))
 
 
-def plan_inserts(items: DataFrame, requests: DataFrame) -> WritePlan:
+def plan_inserts(
+    items: DataFrame, requests: DataFrame, index_keys: Sequence[str] = INDEX_KEYS
+) -> WritePlan:
     """``put_if_absent`` only creates an item; the first one for a new key wins."""
-    checked = _rejecting_mistyped(keyed_requests(requests, "put_if_absent"))
+    checked = _rejecting_mistyped(keyed_requests(requests, "put_if_absent"), index_keys)
     firsts = first_per_key(_accepted(checked).select(*KEY, *REQUEST_ORDER), KEY, REQUEST_ORDER)
     winners = firsts.join(items, KEY, "left_anti").selectExpr("request_id", "true AS wins")
     ranked = checked.join(winners, "request_id", "left")
@@ -94,13 +98,15 @@ def plan_inserts(items: DataFrame, requests: DataFrame) -> WritePlan:
     return WritePlan(verdicts, _accepted(verdicts).select(*KEY, "attrs"))
 
 
-def plan_updates(items: DataFrame, requests: DataFrame) -> WritePlan:
+def plan_updates(
+    items: DataFrame, requests: DataFrame, index_keys: Sequence[str] = INDEX_KEYS
+) -> WritePlan:
     """``update`` sets the named attributes and keeps the others, creating an absent item.
 
     An item with mistyped index keys refuses all updates until one of them repairs every such key.
     """
-    checked = _rejecting_mistyped(keyed_requests(requests, "update"))
-    broken = items.select(*KEY, model.mistyped_index_keys().alias("broken"))
+    checked = _rejecting_mistyped(keyed_requests(requests, "update"), index_keys)
+    broken = items.select(*KEY, model.mistyped_index_keys(index_keys).alias("broken"))
     verdicts = _rejecting_until(
         lookup_join(checked, broken.where("size(broken) > 0"), KEY),
         blocked=F.isnotnull("broken"),
@@ -189,8 +195,9 @@ def _rejecting(verdicts: DataFrame, condition: Column, reason: str) -> DataFrame
     return verdicts.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
-def _rejecting_mistyped(verdicts: DataFrame) -> DataFrame:
-    return _rejecting(verdicts, F.size(model.mistyped_index_keys()) > 0, model.MISTYPED_INDEX_KEY)
+def _rejecting_mistyped(verdicts: DataFrame, index_keys: Sequence[str]) -> DataFrame:
+    is_mistyped = F.size(model.mistyped_index_keys(index_keys)) > 0
+    return _rejecting(verdicts, is_mistyped, model.MISTYPED_INDEX_KEY)
 
 
 def _rejecting_until(

@@ -146,6 +146,24 @@ def test_a_mistyped_item_refuses_updates_until_one_repairs_all_its_keys(frame):
     assert rows(plan.rejected(), "request_id", "reason") == refused
 
 
+@pytest.mark.parametrize(
+    "planner", [writes.plan_puts, writes.plan_inserts, writes.plan_updates, replay.plan_replay]
+)
+@pytest.mark.parametrize("index_keys, written", [(["owner"], ["a"]), ([], ["a", "b"])])
+def test_the_caller_names_the_index_keys(frame, planner, index_keys, written):
+    sent = enumerate([("a", {"GSI1PK": n(1)}), ("b", {"owner": n(1)})])
+    requests = [(turn, at(0), PLANNERS[planner][0], key(pk), attrs) for turn, (pk, attrs) in sent]
+    tables = frame("keyed_items", []), frame("item_requests", requests)
+    assert rows(planner(*tables, index_keys=index_keys).changes, "pk") == list(zip(written))
+
+
+def test_a_replay_steps_the_counter_that_the_caller_names(frame, either_path):
+    requests = [(turn, at(turn), "add", key("a"), {"likes": n(2)}) for turn in range(60)]
+    items = frame("keyed_items", [("a", "x", {"likes": n(1), "views": n(5)})])
+    plan = replay.plan_replay(items, frame("item_requests", requests), counter="likes")
+    assert rows(plan.changes) == [("a", "x", {"likes": n(121), "views": n(5)})]
+
+
 def test_only_numbers_below_the_clock_expire(spark, frame, tmp_path):
     lives = [n(99), n("99.9"), n(-1), n(100), n("100.9"), s("1"), n("1e1")]
     items = [(str(place), "x", {"ttl": life}) for place, life in enumerate(lives)]
