@@ -148,7 +148,11 @@ class TokenStore:
     def _addresses(self, wanted: DataFrame) -> DataFrame:
         indexes = self.manifest["indexes"]
         keys = wanted.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
-        keys = _by_file(keys.select("doc_id", *_index_key(len(indexes))), "part", len(indexes))
+        keys = keys.select("doc_id", *_index_key(len(indexes)))
+        # Where there are more tasks than parts of the index, several share a part's lookups.
+        readers = max(task_count(self.spark) // len(indexes), 1)
+        reader = F.expr(f"part * {readers} + pmod(hash(doc_id), {readers})")
+        keys = _by_file(keys.withColumn("reader", reader), "reader", len(indexes) * readers)
         look_up = partial(_look_up, self._uri, indexes)
         return keys.sortWithinPartitions("part").mapInArrow(look_up, _ADDRESS)
 
