@@ -24,9 +24,9 @@ def index_key_columns(
     return [tagged.text(attribute(name, attrs)).alias(column) for name, column in named]
 
 
-def is_indexed(attrs: Column | str = "attrs") -> Column:
+def is_indexed(attrs: Column | str = "attrs", index_keys: Sequence[str] = INDEX_KEYS) -> Column:
     """Whether both index keys are present and tagged S."""
-    partition_key, sort_key = (tagged.text(attribute(name, attrs)) for name in INDEX_KEYS)
+    partition_key, sort_key = (tagged.text(attribute(name, attrs)) for name in index_keys)
     return partition_key.isNotNull() & sort_key.isNotNull()
 
 
@@ -126,7 +126,7 @@ def repair_index_keys(
         lambda: quarantine.replace(findings.where("outcome = 'quarantined'")),
         lambda: table.merge(findings.where("outcome = 'repaired'")),
     )
-    return findings.withColumn("indexed", is_indexed())
+    return findings.withColumn("indexed", is_indexed(index_keys=index_keys))
 
 
 def design_report(

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tablework.jobs.items import replay, writes
+from tablework.jobs.items import index, replay, writes
 from tablework.jobs.items.model import item_table
 from tablework.plans.items import queries
 from tablework.sources.dataset import read_table
@@ -164,6 +164,13 @@ def test_a_replay_steps_the_counter_that_the_caller_names(frame, either_path):
     assert rows(plan.changes) == [("a", "x", {"likes": n(121), "views": n(5)})]
 
 
+def test_a_repair_follows_the_index_keys_that_the_caller_names(spark, frame, tmp_path):
+    table = item_table(spark, f"{tmp_path}/items")
+    table.replace(frame("keyed_items", [("a", "x", {"owner": n(1), "day": s("d")})]))
+    repaired = index.repair_index_keys(table, f"{tmp_path}/quarantine", ["owner", "day"])
+    assert rows(repaired, "bad_keys", "outcome", "indexed") == [(["owner"], "repaired", True)]
+
+
 def test_only_numbers_below_the_clock_expire(spark, frame, tmp_path):
     lives = [n(99), n("99.9"), n(-1), n(100), n("100.9"), s("1"), n("1e1")]
     items = [(str(place), "x", {"ttl": life}) for place, life in enumerate(lives)]
