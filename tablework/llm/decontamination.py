@@ -8,7 +8,7 @@ match is confirmed on the words themselves and mapped back to its place in the o
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -17,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.llm.batches import column_function
-from tablework.llm.documents import with_fields
+from tablework.llm.documents import KEY, key_columns, with_fields, with_findings
 from tablework.llm.words import Words, merged, spelling
-from tablework.session import materialize
+from tablework.staging import stage
 
 WINDOW = 10
 WORDS_PER_AUTOMATON = 250_000
@@ -32,6 +32,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _NORMALISED = spelling(_WORD, lower_case=True)
 _LETTERS = 127
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>"
+_FINDINGS = {"item_ids": "array<string>", "spans": _SPANS}
 _RESULT = f"""struct<
     n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: {_SPANS},
     contaminated: boolean>"""
@@ -52,7 +53,8 @@ def find_leaks(
     code points of the original text and of words; and whether the document is ``contaminated``.
 
     An automaton takes about a kilobyte per benchmark word and is broadcast, so it holds at most
-    ``words_per_automaton`` plus one text. A larger benchmark takes one scan per automaton.
+    ``words_per_automaton`` plus one text. A larger benchmark takes one scan per automaton. Only the
+    hits are stored in between, and the texts are shuffled once to meet them.
 
     A null text has no words, in either table. An item without an ``item_id`` still hits but is not
     listed, and items with one id count once. Each row of ``docs`` is judged alone; see
@@ -60,13 +62,28 @@ def find_leaks(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    earlier = F.lit(None).cast("array<string>"), F.lit(None).cast(_SPANS)
-    for number, items in enumerate(_blocks(benchmark, text_columns, words_per_automaton)):
-        index = docs.sparkSession.sparkContext.broadcast(_index(items, window))
-        scan = column_function(partial(_scan, index), _RESULT)
-        docs = with_fields(materialize(docs) if number else docs, scan("text", *earlier))
-        earlier = "item_ids", "spans"
-    return docs
+    blocks = _blocks(benchmark, text_columns, words_per_automaton)
+    indexes = (docs.sparkSession.sparkContext.broadcast(_index(items, window)) for items in blocks)
+    index, hits = next(indexes), []
+    for following in indexes:
+        scanned = with_fields(docs.select(*key_columns(), "text"), _scanned(index))
+        hits.append(stage(scanned.where("contaminated").select(*KEY, *_FINDINGS)))
+        index.destroy()
+        index = following
+    if not hits:
+        return with_fields(docs, _scanned(index))
+    gathered = (F.flatten(F.collect_set(name)).alias(name) for name in _FINDINGS)
+    earlier = reduce(DataFrame.union, hits).groupBy(*KEY).agg(*gathered)
+    return with_findings(docs, earlier, partial(_scanned, index))
+
+
+def _scanned(index: Broadcast, earlier: Column | None = None) -> Column:
+    """What one automaton finds in ``text``, together with the ``earlier`` findings of others."""
+    known = (
+        F.lit(None).cast(data_type) if earlier is None else earlier[name]
+        for name, data_type in _FINDINGS.items()
+    )
+    return column_function(partial(_scan, index), _RESULT)("text", *known)
 
 
 def _blocks(benchmark: DataFrame, text_columns: Sequence[str], limit: int) -> Iterator[list]:

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from tablework.llm.decontamination import find_leaks
-from tests.helpers import in_order, plan_of, rows
+from tests.helpers import in_order, plan_of, rows, staged_folders
 from tests.llm.samples import DOCS, ascii_lower, prose
 
 ITEMS = "item_id bigint, text string"
@@ -73,14 +73,27 @@ def test_spans_point_into_the_original_text_of_questions_and_answers(frame):
     assert "Exchange" not in plan
 
 
-def test_odd_rows(cluttered):
-    docs = [(None, "a b"), (1, None), (2, ""), *[(3, "x y")] * 2]
+def test_only_hits_are_stored_between_automata(spark, frame):
+    items = [(seed, prose(seed, 10)) for seed in range(3)]
+    docs = [(number, prose(100 + number, 30)) for number in range(50)]
+    docs.append((50, " ".join(text for _, text in items)))
+    before = staged_folders(spark)
+    found = find_leaks(frame(DOCS, docs), frame(ITEMS, items), words_per_automaton=10)
+    assert spark.read.parquet(*map(str, staged_folders(spark) - before)).count() == 2
+    assert "ExistingRDD" not in plan_of(found)
+    assert rows(found.where("contaminated"), *RESULT) == [(50, 30, 30, ["0", "1", "2"], True)]
+
+
+@pytest.mark.parametrize("limit", [250_000, 1])
+def test_odd_rows(cluttered, limit):
+    docs = [(None, "a b"), (1, None), (2, ""), (3, "z"), *[(3, "x y")] * 2]
     items = [(None, "a b"), *[(7, "x y")] * 2]
-    found = find_leaks(cluttered(DOCS, docs), cluttered(ITEMS, items))
+    found = find_leaks(cluttered(DOCS, docs), cluttered(ITEMS, items), words_per_automaton=limit)
     assert rows(found.where("_result = 'extra'"), *RESULT) == [
         (None, 2, 2, [], True),
         (1, 0, 0, [], False),
         (2, 0, 0, [], False),
+        (3, 1, 0, [], False),
         *[(3, 2, 2, ["7"], True)] * 2,
     ]
 
