@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.session import task_count
@@ -14,13 +14,11 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     """The rows of a large ``table`` that have the ``keys`` of a ``wanted`` row; null matches none.
 
     Unlike an outer join, this semi-join lets Spark broadcast a small ``wanted`` and leave the table
-    unshuffled. Up to ``PUSHED_VALUES`` values of the first key are also handed to the scan, so a
-    table ordered by that key skips the row groups that cannot hold them.
+    unshuffled. The scan is also handed up to about ``PUSHED_VALUES`` values of the first key, or
+    else their range, so a table ordered by that key skips the row groups that cannot hold them.
     """
-    values = wanted.select(keys[0]).dropna().distinct().take(PUSHED_VALUES + 1)
-    if len(values) <= PUSHED_VALUES:
-        table = table.where(F.col(keys[0]).isin([value for (value,) in values]))
-    return table.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    candidates = table.where(_covering_filter(wanted, keys[0]))
+    return candidates.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -31,3 +29,15 @@ def for_sketching(rows: DataFrame) -> DataFrame:
 def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle so that a small partition gets one file and a large one is shared by many tasks."""
     return rows.hint("rebalance", *partition_by)
+
+
+def _covering_filter(wanted: DataFrame, name: str) -> Column:
+    """A condition of bounded size that every value of a column meets, null aside."""
+    key = F.col(name)
+    outline = wanted.agg(F.min(key), F.max(key), F.approx_count_distinct(key))
+    lowest, highest, estimate = outline.first()
+    if estimate <= PUSHED_VALUES and lowest != highest:
+        values = wanted.select(key).dropna().distinct().take(PUSHED_VALUES + 1)
+        if len(values) <= PUSHED_VALUES:
+            return key.isin([value for (value,) in values])
+    return key.between(lowest, highest)

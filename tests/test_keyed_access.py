@@ -48,6 +48,13 @@ def test_one_clients_total_skips_most_of_a_changed_table(spark, frame, store):
     assert 0 < reading.rows_read < SIZE / 4
 
 
+def test_thousands_of_neighbouring_keys_skip_most_of_the_table(spark, store):
+    keys = spark.range(70_000, 75_000).selectExpr("concat('CLIENT#', id) AS pk", "'TX#1' AS sk")
+    found, reading = metered(spark, lambda: rows(store.items.read(for_keys=keys), "pk", "sk"))
+    assert found == rows(keys)
+    assert 0 < reading.rows_read < SIZE / 4
+
+
 def test_an_upsert_shuffles_the_stored_items_once(spark, data_root):
     with (
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
