@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tablework.llm import (
     chat_format,
+    concatenation,
     decontamination,
     line_dedup,
     packing,
+    periodic_runs,
     quality_rules,
     simhash,
     site_style,
     substring_dedup,
+    token_alignment,
     token_store,
     url_filter,
 )
@@ -71,6 +74,16 @@ def remove_passages(
     return substring_dedup.remove_repeated_passages(spark.read.parquet(docs), window, passes=passes)
 
 
+def collapse_runs(
+    spark: SparkSession,
+    docs: str,
+    min_length: int = periodic_runs.MIN_LENGTH,
+    min_repeats: int = periodic_runs.MIN_REPEATS,
+) -> DataFrame:
+    """Find the words that a document repeats over and over, and keep them once."""
+    return periodic_runs.collapse_periodic_runs(spark.read.parquet(docs), min_length, min_repeats)
+
+
 def drop_near_copies(spark: SparkSession, docs: str, radius: int = simhash.RADIUS) -> DataFrame:
     """Keep one document of each group of near copies."""
     return simhash.drop_near_copies(spark.read.parquet(docs), radius=radius)
@@ -99,6 +112,19 @@ def pack(
     return packing.assemble(packing.pack(pieces, capacity))
 
 
+def concatenate(
+    spark: SparkSession, docs: str, tokenizer: str, end_id: int, window: int = concatenation.WINDOW
+) -> DataFrame:
+    """Tokenize documents, lay them end to end and cut them into sequences of one length."""
+    pieces = concatenation.concatenate_and_cut(spark.read.parquet(docs), tokenizer, end_id, window)
+    return concatenation.assemble_windows(pieces, end_id, window)
+
+
+def align_tokens(spark: SparkSession, docs: str, byte_level: str, piece_model: str) -> DataFrame:
+    """Align the tokens of a byte-level tokenizer and a SentencePiece model on documents."""
+    return token_alignment.align_tokenizers(spark.read.parquet(docs), byte_level, piece_model)
+
+
 def store_tokens(spark: SparkSession, docs: str, store: str, tokenizer: str, end_id: int) -> str:
     """Tokenize documents into a new token store."""
     written = token_store.write_token_store(spark.read.parquet(docs), store, tokenizer, end_id)
@@ -119,10 +145,13 @@ COMMANDS = [
     judge_quality,
     remove_lines,
     remove_passages,
+    collapse_runs,
     drop_near_copies,
     find_leaks,
     format_chats,
     pack,
+    concatenate,
+    align_tokens,
     store_tokens,
     get_tokens,
 ]

@@ -12,7 +12,9 @@ from tablework.sources.dataset import table_path
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_END_ID = 2
+WINDOW_END_ID = 1
 STORED_END_ID = 0
 URL_RULES = (
     Rule(ALLOW, "org"),

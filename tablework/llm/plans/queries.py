@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm import packing
+from tablework.llm.concatenation import concatenate_and_cut
 from tablework.llm.corpus import (
+    PIECE_MODEL,
     SEQUENCE_END_ID,
     STORED_END_ID,
     TOKENIZER,
     URL_RULES,
+    WINDOW_END_ID,
     read_corpus_table,
 )
 from tablework.llm.decontamination import find_leaks
 from tablework.llm.line_dedup import remove_cross_site_lines
+from tablework.llm.plans.digests import words_digest
 from tablework.llm.quality_rules import apply_quality_rules
 from tablework.llm.simhash import group_near_copies
 from tablework.llm.site_style import extract_main_text
 from tablework.llm.substring_dedup import remove_repeated_passages
+from tablework.llm.token_alignment import align_tokenizers
 from tablework.llm.token_store import write_token_store
 from tablework.llm.tokenizing import tokenizer_file
 from tablework.llm.url_filter import filter_urls
@@ -32,9 +37,7 @@ def cross_site_lines(spark: SparkSession, corpus: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
     """Remove every passage of twenty words that occurred earlier, and digest the words left."""
     cleaned = remove_repeated_passages(_documents(spark, corpus))
-    # Single spaces are left alone, since replacing each by itself would take most of the time.
-    spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}+|[\t-\r]", " ")
-    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    digest = words_digest("kept_text").alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
@@ -88,5 +91,23 @@ def stored_tokens(spark: SparkSession, corpus: str) -> DataFrame:
     return store.read_all().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def aligned_tokens(spark: SparkSession, corpus: str) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and rate its links."""
+    aligned = align_tokenizers(
+        _documents(spark, corpus),
+        tokenizer_file(TOKENIZER),
+        tokenizer_file(PIECE_MODEL),
+        groups_as=lambda groups: F.when(groups != "", F.sha2(groups, 256)).otherwise(groups),
+    )
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def window_pieces(spark: SparkSession, corpus: str) -> DataFrame:
+    """Lay all documents end to end, and cut them into sequences of 2,048 tokens."""
+    docs = _documents(spark, corpus)
+    pieces = concatenate_and_cut(docs, tokenizer_file(TOKENIZER), WINDOW_END_ID)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
 def _documents(spark: SparkSession, corpus: str) -> DataFrame:
     return read_corpus_table(spark, corpus, "documents")

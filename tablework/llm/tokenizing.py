@@ -77,7 +77,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_openers = _word_openers(json.loads(definition))
-        self._model, self._alphabet = self._tokenizer.model, _byte_alphabet()
+        self._model, self._alphabet = self._tokenizer.model, byte_alphabet()
         self._memory = np.zeros((_REMEMBERED_FRAGMENTS, _FRAGMENT_BYTES + _IDS_BYTES), np.uint8)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -145,7 +145,7 @@ def _from_rows(rows: np.ndarray) -> pa.Array:
     return cut_at(data, np.cumulative_sum(lengths, dtype=np.int64, include_initial=True))
 
 
-def _byte_alphabet() -> str:
+def byte_alphabet() -> str:
     """How byte-level tokenizers spell bytes: visible ones as in Latin-1, others from U+0100 on."""
     spare = count(0x100)
     is_visible = (chr(byte).isprintable() and byte != ord(" ") for byte in range(256))

@@ -44,6 +44,16 @@ def test_packed_pieces_hold_every_token_and_waste_almost_nothing(spark, corpus,
     assert len({piece[5] for piece in pieces}) < 1.005 * total / 1024
 
 
+def test_window_pieces_hold_every_token_and_fill_their_sequences(spark, corpus, tokens):
+    place = 0
+    for piece in sorted(in_order(queries.window_pieces(spark, corpus)), key=lambda row: row[-2:]):
+        doc_id, start, length, crc, doc_tokens, *address = piece
+        assert crc == checksum([*tokens[doc_id], 1][start : start + length])
+        assert (doc_tokens, *address) == (len(tokens[doc_id]) + 1, *divmod(place, 2048))
+        place += length
+    assert place == sum(len(ids) + 1 for ids in tokens.values())
+
+
 def test_stored_tokens_are_read_back_whole(spark, corpus, tokens):
     starts = accumulate((len(ids) + 1 for ids in tokens.values()), initial=0)
     assert rows(queries.stored_tokens(spark, corpus)) == [
