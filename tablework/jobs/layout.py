@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablework.operators.ordering import with_global_position
 from tablework.session import run_together, small_table
-from tablework.sources.metering import metered
+from tablework.sources.metering import VECTORED_READS, metered
 
 Condition = tuple[str, str, object]
 """A column, one of the operators ``==``, ``in`` and ``<=``, and a literal."""
@@ -119,8 +119,7 @@ def compare_scan_costs(
     ``layouts`` names the copies' Parquet folders. ``same_rows`` tells whether a scan gave the same
     rows from every copy, judged by their ``row_count`` and an order-independent checksum.
     """
-    # Hadoop's counters, on which Spark's metrics rest, miss the reads of vectored I/O.
-    reader = spark.read.option("parquet.hadoop.vectored.io.enabled", False)
+    reader = spark.read.option(VECTORED_READS, False)
     copies = {layout: reader.parquet(path) for layout, path in layouts.items()}
     digest = F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("string")
 

@@ -2,27 +2,35 @@
 
 import json
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import batched, chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablework.session import unique_name
+from tablework.session import run_together, unique_name
+from tablework.sources.metering import VECTORED_READS, metered
 from tablework.sources.partitioned import quoted_name
 from tablework.sources.storage import StoragePath
 
 SUCCEEDED = "SUCCEEDED"
 FAILED = "FAILED"
 
+_STATUS = "status.json"
+_QUERIES_AT_ONCE = 8
+_COSTS = """query_name string, execution_id string, state string, reason string, result_rows bigint,
+    bytes_scanned bigint, milliseconds bigint"""
+
 
 @dataclass(frozen=True)
 class Status:
     """How one execution went.
 
-    ``bytes_scanned`` is the size of the files that the query opened after partition pruning; it
-    may have skipped columns and row groups inside them.
+    ``bytes_scanned`` is what its tasks read from storage, also before a failure. Partitions,
+    columns and row groups that were skipped do not count.
     """
 
     execution_id: str
@@ -33,6 +41,8 @@ class Status:
     bytes_scanned: int | None = None
     columns: list[str] | None = None
     reason: str | None = None
+    query_name: str | None = None
+    result_rows: int | None = None
 
 
 class ResultStore:
@@ -42,21 +52,43 @@ class ResultStore:
         self.spark = spark
         self.location = location
 
-    def run(self, query: str, database: str, parameters: Mapping | None = None) -> str:
+    def run(
+        self, query: str, database: str, parameters: Mapping | None = None, name: str | None = None
+    ) -> str:
         """Run ``query`` against ``database`` and return its new execution id, even if it fails."""
         execution_id = unique_name("execution")
+
+        def attempt() -> dict:
+            try:
+                result = self._plan(query, database, parameters)
+                self._store(result, execution_id)
+            except (PySparkException, Py4JJavaError) as error:
+                return {"state": FAILED, "reason": str(error).strip()}
+            return {"state": SUCCEEDED, "columns": result.columns}
+
         started = time.monotonic()
-        try:
-            result = self._plan(query, database, parameters)
-            scanned = self._store(result, execution_id)
-            outcome = {"state": SUCCEEDED, "bytes_scanned": scanned, "columns": result.columns}
-        except (PySparkException, Py4JJavaError) as error:
-            outcome = {"state": FAILED, "reason": str(error).strip()}
-        milliseconds = int((time.monotonic() - started) * 1000)
-        status = Status(execution_id, query, database, milliseconds=milliseconds, **outcome)
+        outcome, reading = metered(self.spark, attempt)
+        millis = int((time.monotonic() - started) * 1000)
+        outcome |= {"milliseconds": millis, "bytes_scanned": reading.bytes_read, "query_name": name}
+        if outcome["state"] == SUCCEEDED:
+            outcome["result_rows"] = self._stored(execution_id).count()
+        status = Status(execution_id, query, database, **outcome)
         self._status_file(execution_id).create_with_text(json.dumps(asdict(status)))
         return execution_id
 
+    def run_all(self, queries: Mapping[str, str], database: str) -> list[str]:
+        """Run named queries, a few side by side, and return their ids. No failure stops another."""
+        runs = (partial(self.run, query, database, name=name) for name, query in queries.items())
+        waves = (run_together(self.spark, *some) for some in batched(runs, _QUERIES_AT_ONCE))
+        return list(chain.from_iterable(waves))
+
+    def costs(self) -> DataFrame:
+        """How every execution ended and what it took, from the status records alone."""
+        reader = self.spark.read.schema(_COSTS)
+        has_records = StoragePath(self.spark, f"{self.location}/*/{_STATUS}").has_matches()
+        records = reader.json([f"{self.location}/*/{_STATUS}"] if has_records else [])
+        return records.withColumnRenamed("milliseconds", "millis")
+
     def status(self, execution_id: str) -> Status:
         """The stored status of an execution."""
         record = self._status_file(execution_id)
@@ -69,48 +101,27 @@ class ResultStore:
         status = self.status(execution_id)
         if status.state != SUCCEEDED:
             raise LookupError(f"execution {execution_id} has no result: {status.reason}")
-        return self.spark.read.parquet(self._result_folder(execution_id)).toDF(*status.columns)
+        return self._stored(execution_id).toDF(*status.columns)
 
     def _plan(self, query: str, database: str, parameters: Mapping | None) -> DataFrame:
         # The current database belongs to a session, so every execution gets a copy of its own.
         session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.conf.set(VECTORED_READS, "false")
         session.catalog.setCurrentDatabase(quoted_name(database))
         return session.sql(query, args=dict(parameters or {}))
 
-    def _store(self, result: DataFrame, execution_id: str) -> int:
+    def _store(self, result: DataFrame, execution_id: str) -> None:
         names = result.columns
         if len({name.lower() for name in names}) < len(names):
             # SQL allows two result columns of one name; Parquet does not.
             names = [f"{name}_{position}" for position, name in enumerate(names, start=1)]
-        rows, folder = result.toDF(*names), self._result_folder(execution_id)
-        StoragePath(self.spark, folder).make_folder()
-        session = result.sparkSession
-        session.read.schema(rows.schema).parquet(folder).createTempView(execution_id)
-        # Unlike DataFrame.write, an INSERT hands back its plan, and with it the scan metrics.
-        write = session.sql(f"INSERT INTO {execution_id} TABLE {{rows}}", rows=rows)
-        return sum(_scanned_file_sizes(write._jdf.queryExecution().executedPlan()))
+        result.toDF(*names).write.parquet(self._result_folder(execution_id))
+
+    def _stored(self, execution_id: str) -> DataFrame:
+        return self.spark.read.parquet(self._result_folder(execution_id))
 
     def _status_file(self, execution_id: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.location}/{execution_id}/status.json")
+        return StoragePath(self.spark, f"{self.location}/{execution_id}/{_STATUS}")
 
     def _result_folder(self, execution_id: str) -> str:
         return f"{self.location}/{execution_id}/result"
-
-
-def _scanned_file_sizes(node) -> Iterator[int]:
-    """The "size of files read" metric of every file scan in an executed plan."""
-    size = node.metrics().get("filesSize")
-    if size.isDefined():
-        yield size.get().value()
-    name = node.nodeName()
-    if name == "CommandResult":
-        below = [node.commandPhysicalPlan()]
-    elif name == "AdaptiveSparkPlan":
-        below = [node.executedPlan()]
-    elif name.endswith("QueryStage"):
-        below = [node.plan()]
-    else:
-        lists = (node.children(), node.subqueries())
-        below = [nodes.apply(index) for nodes in lists for index in range(nodes.size())]
-    for child in below:
-        yield from _scanned_file_sizes(child)

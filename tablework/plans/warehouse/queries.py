@@ -16,6 +16,12 @@ SHIPMENTS_BY_YEAR = """
            CAST(max(l_shipdate) AS date) AS last_shipped
     FROM lineitem
     GROUP BY ALL"""
+COMPARED_QUERIES = {
+    "all_columns": "SELECT * FROM lineitem",
+    "one_column": "SELECT l_discount FROM lineitem",
+    "no_match": "SELECT * FROM lineitem WHERE l_orderkey IS NULL",
+    "broken": "SELECT l_missing FROM lineitem",
+}
 
 
 def warehouse_ingest(spark: SparkSession, dataset: str) -> DataFrame:
@@ -47,9 +53,21 @@ def warehouse_key_audit(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stored_sql_query(spark: SparkSession, dataset: str) -> DataFrame:
     """Run a summary of the line items as stored SQL, and reopen its result by execution id."""
-    folder, database = work_folder(spark, "stored_sql"), unique_name("shipping")
-    create_database(spark, database, f"{folder}/database")
+    store = ResultStore(spark, work_folder(spark, "results"))
+    return store.result(store.run(SHIPMENTS_BY_YEAR, _shipping_database(spark, dataset)))
+
+
+def stored_query_costs(spark: SparkSession, dataset: str) -> DataFrame:
+    """Run four stored queries on the line items, and report what each one really scanned."""
+    store = ResultStore(spark, work_folder(spark, "results"))
+    store.run_all(COMPARED_QUERIES, _shipping_database(spark, dataset))
+    return store.costs()
+
+
+def _shipping_database(spark: SparkSession, dataset: str) -> str:
+    """The name of a new database whose table ``lineitem`` is the dataset's files as they are."""
+    database = unique_name("shipping")
+    create_database(spark, database, work_folder(spark, "database"))
     location = table_path(dataset, "lineitem")
     CatalogTable(spark, f"{database}.lineitem", location, SCHEMAS["lineitem"]).create_if_missing()
-    store = ResultStore(spark, f"{folder}/results")
-    return store.result(store.run(SHIPMENTS_BY_YEAR, database))
+    return database

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tablework.session import unique_name
 
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+"""A metered scan must switch these off, as the counters behind Spark's metrics miss them."""
+
 
 class Reading(NamedTuple):
     """The bytes that scans fetched, and the rows that they decoded before any filter."""

@@ -33,6 +33,10 @@ class StoragePath:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches this path, taken as a glob pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def children(self) -> list[str]:
         """The sorted names inside this folder; none if it is missing."""
         if not self.exists():

@@ -3,11 +3,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tablework.jobs import stored_sql, warehouse
 from tablework.jobs.schema_drift import CsvTable
 from tablework.plans.products.queries import product_catalog_crawl
+from tablework.plans.warehouse.queries import stored_query_costs
 from tablework.session import session_setting, shared_folder, unique_name
 from tablework.sources import csv_folders
 from tablework.sources.versioned import VersionedTable
@@ -109,6 +111,25 @@ def test_stored_sql_is_reopened_by_id_and_failures_are_recorded(spark, archive,
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_scanned_bytes_are_those_of_the_columns_and_row_groups_read(spark, data_root, tmp_path):
+    dataset = data_root / "sf0.1"
+    footer = parquet.read_metadata(dataset / "lineitem.parquet")
+    chunks = [chunk for group in footer.to_dict()["row_groups"] for chunk in group["columns"]]
+    sizes = [(chunk["path_in_schema"], chunk["total_compressed_size"]) for chunk in chunks]
+    needed = {
+        "all_columns": (footer.num_rows, sum(size for _, size in sizes)),
+        "one_column": (footer.num_rows, sum(size for name, size in sizes if name == "l_discount")),
+        "no_match": (0, 0),
+    }
+    costs = {row.query_name: row for row in stored_query_costs(spark, str(dataset)).collect()}
+    for name, (count, size) in needed.items():
+        assert costs[name][2:5] == (stored_sql.SUCCEEDED, None, count)
+        assert size <= costs[name].bytes_scanned <= 1.5 * size + 512 * 1024
+    assert (costs["broken"].state, *costs["broken"][4:6]) == (stored_sql.FAILED, None, 0)
+    assert "l_missing" in costs["broken"].reason
+    assert rows(stored_sql.ResultStore(spark, str(tmp_path)).costs()) == []
+
+
 PRODUCTS = {
     "supplier=007/a.csv": 'name;price;weight\n"a;b";" 3 ";\n\nc;4\n',
     "supplier=007/b.csv": "finish;price\nmatt;5\n",
