@@ -6,9 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, build: Callable[[Column], Column]) -> Column:
+def let(value: Column, build: Callable[[Column], Column] | str) -> Column:
     """``build(value)`` with ``value`` evaluated once, however often a loop refers to it.
 
-    A column of its own would not do, as Catalyst may inline it again.
+    A column of its own would not do, as Catalyst may inline it again. ``build`` can also be the
+    text of a SQL lambda.
     """
+    if isinstance(build, str):
+        return F.get(F.call_function("transform", F.array(value), F.expr(build)), 0)
     return F.get(F.transform(F.array(value), lambda bound: build(bound)), 0)
+
+
+def let_typed(value: Column, data_type: str, build: Callable[[Column], Column]) -> Column:
+    """The same for a ``value`` whose type is known.
+
+    The analyzer can then resolve ``build`` without waiting for ``value``, so deeply nested uses
+    stay within its limit on passes.
+    """
+    start = F.lit(None).cast(data_type)
+    return F.aggregate(F.array(F.lit(0)), start, lambda _, __: value, lambda bound: build(bound))

@@ -1,14 +1,14 @@
 """Converting between Spark types and tagged values, at any depth, as a schema dictates."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablework.functions import json_text, prefixed, tagged
-from tablework.functions.binding import let
+from tablework.functions.binding import let, let_typed
 from tablework.functions.encoding import from_base64
 
 _NULL = '{"NULL":true}'
@@ -25,6 +25,31 @@ class BinarySet(T.StructType):
     """
 
 
+class SetOf(T.ArrayType):
+    """Declares that an array of texts or of numbers is stored as a set, tagged SS or NS.
+
+    Each member is stored once. An empty or null array is stored as NULL, which reads back as the
+    empty set. A null member fails the job.
+    """
+
+
+class OffsetTime(T.StructType):
+    """Declares a struct of ``instant`` and ``offset_minutes``: a time that keeps its own offset.
+
+    It is stored as prefixed bytes, which a reader of plain instants understands too.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.add("instant", T.TimestampType()).add("offset_minutes", T.IntegerType())
+
+    @staticmethod
+    def of(instant: Column, offset: Column) -> Column:
+        """A value of this type; null if ``instant`` is."""
+        fields = instant.alias("instant"), offset.alias("offset_minutes")
+        return F.when(instant.isNotNull(), F.struct(*fields))
+
+
 def encode(value: Column, data_type: T.DataType, prefix_types: bool = False) -> Column:
     """``value`` as compact tagged JSON text; null becomes the value tagged NULL.
 
@@ -36,19 +61,25 @@ def encode(value: Column, data_type: T.DataType, prefix_types: bool = False) ->
         return encode(part, part_type, prefix_types)
 
     def entry(member: Column) -> Column:
-        return F.concat(_json(member["key"]), F.lit(":"), inner(member["value"], value_type))
+        name = json_text.quoted(member["key"])
+        return F.concat(name, F.lit(":"), inner(member["value"], value_type))
 
     match data_type:
         case T.StringType() | T.NullType():
-            tag, content = "S", _json(value.cast("string"))
+            tag, content = "S", json_text.quoted(value.cast("string"))
         case T.IntegralType() | T.DecimalType():
             tag, content = "N", F.concat(F.lit('"'), tagged.digits(value), F.lit('"'))
         case T.BooleanType():
             tag, content = "BOOL", value.cast("string")
         case T.BinaryType():
-            tag, content = "B", _json(value)
+            tag, content = "B", json_text.quoted(value)
         case T.DoubleType() | T.TimestampType() if prefix_types:
-            tag, content = "B", _json(_prefixed(value, data_type))
+            tag, content = "B", json_text.quoted(_prefixed(value, data_type))
+        case OffsetTime():
+            value = prefixed.of_instant(value["instant"], value["offset_minutes"])
+            tag, content = "B", json_text.quoted(value)
+        case SetOf():
+            return _encode_set(value, data_type.elementType)
         case BinarySet():
             members = F.concat(*(_set_members(value[one.name], one.dataType) for one in data_type))
             return F.replace(encode_binary_set(members), F.lit('{"BS":[]}'), F.lit(_NULL))
@@ -92,6 +123,14 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
     def number(spelling: str) -> Column:
         return F.regexp_extract(string_under("N"), rf"\A{spelling}\z", 0).try_cast(data_type)
 
+    def from_list(build: Callable[[Column], Column]) -> Column:
+        elements = json_text.elements_at(tagged.content_of(parsed, "L"))
+        return let_typed(elements, "array<string>", build)
+
+    def from_map(build: Callable[[Column], Column]) -> Column:
+        members = json_text.members_of(tagged.content_of(parsed, "M"))
+        return let_typed(members, "map<string,string>", build)
+
     def record(members: Column) -> Column:
         def member(field: T.StructField) -> Column:
             return decode(F.try_element_at(members, F.lit(field.name)), field.dataType)
@@ -105,6 +144,15 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
     def binary_set(members: Column) -> Column:
         return fields(members, (_set_field(members, field.dataType) for field in data_type))
 
+    def offset_time(data: Column) -> Column:
+        return OffsetTime.of(prefixed.to_instant(data), prefixed.to_offset(data))
+
+    def members_of_set(member: Column) -> Column:
+        tag, kind = member["key"], data_type.elementType
+        texts = json_text.elements_at(member["value"])
+        values = F.transform(texts, lambda one: set_member(json_text.string_at(one), kind))
+        return F.when(tag == _set_tag(kind), values).when(tag == "NULL", F.array())
+
     def fields(source: Column, values: Iterable[Column]) -> Column:
         named = (value.alias(name) for value, name in zip(values, data_type.names, strict=True))
         return F.when(source.isNotNull(), F.struct(*named))
@@ -125,32 +173,64 @@ def decode(parsed: Column, data_type: T.DataType) -> Column:
             return let(decode(parsed, T.BinaryType()), prefixed.to_float)
         case T.TimestampType():
             return let(decode(parsed, T.BinaryType()), prefixed.to_instant)
+        case OffsetTime():
+            return let(decode(parsed, T.BinaryType()), offset_time)
+        case SetOf():
+            return let(json_text.only_member(parsed), members_of_set)
         case BinarySet():
             texts = json_text.elements_at(tagged.content_of(parsed, "BS"))
             members = F.transform(texts, lambda one: let(json_text.string_at(one), from_base64))
             return let(members, binary_set)
         case MixedList():
-            return let(json_text.elements_at(tagged.content_of(parsed, "L")), mixed_list)
-        case T.ArrayType():
-            elements = json_text.elements_at(tagged.content_of(parsed, "L"))
-            return F.transform(elements, lambda element: decode(element, data_type.elementType))
+            return from_list(mixed_list)
+        case T.ArrayType(elementType=kind):
+            return from_list(lambda elements: F.transform(elements, lambda one: decode(one, kind)))
         case T.StructType():
-            return let(json_text.members_of(tagged.content_of(parsed, "M")), record)
-        case T.MapType(keyType=T.StringType()):
-            members = json_text.members_of(tagged.content_of(parsed, "M"))
-            return F.transform_values(members, lambda _, part: decode(part, data_type.valueType))
+            return from_map(record)
+        case T.MapType(keyType=T.StringType(), valueType=kind):
+            return from_map(lambda own: F.transform_values(own, lambda _, one: decode(one, kind)))
         case _:
             raise TypeError(f"{data_type.simpleString()} has no tagged form")
 
 
+def decode_text(text: Column, data_type: T.DataType) -> Column:
+    """Tagged text as ``data_type``. A text or a number is read without a JSON parser if it can."""
+    match data_type:
+        case T.StringType():
+            return tagged.text(text)
+        case T.IntegralType():
+            return tagged.whole_number(text).try_cast(data_type)
+        case T.DecimalType():
+            return tagged.decimal(text, data_type.simpleString())
+    return let(json_text.parse(text), lambda parsed: decode(parsed, data_type))
+
+
+def set_member(text: Column, member_type: T.DataType) -> Column:
+    """The stored text of a member of a :class:`SetOf` as ``member_type``; null if it is none."""
+    if _set_tag(member_type) == "SS":
+        return text
+    return F.regexp_extract(text, r"\A-?[0-9]++(?:\.[0-9]++)?\z", 0).try_cast(member_type)
+
+
 def decode_binary_set(text: Column) -> Column:
     """The bytes of the members of a value tagged BS; null if the text is no such value."""
-    return F.from_json(text, "BS array<binary>")["BS"]
+    return F.from_json(text, "BS array<binary>", json_text.NO_LIMITS)["BS"]
+
+
+def _set_tag(member_type: T.DataType) -> str:
+    match member_type:
+        case T.StringType():
+            return "SS"
+        case T.IntegralType() | T.DecimalType():
+            return "NS"
+    raise TypeError(f"a set holds either texts or numbers, not {member_type.simpleString()}")
 
 
-def _json(value: Column) -> Column:
-    """A string, or bytes in base64, as a JSON string."""
-    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+def _encode_set(values: Column, member_type: T.DataType) -> Column:
+    members = F.sort_array(F.array_distinct(values)).try_cast("array<string>")
+    text = F.to_json(F.named_struct(F.lit(_set_tag(member_type)), members))
+    refused = F.when(F.exists(values, F.isnull), F.raise_error("a set cannot hold a null"))
+    return refused.when(F.array_size(values) > 0, text).otherwise(_NULL)
 
 
 def _listed(brackets: str, texts: Column) -> Column:

@@ -1,13 +1,20 @@
-"""Strict JSON reading, of values of any size.
+"""Strict JSON reading, of values of any size and depth.
 
 Spark's JSON functions accept single quotes, ignore text after the first value and turn numbers into
 strings, and its variants refuse large values and repeated member names. These helpers do none of
-that. Member names are case-sensitive, and of a repeated one the last counts. Spark's parser still
-refuses text that is nested about a thousand levels deep.
+that. Member names are case-sensitive, and of a repeated one the last counts.
 
 A parsed value is text. A string is a mark followed by its characters, JSON null is null, and
 anything else is its JSON with the same mark at the start of every string value inside it. So at any
 depth, a string cannot be mistaken for the number or object that it spells.
+
+Spark's parser also refuses valid text that is nested a thousand levels deep or has a very long
+member name. Text that it refuses, and no other, is checked again without these limits. If it is
+valid, it is rewritten without loss into a form that the parser takes:
+
+- A long name moves into the value of a stand-in member, just before the member that it names.
+- What lies below a fixed depth is folded into a string. Having no mark, that string reads back as
+  the parsed value that it replaces.
 """
 
 import operator
@@ -21,24 +28,72 @@ from pyspark.sql import types as T
 
 from tablework.functions.binding import let
 
-_MARK = "~"
-_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
-_SEAL = uuid.uuid4().hex
+NO_LIMITS = dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1))
+"""The options that lift those limits of Spark's JSON readers that can be lifted."""
+
 _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_damaged",
-    **dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1)),
+    **NO_LIMITS,
 }
+_MARK = "~"
+# No text can know the seal, so a reader that finds it has read all that stands before it.
+_SEAL = uuid.uuid4().hex
+_NAME_HOLDER, _STAND_IN = f"{_SEAL}_name", f"{_SEAL}_value"
+# Both lie well within the parser's limits. They decide how text is rewritten, never what is read.
+_LONG_NAME, _FOLD_DEPTH = 10_000, 900
+
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
+_OTHER_STRING = rf'"(?:[^"\\]|\\.){{0,{_LONG_NAME}}}+"|"{_STRING_REST}(?!\s*+:)'
+_NEXT_LONG_NAME = rf'\G((?:[^"]++|{_OTHER_STRING})*+)"({_STRING_REST})'
+_BRACKET_AND_REST = rf'[\[\]{{}}](?:[^"\[\]{{}}]++|"{_STRING_REST})*+'
+
+# The depth of a bracket follows from its place among all brackets and among those of its own kind,
+# so no running count is needed. Valid JSON holds no raw U+0001, which therefore marks the cuts.
+_CUT_AT_FOLD_DEPTH = f"""pieces -> split(array_join(sort_array(concat(
+    transform(
+        filter(pieces, one -> one.opens),
+        (one, k) -> struct(one.at, IF(2 * k + 1 - one.at = {_FOLD_DEPTH},
+            concat(char(1), one.piece), one.piece) AS piece)),
+    transform(
+        filter(pieces, one -> NOT one.opens),
+        (one, k) -> struct(one.at, IF(one.at - 2 * k = {_FOLD_DEPTH},
+            overlay(one.piece, char(1), 2, 0), one.piece) AS piece)))).piece, ''), char(1))"""
+_NUMBERED_PIECE = """(piece, at) ->
+    struct(at AS at, piece AS piece, substr(piece, 1, 1) IN ('[', '{') AS opens)"""
+_FOLDED_PART = "(part, at) -> IF(at % 2 = 1, btrim(to_json(array(part)), '[]'), part)"
+
+_REAL_NAME = f"""CASE name WHEN '{_NAME_HOLDER}' THEN map_values(members)[at]
+    WHEN '{_STAND_IN}' THEN map_values(members)[at - 1] ELSE name END"""
+_BY_NAME_AND_PLACE = f"""sort_array(transform(map_keys(members),
+    (name, at) -> named_struct('name', {_REAL_NAME}, 'at', at)))"""
+# Sorted by name and place, the last member of a name is the one before another name.
+_LAST_OF_EACH_NAME = f"""members -> IF(
+    size(array_union(map_keys(members), array('{_STAND_IN}'))) > size(members),
+    members,
+    map_from_entries(array_compact(zip_with(
+        {_BY_NAME_AND_PLACE},
+        slice({_BY_NAME_AND_PLACE}, 2, size(members)),
+        (one, later) -> IF(one.name = later.name, NULL,
+            named_struct('key', one.name, 'value', map_values(members)[one.at]))))))"""
+_NAMES = f"array_distinct(transform(map_keys(members), (name, at) -> {_REAL_NAME}))"
+_ONLY_MEMBER = f"""members -> CASE WHEN size(members) = 1 THEN map_entries(members)[0]
+    WHEN size({_NAMES}) = 1
+    THEN named_struct('key', {_NAMES}[0], 'value', element_at(map_values(members), -1)) END"""
 
 
 def parse(text: Column) -> Column:
     """JSON text as a parsed value; null unless the whole text is one JSON value."""
     marked = F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_MARK}$2")
-    # No text can know the seal, so it is the list's second element only after exactly one value.
-    sealed = _read(F.concat(F.lit("["), marked, F.lit(f',"{_SEAL}"]')), "array<string>")
-    return let(sealed, lambda both: F.when(F.get(both, 1) == _SEAL, F.get(both, 0)))
+    sealed = F.concat(F.lit("["), marked, F.lit(f',"{_SEAL}"]'))
+
+    def elements(listed: Column) -> Column:
+        rewritten = F.when(F.octet_length(listed) > _FOLD_DEPTH, _within_limits(listed))
+        return F.coalesce(_read(listed, "array<string>"), _read(rewritten, "array<string>"))
+
+    return let(let(sealed, elements), f"pair -> IF(get(pair, 1) = '{_SEAL}', pair[0], NULL)")
 
 
 def string_at(value: Column, *path: str) -> Column:
@@ -65,15 +120,38 @@ def with_members(value: Column, names: Sequence[str], build: Callable[..., Colum
 
 def members_of(value: Column) -> Column:
     """The parsed members of an object by name; null if ``value`` is no object."""
+    return let(_read(value, "map<string,string>"), _LAST_OF_EACH_NAME)
+
+
+def only_member(value: Column) -> Column:
+    """The ``key`` and parsed ``value`` of an object that has one name; null for anything else."""
+    return let(_read(value, "map<string,string>"), _ONLY_MEMBER)
+
+
+def has_member(value: Column, name: str) -> Column:
+    """Whether an object has the member ``name``, be it null; null if ``value`` is no object."""
+    return F.map_contains_key(_read(value, "map<string,string>"), name)
 
-    def last_of_each(members: Column) -> Column:
-        names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-        distinct = F.array_distinct(names)
-        last = F.transform(distinct, lambda name: values[F.array_position(names, name) - 1])
-        has_repeats = F.array_size(distinct) < F.array_size(names)
-        return F.when(has_repeats, F.map_from_arrays(distinct, last)).otherwise(members)
 
-    return let(_read(value, "map<string,string>"), last_of_each)
+def only_string(text: Column, name: str) -> Column:
+    """The string in JSON text of the form ``{name: string}``; null for any other text.
+
+    Unlike :func:`parse`, this has no lambda, so the steps that use it stay in generated code.
+    """
+    sealed = F.regexp_replace(text, r'"[ \t\r\n]*+\}[ \t\r\n]*+\z', f'","{_SEAL}":""}}')
+    members = _read(sealed, "map<string,string>")
+    has_no_other = F.array_distinct(F.map_keys(members)) == F.lit([name, _SEAL])
+    return F.when(has_no_other, F.try_element_at(F.map_values(members), F.lit(-2)))
+
+
+def characters_of(string: Column) -> Column:
+    """The characters that a valid JSON string stands for."""
+    return F.get(_read(F.concat(F.lit("["), string, F.lit("]")), "array<string>"), 0)
+
+
+def quoted(value: Column) -> Column:
+    """A string, or bytes in base64, as a JSON string."""
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
 
 
 def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -88,13 +166,20 @@ def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 def with_parsed_object(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add ``text`` read as the struct or map ``data_type``; null unless it is JSON of that shape.
 
-    Members may be absent, null or undeclared, but none may have another type than its own.
+    Members may be absent, null or undeclared, but none may have another type than its own. Only
+    the outermost type can be a map.
     """
-    wrapped = F.concat(F.lit('{"value":'), parse(text), F.lit("}"))
-    read = with_computed_once(rows, name, _read(wrapped, f"value {data_type}, _damaged string"))
-    value, shape = F.col(name)["value"], T.DataType.fromDDL(data_type)
-    fits = F.col(name)["_damaged"].isNull() & _has_strings_as_declared(value, shape)
-    return read.withColumn(name, F.when(fits, _unmarked(value, shape)))
+    shape, column = T.DataType.fromDDL(data_type), F.col(name)
+    if not isinstance(shape, T.MapType):
+        return with_computed_once(rows, name, _as_shape(parse(text), shape))
+
+    def as_json(value: Column) -> Column:
+        return F.when(value.startswith(_MARK), quoted(value)).otherwise(value)
+
+    listed = F.array_join(F.transform(F.map_values(column), as_json), ",", "null")
+    values = _as_shape(F.concat(F.lit("["), listed, F.lit("]")), T.ArrayType(shape.valueType))
+    members = with_computed_once(rows, name, members_of(parse(text)))
+    return with_computed_once(members, name, F.map_from_arrays(F.map_keys(column), values))
 
 
 def _read(text: Column, schema: str) -> Column:
@@ -105,6 +190,34 @@ def _at(value: Column, path: tuple[str, ...]) -> Column:
     return reduce(lambda outer, name: _read(outer, f"`{name}` string")[name], path, value)
 
 
+def _within_limits(listed: Column) -> Column:
+    """The text of a JSON array in a form that the parser takes; null if it is not valid."""
+
+    def folded(text: Column) -> Column:
+        # A member that is not asked for is checked but not copied, which works at any depth.
+        skipped = F.concat(F.lit('{"skipped":'), text, F.lit(f',"{_SEAL}":true}}'))
+        is_valid = _read(skipped, f"`{_SEAL}` boolean")[_SEAL]
+        pieces = F.regexp_extract_all(text, F.lit(_BRACKET_AND_REST), 0)
+        parts = let(_each(pieces, _NUMBERED_PIECE), _CUT_AT_FOLD_DEPTH)
+        return F.when(is_valid, F.array_join(_each(parts, _FOLDED_PART), ""))
+
+    stand_in = f'$1"{_NAME_HOLDER}":"$2,"{_STAND_IN}"'
+    return let(F.regexp_replace(listed, _NEXT_LONG_NAME, stand_in), folded)
+
+
+def _each(values: Column, sql_lambda: str) -> Column:
+    return F.call_function("transform", values, F.expr(sql_lambda))
+
+
+def _as_shape(parsed: Column, shape: T.DataType) -> Column:
+    def checked(read: Column) -> Column:
+        fits = read["_damaged"].isNull() & _has_strings_as_declared(read["value"], shape)
+        return F.when(fits, _unmarked(read["value"], shape))
+
+    wrapped = F.concat(F.lit('{"value":'), parsed, F.lit("}"))
+    return let(_read(wrapped, f"value {shape.simpleString()}, _damaged string"), checked)
+
+
 def _has_strings_as_declared(value: Column, shape: T.DataType) -> Column:
     match shape:
         case T.StringType():
@@ -112,7 +225,7 @@ def _has_strings_as_declared(value: Column, shape: T.DataType) -> Column:
         case T.ArrayType():
             fits = F.forall(value, lambda one: _has_strings_as_declared(one, shape.elementType))
         case T.MapType():
-            fits = _has_strings_as_declared(F.map_values(value), T.ArrayType(shape.valueType))
+            raise TypeError("only the outermost type can be a map")
         case T.StructType():
             fields = (_has_strings_as_declared(value[one.name], one.dataType) for one in shape)
             fits = reduce(operator.and_, fields)
@@ -127,8 +240,6 @@ def _unmarked(value: Column, shape: T.DataType) -> Column:
             return F.substr(value, F.lit(len(_MARK) + 1))
         case T.ArrayType():
             return F.transform(value, lambda one: _unmarked(one, shape.elementType))
-        case T.MapType():
-            return F.transform_values(value, lambda _, one: _unmarked(one, shape.valueType))
         case T.StructType():
             fields = (_unmarked(value[one.name], one.dataType).alias(one.name) for one in shape)
             return F.when(value.isNotNull(), F.struct(*fields))

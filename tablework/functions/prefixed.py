@@ -22,9 +22,10 @@ def of_float(value: Column) -> Column:
     return F.concat(F.lit(FLOAT_PREFIX), value.cast("string")).cast("binary")
 
 
-def of_instant(value: Column) -> Column:
-    """The bytes that stand for an instant, to the microsecond."""
-    return F.concat(F.lit(INSTANT_PREFIX), times.iso_text(value, microseconds=True)).cast("binary")
+def of_instant(value: Column, offset: Column | None = None) -> Column:
+    """The bytes that stand for an instant to the microsecond, in UTC or under its ``offset``."""
+    text = times.iso_text(value, microseconds=True, offset=offset)
+    return F.concat(F.lit(INSTANT_PREFIX), text).cast("binary")
 
 
 def has_prefix(data: Column) -> Column:
@@ -44,6 +45,11 @@ def to_instant(data: Column) -> Column:
     return _after_prefix(data, INSTANT_PREFIX, times.ISO_TIME).try_cast("timestamp")
 
 
+def to_offset(data: Column) -> Column:
+    """The offset, in minutes, under which bytes spell their instant, or null."""
+    return times.iso_offset(_after_prefix(data, INSTANT_PREFIX, times.ISO_TIME))
+
+
 def _after_prefix(data: Column, prefix: str, spelling: str) -> Column:
     text = utf8_text(data)
     rest = F.substr(text, F.lit(len(prefix) + 1))

@@ -2,8 +2,8 @@
 
 A tagged value is the JSON text of an object with one member, whose name is the tag:
 ``{"S":"text"}``, ``{"N":"-12.5"}``, ``{"BOOL":true}``, ``{"NULL":true}``, ``{"B":"<base64>"}``,
-``{"BS":[<base64>]}``, ``{"L":[<tagged>]}`` or ``{"M":{"name":<tagged>}}``. Readers give null for
-a value that does not have the form they ask for.
+the sets ``{"SS":["text"]}``, ``{"NS":["1"]}`` and ``{"BS":[<base64>]}``, ``{"L":[<tagged>]}`` or
+``{"M":{"name":<tagged>}}``. Readers give null for a value that does not have the form they ask for.
 """
 
 from pyspark.sql import Column
@@ -14,24 +14,21 @@ from tablework.functions.binding import let
 
 WHOLE_NUMBER = r"-?[0-9]{1,18}"
 NUMBER = WHOLE_NUMBER + r"(?:\.[0-9]+)?"
+SET_TAGS = ("SS", "NS", "BS")
 
 _SPACE = r"[ \t\r\n]*+"
 _PLAIN = r'[^"\\\x00-\x1f]'
 _QUOTED = rf'"(?:{_PLAIN}++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"'
-_STRING = f"{_SPACE}{_QUOTED}{_SPACE}"
 _SCALAR = _SPACE.join([r"\A", r"\{", f"({_QUOTED})", ":", f"({_QUOTED}|true|false)", r"\}", r"\z"])
-_ONE_STRING_MEMBER = rf"\A{_SPACE}\{{{_STRING}:{_STRING}\}}{_SPACE}\z"
 
 
 def text(value: Column, tag: str = "S") -> Column:
     """The string under ``tag``, with JSON escapes undone."""
     # Nearly all values are compact and free of escapes, and those need no JSON parser.
     compact = rf'\A\{{"{tag}":"({_PLAIN}*+)"\}}\z'
-    name = f'{_SPACE}"{tag}"{_SPACE}:'
-    last = F.regexp_replace(value, rf"\A{_SPACE}\{{(?:{name}{_STRING},(?={name}))++", "{")
-    return F.when(value.rlike(compact), F.regexp_extract(value, compact, 1)).when(
-        last.rlike(_ONE_STRING_MEMBER), F.get_json_object(last, f"$.{tag}")
-    )
+    could_have_tag = value.rlike(rf'\A{_SPACE}\{{{_SPACE}"(?:{tag}"|[^"\\]*+\\)')
+    plain = F.when(value.rlike(compact), F.regexp_extract(value, compact, 1))
+    return plain.when(could_have_tag, json_text.only_string(value, tag))
 
 
 def number_text(value: Column) -> Column:
@@ -51,22 +48,15 @@ def whole_number(value: Column) -> Column:
 
 def tag_of(parsed: Column) -> Column:
     """The tag of a value that :func:`json_text.parse` has read; null if it has none."""
-    return only_member(parsed)["key"]
+    return json_text.only_member(parsed)["key"]
 
 
 def content_of(parsed: Column, tag: str | None = None) -> Column:
     """What lies under the tag of a parsed value; null if it has no tag, or not ``tag``."""
-    return only_member(parsed, tag)["value"]
-
-
-def only_member(parsed: Column, tag: str | None = None) -> Column:
-    """Both at once, as the struct of ``key`` and ``value``."""
-
-    def only(members: Column) -> Column:
-        is_wanted = F.lit(True) if tag is None else F.map_contains_key(members, tag)
-        return F.when((F.size(members) == 1) & is_wanted, F.get(F.map_entries(members), 0))
-
-    return let(json_text.members_of(parsed), only)
+    member = json_text.only_member(parsed)
+    if tag is None:
+        return member["value"]
+    return let(member, lambda only: F.when(only["key"] == tag, only["value"]))
 
 
 def is_scalar(value: Column) -> Column:
@@ -83,7 +73,7 @@ def scalar_parts(value: Column) -> tuple[Column, Column]:
 def unquoted(string: Column) -> Column:
     """The characters of a valid JSON string; null for other JSON."""
     plain = F.substr(string, F.lit(2), F.length(string) - 2)
-    characters = F.when(string.contains("\\"), F.get_json_object(string, "$")).otherwise(plain)
+    characters = F.when(string.contains("\\"), json_text.characters_of(string)).otherwise(plain)
     return F.when(string.startswith('"'), characters)
 
 

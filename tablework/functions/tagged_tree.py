@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Iterator
 
-from tablework.functions.tagged import NUMBER
+from tablework.functions.tagged import NUMBER, SET_TAGS
 
 _STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[][{}])')
 _BASE64 = re.compile(r"[A-Za-z0-9+/]*+={0,2}")
@@ -41,6 +41,28 @@ def leaves(name: str, text: str) -> Iterator[tuple[str, str, str | None]]:
                 yield _encodable(path), _encodable(tag), None
 
 
+def traced_leaves(name: str, text: str) -> Iterator[tuple[str, str, str | None, str | None]]:
+    """The path of every leaf, the tags down to it, the last of these, and its string.
+
+    The members of a set share its path. An empty list, map or set is a leaf, and so is a value
+    without a tag.
+    """
+    waiting = [(name, "", load(text))]
+    while waiting:
+        path, above, value = waiting.pop()
+        tag, content = _tag_and_content(value) or (None, None)
+        tags = "/".join(filter(None, (above, tag)))
+        if tag == "M" and isinstance(content, dict) and content:
+            waiting += ((f"{path}/{key}", tags, one) for key, one in content.items())
+        elif tag == "L" and isinstance(content, list) and content:
+            waiting += ((f"{path}/{place}", tags, one) for place, one in enumerate(content, 1))
+        else:
+            is_set = tag in SET_TAGS and isinstance(content, list) and content
+            for member in content if is_set else [content]:
+                leaf = path, tags, tag, member
+                yield tuple(_encodable(part) if isinstance(part, str) else None for part in leaf)
+
+
 def stored_size(text: str) -> int | None:
     """The bytes that a key-value store counts for a value; None if any part has no known form."""
     size, waiting = 0, [load(text)]

@@ -41,13 +41,32 @@ def utc_hour(instant: Column) -> Column:
     return F.timestamp_seconds(second - F.pmod(second, F.lit(_SECONDS_PER_HOUR)))
 
 
-def iso_text(instant: Column, microseconds: bool = False) -> Column:
-    """``instant`` written as in ``2024-03-01T08:05:09+00:00``, optionally with six decimals."""
-    parts = [F.translate(F.substring_index(utc_clock_of(instant).cast("string"), ".", 1), " ", "T")]
+def iso_offset(text: Column) -> Column:
+    """The minutes by which an ISO time's clock is ahead of UTC; null for any other text."""
+    ending = F.regexp_substr(text, F.lit(r"[+-]\d\d:\d\d\z"))
+    minutes = ending.try_cast("interval hour to minute").cast("int")
+    return F.when(iso_instant(text).isNotNull(), F.coalesce(minutes, F.lit(0)))
+
+
+def clock_text(instant: Column, microseconds: bool = False, offset: Column | None = None) -> Column:
+    """What a clock ``offset`` minutes ahead of UTC shows, as in ``2024-03-01T08:05:09``."""
+    clock = utc_clock_of(instant)
+    if offset is not None:
+        clock += offset * F.expr("INTERVAL '1' MINUTE")
+    parts = [F.translate(F.substring_index(clock.cast("string"), ".", 1), " ", "T")]
     if microseconds:
         fraction = F.pmod(F.unix_micros(instant), F.lit(1_000_000))
         parts += [F.lit("."), F.lpad(fraction.cast("string"), 6, "0")]
-    return F.concat(*parts, F.lit("+00:00"))
+    return F.concat(*parts)
+
+
+def iso_text(instant: Column, microseconds: bool = False, offset: Column | None = None) -> Column:
+    """``instant`` written as in ``2024-03-01T08:05:09+00:00``, in UTC or under ``offset``."""
+    zone = F.lit("+00:00")
+    if offset is not None:
+        sign, size = F.when(offset < 0, "-").otherwise("+"), F.abs(offset)
+        zone = F.format_string("%s%02d:%02d", sign, F.floor(size / 60), size % 60)
+    return F.concat(clock_text(instant, microseconds, offset), zone)
 
 
 def millis_between(start: Column | str, end: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Whole tables to and from the tagged form in which a key-value store imports and exports them."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -16,7 +16,8 @@ from tablework.session import arrow_batch, arrow_schema
 
 ITEM_BYTES = 400 * 1024
 
-_LEAF = "pk string, sk string, path string, tag string, value string"
+# A map, a list after a list, or an escape that could spell the tag of either.
+_MAY_BE_NESTED = r'(?s)"M"|\A(?>.*?"L").*"L"|\\u004[CDcd]'
 _LEAVES_PER_BATCH = 10_000
 
 
@@ -80,22 +81,10 @@ def flatten_items(items: DataFrame) -> DataFrame:
     Scalar attributes are read in the JVM. Nested ones have no bound on their depth, so tasks walk
     them in Python, in a single pass.
     """
-    fields = arrow_schema(_LEAF)
-
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = (
-                (pk, sk, *leaf)
-                for pk, sk, name, text in zip(*batch.to_pydict().values(), strict=True)
-                for leaf in tagged_tree.leaves(name, text)
-            )
-            for some in batched(leaves, _LEAVES_PER_BATCH):
-                yield arrow_batch(some, fields)
-
     scalars, nested = _scalar_and_nested(items)
     text = F.coalesce(tagged.unquoted(F.col("content")), F.expr("IF(tag = 'BOOL', content, NULL)"))
     scalars = scalars.select(*KEY, "path", "tag", F.when(F.expr("tag != 'NULL'"), text))
-    return nested.mapInArrow(flatten, _LEAF).union(scalars)
+    return _walked(nested, tagged_tree.leaves, ["path", "tag", "value"]).union(scalars)
 
 
 def audit_sizes(items: DataFrame, limit: int = ITEM_BYTES) -> DataFrame:
@@ -130,6 +119,25 @@ def audit_sizes(items: DataFrame, limit: int = ITEM_BYTES) -> DataFrame:
     return sizes.groupBy(*KEY).agg(total).selectExpr("*", verdict)
 
 
+def _walked(attributes: DataFrame, walk: Callable, found: Sequence[str]) -> DataFrame:
+    """Replace the last two columns, a name and its value, by the texts that ``walk`` finds."""
+    texts = (T.StructField(name, T.StringType()) for name in found)
+    schema = T.StructType([*attributes.schema[:-2], *texts])
+    fields = arrow_schema(schema)
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = (
+                (*keys, *leaf)
+                for *keys, name, text in zip(*batch.to_pydict().values(), strict=True)
+                for leaf in walk(name, text)
+            )
+            for some in batched(leaves, _LEAVES_PER_BATCH):
+                yield arrow_batch(some, fields)
+
+    return attributes.mapInArrow(flatten, schema)
+
+
 def _scalar_and_nested(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     attributes = items.select(*KEY, F.explode("attrs").alias("path", "value"))
     value = F.col("value")
@@ -145,37 +153,50 @@ def encode_attributes(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataF
     return rows.withColumn("attrs", attrs).drop(*types)
 
 
+def decode_attributes(stored: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
+    """Add a column for each attribute that ``types`` declares; one in another form gives null."""
+    return stored.withColumns(
+        {name: codec.decode_text(attribute(name), kind) for name, kind in types.items()}
+    )
+
+
 def stored_leaves(
-    stored: DataFrame, keys: Sequence[str], plain_bytes: Sequence[str] = (), depth: int = 1
+    stored: DataFrame, keys: Sequence[str], plain_bytes: Sequence[str] = ()
 ) -> DataFrame:
-    """Every leaf of ``attrs``, through ``depth`` levels of lists and the sets in them.
+    """Every leaf of ``attrs``, through lists, maps and sets at any depth.
 
     Each has its ``path``, the ``tags`` down to it, and its ``stored`` text or the ``float_back``
     that it stands for; a time has both its text and ``time_back``. The members of a set share its
     path. Bytes at the paths ``plain_bytes`` are never read by their prefix.
+
+    The JVM opens one list and the sets in it. Tasks walk the values that go deeper in Python.
     """
 
-    def opened(leaves: DataFrame, tag: str) -> DataFrame:
-        inside = F.when(F.col("tag") == tag, json_text.elements_at(F.col("node")))
+    def opened(leaves: DataFrame, *tags: str) -> DataFrame:
+        inside = F.when(F.col("tag").isin(*tags), json_text.elements_at(F.col("node")))
         return leaves.select("*", F.posexplode_outer(inside).alias("place", "element"))
 
-    member = tagged.only_member(json_text.parse(F.col("value")))
-    leaves = stored.select(*keys, F.explode("attrs").alias("path", "value"))
-    leaves = json_text.with_computed_once(leaves, "member", member).selectExpr(
+    attributes = stored.select(*keys, F.explode("attrs").alias("path", "value"))
+    is_deep = F.col("value").rlike(_MAY_BE_NESTED).eqNullSafe(True)
+    member = json_text.only_member(json_text.parse(F.col("value")))
+    flat = json_text.with_computed_once(attributes.where(~is_deep), "member", member).selectExpr(
         *keys, "path", "member.key AS tags", "member.key AS tag", "member.value AS node"
     )
-    for _ in range(depth):
-        member = tagged.only_member(F.col("element"))
-        leaves = json_text.with_computed_once(opened(leaves, "L"), "member", member).selectExpr(
-            *keys,
-            "concat_ws('/', path, string(place + 1)) AS path",
-            "concat_ws('/', tags, member.key) AS tags",
-            "IF(place IS NULL, tag, member.key) AS tag",
-            "IF(place IS NULL, node, member.value) AS node",
-        )
+    member = json_text.only_member(F.col("element"))
+    flat = json_text.with_computed_once(opened(flat, "L"), "member", member).selectExpr(
+        *keys,
+        "concat_ws('/', path, string(place + 1)) AS path",
+        "concat_ws('/', tags, member.key) AS tags",
+        "IF(place IS NULL, tag, member.key) AS tag",
+        "IF(place IS NULL, node, member.value) AS node",
+    )
     text = json_text.string_at(F.coalesce("element", "node"))
+    flat = json_text.with_computed_once(opened(flat, *tagged.SET_TAGS), "text", text)
+    found = ["path", "tags", "tag", "text"]
+    deep = _walked(attributes.where(is_deep), tagged_tree.traced_leaves, found)
+
+    leaves = flat.select(deep.columns).union(deep)
     is_prefixed = F.col("tag").isin("B", "BS") & ~F.col("path").isin(list(plain_bytes))
-    leaves = json_text.with_computed_once(opened(leaves, "BS"), "text", text)
     leaves = leaves.withColumn("data", F.when(is_prefixed, from_base64(F.col("text"))))
     data = F.col("data")
     read = {"float_back": prefixed.to_float(data), "time_back": prefixed.to_instant(data)}
@@ -220,8 +241,8 @@ def binary_values(items: DataFrame) -> DataFrame:
     values = attributes.where(node.rlike(r'"BS?"|\\u00'))
     values = json_text.with_computed_once(values, "node", json_text.parse(node))
     values = _opened(values, "L", otherwise=F.array(node))
-    single = F.array_compact(F.array(tagged.only_member(node, "B")))["value"]
-    values = _opened(values, "BS", otherwise=single)
+    single = F.filter(F.array(json_text.only_member(node)), lambda member: member["key"] == "B")
+    values = _opened(values, "BS", otherwise=single["value"])
     values = json_text.with_computed_once(values, "node", json_text.string_at(node))
 
     read = values.withColumn("data", from_base64(node)).withColumns(

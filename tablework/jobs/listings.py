@@ -52,9 +52,7 @@ def unreadable_pin_pages(pages: DataFrame) -> DataFrame:
 def regions(pages: DataFrame) -> DataFrame:
     """The ``name`` and ``code`` of the regions on the newest locations page."""
     newest = last_per_key(pages.where("feed = 'locations'"), ["feed"], ["fetched_at", "page_id"])
-    members = parse_feed(newest, "locations", _LOCATIONS).select(F.posexplode("page"))
-    # Where JSON repeats a member name, the last one counts.
-    locations = last_per_key(members, ["key"], ["pos"])
+    locations = parse_feed(newest, "locations", _LOCATIONS).select(F.explode("page"))
     of_type = locations.where(F.col("value.type") == REGION_TYPE)
     return of_type.selectExpr("key AS name", "value.code")
 

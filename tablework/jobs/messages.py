@@ -51,11 +51,11 @@ def with_route(messages: DataFrame) -> DataFrame:
     """
 
     def route(job: Column) -> Column:
-        returned = json_text.string_at(F.try_element_at(job, F.lit("return")))
-        succeeded = F.map_contains_key(job, "return") & ~returned.eqNullSafe("failure")
+        returned = json_text.string_at(job, "return")
+        succeeded = F.coalesce(returned != "failure", json_text.has_member(job, "return"))
         return F.when(succeeded, "success").otherwise("failure")
 
-    job = json_text.members_of(json_text.parse(F.col("body")))
+    job = json_text.parse(F.col("body"))
     return json_text.with_computed_once(messages, "route", let(job, route))
 
 

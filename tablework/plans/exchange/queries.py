@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType
 
-from tablework.functions import tagged
-from tablework.functions.codec import BinarySet, MixedList
+from tablework.functions import codec, tagged, times
+from tablework.functions.codec import BinarySet, MixedList, OffsetTime, SetOf
 from tablework.functions.times import instant_of
 from tablework.jobs.items import exchange
 from tablework.jobs.items.model import KEY, attribute
@@ -59,8 +60,7 @@ def encode_tagged_binary(spark: SparkSession, dataset: str) -> DataFrame:
     readings = read_table(spark, dataset, "events").select(
         "event_id", instant_of(F.col("ts")).alias("instant"), F.col("value").alias("number")
     )
-    table = VersionedTable(spark, work_folder(spark, "readings"))
-    stored = table.replace(exchange.encode_readings(readings)).read()
+    stored = _stored(exchange.encode_readings(readings), "readings")
     return exchange.decode_readings(stored).select(
         "event_id",
         tagged.text(attribute("instant"), "B").alias("ts_bytes"),
@@ -87,10 +87,45 @@ def nested_item_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
     *singles, pair = rows.schema["mixed"].dataType
     mixed = MixedList(singles).add(pair.name, BinarySet(pair.dataType.fields))
     items = exchange.encode_attributes(rows, {"raw": rows.schema["raw"].dataType, "mixed": mixed})
-    stored = VersionedTable(spark, work_folder(spark, "nested_items")).replace(items).read()
-    return exchange.stored_leaves(stored, ["event_id"], plain_bytes=["raw"])
+    return exchange.stored_leaves(_stored(items, "nested_items"), ["event_id"], plain_bytes=["raw"])
+
+
+def tagged_set_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
+    """Store each client's pages and arrival times of a day as two sets, and read them back."""
+    visit, seconds = ["client_id", "visit_date"], DecimalType(38, 6)
+    deliveries = read_table(spark, dataset, "page_views").where("client_id IS NOT NULL")
+    arrival = F.expr("unix_micros(arrived_at) * 0.000001BD").cast(seconds)
+    visits = deliveries.withColumn("visit_date", times.utc_date(F.col("arrived_at"))).groupBy(visit)
+    sets = visits.agg(F.collect_set("url").alias("pages"), F.collect_set(arrival).alias("arrivals"))
+    types = {"pages": SetOf(StringType()), "arrivals": SetOf(seconds)}
+    stored = _stored(exchange.encode_attributes(sets, types), "visits")
+    number = F.when(F.col("tags") == "NS", codec.set_member(F.col("stored"), seconds))
+    members = exchange.stored_leaves(stored, visit).select(*visit, "path", "tags", "stored", number)
+    return members.toDF(*visit, "attribute", "tag", "member", "number_back")
+
+
+def offset_time_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
+    """Store every distinct view time under its own UTC offset, and read all its parts back."""
+    text, types = F.col("view_time"), {"time": OffsetTime()}
+    deliveries = read_table(spark, dataset, "page_views")
+    counts = deliveries.groupBy(text).agg(F.count("*").alias("deliveries"))
+    time = OffsetTime.of(times.iso_instant(text), times.iso_offset(text))
+    stored = _stored(exchange.encode_attributes(counts.withColumn("time", time), types), "times")
+    instant, offset = F.col("time.instant"), F.col("time.offset_minutes")
+    return exchange.decode_attributes(stored, types).select(
+        *counts.columns,
+        tagged.text(attribute("time"), "B").alias("stored"),
+        instant.alias("time_back"),
+        offset,
+        times.clock_text(instant, microseconds=True, offset=offset).alias("local_time"),
+    )
 
 
 def item_size_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """Size every item as a key-value store does, and find those that it would refuse."""
     return exchange.audit_sizes(read_table(spark, dataset, "keyed_items"))
+
+
+def _stored(items: DataFrame, label: str) -> DataFrame:
+    spark = items.sparkSession
+    return VersionedTable(spark, work_folder(spark, label)).replace(items).read()

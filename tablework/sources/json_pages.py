@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.functions.json_text import with_parsed_object
+from tablework.functions.json_text import NO_LIMITS, with_parsed_object
 from tablework.sources.dataset import SCHEMAS
 
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -16,7 +16,7 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landed pages of ``folder``: page_id, feed, fetched_at and body."""
-    return spark.read.schema(SCHEMAS["api_pages"]).options(**_TIME_FORMAT).json(folder)
+    return spark.read.schema(SCHEMAS["api_pages"]).options(**_TIME_FORMAT, **NO_LIMITS).json(folder)
 
 
 def parse_feed(pages: DataFrame, feed: str, shape: str) -> DataFrame:

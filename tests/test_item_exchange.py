@@ -5,9 +5,14 @@ import json
 import math
 import random
 import struct
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import types as T
+
+from tablework.functions.codec import BinarySet, SetOf
 from tablework.jobs.items import exchange
 from tablework.plans.exchange import queries
 from tests.helpers import at, n, rows, s, tag
@@ -129,3 +134,82 @@ def test_mixed_lists_with_sets_are_stored_leaf_by_leaf(spark, dataset):
         *((2, f"mixed/{place}", "L/NULL", None, None, None) for place in range(1, 6)),
         (2, "raw", "NULL", None, None, None),
     ]
+
+
+def test_leaves_are_found_in_lists_and_maps_of_any_depth(frame):
+    schema = "id int, a array<array<double>>, b map<string,array<int>>"
+    given = frame(schema, [(1, [[1.5, 2.5], []], {"x": [7]})])
+    stored = exchange.encode_attributes(given, {one.name: one.dataType for one in given.schema[1:]})
+    assert rows(exchange.stored_leaves(stored, ["id"]), "path", "tags", "stored", "float_back") == [
+        ("a/1/1", "L/L/B", None, 1.5),
+        ("a/1/2", "L/L/B", None, 2.5),
+        ("a/2", "L/L", None, None),
+        ("b/x/1", "M/L/N", "7", None),
+    ]
+    deep = '{"L":[' * 3000 + tag("BS", [b64(b"FL:1"), b64(b"FL:2")]) + "]}" * 3000
+    leaves = exchange.stored_leaves(frame("keyed_items", [("p", "s", {"a": deep})]), ["pk"])
+    assert rows(leaves, "path", "float_back") == [("a" + "/1" * 3000, value) for value in (1, 2)]
+
+
+def test_both_walks_find_the_same_leaves(frame, monkeypatch):
+    odd = [{"S": "a"}, {"N": 1}, {}, 5, None, {"SS": ["a", 1, None]}, {"NS": []}, {"BS": "x"}]
+    attrs = {str(place): json.dumps(value) for place, value in enumerate(odd)}
+    attrs |= {"list": tag("L", odd), "empty": tag("L", []), "cut": '{"L":[', "text": tag("L", "x")}
+    stored = frame("keyed_items", [("p", "s", attrs)])
+    in_the_jvm = rows(exchange.stored_leaves(stored, ["pk"]))
+    monkeypatch.setattr(exchange, "_MAY_BE_NESTED", "")
+    assert rows(exchange.stored_leaves(stored, ["pk"])) == in_the_jvm
+
+
+def test_sets_of_texts_and_numbers_make_the_round_trip(frame):
+    types = {
+        "texts": SetOf(T.StringType()),
+        "in_list": T.ArrayType(SetOf(T.LongType())),
+        "in_map": T.MapType(T.StringType(), SetOf(T.DecimalType(38, 10))),
+    }
+    texts, tiny, huge = ["", " a", "A", "a", 'é"\n', "e\u0301"], Decimal("1e-10"), Decimal("9" * 28)
+    given = [(texts * 2, [[2**63 - 1, 1, 1], []], {"x": [huge, tiny, Decimal("1.0"), Decimal(1)]})]
+    schema = ", ".join(f"{name} {kind.simpleString()}" for name, kind in types.items())
+    stored = exchange.encode_attributes(frame(schema, given), types)
+    ((attrs, *back),) = rows(exchange.decode_attributes(stored, types))
+    assert json.loads(attrs["texts"]) == {"SS": sorted(texts)}
+    assert attrs["in_list"] == tag("L", [{"NS": ["1", str(2**63 - 1)]}, {"NULL": True}])
+    assert "0.0000000001" in attrs["in_map"]
+    assert back == [sorted(texts), [[1, 2**63 - 1], []], {"x": [tiny, 1, huge]}]
+
+
+def test_a_set_with_a_null_or_of_mixed_kinds_is_refused(frame):
+    given = frame("texts array<string>, mixed struct<a: string, b: int>", [(["a", None], ("a", 1))])
+    with pytest.raises(SparkRuntimeException, match="cannot hold a null"):
+        exchange.encode_attributes(given, {"texts": SetOf(T.StringType())}).collect()
+    for mixed in (SetOf(T.VariantType()), BinarySet(given.schema["mixed"].dataType.fields)):
+        with pytest.raises(TypeError):
+            exchange.encode_attributes(given, {"mixed": mixed})
+
+
+def test_a_visit_keeps_each_page_and_arrival_once(spark, dataset):
+    views = [("", "t", "c", at(0.25))] * 2 + [(None, "t", "c", at(86_400)), ("a", "t", None, at(0))]
+    first, second = date(2024, 3, 1), date(2024, 3, 2)
+    assert rows(queries.tagged_set_round_trip(spark, dataset(page_views=views))) == [
+        ("c", first, "arrivals", "NS", "1709251200.250000", Decimal("1709251200.25")),
+        ("c", first, "pages", "SS", "", None),
+        ("c", second, "arrivals", "NS", "1709337600.000000", Decimal(1709337600)),
+        ("c", second, "pages", "NULL", None, None),
+    ]
+
+
+def test_a_time_keeps_its_own_offset(spark, dataset):
+    clocks = ["2024-03-10T02:30:00", "1969-12-31T23:59:59.9", "1500-02-28T00:00:00.000001"]
+    zones = ["Z", "-00:00", "-00:30", "+05:45", "-12:00", "+14:00"]
+    valid = [clock + zone for clock in clocks for zone in zones]
+    invalid = [None, "", clocks[0], f" {valid[0]}", "2023-02-29T00:00:00Z", f"{clocks[0]}+01:60"]
+    views = [("a", text, "c", at(0)) for text in valid + invalid] * 2
+    result = rows(queries.offset_time_round_trip(spark, dataset(page_views=views)))
+
+    def parts(time):
+        text = time.isoformat(timespec="microseconds")
+        return b64(f"DT:{text}".encode()), time, time.utcoffset().total_seconds() // 60, text[:-6]
+
+    expected = {text: (2, *parts(datetime.fromisoformat(text))) for text in valid}
+    expected |= dict.fromkeys(invalid, (2, None, None, None, None))
+    assert {text: tuple(rest) for text, *rest in result} == expected
