@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.jobs import alt_text, inventory, latency, layout, messages, sales, timings, warehouse
-from tablework.jobs.items import lookups, replay, totals, writes
+from tablework.jobs.items import entities, lookups, replay, totals, writes
 from tablework.jobs.items.model import COUNTER, INDEX_KEYS, item_table
 from tablework.jobs.schema_drift import CsvTable
 from tablework.jobs.site import Site
@@ -111,6 +111,16 @@ def sql_result(spark: SparkSession, location: str, execution_id: str) -> DataFra
     return ResultStore(spark, location).result(execution_id)
 
 
+@command
+def sql_costs(
+    spark: SparkSession, location: str, run: dict | None = None, database: str = "default"
+) -> DataFrame:
+    """Report what stored executions scanned, after running any JSON object of name: SQL."""
+    store = ResultStore(spark, location)
+    store.run_all(run or {}, database)
+    return store.costs()
+
+
 @command
 def cluster(
     spark: SparkSession,
@@ -184,6 +194,14 @@ def client_totals(
     return totals.store_client_totals(item_table(spark, table, clone_of), chosen)
 
 
+@command
+def split_items(spark: SparkSession, items: str, shapes: dict, folder: str) -> str:
+    """Split Parquet items into one table per entity, by JSON of name: [pk, sk, columns]."""
+    declared = [entities.EntityShape(name, *shape) for name, shape in shapes.items()]
+    tables = entities.split_single_table(spark.read.parquet(items), declared, folder)
+    return "\n".join(table.path for table in tables.values())
+
+
 @command
 def store_for_lookups(
     spark: SparkSession, items: str, folder: str, index_keys: Sequence[str] = INDEX_KEYS

@@ -1,16 +1,23 @@
 """Single-table design: several kinds of entity in one keyed table, told apart by their keys."""
 
-from collections.abc import Mapping, Sequence
+import operator
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tablework.jobs.items.model import KEY
+from tablework.functions import codec
+from tablework.jobs.items.model import KEY, attribute
 from tablework.session import run_together
 from tablework.sources.versioned import VersionedTable
+from tablework.staging import stage, temporary_stages
+
+OTHER = "other"
 
 
 @dataclass(frozen=True)
@@ -44,6 +51,47 @@ class Entity:
         return F.expr(" AND ".join(parts) or "true")
 
 
+@dataclass(frozen=True)
+class EntityShape:
+    """How the items of one entity are recognised, and what they hold.
+
+    ``pk`` and ``sk`` are templates such as ``CLIENT#{client}``. A placeholder stands for any text,
+    and an earlier one takes as little as it can. ``attributes`` gives each further column as
+    (attribute, type).
+    """
+
+    name: str
+    pk: str
+    sk: str
+    attributes: Mapping[str, tuple[str, str]]
+
+    def __post_init__(self):
+        names = [*KEY, *(name for name, _ in self._key_parts()), *self.attributes]
+        if len({name.lower() for name in names}) < len(names):
+            raise ValueError(f"entity {self.name} names a column twice")
+
+    def fits(self) -> Column:
+        """Whether both keys of an item match their templates from end to end."""
+        tests = (F.col(key).rlike(_key_pattern(getattr(self, key))) for key in KEY)
+        return reduce(operator.and_, tests)
+
+    def rows(self, items: DataFrame) -> DataFrame:
+        """Items that fit, as their keys, the texts packed into these, and typed attributes."""
+        parts = (text.alias(name) for name, text in self._key_parts())
+        values = (
+            codec.decode_text(attribute(source), DataType.fromDDL(kind)).alias(name)
+            for name, (source, kind) in self.attributes.items()
+        )
+        return items.select(*KEY, *parts, *values)
+
+    def _key_parts(self) -> Iterator[tuple[str, Column]]:
+        for key in KEY:
+            template = getattr(self, key)
+            names = (name for _, name, _, _ in Formatter().parse(template) if name)
+            for group, name in enumerate(names, start=1):
+                yield name, F.regexp_extract(key, _key_pattern(template), group)
+
+
 def key_from(template: str) -> Column:
     """A template with each ``{column}`` filled in; null if one of the columns is."""
     parts = []
@@ -66,3 +114,42 @@ def build_single_table(entities: Sequence[Entity], path: str, unkeyed_path: str)
     set_aside = VersionedTable(spark, unkeyed_path)
     run_together(spark, lambda: table.replace(items), lambda: set_aside.replace(unkeyed))
     return table
+
+
+@temporary_stages()
+def split_single_table(
+    items: DataFrame, shapes: Sequence[EntityShape], folder: str
+) -> dict[str, VersionedTable]:
+    """Store each item in the table of the first entity that it fits, in place of earlier tables.
+
+    Items that fit none go unchanged to the table ``other``. The items are read once and never
+    shuffled, however many entities there are.
+    """
+    builders = {shape.name: shape.rows for shape in shapes}
+    builders[OTHER] = lambda rest: rest.select(items.columns)
+    if len(builders) <= len(shapes) or not all(name.isidentifier() for name in builders):
+        raise ValueError(f"entities need distinct plain names, other than {OTHER}")
+    entity = F.coalesce(*(F.when(shape.fits(), shape.name) for shape in shapes), F.lit(OTHER))
+    sorted_out = stage(items.withColumn("_entity", entity), partition_by=["_entity"])
+    spark = items.sparkSession
+
+    def store(name: str) -> VersionedTable:
+        own = sorted_out.where(F.col("_entity") == name)
+        return VersionedTable(spark, f"{folder}/{name}").replace(builders[name](own))
+
+    tables = run_together(spark, *(partial(store, name) for name in builders))
+    return dict(zip(builders, tables, strict=True))
+
+
+def _key_pattern(template: str) -> str:
+    """A template as a pattern with one group per placeholder, which matches in linear time."""
+    literals = [""]
+    for literal, name, _, _ in Formatter().parse(template):
+        literals[-1] += re.escape(literal)
+        if name:
+            literals.append("")
+    first, *later = literals
+    # The first occurrence of a separator is always as good as a later one, so it is never undone.
+    groups = [f"(?>(.*?){separator})" for separator in later[:-1]]
+    groups += [f"(.*){ending}" for ending in later[-1:]]
+    return rf"(?s)\A{first}{''.join(groups)}\z"

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ PLANNED_INDEXES = {
     "amount": {"total": "N"},
     "expiry": {"ttl": "N"},
 }
+ENTITIES = (
+    ("author", "AUTHOR#{key_owner}", "METADATA", {"birthday": ("Birthday", "string")}),
+    ("book", "AUTHOR#{key_owner}", "ISBN#{key_id}", {"title": ("Title", "string")}),
+    ("transaction", "CLIENT#{key_owner}", "TX#{key_id}", {"total": ("total", "decimal(38,2)")}),
+    ("summary", "CLIENT#{key_owner}", "SUMMARY", {"total_sum": ("totalSum", "decimal(38,2)")}),
+    ("counter", "URL#{key_owner}", "STATISTICS", {"views": ("views", "bigint")}),
+    ("marker", "URL#{key_owner}", "T#{key_time}#CID#{key_id}", {"ttl": ("ttl", "bigint")}),
+)
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +57,17 @@ def single_table_build(spark: SparkSession, dataset: str) -> DataFrame:
     return table.read().select(*KEY, "item_type", "name", "total", *index.INDEX_COLUMNS)
 
 
+def single_table_split(spark: SparkSession, dataset: str) -> DataFrame:
+    """Take the keyed table apart into one typed table per entity, and read them all back."""
+    shapes = [entities.EntityShape(*shape) for shape in ENTITIES]
+    folder = work_folder(spark, "entities")
+    tables = entities.split_single_table(_items(spark, dataset), shapes, folder)
+    parts = (table.read().withColumn("entity", F.lit(name)) for name, table in tables.items())
+    attributes = (column for shape in shapes for column in shape.attributes)
+    whole = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return whole.select(*KEY, "entity", "key_owner", "key_id", "key_time", *attributes)
+
+
 def client_totals_store(spark: SparkSession, dataset: str) -> DataFrame:
     """Sum every client's transactions and store the sum as the client's summary item."""
     return totals.store_client_totals(_clone(spark, dataset))

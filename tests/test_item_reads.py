@@ -136,3 +136,28 @@ def test_ages_are_signed_and_need_an_exact_date(frame):
     authors = [(f"AUTHOR#{place}", "METADATA", {"Birthday": day}) for place, day in enumerate(days)]
     ages = reads.author_ages(frame("keyed_items", authors), date(2024, 4, 1))
     assert [age for _, _, age in rows(ages)] == [32, -1, None, None, None, None]
+
+
+def test_a_table_is_split_by_the_first_entity_that_fits(frame, tmp_path):
+    shapes = [
+        entities.EntityShape("marker", "U.{url}", "T#{time}#C#{id}", {"ttl": ("ttl", "int")}),
+        entities.EntityShape("note", "U.{url}", "{topic}!", {"tags": ("Tags", "array<string>")}),
+        entities.EntityShape("unused", "{{x}}", "y", {}),
+    ]
+    others = [("U.a", "t#1#C#2", {"ttl": n(1)}), ("Ux", "T##C#", {})]
+    items = [
+        ("U.a#\nb", "T#1#C#2#C#3!", {"ttl": n(5)}),
+        ("U.", "T##C#", {"ttl": n("1.5")}),
+        ("U.é", "a!b!", {"Tags": tag("L", [{"S": "x"}])}),
+    ]
+    for _ in range(2):
+        given = frame("keyed_items", items + others)
+        tables = entities.split_single_table(given, shapes, str(tmp_path))
+    assert rows(tables["marker"].read()) == [
+        ("U.", "T##C#", "", "", "", None),
+        ("U.a#\nb", "T#1#C#2#C#3!", "a#\nb", "1", "2#C#3!", 5),
+    ]
+    assert rows(tables["note"].read()) == [("U.é", "a!b!", "é", "a!b", ["x"])]
+    assert (rows(tables["unused"].read()), rows(tables["other"].read())) == ([], others)
+    with pytest.raises(ValueError, match="twice"):
+        entities.EntityShape("twin", "{id}", "{id}", {})
