@@ -1,72 +1,136 @@
-"""Matching free text to the most similar name of a vocabulary."""
+"""Matching free text to the most similar name of a vocabulary, as a filter-and-verify join.
 
-from collections.abc import Iterator, Sequence
+The score is the Ratcliff-Obershelp similarity: twice the matching characters M, over the total
+length L. Two texts that match in M characters share at least M characters and, since each of the
+others breaks at most one pair, at least 3M - L + 1 pairs of neighbouring characters. So a name that
+reaches a given score must have one of the text's rarest grams, and only those are joined. The grams
+that a candidate really shares bound its score, and few candidates are left to be scored.
+
+Pairs of characters are selective but prove nothing for low scores. They therefore go first and
+settle every text that has a close name; single characters serve the rest.
+"""
+
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
-from itertools import batched
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
-import numpy as np
-import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.session import materialize, task_count
+from tablework.functions.binding import let
+from tablework.functions.json_text import with_computed_once
+from tablework.operators.skew import hot_key_rows, lookup_join
+from tablework.session import arrow_batch, arrow_schema, task_count
+from tablework.staging import stage
 
-NAMES_PER_PASS = 10_000
+CLOSE = 0.8
+NAMES_PER_BLOCK = 200
 
-_MATCH = "struct<score: double, name: string>"
-_CHARACTER_BINS = 128
+_MATCH = "text string, name string, score double"
+_MATCHES_PER_BATCH = 10_000
+_GRAMS = {
+    1: "letters -> sort_array(letters)",
+    2: """letters -> sort_array(zip_with(
+        concat(array(''), letters), concat(letters, array('')), (one, other) -> one || other))""",
+}
+# Numbering the occurrences of a gram turns counting what two texts share into intersecting sets.
+_NUMBERED = """grams -> transform(grams,
+    (one, at) -> concat(at + 2 - array_position(grams, one), ':', one))"""
 
 
 def closest_names(
-    texts: DataFrame, names: DataFrame, cutoff: float, names_per_pass: int = NAMES_PER_PASS
+    texts: DataFrame, names: DataFrame, cutoff: float, names_per_block: int = NAMES_PER_BLOCK
 ) -> DataFrame:
     """For each distinct ``text``, the most similar ``name`` and its ``score``, if that is enough.
 
-    The score is the Ratcliff-Obershelp similarity: twice the length of the matching blocks, over
-    the total length. Ties go to the greatest name, and empty text matches nothing.
-
-    The texts may be any number. The vocabulary is broadcast ``names_per_pass`` names at a time,
-    so a larger one takes more passes but no more memory.
+    Ties go to the greatest name, and empty text matches nothing. The result is that of trying all
+    names. Both sides may be any size: the names with a gram are joined in blocks of about
+    ``names_per_block``, and the texts of a crowded block are salted.
     """
-    spark = texts.sparkSession
-    wanted = texts.select("text").where("text != ''").distinct()
-    best = wanted.repartition(task_count(spark))
-    best = best.withColumn("best", F.lit(None).cast(_MATCH))
-    vocabulary = names.select("name").where("name != ''").distinct().toLocalIterator()
-    for block in batched((row.name for row in vocabulary), names_per_pass):
-        shared = spark.sparkContext.broadcast(block)
-        best = materialize(best.withColumn("best", F.greatest("best", _best_of(shared, cutoff))))
-        shared.unpersist()
-    return best.select("text", "best.name", "best.score").where("name IS NOT NULL")
-
-
-def _best_of(names: Broadcast, cutoff: float) -> Column:
-    @F.pandas_udf(_MATCH)
-    def best_match(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counts = np.stack([_character_counts(name) for name in names.value])
-        for texts in batches:
-            matches = [_closest(text, names.value, counts, cutoff) for text in texts]
-            yield pd.DataFrame(matches, columns=["score", "name"])
-
-    return best_match("text")
-
-
-def _character_counts(text: str) -> np.ndarray:
-    code_points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-    return np.bincount(code_points % _CHARACTER_BINS, minlength=_CHARACTER_BINS)
-
-
-def _closest(text: str, names: Sequence[str], counts: np.ndarray, cutoff: float) -> tuple:
-    # Two texts cannot match in more characters than they share. Trying names in the order of that
-    # bound finds the exact winner after scoring only a few.
-    shared = np.minimum(counts, _character_counts(text)).sum(axis=1)
-    bounds = 2.0 * shared / (counts.sum(axis=1) + len(text))
-    matcher = SequenceMatcher(b=text, autojunk=False)
-    best = (cutoff, "")
-    for index in np.argsort(-bounds):
-        if bounds[index] < best[0]:
-            break
-        matcher.set_seq1(names[index])
-        best = max(best, (matcher.ratio(), names[index]))
-    return best if best[1] else (None, None)
+    if not 0 < cutoff <= 1:
+        raise ValueError("the cutoff must lie above 0 and not above 1")
+    both = texts.selectExpr("false AS is_name", "text").union(names.selectExpr("true", "name"))
+    both = stage(both.where("text != ''").distinct())
+    size, longest = both.selectExpr("count(*)", "max(IF(is_name, length(text), 0))").first()
+    names = both.where("is_name").selectExpr("text AS name")
+    could_match = 2 * (longest or 0) / (F.length("text") + (longest or 0)) >= cutoff
+    texts = both.where(~F.col("is_name") & could_match).select("text")
+    # With so few rows no gram can be hot, and looking for one would take longer than the join.
+    join = lookup_join if size > hot_key_rows(texts.sparkSession) else DataFrame.join
+
+    close = stage(_best_matches(texts, names, max(cutoff, CLOSE), 2, names_per_block, join))
+    if cutoff >= CLOSE:
+        return close
+    others = texts.join(close, "text", "left_anti")
+    return close.union(stage(_best_matches(others, names, cutoff, 1, names_per_block, join)))
+
+
+def _best_matches(
+    texts: DataFrame, names: DataFrame, least: float, width: int, per_block: int, join: Callable
+) -> DataFrame:
+    """The best name of each text that has one of score ``least``, by grams of ``width``."""
+    postings = with_computed_once(names, "name_grams", _grams("name", width))
+    postings = postings.withColumn("gram", F.explode("name_grams"))
+    blocks = postings.groupBy("gram").agg(
+        F.count("*").alias("names"), F.ceil(F.count("*") / per_block).alias("blocks")
+    )
+    postings = join(postings, blocks, ["gram"], "inner").selectExpr(
+        "gram", "pmod(xxhash64(name), blocks) AS block", "name", "name_grams"
+    )
+
+    slope = (2 * width - 1) * least / 2 - (width - 1)
+    needed = f"ceil({slope * 2 / (2 - least) * (1 - 1e-9)}D * length(text)) + {width - 1}"
+    grams = texts.select("text", F.explode(_grams("text", width)).alias("gram"))
+    known = join(grams, blocks, ["gram"], "inner")
+    by_text = known.repartition(task_count(texts.sparkSession), "text").groupBy("text")
+    probes = (
+        by_text.agg(F.expr("sort_array(collect_list(struct(names, gram, blocks))) AS rarest"))
+        .selectExpr(
+            "text",
+            "rarest.gram AS text_grams",
+            f"inline(slice(rarest, 1, int(greatest(size(rarest) - ({needed}) + 1, 0))))",
+        )
+        .selectExpr("text", "text_grams", "gram", "explode(sequence(0L, blocks - 1)) AS block")
+    )
+
+    pairs = join(probes, postings, ["gram", "block"], "inner")
+    pairs = with_computed_once(pairs, "shared", F.array_intersect("text_grams", "name_grams"))
+    total = "(length(text) + length(name))"
+    matching = f"(size(shared) + {width - 1} * ({total} - 1)) DIV {2 * width - 1}"
+    bound = f"2D * least({matching}, length(text), length(name)) / {total} AS bound"
+    # A pair meets once per gram that it shares, and only the meeting at the rarest goes on.
+    candidates = pairs.where("get(shared, 0) = gram").selectExpr("text", "name", bound)
+    hopeful = candidates.where(F.col("bound") >= least)
+    in_order = hopeful.sortWithinPartitions("text", F.desc("bound"))
+    scored = in_order.mapInArrow(_verifier(least), _MATCH)
+    best = scored.groupBy("text").agg(F.max(F.struct("score", "name")).alias("best"))
+    return best.select("text", "best.name", "best.score")
+
+
+def _grams(column: str, width: int) -> Column:
+    return let(let(F.split(column, ""), _GRAMS[width]), _NUMBERED)
+
+
+def _verifier(least: float) -> Callable:
+    """Scores each text's candidates, which come by falling bound, while they can still win."""
+    schema = arrow_schema(_MATCH)
+
+    def winners(candidates: Iterator[tuple]) -> Iterator[tuple]:
+        for text, own in groupby(candidates, itemgetter(0)):
+            matcher, best = SequenceMatcher(b=text, autojunk=False), (least, "")
+            for _, name, bound in own:
+                if bound < best[0]:
+                    break
+                matcher.set_seq1(name)
+                best = max(best, (matcher.ratio(), name))
+            if best[1]:
+                yield text, best[1], best[0]
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*one.to_pydict().values(), strict=True) for one in batches)
+        for some in batched(winners(rows), _MATCHES_PER_BATCH):
+            yield arrow_batch(some, schema)
+
+    return verify

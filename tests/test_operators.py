@@ -154,22 +154,26 @@ def test_path_from_first_follows_chains_that_never_merge(frame, hot):
     assert rows(chains.path_from_first(table, ["key"])) == expected
 
 
-def test_closest_names_equal_an_exhaustive_search(frame):
+@pytest.mark.parametrize(("cutoff", "hot_rows"), [(0.4, 50_000), (0.1, 40), (0.85, 50_000)])
+def test_closest_names_equal_an_exhaustive_search(spark, frame, cutoff, hot_rows):
     draw = random.Random(5)
 
     def words(count, longest):
         return ["".join(draw.choices("abcA é😀", k=draw.randint(1, longest))) for _ in range(count)]
 
-    names, texts = words(30, 8) + words(2, 400), words(150, 8) + words(3, 400) + ["zzz"]
+    def misspelt(name):
+        return "".join(draw.choice([letter] * 12 + ["", "x", f"{letter}a"]) for letter in name)
+
+    names = words(30, 8) + words(60, 25) + words(2, 400)
+    texts = words(150, 8) + words(3, 400) + ["zzz", "z" * 9000, *map(misspelt, names * 2)]
     expected = []
     for text in sorted(set(texts)):
         scores = ((SequenceMatcher(None, name, text, False).ratio(), name) for name in names)
         score, name = max(scores)
-        expected += [(text, name, score)] if score >= 0.4 else []
-    matched = closest_names(
-        frame("text string", zip([*texts, "", None])), frame("name string", zip(names)), 0.4, 20
-    )
-    assert rows(matched) == expected
+        expected += [(text, name, score)] if text and score >= cutoff else []
+    sides = frame("text string", zip([*texts, "", None])), frame("name string", zip(names))
+    with session_setting(spark, skew.HOT_KEY_SETTING, str(hot_rows)):
+        assert rows(closest_names(*sides, cutoff, 20)) == expected
 
 
 def test_an_error_fails_only_its_own_call(frame):
