@@ -2,16 +2,23 @@
 
 import asyncio
 import inspect
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyarrow import parquet
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tablework.session import arrow_batch, arrow_schema, task_count
+from tablework.sources.storage import open_in_task
 
 DEFAULT_CONCURRENCY = 64
+CALLS_PER_SAVE = 200
 
 
 class TransientError(Exception):
@@ -23,6 +30,34 @@ class TransientError(Exception):
     transient = True
 
 
+@dataclass(frozen=True)
+class Journal:
+    """A folder to which each task adds a Parquet file after every ``calls_per_save`` calls."""
+
+    uri: str
+    calls_per_save: int = CALLS_PER_SAVE
+
+    def saved_by_this_task(self, columns: Sequence[str]) -> set[tuple]:
+        """The values of ``columns`` in what earlier attempts of the running task have saved."""
+        files, folder = self._task_folder()
+        listed = files.get_file_info(arrow_fs.FileSelector(folder))
+        paths = (entry.path for entry in listed if entry.extension == "parquet")
+        tables = (parquet.read_table(path, columns=columns, filesystem=files) for path in paths)
+        return {row for table in tables for row in _rows(table)}
+
+    def save(self, outcomes: pa.RecordBatch) -> None:
+        """Add a file, which readers see only once it is complete."""
+        (files, folder), name = self._task_folder(), uuid.uuid4().hex
+        parquet.write_table(pa.table(outcomes), f"{folder}/_{name}", filesystem=files)
+        files.move(f"{folder}/_{name}", f"{folder}/{name}.parquet")
+
+    def _task_folder(self) -> tuple[arrow_fs.FileSystem, str]:
+        files, base = open_in_task(self.uri)
+        folder = f"{base}/task-{TaskContext.get().partitionId()}"
+        files.create_dir(folder)
+        return files, folder
+
+
 def call_per_row(
     rows: DataFrame,
     call: Callable,
@@ -31,6 +66,7 @@ def call_per_row(
     keep: Sequence[str],
     reply_type: str | None = None,
     concurrency: int = DEFAULT_CONCURRENCY,
+    journal: Journal | None = None,
 ) -> DataFrame:
     """Pass the ``arguments`` columns of every row to ``call``, a plain or an async function.
 
@@ -38,6 +74,9 @@ def call_per_row(
     ``transient``, whether that was a :class:`TransientError`; and, given a ``reply_type``, the
     ``reply``. An error affects only its own row. At most ``concurrency`` calls are under way in the
     whole cluster. Every action calls again, so store the result first; so does a retried task.
+
+    With a ``journal``, tasks save the outcomes there as they go, and skip the rows that they have
+    saved before. The ``keep`` columns must then identify a row.
     """
     tasks = min(concurrency, task_count(rows.sparkSession))
     threads = concurrency // tasks
@@ -63,7 +102,20 @@ def call_per_row(
                 columns = batch.select(keep).columns + arrow_batch(outcomes, outcome_fields).columns
                 yield pa.RecordBatch.from_arrays(columns, [*keep, *outcome_fields.names])
 
+    def call_and_save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        saved = journal.saved_by_this_task(list(keep))
+        size = max(journal.calls_per_save, threads)
+        new = (one.filter([row not in saved for row in _rows(one.select(keep))]) for one in batches)
+        portions = (one.slice(start, size) for one in new for start in range(0, len(one), size))
+        for outcomes in call_batches(portions):
+            journal.save(outcomes)
+            yield outcomes
+
     inputs = rows.select(*dict.fromkeys([*keep, *arguments])).repartition(tasks)
     schema = StructType([*(inputs.schema[name] for name in keep), *outcome_schema])
-    outcomes = inputs.mapInArrow(call_batches, schema)
+    outcomes = inputs.mapInArrow(call_and_save if journal else call_batches, schema)
     return outcomes if reply_type else outcomes.drop("reply")
+
+
+def _rows(columns: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*columns.to_pydict().values(), strict=True)
