@@ -20,6 +20,7 @@ from tablework.plans import all_queries
 from tablework.session import small_table
 from tablework.sources import parquet_files
 from tablework.sources.dataset import SCHEMAS, read_table
+from tablework.sources.keyed import KeyedTable, open_table
 from tablework.sources.versioned import Batch, VersionedTable
 from tablework.streaming import change_feed, measurements, views
 from tablework.streaming.base import StreamJob, read_stream
@@ -147,7 +148,7 @@ def preview(
 @command
 def compact(spark: SparkSession, table: str) -> str:
     """Rewrite a stored table as one folder, and name the folders that it no longer needs."""
-    return "\n".join(VersionedTable(spark, table).compact().unused_folders())
+    return "\n".join(open_table(spark, table).compact().unused_folders())
 
 
 @command
@@ -182,7 +183,7 @@ def write_items(
 @command
 def expire_items(spark: SparkSession, table: str, now: int) -> str:
     """Remove the items of a keyed table whose time to live lies before an epoch second."""
-    return f"{writes.expire(VersionedTable(spark, table), now)} items expired"
+    return f"{writes.expire(KeyedTable(spark, table), now)} items expired"
 
 
 @command
@@ -250,7 +251,7 @@ def clear_experiment(
     def confirm(count: int) -> bool:
         return yes or input(f"Delete {count} measurements? [y/N] ").strip().lower() == "y"
 
-    tables = VersionedTable(spark, table), VersionedTable(spark, objects)
+    tables = open_table(spark, table), open_table(spark, objects)
     return latency.clear_experiment(*tables, buckets, confirm)
 
 
@@ -389,7 +390,11 @@ def stream(spark: SparkSession, job: str, inbox: str, folder: str, every: str |
 
 
 def _follow(job: StreamJob, inbox: str, table: str, every: str | None) -> str:
-    job.start(read_stream(job.spark, inbox, SCHEMAS[table]), every).awaitTermination()
+    arrivals = read_stream(job.spark, inbox, SCHEMAS[table])
+    if every:
+        job.follow(arrivals, every)
+    else:
+        job.catch_up(arrivals)
     return f"the tables in {job.folder} are up to date"
 
 

@@ -44,10 +44,3 @@ def image_links(text: Column, greedy: bool = True) -> Column:
 def image_link(alt_text: Column, path: Column) -> Column:
     """The Markdown of an image link."""
     return F.concat(F.lit("!["), alt_text, F.lit("]("), path, F.lit(")"))
-
-
-def replace_in_turn(text: Column, replacements: Column) -> Column:
-    """Apply an array of literal (old, new) replacements in order, each to every occurrence."""
-    return F.aggregate(
-        replacements, text, lambda so_far, step: F.replace(so_far, step["old"], step["new"])
-    )

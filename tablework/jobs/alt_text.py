@@ -6,21 +6,22 @@ UPDATED. Each stage picks up from the ledger, so any of them can be stopped and
 """
 
 import logging
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions import markdown
+from tablework.functions.replacing import replace_in_turn
 from tablework.jobs.site import Site
-from tablework.operators.calls import DEFAULT_CONCURRENCY, call_per_row
-from tablework.operators.ordering import first_per_key, ordered_lists, with_global_position
-from tablework.operators.placement import arranged_for_writing
+from tablework.operators.calls import CALLS_PER_SAVE, DEFAULT_CONCURRENCY, Journal, call_per_row
+from tablework.operators.ordering import first_per_key, ordered_lists
 from tablework.operators.skew import lookup_join
-from tablework.session import work_folder
+from tablework.session import materialize
 from tablework.sources.dataset import SCHEMAS
 from tablework.sources.file_tree import write_files
+from tablework.sources.keyed import KeyedTable
+from tablework.sources.storage import OwnFolder, StoragePath
 from tablework.sources.versioned import Batch, VersionedTable
 from tablework.staging import stage, temporary_stages
 
@@ -30,7 +31,9 @@ UPDATED = "UPDATED"
 STATUSES = (INFERENCE_REQUIRED, READY_TO_UPDATE, UPDATED)
 
 RECORD = ["article_path", "rel_img_path"]
-ANSWERS_PER_SAVE = 10_000
+
+_ANSWERS = "_answers"
+_OUTCOME = "article_path string, rel_img_path string, reply string, error string"
 
 Model = Callable[[str, bytes], str]
 """Takes the text around a link and the image's bytes, and returns the alt text."""
@@ -38,13 +41,12 @@ Model = Callable[[str, bytes], str]
 logger = logging.getLogger(__name__)
 
 
-def open_ledger(spark: SparkSession, path: str, clone_of: str | None = None) -> VersionedTable:
-    """The ledger at ``path``. If missing, it starts empty or as a clone of Parquet data."""
-    ledger = VersionedTable(spark, path, keys=RECORD)
-    return ledger.create_if_missing(SCHEMAS["link_ledger"], clone_of)
+def open_ledger(spark: SparkSession, path: str, clone_of: str | None = None) -> KeyedTable:
+    """The ledger at ``path``. If missing, it starts empty or as a copy of Parquet data."""
+    return KeyedTable(spark, path, RECORD).create_if_missing(SCHEMAS["link_ledger"], clone_of)
 
 
-def discover(site: Site, ledger: VersionedTable, include_described: bool = False) -> DataFrame:
+def discover(site: Site, ledger: KeyedTable, include_described: bool = False) -> DataFrame:
     """Queue the links without alt text that the ledger does not know; return the broken links.
 
     With ``include_described``, links that have an alt text are queued too. Of several links to one
@@ -70,56 +72,66 @@ def discover(site: Site, ledger: VersionedTable, include_described: bool = False
 @temporary_stages()
 def describe(
     site: Site,
-    ledger: VersionedTable,
+    ledger: KeyedTable,
     model: Model,
     concurrency: int = DEFAULT_CONCURRENCY,
-    answers_per_save: int = ANSWERS_PER_SAVE,
+    answers_per_save: int = CALLS_PER_SAVE,
 ) -> DataFrame:
     """Ask ``model`` about every queued record; return those that stay queued, with the ``problem``.
 
-    Answers are saved in waves, so a stop loses at most one wave of calls. A record stays queued if
-    its article, link or image is gone, or if the model fails on it.
+    All calls are one Spark job. Each task saves its answers in the ledger's folder after every
+    ``answers_per_save`` calls, so a stop or a lost executor repeats no more than those. The next
+    stage to run takes saved answers into the records. A record stays queued if its article, link or
+    image is gone, or if the model fails on it.
     """
+    take_saved_answers(ledger)
     queued = _in_status(ledger.read(), INFERENCE_REQUIRED)
-    waves = math.ceil(queued.count() / answers_per_save)
-    numbered = with_global_position(queued, RECORD)
     link = F.col("original_link_md")
-    requests = stage(site.only(queued.select("article_path")).with_context(numbered, link))
+    requests = stage(site.only(queued.select("article_path")).with_context(queued, link))
     requests = site.only(queued.select("abs_img_path")).with_image(requests, "abs_img_path")
-    requests = requests.selectExpr(
-        "*",
-        """CASE WHEN NOT has_article THEN 'article_gone'
-                WHEN context IS NULL THEN 'link_gone'
-                WHEN image IS NULL THEN 'image_gone' END AS problem""",
-        f"(position - 1) DIV {answers_per_save:d} AS wave",
+    problem = """CASE WHEN NOT has_article THEN 'article_gone'
+        WHEN context IS NULL THEN 'link_gone' WHEN image IS NULL THEN 'image_gone' END AS problem"""
+    requests = stage(requests.selectExpr(*RECORD, "context", "image", problem))
+
+    folder = OwnFolder(ledger.spark, f"{ledger.path}/{_ANSWERS}", str(_next_answers(ledger).number))
+    folder.make_folder()
+    outcomes = call_per_row(
+        requests.where("problem IS NULL"),
+        model,
+        arguments=["context", "image"],
+        keep=RECORD,
+        reply_type="string",
+        concurrency=concurrency,
+        journal=Journal(folder.uri(), answers_per_save),
     )
-    requests = stage(arranged_for_writing(requests, ["wave"]), partition_by=["wave"])
+    outcomes.write.format("noop").mode("append").save()
+
+    failure = "concat('model_failed: ', coalesce(error, 'no answer'))"
+    failed = _saved_outcomes(ledger, folder.name).where("reply IS NULL")
+    gone = requests.select(*RECORD, "problem").where("problem IS NOT NULL")
+    problems = materialize(gone.union(failed.selectExpr(*RECORD, failure).distinct()))
+    take_saved_answers(ledger)
+    folder.remove()
+    return problems
 
-    problems = VersionedTable(ledger.spark, work_folder(ledger.spark, "undescribed"))
-    problems.append(requests.select(*RECORD, "problem").where("problem IS NOT NULL"))
+
+def take_saved_answers(ledger: KeyedTable) -> None:
+    """Make the records ready whose answers the last run has saved, even if it was stopped."""
+    batch, runs = _next_answers(ledger), StoragePath(ledger.spark, f"{ledger.path}/{_ANSWERS}")
     described = {
         "new_alt_text": F.col("reply"),
         "new_link_md": markdown.image_link(F.col("reply"), F.col("rel_img_path")),
         "status": F.lit(READY_TO_UPDATE),
     }
-    failure = "concat('model_failed: ', coalesce(error, 'no answer')) AS problem"
-    for wave in range(waves):
-        calls = call_per_row(
-            requests.where(f"wave = {wave} AND problem IS NULL"),
-            model,
-            arguments=["context", "image"],
-            keep=queued.columns,
-            reply_type="string",
-            concurrency=concurrency,
-        )
-        with temporary_stages():
-            answers = stage(calls)
-            ledger.merge(answers.where("reply IS NOT NULL").withColumns(described))
-            problems.append(answers.where("reply IS NULL").selectExpr(*RECORD, failure))
-    return problems.read()
+    for run in runs.children():
+        if run.startswith(f"{batch.number}_"):
+            answered = _saved_outcomes(ledger, run).dropna(subset="reply")
+            answers = answered.groupBy(RECORD).agg(F.min("reply").alias("reply"))
+            queued = _in_status(ledger.read(), INFERENCE_REQUIRED)
+            ledger.merge(queued.join(answers, RECORD).withColumns(described), batch)
 
 
-def rewrite(site: Site, ledger: VersionedTable, destination: str | None = None) -> DataFrame:
+def rewrite(site: Site, ledger: KeyedTable, destination: str | None = None) -> DataFrame:
     """Write the articles that have ready records, then mark those records as updated.
 
     Articles go under ``destination``, or without one replace the site's own files. Returns their
@@ -128,13 +140,14 @@ def rewrite(site: Site, ledger: VersionedTable, destination: str | None = None)
     destination = destination or site.root
     if destination is None:
         raise ValueError("a site that is not a folder needs a destination")
+    take_saved_answers(ledger)
     ready = _in_status(ledger.read(), READY_TO_UPDATE).where("new_link_md IS NOT NULL")
     step = F.expr("struct(original_link_md AS old, new_link_md AS new)")
     steps = ordered_lists(ready, ["article_path"], ["rel_img_path"], step)
     texts = site.only(ready.select("article_path")).with_text(steps, "inner")
     rewritten = texts.select(
         "article_path",
-        markdown.replace_in_turn(F.col("text"), F.col("values")).alias("new_text"),
+        replace_in_turn(F.col("text"), F.col("values")).alias("new_text"),
         F.size("values").cast("bigint").alias("links_updated"),
     )
 
@@ -150,7 +163,7 @@ def rewrite(site: Site, ledger: VersionedTable, destination: str | None = None)
 
 
 def refresh(
-    site: Site, ledger: VersionedTable, model: Model, destination: str | None = None
+    site: Site, ledger: KeyedTable, model: Model, destination: str | None = None
 ) -> DataFrame:
     """Run all three stages, replacing existing alt texts too, and return the rewritten articles."""
     discover(site, ledger, include_described=True)
@@ -192,6 +205,16 @@ def work_lists(records: DataFrame, status: str | None = None) -> DataFrame:
     return lists.withColumnRenamed("values", "links")
 
 
+def _next_answers(ledger: KeyedTable) -> Batch:
+    """The run of :func:`describe` whose answers the ledger has yet to take."""
+    return Batch(_ANSWERS, ledger.version().applied.get(_ANSWERS, -1) + 1)
+
+
+def _saved_outcomes(ledger: KeyedTable, run: str) -> DataFrame:
+    reader = ledger.spark.read.schema(_OUTCOME).option("recursiveFileLookup", True)
+    return reader.parquet(f"{ledger.path}/{_ANSWERS}/{run}")
+
+
 def _in_status(records: DataFrame, status: str) -> DataFrame:
     if status not in STATUSES:
         raise ValueError(f"unknown status {status!r}; choose from {', '.join(STATUSES)}")

@@ -110,7 +110,7 @@ def build_single_table(entities: Sequence[Entity], path: str, unkeyed_path: str)
         (entity.items() for entity in entities),
     )
     unkeyed = reduce(DataFrame.unionByName, (entity.unkeyed() for entity in entities))
-    table = VersionedTable(spark, path, keys=KEY, cluster_by=KEY)
+    table = VersionedTable(spark, path, cluster_by=KEY)
     set_aside = VersionedTable(spark, unkeyed_path)
     run_together(spark, lambda: table.replace(items), lambda: set_aside.replace(unkeyed))
     return table

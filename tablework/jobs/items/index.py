@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tablework.functions import json_text, tagged
 from tablework.jobs.items.model import INDEX_KEYS, KEY, TABLE_KEYS, attribute, mistyped_index_keys
 from tablework.session import materialize, run_together, small_table
+from tablework.sources.keyed import KeyedTable
 from tablework.sources.versioned import VersionedTable
 from tablework.staging import stage
 
 INDEX_COLUMNS = [name.lower() for name in INDEX_KEYS]
+INDEX_ORDER = [*INDEX_COLUMNS, *KEY]
 
 _STATES = ("indexed", "absent", "mistyped")
 
@@ -37,8 +39,8 @@ def index_entries(items: DataFrame, index_keys: Sequence[str] = INDEX_KEYS) -> D
 
 
 def index_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored index, ordered by index key so that a lookup touches few row groups."""
-    return VersionedTable(spark, path, keys=KEY, cluster_by=[*INDEX_COLUMNS, *KEY])
+    """The stored index, ordered by index key so that a lookup touches few pages."""
+    return VersionedTable(spark, path, cluster_by=INDEX_ORDER)
 
 
 def build_index(
@@ -92,7 +94,7 @@ def quarantine_requests(requests: DataFrame, valid_path: str, quarantine_path: s
 
 
 def repair_index_keys(
-    table: VersionedTable, quarantine_path: str, index_keys: Sequence[str] = INDEX_KEYS
+    table: KeyedTable, quarantine_path: str, index_keys: Sequence[str] = INDEX_KEYS
 ) -> DataFrame:
     """Turn numeric index keys into strings, so that their items enter the index.
 

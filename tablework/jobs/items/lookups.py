@@ -23,7 +23,7 @@ class LookupStore:
     """The two tables under ``folder``. A lookup reads them as they are and rebuilds nothing."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.items = VersionedTable(spark, f"{folder}/items", keys=KEY, cluster_by=KEY)
+        self.items = VersionedTable(spark, f"{folder}/items", cluster_by=KEY)
         self.index = index_table(spark, f"{folder}/index")
 
     def build(self, items: DataFrame, index_keys: Sequence[str] = INDEX_KEYS) -> Self:
@@ -39,7 +39,7 @@ class LookupStore:
         """Each distinct question with the pk, sk and attrs of every match, or once with nulls.
 
         ``get`` matches by key, ``query`` and ``query_prefix`` by pk and the start of sk, and
-        ``query_index`` by index key. A few questions read only the row groups that can match.
+        ``query_index`` by index key. A few questions read only the pages that can match.
         """
         questions = stage(questions.select(*QUESTION).where(F.col("op").isin(*OPS)).distinct())
         asked = [op for (op,) in questions.select("op").distinct().collect()] or OPS[:1]

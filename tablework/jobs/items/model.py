@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions import tagged
-from tablework.sources.versioned import VersionedTable
+from tablework.sources.keyed import KeyedTable
 
 SCHEMA = "pk string, sk string, attrs map<string,string>"
 KEY = ["pk", "sk"]
@@ -26,10 +26,9 @@ COUNTER_NOT_WHOLE = "counter_not_whole"
 COUNTER_ABSENT = "counter_absent"
 
 
-def item_table(spark: SparkSession, path: str, clone_of: str | None = None) -> VersionedTable:
-    """The keyed table at ``path``. If missing, it starts empty or as a clone of Parquet data."""
-    table = VersionedTable(spark, path, keys=KEY, cluster_by=KEY)
-    return table.create_if_missing(SCHEMA, clone_of)
+def item_table(spark: SparkSession, path: str, clone_of: str | None = None) -> KeyedTable:
+    """The keyed table at ``path``. If missing, it starts empty or as a copy of Parquet data."""
+    return KeyedTable(spark, path, KEY).create_if_missing(SCHEMA, clone_of)
 
 
 def attribute(name: str, attrs: Column | str = "attrs") -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions import tagged
 from tablework.jobs.items.model import COUNTER, KEY, attribute, counter_or_zero, with_counter
-from tablework.sources.versioned import VersionedTable
+from tablework.sources.keyed import KeyedTable
 from tablework.staging import stage
 
 URL_PREFIX = "URL#"
@@ -14,7 +14,7 @@ STATISTICS = "STATISTICS"
 
 
 def recount_markers(
-    table: VersionedTable, counter: str = COUNTER, recount: str = "counter"
+    table: KeyedTable, counter: str = COUNTER, recount: str = "counter"
 ) -> DataFrame:
     """Store each url's number of ``markers`` in attribute ``recount`` of its statistics item.
 

@@ -19,8 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions import tagged, tagged_tree
-from tablework.jobs.items import model
-from tablework.jobs.items.model import COUNTER, INDEX_KEYS, KEY, REQUEST_ORDER
+from tablework.jobs.items.model import (
+    CONDITION_FAILED,
+    COUNTER,
+    COUNTER_ABSENT,
+    COUNTER_NOT_WHOLE,
+    INDEX_KEYS,
+    ITEM_ABSENT,
+    ITEM_EXISTS,
+    KEY,
+    MISTYPED_INDEX_KEY,
+    REQUEST_ORDER,
+    STEP_NOT_WHOLE,
+    attribute,
+    mistyped_index_keys,
+)
 from tablework.jobs.items.writes import WritePlan, keyed_requests
 from tablework.operators.ordering import SLICE, last_per_key, sliced
 from tablework.operators.skew import split_hot
@@ -85,19 +98,19 @@ def _apply(item: _Read, op: str, sent: _Read, counter: str) -> tuple[_Read, str
     """The item after one request, and the reason if the request is rejected."""
     if op == "delete":
         if item.attrs is None:
-            return item, model.ITEM_ABSENT
+            return item, ITEM_ABSENT
         holds = sent.attrs.items() <= item.attrs.items()
-        return (_Read(), None) if holds else (item, model.CONDITION_FAILED)
+        return (_Read(), None) if holds else (item, CONDITION_FAILED)
     if op == "put_if_absent" and item.attrs is not None:
-        return item, model.ITEM_EXISTS
+        return item, ITEM_EXISTS
     if op in ("add", "increment"):
         has_counter = counter in (item.attrs or {})
         if sent.counter is None:
-            return item, model.STEP_NOT_WHOLE
+            return item, STEP_NOT_WHOLE
         if has_counter and item.counter is None:
-            return item, model.COUNTER_NOT_WHOLE
+            return item, COUNTER_NOT_WHOLE
         if op == "increment" and not has_counter:
-            return item, model.COUNTER_ABSENT
+            return item, COUNTER_ABSENT
         total = (item.counter or 0) + sent.counter
         sent = _Read(_counter_at(total, counter), total if abs(total) < 10**18 else None)
     if op != "put" and item.attrs is not None:
@@ -106,7 +119,7 @@ def _apply(item: _Read, op: str, sent: _Read, counter: str) -> tuple[_Read, str
             (sent if counter in sent.attrs else item).counter,
             [*sent.mistyped, *(name for name in item.mistyped if name not in sent.attrs)],
         )
-    return (item, model.MISTYPED_INDEX_KEY) if sent.mistyped else (sent, None)
+    return (item, MISTYPED_INDEX_KEY) if sent.mistyped else (sent, None)
 
 
 @staged_result
@@ -139,8 +152,8 @@ def _replay(
     in_order = rows.sortWithinPartitions(*_SLICE_KEY, *REQUEST_ORDER).drop("requested_at")
     read = in_order.select(
         "*",
-        tagged.whole_number(model.attribute(counter)).alias("counter"),
-        model.mistyped_index_keys(index_keys).alias("mistyped"),
+        tagged.whole_number(attribute(counter)).alias("counter"),
+        mistyped_index_keys(index_keys).alias("mistyped"),
     )
     return _map_rows(read, partial(_replay_slices, counter), _REPLAYED)
 

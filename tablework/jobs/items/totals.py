@@ -7,7 +7,7 @@ from tablework.functions import tagged
 from tablework.jobs.items.model import attribute
 from tablework.operators.placement import narrowed_to
 from tablework.session import materialize
-from tablework.sources.versioned import VersionedTable
+from tablework.sources.keyed import KeyedTable
 
 CLIENT_PREFIX = "CLIENT#"
 TRANSACTION_PREFIX = "TX#"
@@ -53,7 +53,7 @@ def client_totals(items: DataFrame, clients: DataFrame | None = None) -> DataFra
     return clients.join(sum_shares(client_shares(theirs)), "client_id", "left").fillna(0)
 
 
-def store_client_totals(table: VersionedTable, clients: DataFrame | None = None) -> DataFrame:
+def store_client_totals(table: KeyedTable, clients: DataFrame | None = None) -> DataFrame:
     """Replace the clients' summary items, and return their figures with the sums as stored."""
     totals = materialize(client_totals(table.read(), clients))
     attrs = F.create_map(

@@ -18,6 +18,7 @@ from tablework.jobs.items.model import COUNTER, INDEX_KEYS, KEY, REQUEST_ORDER,
 from tablework.operators.ordering import along, first_per_key, last_per_key
 from tablework.operators.skew import lookup_join
 from tablework.session import materialize
+from tablework.sources.keyed import KeyedTable
 from tablework.sources.versioned import Batch, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ Planner = Callable[[DataFrame, DataFrame], WritePlan]
 
 
 def apply_writes(
-    table: VersionedTable, requests: DataFrame, planner: Planner, rejected_path: str, batch: Batch
+    table: KeyedTable, requests: DataFrame, planner: Planner, rejected_path: str, batch: Batch
 ) -> WritePlan | None:
     """Apply ``requests`` to ``table`` in one commit and log the rejected ones.
 
@@ -168,7 +169,7 @@ def time_to_live() -> Column:
     return F.substring_index(tagged.number_text(attribute("ttl")), ".", 1).cast("bigint")
 
 
-def expire(table: VersionedTable, now: int) -> int:
+def expire(table: KeyedTable, now: int) -> int:
     """Remove the items whose ``ttl`` lies before the epoch second ``now``; return how many."""
     if now <= 0:
         raise ValueError("the clock must lie after the start of 1970")

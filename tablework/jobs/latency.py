@@ -11,6 +11,7 @@ from tablework.operators.ordering import last_per_key
 from tablework.operators.placement import for_sketching
 from tablework.operators.skew import lookup_join
 from tablework.session import materialize, run_together
+from tablework.sources.keyed import KeyedTable
 from tablework.sources.versioned import Batch, VersionedTable
 
 OBJECT = ["bucket_name", "object_key"]
@@ -110,14 +111,14 @@ def unusable(notifications: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def measurement_table(spark: SparkSession, path: str) -> VersionedTable:
+def measurement_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of each object's latest measurement, created empty if it is missing."""
-    return VersionedTable(spark, path, keys=OBJECT).create_if_missing(MEASUREMENT_SCHEMA)
+    return KeyedTable(spark, path, OBJECT).create_if_missing(MEASUREMENT_SCHEMA)
 
 
 def record_measurements(
-    table: VersionedTable, measured: DataFrame, batch: Batch | None = None
-) -> VersionedTable:
+    table: KeyedTable, measured: DataFrame, batch: Batch | None = None
+) -> KeyedTable:
     """Upsert each object's last event, unless the table already has a newer one."""
     order = F.struct(*EVENT_ORDER)
     stored = table.read(for_keys=measured).select(*OBJECT, order.alias("stored_order"))

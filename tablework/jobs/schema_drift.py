@@ -14,7 +14,7 @@ from tablework.functions.fields import typed_field_sql
 from tablework.operators.skew import lookup_join
 from tablework.session import materialize
 from tablework.sources.csv_folders import read_by_own_header
-from tablework.sources.versioned import VersionedTable
+from tablework.sources.keyed import KeyedTable
 
 # From narrowest to widest: each type takes every value that the one before it takes.
 INFERRED_TYPES = ("bigint", "double", "string")
@@ -39,7 +39,7 @@ class CsvTable:
         self.location = location
         self.declared_types = declared_types
         self.partition_by = partition_by
-        self.catalog = VersionedTable(spark, catalog_path, keys=[partition_by, "column_name"])
+        self.catalog = KeyedTable(spark, catalog_path, [partition_by, "column_name"])
 
     def crawl(self) -> None:
         """Infer every partition's column types from all its values and store them in the catalog.

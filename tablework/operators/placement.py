@@ -1,24 +1,55 @@
 """Which files a read touches, and how rows are divided among tasks."""
 
+import heapq
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched, pairwise
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tablework.session import task_count
 
+SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+"""Write options for sorted data. Parquet indexes its pages, so a key then costs 500 rows."""
+
+LISTED_KEYS = 10_000
 PUSHED_VALUES = 200
+PUSHED_RANGES = 16
+
+# Spark hands Parquet a list of up to ten values as equalities, and a longer one as a set, of which
+# the page index considers only the ends.
+_VALUES_PER_LIST = 10
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large ``table`` that have the ``keys`` of a ``wanted`` row; null matches none.
 
     Unlike an outer join, this semi-join lets Spark broadcast a small ``wanted`` and leave the table
-    unshuffled. The scan is also handed up to about ``PUSHED_VALUES`` values of the first key, or
-    else their range, so a table ordered by that key skips the row groups that cannot hold them.
+    unshuffled. A table ordered by the keys also skips the pages that cannot hold them.
     """
-    candidates = table.where(_covering_filter(wanted, keys[0]))
-    return candidates.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    wanted = wanted.select(*keys)
+    return table.where(covering_filter(wanted)).join(wanted.distinct(), list(keys), "left_semi")
+
+
+def covering_filter(keys: DataFrame) -> Column:
+    """A condition of bounded size, which a scan can use, that every row without a null meets.
+
+    It names up to ``PUSHED_VALUES`` values of a column one by one, and covers more by ranges that
+    leave out the widest gaps. Beyond ``LISTED_KEYS`` rows it is each column's whole range.
+    """
+    names = [one.name for one in keys.schema if isinstance(one.dataType, StringType | IntegralType)]
+    if not names:
+        return F.lit(True)
+    listed = keys.select(names).take(LISTED_KEYS + 1)
+    if len(listed) > LISTED_KEYS:
+        ends = keys.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in names)).first()
+        return reduce(operator.and_, (F.col(name).between(*ends[name]) for name in names))
+    values = (sorted({row[at] for row in listed} - {None}) for at in range(len(names)))
+    return reduce(operator.and_, map(_covering, map(F.col, names), values))
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -31,13 +62,17 @@ def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFr
     return rows.hint("rebalance", *partition_by)
 
 
-def _covering_filter(wanted: DataFrame, name: str) -> Column:
-    """A condition of bounded size that every value of a column meets, null aside."""
-    key = F.col(name)
-    outline = wanted.agg(F.min(key), F.max(key), F.approx_count_distinct(key))
-    lowest, highest, estimate = outline.first()
-    if estimate <= PUSHED_VALUES and lowest != highest:
-        values = wanted.select(key).dropna().distinct().take(PUSHED_VALUES + 1)
-        if len(values) <= PUSHED_VALUES:
-            return key.isin([value for (value,) in values])
-    return key.between(lowest, highest)
+def _covering(key: Column, values: list[str] | list[int]) -> Column:
+    def gap_before(at: int) -> int:
+        low, high = values[at - 1], values[at]
+        return -len(commonprefix([low, high])) if isinstance(low, str) else high - low
+
+    if len(values) <= _VALUES_PER_LIST:
+        return key.isin(values)
+    if len(values) <= PUSHED_VALUES:
+        # The set comes first, as it refuses a row that is read after all in a single step.
+        lists = [key.isin(*some) for some in batched(values, _VALUES_PER_LIST)]
+        return key.isin(values) & reduce(operator.or_, lists)
+    cuts = sorted(heapq.nlargest(PUSHED_RANGES - 1, range(1, len(values)), gap_before))
+    ranges = pairwise([0, *cuts, len(values)])
+    return reduce(operator.or_, (key.between(values[low], values[end - 1]) for low, end in ranges))

@@ -1,4 +1,4 @@
-"""Queries that read, write and index the keyed table. Writes go to a clone of it."""
+"""Queries that read, write and index the keyed table. Writes go to a copy of it."""
 
 import logging
 from datetime import date
@@ -12,7 +12,8 @@ from tablework.jobs.items import entities, index, lookups, reads, recount, repla
 from tablework.jobs.items.model import COUNTER, KEY, attribute, attrs_text, item_table
 from tablework.session import work_folder
 from tablework.sources.dataset import read_table, table_path
-from tablework.sources.versioned import Batch, VersionedTable
+from tablework.sources.keyed import KeyedTable
+from tablework.sources.versioned import Batch
 
 EXPIRY_CLOCK = 1_709_510_400
 AGE_DATE = date(2024, 4, 1)
@@ -188,7 +189,7 @@ def _requests(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "item_requests")
 
 
-def _clone(spark: SparkSession, dataset: str) -> VersionedTable:
+def _clone(spark: SparkSession, dataset: str) -> KeyedTable:
     return item_table(spark, work_folder(spark, "items"), table_path(dataset, "keyed_items"))
 
 

@@ -48,7 +48,7 @@ def notification_gaps(spark: SparkSession, dataset: str) -> DataFrame:
 
 def clear_probe_buckets(spark: SparkSession, dataset: str) -> DataFrame:
     """Reset the latency experiment on the job's own tables, and report what went per bucket."""
-    inventory = VersionedTable(spark, work_folder(spark, "inventory"), keys=latency.OBJECT)
+    inventory = VersionedTable(spark, work_folder(spark, "inventory"))
     inventory.create_if_missing(SCHEMAS["stored_objects"], table_path(dataset, "stored_objects"))
     measurements = _stored_measurements(spark, dataset)
     return latency.clear_experiment(measurements, inventory, PROBE_BUCKETS, lambda count: True)

@@ -10,6 +10,7 @@ from tablework.plans import stand_ins
 from tablework.session import materialize, work_folder
 from tablework.sources import file_tree
 from tablework.sources.dataset import read_table, table_path
+from tablework.sources.keyed import KeyedTable
 from tablework.sources.versioned import VersionedTable
 
 SITE_BUCKET = "site-source"
@@ -100,7 +101,7 @@ def _checked_out(spark: SparkSession, dataset: str) -> str:
     return root
 
 
-def _ledger(spark: SparkSession, dataset: str) -> VersionedTable:
+def _ledger(spark: SparkSession, dataset: str) -> KeyedTable:
     folder = work_folder(spark, "ledger")
     return alt_text.open_ledger(spark, folder, clone_of=table_path(dataset, "link_ledger"))
 

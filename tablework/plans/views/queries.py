@@ -6,7 +6,7 @@ from tablework.jobs import views
 from tablework.jobs.items.model import item_table
 from tablework.session import work_folder
 from tablework.sources.dataset import SCHEMAS, read_table, table_path
-from tablework.sources.versioned import VersionedTable
+from tablework.sources.keyed import KeyedTable
 from tablework.streaming import views as streams
 from tablework.streaming.base import archive_stream
 
@@ -60,7 +60,7 @@ def _deliveries(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "page_views")
 
 
-def _items(spark: SparkSession, dataset: str) -> VersionedTable:
+def _items(spark: SparkSession, dataset: str) -> KeyedTable:
     return item_table(spark, work_folder(spark, "items"), table_path(dataset, "keyed_items"))
 
 

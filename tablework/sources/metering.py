@@ -13,10 +13,11 @@ VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 
 
 class Reading(NamedTuple):
-    """The bytes that scans fetched, and the rows that they decoded before any filter."""
+    """The bytes that scans fetched, the rows that they decoded, and the rows that tasks sent."""
 
     bytes_read: int
     rows_read: int
+    rows_shuffled: int
 
 
 def metered[T](spark: SparkSession, action: Callable[[], T]) -> tuple[T, Reading]:
@@ -39,5 +40,7 @@ def metered[T](spark: SparkSession, action: Callable[[], T]) -> tuple[T, Reading
             if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
                 raise
     return result, Reading(
-        sum(stage.inputBytes() for stage in stages), sum(stage.inputRecords() for stage in stages)
+        sum(stage.inputBytes() for stage in stages),
+        sum(stage.inputRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
     )

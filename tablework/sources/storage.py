@@ -103,6 +103,12 @@ class OwnFolder(StoragePath):
         """Remove the folder and whatever this run has put into it."""
         self._files.delete(self._path, True)
 
+    def remove_child(self, name: str) -> None:
+        """Remove one of the entries that this run has put into the folder."""
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"not a plain name: {name!r}")
+        self._files.delete(self._hadoop("Path")(f"{self.path}/{name}"), True)
+
 
 def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path for ``uri``, for Python tasks, which have no JVM."""

@@ -2,24 +2,25 @@
 
 Every write goes to a new folder and is published by a small numbered JSON file that lists the
 table's folders. Readers therefore never see half a write, and a job that stops leaves the earlier
-version readable. A keyed write stores just the changed rows. A table has one writer at a time.
+version readable. A table has one writer at a time.
 """
 
 import json
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import groupby
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablework.operators.ordering import last_per_key
-from tablework.operators.placement import arranged_for_writing, narrowed_to
+from tablework.operators.placement import SMALL_PAGES, arranged_for_writing
+from tablework.session import unique_name
 from tablework.sources.storage import OwnFolder, StoragePath
 
-MAX_CHANGE_FOLDERS = 32
+ADDITIONS_PER_PACK = 32
 
 
 @dataclass(frozen=True)
@@ -32,41 +33,46 @@ class Batch:
 
 @dataclass(frozen=True)
 class Version:
-    """What one published version of a table consists of."""
+    """What one published version of a table consists of.
 
-    keys: Sequence[str]
+    The last ``additions`` of its folders are not packed yet. ``keys`` and ``buckets`` are those of
+    a :class:`tablework.sources.keyed.KeyedTable`.
+    """
+
+    table_id: str
     partition_by: Sequence[str]
     cluster_by: Sequence[str]
+    keys: Sequence[str] = ()
+    buckets: int = 0
     number: int = 0
     schema: Mapping | None = None
-    base_folders: Sequence[str] = ()
-    change_folders: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    additions: int = 0
     applied: Mapping[str, int] = field(default_factory=dict)
 
     @property
-    def folders(self) -> list[str]:
-        """All the folders that hold this version's rows."""
-        return [*self.base_folders, *self.change_folders]
+    def writes(self) -> set[str]:
+        """The folders directly inside the table that hold rows of this version."""
+        return {folder.partition("/")[0] for folder in self.folders}
 
 
 class VersionedTable:
     """The table at ``path``. The layout arguments matter only until it has been created.
 
-    ``keys`` identify a row for :meth:`merge`; ``partition_by`` become folders; ``cluster_by``
-    orders the rows, so that lookups by those columns skip most files and row groups.
+    ``partition_by`` become folders. ``cluster_by`` orders the rows and keeps their pages small, so
+    that a lookup by those columns reads a few hundred rows.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
-        self._known = Version(keys, partition_by, cluster_by)
+        self._known = Version(unique_name("table"), partition_by, cluster_by)
         self._log = StoragePath(spark, f"{path}/_versions")
         self._written: list[OwnFolder] = []
 
@@ -88,46 +94,20 @@ class VersionedTable:
         return batch is not None and self.version().applied.get(batch.writer, -1) >= batch.number
 
     def create_if_missing(self, schema: StructType | str, clone_of: str | None = None) -> Self:
-        """Start the table empty, or as a copy-on-write clone of existing Parquet data.
+        """Start the table empty, or as a clone of existing Parquet data.
 
-        A clone shares the original's files until it is compacted, and never changes them. Columns
+        A clone shares the original's files until it is replaced, and never changes them. Columns
         that the original lacks are null.
         """
         if not self.exists():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             folders = [StoragePath(self.spark, clone_of).qualified()] if clone_of else []
-            self._publish(self._known, None, schema=schema.jsonValue(), base_folders=folders)
+            self._publish(self._known, None, schema=schema.jsonValue(), folders=folders)
         return self
 
-    def read(self, for_keys: DataFrame | None = None) -> DataFrame:
-        """The rows of the version that is newest now.
-
-        With ``for_keys``, only the rows that have the key of one of its rows are read.
-        """
-        version = self.version()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        if not (version.keys and version.folders):
-            return self._scan(version.folders, StructType.fromJson(version.schema))
-        keys = list(version.keys)
-        base = self._scan(version.base_folders, StructType.fromJson(version.schema))
-        if not version.change_folders:
-            return base if for_keys is None else narrowed_to(base, for_keys, keys)
-
-        def current(rows: DataFrame) -> DataFrame:
-            newest = last_per_key(rows, keys, ["_version"])
-            return newest.where("NOT _deleted").select(*base.columns)
-
-        changes = self._changes()
-        first = base.selectExpr("*", "0L AS _version", "false AS _deleted")
-        if for_keys is not None:
-            return current(narrowed_to(first.unionByName(changes), for_keys, keys))
-        # A null-safe join would partition the base in a way that no later join could reuse, so
-        # the few rows with a null in their key go with the changes.
-        null_key = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-        changed = current(first.where(null_key).unionByName(changes))
-        untouched = base.dropna(subset=keys).join(changes, keys, "left_anti")
-        return untouched.select(*base.columns).unionByName(changed)
+    def read(self) -> DataFrame:
+        """The rows of the version that is newest now."""
+        return self._scan(self.version().folders)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Self:
         """Make ``rows`` the whole table, creating it if need be.
@@ -135,106 +115,86 @@ class VersionedTable:
         The version being replaced stays readable. Older folders are removed if this very object
         wrote them, which keeps the storage of a long-running stream bounded.
         """
+        version = self._without_keys()
         if not self.has_applied(batch):
-            version = self.version()
             if version.cluster_by:
                 rows = rows.repartitionByRange(*version.cluster_by)
-            folders = {"base_folders": [self._write(rows)], "change_folders": []}
-            self._publish(version, batch, schema=rows.schema.jsonValue(), **folders)
-            self._remove_own_folders(spare=[version, self._known])
+            contents = {"folders": [self._write(rows)], "additions": 0}
+            self._publish(version, batch, schema=rows.schema.jsonValue(), **contents)
+            self._remove_own_folders(spare=version)
         return self
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Self:
-        """Add ``rows`` to a table without keys, creating it if need be.
+        """Add ``rows``, creating the table if need be.
 
         Every so often the latest additions are packed into one folder, so each row is rewritten
         once and a long-running stream leaves few small files.
         """
-        version = self.version()
-        if version.keys:
-            raise ValueError(f"the table at {self.path} has keys; use merge")
+        version = self._without_keys()
         if self.has_applied(batch):
             return self
-        schema = version.schema or rows.schema.jsonValue()
-        folders = [*version.change_folders, self._write(rows.selectExpr(*_as_stored(schema)))]
-        self._publish(version, batch, schema=schema, change_folders=folders)
-        if len(folders) >= MAX_CHANGE_FOLDERS:
+        schema, additions = version.schema or rows.schema.jsonValue(), version.additions + 1
+        folders = [*version.folders, self._write(rows.selectExpr(*as_stored(schema)))]
+        self._publish(version, batch, schema=schema, folders=folders, additions=additions)
+        if additions >= ADDITIONS_PER_PACK:
             self._pack_additions()
         return self
 
-    def merge(
-        self, rows: DataFrame, batch: Batch | None = None, delete_when: Column | None = None
-    ) -> Self:
-        """Upsert ``rows``, one per key; those that meet ``delete_when`` delete their key.
-
-        Every so often the stored changes are folded into one folder with the newest row of each
-        key. The table's base is rewritten only by :meth:`compact`.
-        """
-        version = self.version()
-        if not version.keys or version.schema is None:
-            raise ValueError(f"there is no table with keys at {self.path}")
-        if self.has_applied(batch):
-            return self
-        deleted = F.lit(False) if delete_when is None else F.coalesce(delete_when, F.lit(False))
-        changes = rows.withColumn("_deleted", deleted).selectExpr(
-            *_as_stored(version.schema), f"{version.number + 1}L AS _version", "_deleted"
-        )
-        folders = [*version.change_folders, self._write(changes)]
-        self._publish(version, batch, change_folders=folders)
-        if len(folders) >= MAX_CHANGE_FOLDERS:
-            self._fold_changes()
-        return self
-
     def compact(self) -> Self:
-        """Rewrite the table as one folder of its own, so that reading it needs no merging."""
+        """Rewrite the table as one folder of its own."""
         return self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and unfinished writes, for a retention policy to remove."""
-        names = set(StoragePath(self.spark, self.path).children()) - set(self.version().folders)
+        names = set(StoragePath(self.spark, self.path).children()) - self.version().writes
         return [f"{self.path}/{name}" for name in sorted(names) if not name.startswith("_")]
 
-    def _changes(self) -> DataFrame:
-        schema = StructType.fromJson(self._known.schema)
-        schema.add("_version", "long").add("_deleted", "boolean")
-        return self._scan(self._known.change_folders, schema)
+    def _without_keys(self) -> Version:
+        if self.version().keys:
+            raise ValueError(f"the table at {self.path} has keys; merge into it as a KeyedTable")
+        return self._known
 
-    def _fold_changes(self) -> None:
-        version = self._known
-        newest = last_per_key(self._changes(), version.keys, ["_version"])
-        self._publish(version, None, change_folders=[self._write(newest)])
-        self._remove_own_folders(spare=[version, self._known])
+    def _schema(self) -> StructType:
+        if self._known.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return StructType.fromJson(self._known.schema)
 
     def _pack_additions(self) -> None:
         version = self._known
-        additions = self._scan(version.change_folders, StructType.fromJson(version.schema))
-        packed = [*version.base_folders, self._write(additions.hint("rebalance"))]
-        self._publish(version, None, base_folders=packed, change_folders=[])
-        self._remove_own_folders(spare=[version, self._known])
+        pack = self._write(self._scan(version.folders[-version.additions :]).hint("rebalance"))
+        folders = [*version.folders[: -version.additions], pack]
+        self._publish(version, None, folders=folders, additions=0)
+        self._remove_own_folders(spare=version)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         paths = [name if ":/" in name else f"{self.path}/{name}" for name in folders]
+        schema = self._schema()
         reader = self.spark.read.schema(schema)
         if not paths:
             return reader.parquet().limit(0)
         if not self._known.partition_by:
             return reader.parquet(*paths)
         # Spark discovers partitions under one root at a time.
-        return reduce(DataFrame.unionByName, map(reader.parquet, paths)).select(*schema.names)
+        by_root = groupby(paths, posixpath.dirname if self._known.keys else None)
+        parts = (reader.option("basePath", root).parquet(*inside) for root, inside in by_root)
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+
+    def _new_folder(self) -> OwnFolder:
+        self._written.append(OwnFolder(self.spark, self.path, f"v{self._known.number + 1:08d}"))
+        return self._written[-1]
 
     def _write(self, rows: DataFrame) -> str:
-        version = self._known
-        folder = OwnFolder(self.spark, self.path, f"v{version.number + 1:08d}")
+        version, folder = self._known, self._new_folder()
         if version.partition_by:
             rows = arranged_for_writing(rows, version.partition_by)
         if version.cluster_by:
             rows = rows.sortWithinPartitions(*version.partition_by, *version.cluster_by)
-        rows.write.partitionBy(*version.partition_by).parquet(folder.path)
-        self._written.append(folder)
+        writer = rows.write.options(**(SMALL_PAGES if version.cluster_by else {}))
+        writer.partitionBy(*version.partition_by).parquet(folder.path)
         return folder.name
 
-    def _remove_own_folders(self, spare: Sequence[Version]) -> None:
-        needed = {name for version in spare for name in version.folders}
+    def _remove_own_folders(self, spare: Version) -> None:
+        needed = spare.writes | self._known.writes
         for folder in self._written:
             if folder.name not in needed:
                 folder.remove()
@@ -250,7 +210,8 @@ class VersionedTable:
         return StoragePath(self.spark, f"{self.path}/_versions/{number:08d}.json")
 
 
-def _as_stored(schema: Mapping) -> list[str]:
+def as_stored(schema: Mapping) -> list[str]:
+    """The expressions that give rows the columns and types of a stored schema."""
     return [
         f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
         for column in StructType.fromJson(schema)

@@ -3,6 +3,8 @@
 import json
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import cached_property
 from typing import Self
 
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablework.session import SHUFFLE_PARTITIONS, session_setting, work_folder
+from tablework.sources.keyed import KeyedTable
 from tablework.sources.storage import OwnFolder, StoragePath
 from tablework.sources.versioned import Batch, VersionedTable
 from tablework.staging import temporary_stages
@@ -19,6 +22,16 @@ from tablework.staging import temporary_stages
 MIN_BATCHES = 3
 BYTES_PER_BATCH = 64 * 1024**3
 ROWS_PER_BATCH = 1_000_000_000
+WRITE_BACK_SECONDS = 3600
+
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+"""For large state: it lies on the executors' disks, and a batch checkpoints only its changes."""
 
 
 def read_stream(
@@ -80,10 +93,13 @@ class StreamJob(ABC):
     """Whether :meth:`prepare` keeps state in Spark's state store."""
     state_partitions: int | None = None
     """The partitions of that store, which the first start fixes; by default the session's."""
+    settings: Mapping[str, str] = {}
+    """Session settings that hold for this job's query alone."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is itself a streaming query."""
@@ -97,19 +113,41 @@ class StreamJob(ABC):
         """One of the job's tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", **layout)
 
+    def keyed_table(self, name: str, keys: Sequence[str], **layout) -> KeyedTable:
+        """One of the job's tables that has a row per key."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, **layout)
+
+    def write_back(self) -> Self:
+        """Bring up to date whichever tables the batches themselves leave alone."""
+        return self
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Runs at the interval ``every``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.option("checkpointLocation", self.checkpoint)
         partitions = self.state_partitions or self.spark.conf.get(SHUFFLE_PARTITIONS)
-        with session_setting(self.spark, SHUFFLE_PARTITIONS, str(partitions)):
+        with ExitStack() as changed:
+            for name, value in {**self.settings, SHUFFLE_PARTITIONS: str(partitions)}.items():
+                changed.enter_context(session_setting(self.spark, name, value))
             return writer.foreachBatch(self._process_once).start()
 
     def catch_up(self, stream: DataFrame) -> Self:
-        """Process all that has arrived since the last run, then stop."""
+        """Process all that has arrived since the last run, write it back, and stop."""
         self.start(stream).awaitTermination()
-        return self
+        return self.write_back()
+
+    def follow(
+        self, stream: DataFrame, every: str, write_back_seconds: int = WRITE_BACK_SECONDS
+    ) -> Self:
+        """Run at the interval ``every`` until the query is stopped, writing back now and then."""
+        query = self.start(stream, every)
+        while not query.awaitTermination(write_back_seconds):
+            # The stream rests meanwhile, so that it cannot pack away the log that is being read.
+            if query.lastProgress:
+                query.stop()
+                query = self.write_back().start(stream, every)
+        return self.write_back()
 
     def replay(
         self,
@@ -146,7 +184,7 @@ class StreamJob(ABC):
     @cached_property
     def _stream_id(self) -> str:
         """Batch numbers start again with a new checkpoint, so they count under its id."""
-        metadata = StoragePath(self.spark, f"{self.folder}/checkpoint/metadata")
+        metadata = StoragePath(self.spark, f"{self.checkpoint}/metadata")
         return json.loads(metadata.read_text())["id"]
 
     @temporary_stages()
@@ -164,7 +202,7 @@ class StreamJob(ABC):
             rows.unpersist()
 
 
-def add_to(table: VersionedTable, steps: DataFrame, batch: Batch) -> None:
+def add_to(table: KeyedTable, steps: DataFrame, batch: Batch) -> None:
     """Add ``steps``, one row per key, to the figures of ``table``; absent rows start from 0."""
     keys = table.version().keys
     figures = [name for name in steps.columns if name not in keys]

@@ -94,8 +94,7 @@ class Replica(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, snapshot: str | None = None):
         super().__init__(spark, folder)
         schema = f"{model.SCHEMA}, sequence_number string, event_id string"
-        self.replica = self.table("replica", keys=KEY, cluster_by=KEY)
-        self.replica.create_if_missing(schema, clone_of=snapshot)
+        self.replica = self.keyed_table("replica", KEY).create_if_missing(schema, clone_of=snapshot)
 
     def items(self) -> DataFrame:
         """The current items, with the ``sequence_number`` of the record that last set each."""
@@ -124,7 +123,7 @@ class ClientTotals(Replica):
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: str | None = None):
         super().__init__(spark, folder, snapshot)
-        self.totals = self.table("totals", keys=["client_id"])
+        self.totals = self.keyed_table("totals", ["client_id"])
         if not self.totals.exists():
             self.totals.replace(totals.client_totals(self.replica.read()))
 
@@ -143,7 +142,7 @@ class IndexUpkeep(Replica):
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: str | None = None):
         super().__init__(spark, folder, snapshot)
-        self.index = index.index_table(spark, f"{folder}/index")
+        self.index = self.keyed_table("index", KEY, cluster_by=index.INDEX_ORDER)
         if not self.index.exists():
             self.index.replace(index.index_entries(self.items()))
 

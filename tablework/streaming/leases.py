@@ -15,13 +15,14 @@ _OUTCOMES = """
 class LeaseArbiter(StreamJob):
     """Applies :func:`tablework.jobs.leases.decide` to each batch, carrying the leases in a table.
 
-    A batch is sorted before it is decided, but a resource's batches must arrive in time order.
+    A batch is sorted before it is decided, but a resource's batches must arrive in time order. It
+    reads and rewrites only the buckets of its own resources.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.outcomes = self.table("outcomes").create_if_missing(_OUTCOMES)
-        self.leases = self.table("leases", keys=leases.RESOURCE)
+        self.leases = self.keyed_table("leases", leases.RESOURCE)
         self.leases.create_if_missing(leases.LEASE_SCHEMA)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:

@@ -42,7 +42,7 @@ class HourlyRouteLatency(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.figures = self.table("figures", keys=["route", "hour_start"])
+        self.figures = self.keyed_table("figures", ["route", "hour_start"], buckets=1)
         self.figures.create_if_missing(_HOURLY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -1,6 +1,12 @@
-"""View counters under five rules for what a repeated delivery means."""
+"""View counters under five rules for what a repeated delivery means.
+
+A micro-batch decides in Spark's state store which deliveries count, and appends its tallies to a
+log. It reads no table, so it costs the same however much has been counted. Writing back adds the
+new part of the log to the counters in one commit; it is the only step that touches them.
+"""
 
 from abc import abstractmethod
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,81 +15,115 @@ from tablework.functions import tagged, times
 from tablework.jobs.items import model
 from tablework.jobs.items.model import KEY
 from tablework.jobs.items.recount import MARKER_PREFIX, STATISTICS, URL_PREFIX
-from tablework.jobs.views import EVENT, IS_IDENTIFIED, MARKER_SECONDS, count_with_expiry
-from tablework.operators.placement import narrowed_to
-from tablework.session import materialize, run_together
+from tablework.jobs.views import EVENT, IS_IDENTIFIED, MARKER_SECONDS
+from tablework.session import run_together, task_count
 from tablework.sources.dataset import SCHEMAS
-from tablework.sources.versioned import Batch, VersionedTable
-from tablework.staging import stage
-from tablework.streaming.base import StreamJob, add_to
+from tablework.sources.keyed import KeyedTable
+from tablework.sources.storage import OwnFolder, StoragePath
+from tablework.sources.versioned import Batch
+from tablework.staging import stage, temporary_stages
+from tablework.streaming import markers
+from tablework.streaming.base import ROCKSDB, StreamJob, add_to, read_stream
 
 # The keys under which a url's counter and its event markers live in the keyed table.
 _URL_KEY = f"concat('{URL_PREFIX}', url) AS pk"
 _COUNTER_KEY = (_URL_KEY, f"'{STATISTICS}' AS sk")
-_MARKER_KEY = (_URL_KEY, f"concat('{MARKER_PREFIX}', view_time, '#CID#', client_id) AS sk")
+_MARKER = f"concat('{MARKER_PREFIX}', view_time, '#CID#', client_id) AS marker"
 
-_SWEEP_SECONDS = 24 * 3600
+_GROUPS_PER_TASK = 32
 
 
 class _ViewJob(StreamJob):
-    """Counts the usable deliveries of each batch and keeps the others in table ``set_aside``."""
+    """Logs what the usable deliveries add in table ``tallies``; the others go to ``set_aside``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    output_mode = "update"
+    stateful = True
+    settings = ROCKSDB
+    tally_schema = "url string, views bigint, duplicates bigint"
+    figures = ("views", "duplicates")
+
+    def __init__(self, target: KeyedTable, folder: str):
+        super().__init__(target.spark, folder)
+        self._target = target
         self.set_aside = self.table("set_aside").create_if_missing(SCHEMAS["page_views"])
+        self.tallies = self.table("tallies").create_if_missing(f"{self.tally_schema}, step bigint")
 
     def is_usable(self) -> Column:
         """Whether a delivery can be counted; never null."""
         return F.expr(IS_IDENTIFIED)
 
     @abstractmethod
-    def count(self, deliveries: DataFrame, batch: Batch) -> None:
-        """Count one batch of usable deliveries."""
+    def count(self, deliveries: DataFrame) -> DataFrame:
+        """The stream of what a stream of usable deliveries adds to the ``figures``."""
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
+    def add(self, tallies: DataFrame, batch: Batch) -> None:
+        """Add a part of the log to the counters."""
+        add_to(self._target, self._summed(tallies), batch)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
         usable = self.is_usable()
+        unusable = stream.where(~usable).select(F.struct("*").alias("unusable"))
+        return self.count(stream.where(usable)).unionByName(unusable, allowMissingColumns=True)
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        tallies = self._summed(rows.where("unusable IS NULL").drop("unusable"))
+        numbered = tallies.withColumn("step", F.lit(self.tallies.version().number + 1))
+        unusable = rows.where("unusable IS NOT NULL").select("unusable.*")
         run_together(
             self.spark,
-            lambda: self.count(rows.where(usable), batch),
-            lambda: self.set_aside.append(rows.where(~usable), batch),
+            lambda: self.tallies.append(numbered, batch),
+            lambda: self.set_aside.append(unusable, batch),
         )
 
+    @temporary_stages()
+    def write_back(self) -> Self:
+        log = self.table("tallies")
+        newest = log.version()
+        written = self._target.version().applied.get(newest.table_id, 0)
+        if newest.folders and written < newest.number:
+            pending = log.read().where(f"step > {written} AND step <= {newest.number}")
+            self.add(pending.drop("step"), Batch(newest.table_id, newest.number))
+        return self
+
+    def _summed(self, tallies: DataFrame) -> DataFrame:
+        keys = [name for name in tallies.columns if name not in self.figures]
+        return tallies.groupBy(keys).agg(*(F.sum(name).alias(name) for name in self.figures))
+
 
 class _ItemCounterJob(_ViewJob):
-    """Keeps each url's counter as an item of a keyed table, and a log of what it added.
+    """Keeps each url's counter as an item of a keyed table.
 
     A stored counter that is not a whole number is left as it is. One that the job itself has raised
     beyond the 18 digits of a whole number is noted in table ``outgrown``, and goes on counting.
     """
 
-    def __init__(self, items: VersionedTable, folder: str, counter: str = model.COUNTER):
-        super().__init__(items.spark, folder)
+    def __init__(self, items: KeyedTable, folder: str, counter: str = model.COUNTER):
+        super().__init__(items, folder)
         self.items = items
         self.counter = counter
         self.outgrown = self.table("outgrown")
-        self.tallies = self.table("tallies")
-        self.tallies.create_if_missing("url string, added bigint, duplicates bigint")
 
     def counters(self) -> DataFrame:
         """Per url seen: what was ``added``, the ``duplicates`` skipped and the stored ``views``."""
-        totals = self.tallies.read().groupBy("url")
-        totals = totals.agg(*(F.sum(name).alias(name) for name in ("added", "duplicates")))
-        counted = self._with_views(totals.selectExpr("*", *_COUNTER_KEY), self.items.read())
-        return counted.select(*totals.columns, "views")
-
-    def commit(
-        self, tallies: DataFrame, stored: DataFrame, batch: Batch, markers: DataFrame | None = None
-    ) -> None:
-        """Raise the ``stored`` counters by ``tallies``, in one commit with any new ``markers``."""
-        raised = self._with_views(tallies.selectExpr("*", *_COUNTER_KEY), stored)
+        counted = self._with_views(self._per_url(self.tallies.read()), self.items.read())
+        return counted.select("url", "added", "duplicates", "views")
+
+    def add(self, tallies: DataFrame, batch: Batch) -> None:
+        self.items.merge(self._raised_counters(tallies, batch), batch)
+
+    def _raised_counters(self, tallies: DataFrame, batch: Batch) -> DataFrame:
+        steps = self._per_url(tallies.where("views > 0"))
+        raised = self._with_views(steps, self.items.read(for_keys=steps)).dropna(subset="views")
         raised = stage(raised.withColumn("views", F.expr("views + added")))
         outgrown = raised.where(f"views >= {10**18}").select(*KEY)
-        self.tallies.append(raised, batch)
         if not outgrown.isEmpty():
             self.outgrown.append(outgrown, batch)
-        attrs = model.with_counter("attrs", F.col("views"), self.counter).alias("attrs")
-        counters = raised.where("added > 0 AND views IS NOT NULL").select(*KEY, attrs)
-        self.items.merge(counters if markers is None else counters.unionByName(markers), batch)
+        attrs = model.with_counter("attrs", F.col("views"), self.counter)
+        return raised.select(*KEY, attrs.alias("attrs"))
+
+    def _per_url(self, tallies: DataFrame) -> DataFrame:
+        totals = self._summed(tallies.select("url", *self.figures))
+        return totals.selectExpr("url", "views AS added", "duplicates", *_COUNTER_KEY)
 
     def _with_views(self, keyed: DataFrame, stored: DataFrame) -> DataFrame:
         joined = keyed.join(stored.where(F.col("sk") == STATISTICS), KEY, "left")
@@ -97,128 +137,120 @@ class _ItemCounterJob(_ViewJob):
 
 
 class ViewCounter(_ItemCounterJob):
-    """Adds one to a url's counter for every delivery, redeliveries included."""
+    """Adds one to a url's counter for every delivery. That needs no state, as tallies add up."""
+
+    stateful = False
 
     def is_usable(self) -> Column:
         return F.isnotnull("url")
 
-    def count(self, deliveries: DataFrame, batch: Batch) -> None:
-        counts = deliveries.groupBy("url").count()
-        stored = self.items.read(for_keys=deliveries.selectExpr(*_COUNTER_KEY))
-        self.commit(counts.selectExpr("url", "count AS added", "0 AS duplicates"), stored, batch)
+    def count(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.selectExpr("url", "1 AS views", "0 AS duplicates")
 
 
 class UniqueViewCounter(_ItemCounterJob):
-    """Counts each event once for ever, by storing a marker item beside the url's counter."""
-
-    def count(self, deliveries: DataFrame, batch: Batch) -> None:
-        seen = deliveries.selectExpr("url", *_MARKER_KEY)
-        # The batch's markers and counters are fetched together, in one pass over the table.
-        wanted = seen.select("pk", F.explode(F.array("sk", F.lit(STATISTICS))).alias("sk"))
-        stored = stage(self.items.read(for_keys=wanted))
-        events = seen.groupBy("url", *KEY).count()
-        events = stage(events.join(stored.selectExpr(*KEY, "true AS known"), KEY, "left"))
-        tallies = events.groupBy("url").agg(
-            F.expr("count_if(known IS NULL) AS added"),
-            F.expr("sum(count) - count_if(known IS NULL) AS duplicates"),
-        )
-        markers = events.where("known IS NULL").selectExpr(*KEY, "map() AS attrs")
-        self.commit(tallies, stored, batch, markers)
+    """Counts each event once for ever, and stores a marker item beside the url's counter.
 
+    The markers that the table has when the job first starts enter the state with the first batch.
+    From then on, no other job should count the same events into the table.
+    """
 
-class ExpiringViewCounter(_ViewJob):
-    """Counts an event again once its marker has expired, exactly ``lifetime`` seconds on.
+    tally_schema = f"{_ViewJob.tally_schema}, marker string"
 
-    Deliveries must come in order of arrival, which is the markers' clock. New markers are appended,
-    and the expired ones are swept out when the oldest has been expired for a day, so the state
-    never spans much more than the lifetime.
-    """
+    def count(self, deliveries: DataFrame) -> DataFrame:
+        events = deliveries.selectExpr("url", _MARKER)
+        return _tallied(markers.first_sightings(events, self._stored_markers()), deliveries)
+
+    def add(self, tallies: DataFrame, batch: Batch) -> None:
+        new = tallies.dropna(subset="marker").selectExpr(_URL_KEY, "marker AS sk", "map() AS attrs")
+        self.items.merge(self._raised_counters(tallies, batch).unionByName(new), batch)
+
+    def _stored_markers(self) -> DataFrame:
+        # They lie in the checkpoint, so a job that has lost its state starts from the table anew.
+        path = f"{self.checkpoint}/stored_markers"
+        if not StoragePath(self.spark, path).exists():
+            items = self.write_back().items.read()
+            is_marker = F.col("pk").startswith(URL_PREFIX) & F.col("sk").startswith(MARKER_PREFIX)
+            url = f"substring(pk, {len(URL_PREFIX) + 1}) AS url"
+            draft = OwnFolder(self.spark, self.checkpoint, "draft")
+            items.where(is_marker).selectExpr(url, "sk AS marker").write.parquet(draft.path)
+            draft.move_to(StoragePath(self.spark, path))
+        return read_stream(self.spark, path, "url string, marker string", bytes_per_batch=None)
+
+
+class _ExpiryJob(_ViewJob):
+    """Keeps ``counters`` whose markers expire. Deliveries must come in order of arrival."""
 
     def __init__(self, spark: SparkSession, folder: str, lifetime: int = MARKER_SECONDS):
-        super().__init__(spark, folder)
         self.lifetime = lifetime
-        self.counters = self.table("counters", keys=["url"])
-        self.counters.create_if_missing("url string, views bigint, duplicates bigint")
-        self.markers = self.table("markers").create_if_missing(
-            "url string, view_time string, client_id string, counted_at bigint"
-        )
+        self.counters = KeyedTable(spark, f"{folder}/counters", ["url"])
+        super().__init__(self.counters.create_if_missing(self.tally_schema), folder)
 
-    def tally(self, deliveries: DataFrame, markers: DataFrame) -> DataFrame:
-        """Per event: its ``deliveries``, the ``views`` among them, and when it was counted last."""
-        return count_with_expiry(deliveries, markers, self.lifetime)
 
-    def count(self, deliveries: DataFrame, batch: Batch) -> None:
-        markers = self.markers.read()
-        events = self.tally(deliveries, narrowed_to(markers, deliveries, EVENT))
-        events, (now,), (oldest,) = run_together(
-            self.spark,
-            lambda: materialize(events),
-            deliveries.selectExpr("max(unix_seconds(arrived_at))").first,
-            markers.selectExpr("min(counted_at)").first,
-        )
-        if now is None:
-            return
-        steps = events.groupBy("url").agg(
-            F.expr("sum(views) AS views"), F.expr("sum(deliveries - views) AS duplicates")
-        )
-        add_to(self.counters, steps, batch)
+class ExpiringViewCounter(_ExpiryJob):
+    """Counts an event again once its marker has expired, exactly ``lifetime`` seconds on.
 
-        is_live = f"counted_at >= {now - self.lifetime}"
-        fresh = events.where(f"views > 0 AND {is_live}").select(*markers.columns)
-        if oldest is not None and oldest < now - self.lifetime - _SWEEP_SECONDS:
-            self.markers.replace(markers.where(is_live).unionByName(fresh), batch)
-        else:
-            self.markers.append(fresh, batch)
+    The markers are kept in ``groups``, a number that the first start fixes. A delivery costs the
+    markers of its group, so choose about one group per thousand events of a lifetime.
+    """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lifetime: int = MARKER_SECONDS,
+        groups: int | None = None,
+    ):
+        super().__init__(spark, folder, lifetime)
+        chosen = StoragePath(spark, f"{self.checkpoint}/groups")
+        if not chosen.exists():
+            chosen.create_with_text(str(groups or _GROUPS_PER_TASK * task_count(spark)))
+        self.groups = int(chosen.read_text())
 
-class LazyExpiryViewCounter(ExpiringViewCounter):
-    """Counts an event again at some time after ``lifetime`` seconds, once its marker is swept out.
+    def count(self, deliveries: DataFrame) -> DataFrame:
+        counted = markers.views_after_expiry(deliveries, self.lifetime, self.groups)
+        return _tallied(counted, deliveries)
 
-    An event counts at most once per batch, so its deliveries need no order and are reduced before
-    their shuffle, however many there are.
-    """
 
-    def tally(self, deliveries: DataFrame, markers: DataFrame) -> DataFrame:
-        events = deliveries.groupBy(*EVENT).agg(
-            F.expr("count(*) AS deliveries"), F.expr("unix_seconds(min(arrived_at)) AS first_seen")
-        )
-        views = "IF(counted_at IS NULL, 1L, 0L) AS views"
-        marked = events.join(markers, EVENT, "left")
-        return marked.selectExpr(*EVENT, "deliveries", views, "first_seen AS counted_at")
+class LazyExpiryViewCounter(_ExpiryJob):
+    """Counts an event again after one to two lifetimes without it. This rule needs no Python."""
+
+    def count(self, deliveries: DataFrame) -> DataFrame:
+        return _tallied(markers.views_after_silence(deliveries, self.lifetime), deliveries)
 
 
 class DailyViews(_ViewJob):
     """Counts distinct events per url and UTC day of viewing, and corrects past days.
 
     An event is late if all its deliveries so far arrived on a later day. There is no watermark,
-    since no event may be dropped; each batch changes only the counts that it touches.
+    since no event may be dropped. Writing back replaces only the days that have changed.
     """
 
+    tally_schema = "url string, view_date date, views bigint, late_views bigint"
+    figures = ("views", "late_views")
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.events = self.table("events", keys=EVENT)
-        self.events.create_if_missing("url string, view_time string, client_id string, late int")
-        self.counts = self.table("counts", keys=["url", "view_date"], partition_by=["view_date"])
-        self.counts.create_if_missing("url string, view_date date, views bigint, late_views bigint")
+        keys = ["url", "view_date"]
+        self.counts = KeyedTable(spark, f"{folder}/counts", keys, partition_by="view_date")
+        super().__init__(self.counts.create_if_missing(self.tally_schema), folder)
 
     def is_usable(self) -> Column:
         return super().is_usable() & times.iso_instant(F.col("view_time")).isNotNull()
 
-    def count(self, deliveries: DataFrame, batch: Batch) -> None:
+    def count(self, deliveries: DataFrame) -> DataFrame:
         viewed = times.utc_date(times.iso_instant(F.col("view_time")))
-        is_late = times.utc_date(F.col("first_arrival")) > F.col("view_date")
-        known = self.events.read(for_keys=deliveries).withColumnRenamed("late", "was_late")
-        changed = materialize(
-            deliveries.groupBy(*EVENT)
-            .agg(F.min("arrived_at").alias("first_arrival"))
-            .join(known, EVENT, "left")
-            .withColumn("view_date", viewed)
-            .withColumn("late", is_late.cast("int"))
-            .where("was_late IS NULL OR late < was_late")
-        )
-        steps = changed.groupBy("url", "view_date").agg(
-            F.expr("count_if(was_late IS NULL) AS views"),
-            F.expr("sum(late - coalesce(was_late, 0)) AS late_views"),
+        on_time = times.utc_date(F.col("arrived_at")) <= viewed
+        events = markers.stamped(deliveries.withColumn("on_time", on_time)).groupBy(*EVENT)
+        events = events.agg(
+            markers.stamps_of().alias("every"), markers.stamps_of(F.col("on_time")).alias("timely")
         )
-        add_to(self.counts, steps, batch)
-        self.events.merge(changed, batch)
+        new, now_timely = (markers.are_all_new(name).cast("int") for name in ("every", "timely"))
+        steps = events.select("url", viewed, new, new - now_timely)
+        return steps.toDF("url", "view_date", *self.figures).where("views > 0 OR late_views != 0")
+
+
+def _tallied(counted: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every delivery is tallied as a duplicate, and every counted row turns one into a view."""
+    views = counted.selectExpr("*", "1 AS views", "-1 AS duplicates")
+    delivered = deliveries.selectExpr("url", "0 AS views", "1 AS duplicates")
+    return views.unionByName(delivered, allowMissingColumns=True)

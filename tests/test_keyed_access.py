@@ -1,31 +1,60 @@
-"""Looking up or changing a few keys must not cost the whole table."""
+"""Looking up or changing a few keys must not cost the whole table, and many must not shuffle it."""
+
+import random
 
 import pytest
 
-from tablework.jobs.items import totals
+from tablework.jobs import latency, leases
+from tablework.jobs.items import reads, totals, writes
 from tablework.jobs.items.lookups import LookupStore
+from tablework.jobs.items.model import item_table
 from tablework.plans.items import queries
-from tablework.session import session_setting
+from tablework.session import SHUFFLE_PARTITIONS, session_setting
 from tablework.sources.metering import metered
-from tests.helpers import n, rows
+from tablework.sources.versioned import Batch
+from tablework.streaming.leases import LeaseArbiter
+from tests.helpers import at, key, n, rows
 
 SIZE = 400_000
 QUESTIONS = "op string, key_value string, sort_value string"
+SPREADS = {
+    "neighbours and a far one": [*range(300_000, 300_149), 7],
+    "scattered": random.Random(1).sample(range(SIZE), 60),
+    "thousands and a far one": [*range(300_000, 305_000), 7],
+}
 
 
-@pytest.fixture(scope="module")
-def store(spark, tmp_path_factory):
-    items = spark.range(SIZE).selectExpr(
+def transactions(spark, count):
+    return spark.range(count).selectExpr(
         "concat('CLIENT#', id DIV 2) AS pk",
         "concat('TX#', id % 2) AS sk",
         f"""map('total', '{n(2)}', 'Code', to_json(struct(string(id) AS S)), 'Kind', '{{"S":"k"}}')
             AS attrs""",
     )
+
+
+def key_of(number):
+    return f"CLIENT#{number // 2}", f"TX#{number % 2}"
+
+
+@pytest.fixture(scope="module")
+def store(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("store"))
-    LookupStore(spark, folder).build(items, index_keys=["Code", "Kind"])
+    LookupStore(spark, folder).build(transactions(spark, SIZE), index_keys=["Code", "Kind"])
     return LookupStore(spark, folder)
 
 
+@pytest.fixture(scope="module")
+def table(spark, store, tmp_path_factory):
+    return item_table(spark, str(tmp_path_factory.mktemp("table"))).replace(store.items.read())
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 @pytest.mark.parametrize(
     "question, keys",
     [
@@ -37,32 +66,108 @@ def store(spark, tmp_path_factory):
 def test_one_lookup_skips_most_of_what_is_stored(spark, frame, store, question, keys):
     answer, reading = metered(spark, lambda: store.answer(frame(QUESTIONS, [question] * 2)))
     assert rows(answer, "pk", "sk") == keys
-    assert reading.rows_read < SIZE / 4
+    assert reading.rows_read < SIZE / 50
+
+
+@pytest.mark.parametrize("numbers", SPREADS.values(), ids=SPREADS)
+def test_gets_and_index_lookups_read_under_a_tenth(spark, frame, store, numbers):
+    gets = frame("item_requests", [(one, at(0), "get", key(*key_of(one)), None) for one in numbers])
+    items = store.items.read()
+    found, reading = metered(spark, lambda: rows(reads.get_items(items, gets), "found"))
+    assert found == [(True,)] * len(numbers)
+    assert 0 < reading.rows_read < SIZE / 10
+
+    asked = frame(QUESTIONS, [("query_index", str(number), "k") for number in numbers])
+    answer, reading = metered(spark, lambda: store.answer(asked))
+    assert rows(answer, "pk", "sk") == sorted(map(key_of, numbers))
+    assert 0 < reading.rows_read < SIZE / 10
 
 
-def test_one_clients_total_skips_most_of_a_changed_table(spark, frame, store):
-    store.items.merge(frame("keyed_items", [("CLIENT#8", "TX#2", {"total": n(1)})]))
+def test_one_clients_total_skips_most_of_a_changed_table(spark, frame, table):
+    table.merge(frame("keyed_items", [("CLIENT#8", "TX#2", {"total": n(1)})]))
     client = frame("client_id string", [("8",)])
-    found, reading = metered(spark, lambda: rows(totals.client_totals(store.items.read(), client)))
+    found, reading = metered(spark, lambda: rows(totals.client_totals(table.read(), client)))
     assert found == [("8", 5, 3, 0)]
-    assert 0 < reading.rows_read < SIZE / 4
+    assert 0 < reading.rows_read < SIZE / 50
 
 
-def test_thousands_of_neighbouring_keys_skip_most_of_the_table(spark, store):
-    keys = spark.range(70_000, 75_000).selectExpr("concat('CLIENT#', id) AS pk", "'TX#1' AS sk")
-    found, reading = metered(spark, lambda: rows(store.items.read(for_keys=keys), "pk", "sk"))
+@pytest.mark.parametrize("spread", ["neighbours and a far one", "thousands and a far one"])
+def test_a_read_by_keys_skips_most_of_the_table(spark, frame, table, spread):
+    keys = frame("pk string, sk string", map(key_of, SPREADS[spread]))
+    found, reading = metered(spark, lambda: rows(table.read(for_keys=keys), "pk", "sk"))
+    assert found == rows(keys)
+    assert 0 < reading.rows_read < SIZE / 10
+
+
+def test_more_neighbouring_keys_than_are_listed_skip_most_of_the_table(spark, table):
+    keys = spark.range(70_000, 85_000).selectExpr("concat('CLIENT#', id) AS pk", "'TX#1' AS sk")
+    found, reading = metered(spark, lambda: rows(table.read(for_keys=keys), "pk", "sk"))
     assert found == rows(keys)
     assert 0 < reading.rows_read < SIZE / 4
 
 
-def test_an_upsert_shuffles_the_stored_items_once(spark, data_root):
-    with (
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
-    ):
+@pytest.mark.parametrize(
+    ("op", "planner", "expiring", "growth"),
+    [
+        ("put", writes.plan_puts, 401, -201),
+        ("put_if_absent", writes.plan_inserts, 200, 0),
+        ("update", writes.plan_updates, 401, -201),
+        ("add", writes.plan_counter_steps, 0, 200),
+        ("delete", writes.plan_deletes, 0, -201),
+    ],
+)
+def test_a_batch_over_all_buckets_does_not_shuffle_the_table(
+    spark, frame, tmp_path, no_broadcasts, op, planner, expiring, growth
+):
+    size, attrs = 100_000, {} if op == "delete" else {"views": n(1), "ttl": n(5)}
+    items = item_table(spark, f"{tmp_path}/items").replace(transactions(spark, size))
+    numbers = range(0, 2 * size, 499)
+    requests = frame("item_requests", [(i, at(0), op, key(*key_of(i)), attrs) for i in numbers])
+
+    def write_and_expire():
+        writes.apply_writes(items, requests, planner, f"{tmp_path}/rejected", Batch("batch"))
+        return writes.expire(items, 6)
+
+    # More shuffle partitions than buckets must not make Spark prefer the batch's partitioning.
+    with session_setting(spark, SHUFFLE_PARTITIONS, "7"):
+        expired, reading = metered(spark, write_and_expire)
+    assert (expired, items.read().count()) == (expiring, size + growth)
+    assert 0 < reading.rows_shuffled < size / 10
+
+
+def test_an_upsert_reads_the_stored_items_without_a_shuffle(spark, data_root, no_broadcasts):
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         plan = queries.upsert_items(spark, str(data_root / "sf0.001"))._jdf.queryExecution()
         node, shuffles = plan.executedPlan(), 0
     while node.children().nonEmpty():
         node, shuffles = node.children().head(), shuffles + (node.nodeName() == "Exchange")
-    assert "keyed_items" in node.toString()
-    assert shuffles == 1
+    assert "Bucketed: true" in node.toString()
+    assert shuffles == 0
+
+
+def test_a_few_lock_requests_touch_only_their_buckets(spark, inbox, tmp_path):
+    with session_setting(spark, SHUFFLE_PARTITIONS, "16"):
+        job = LeaseArbiter(spark, str(tmp_path / "job"))
+    held = spark.range(80_000).selectExpr("string(id)", "'old'", "timestamp_seconds(0)")
+    before = job.leases.replace(held.toDF(*job.leases.read().columns)).version()
+    stream = inbox("lease_requests").land([(1, "77", at(0), "acquire", "new", 5)])
+    _, reading = metered(spark, lambda: job.catch_up(stream))
+    assert rows(job.leases.read().where("holder = 'new'"), *leases.RESOURCE) == [("77",)]
+    assert len(set(before.folders) - set(job.leases.version().folders)) == 1
+    assert 0 < reading.rows_read < 80_000 / 10
+
+
+def test_a_few_measurements_touch_only_their_buckets(spark, tmp_path):
+    def measured(count, second):
+        known = spark.range(count).selectExpr(
+            "'b' bucket_name", "string(id) object_key", f"timestamp_seconds({second}) received_at"
+        )
+        return known.to(stored.read().schema)
+
+    with session_setting(spark, SHUFFLE_PARTITIONS, "16"):
+        stored = latency.measurement_table(spark, str(tmp_path))
+    before = stored.replace(measured(80_000, 0)).version()
+    _, reading = metered(spark, lambda: latency.record_measurements(stored, measured(1, 9)))
+    assert rows(stored.read().where("unix_seconds(received_at) = 9"), "object_key") == [("0",)]
+    assert len(set(before.folders) - set(stored.version().folders)) == 1
+    assert 0 < reading.rows_read < 80_000 / 10

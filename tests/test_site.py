@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tablework.jobs import alt_text
@@ -121,7 +122,7 @@ def test_the_audit_names_what_is_wrong_with_a_record(site, frame):
     assert rows(findings, "rel_img_path", "finding") == [(one[1], one[1]) for one in records[2:]]
 
 
-def test_saved_answers_are_not_asked_for_again(site, ledger, frame, tmp_path, monkeypatch):
+def test_saved_answers_are_not_asked_for_again(site, ledger, frame, tmp_path, stop_before_commit):
     calls = tmp_path / "calls"
 
     def model(context, image):
@@ -139,16 +140,9 @@ def test_saved_answers_are_not_asked_for_again(site, ledger, frame, tmp_path, mo
         record(INDEX, "d", "b.png", "![]"),
     ]
     ledger.merge(frame("link_ledger", fine + troubled))
-    merge = ledger.merge
-
-    def merge_and_stop(answers):
-        merge(answers)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ledger, "merge", merge_and_stop)
-        alt_text.describe(site, ledger, model, answers_per_save=8)
-    assert 0 < len(calls.read_text()) <= 8
+    with stop_before_commit("ledger"):
+        alt_text.describe(site, ledger, model)
+    assert len(calls.read_text()) == 12
 
     problems = alt_text.describe(site, ledger, model)
     assert len(calls.read_text()) == 12
@@ -161,6 +155,39 @@ def test_saved_answers_are_not_asked_for_again(site, ledger, frame, tmp_path, mo
     assert rows(ledger.read().where("new_link_md IS NULL")) == sorted(troubled)
 
 
+def test_a_lost_task_and_a_stop_repeat_only_the_calls_since_a_save(site, ledger, frame, tmp_path):
+    calls = tmp_path / "calls"
+
+    def model(context, image):
+        with calls.open("a") as log:
+            log.write("x")
+        if len(calls.read_text()) in (13, 28):
+            raise SystemExit("killed by the test")
+        return "An asset"
+
+    queue = [record(INDEX, str(number), "static/a.png", "![](/a.png)") for number in range(60)]
+    ledger.merge(frame("link_ledger", queue))
+    with pytest.raises(PythonException, match="killed by the test"):
+        alt_text.describe(site, ledger, model, concurrency=1, answers_per_save=5)
+    alt_text.take_saved_answers(ledger)
+    assert ledger.read().where("new_link_md IS NOT NULL").count() == 20
+    assert rows(alt_text.describe(site, ledger, model, concurrency=1)) == []
+    assert set(rows(ledger.read(), "status")) == {(alt_text.READY_TO_UPDATE,)}
+    assert len(calls.read_text()) <= 60 + 2 * 5
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_queue(spark, site, ledger, frame):
+    def jobs_for(size):
+        queue = [record(INDEX, str(one), "static/a.png", "![](/a.png)") for one in range(size)]
+        ledger.replace(frame("link_ledger", queue))
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        alt_text.describe(site, ledger, name_the_image, concurrency=2, answers_per_save=20)
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_for(600) <= jobs_for(20) + 3
+
+
 def test_a_refresh_writes_under_the_destination_and_is_done_once(site, ledger, tmp_path):
     out = tmp_path / "out"
     rewritten = alt_text.refresh(site, ledger, name_the_image, str(out))

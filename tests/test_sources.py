@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyarrow import fs
-from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tablework.session import run_together, shared_folder, work_folder
 from tablework.sources import csv_folders, file_tree, versioned
+from tablework.sources.keyed import KeyedTable
 from tablework.sources.versioned import Batch, VersionedTable
 from tablework.staging import stage, staged_result
 from tests.helpers import bag, rows, staged_folders, write_tree
@@ -29,7 +30,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "a table"), keys=["name"]).create_if_missing(PAIRS)
+    return KeyedTable(spark, str(tmp_path / "it's a table"), ["name"]).create_if_missing(PAIRS)
 
 
 def test_merges_replace_insert_and_delete(spark, frame, table):
@@ -57,33 +58,49 @@ def test_a_failed_write_leaves_the_old_version(spark, frame, table):
     assert not table.has_applied(Batch("job"))
 
 
-def test_compaction_removes_only_what_this_object_wrote(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+def test_writes_remove_only_what_this_object_wrote(spark, frame, tmp_path):
     original, path = tmp_path / "original", tmp_path / "clone"
     frame(PAIRS, [("a", 0), ("z", 0)]).write.parquet(str(original))
-    earlier_run = VersionedTable(spark, str(path), ["name"]).create_if_missing(PAIRS, str(original))
-    (foreign,) = earlier_run.merge(frame(PAIRS, [("a", 1)])).version().change_folders
+    earlier_run = KeyedTable(spark, str(path), ["name"]).create_if_missing(PAIRS, str(original))
+    (foreign,) = earlier_run.version().writes
 
-    table = VersionedTable(spark, str(path))
+    table = KeyedTable(spark, str(path))
     for value in range(2, 7):
         table.merge(frame(PAIRS, [("a", value)]))
     assert rows(table.compact().read()) == [("a", 6), ("z", 0)]
-    assert len(table.version().folders) == 1
+    assert len(table.version().writes) == 1
     assert f"{path}/{foreign}" in table.unused_folders()
     assert len(table.unused_folders()) == 2
     assert rows(spark.read.parquet(str(original))) == [("a", 0), ("z", 0)]
-
-
-def test_many_merges_leave_the_base_untouched(frame, table):
-    table.replace(frame(PAIRS, [("gone", 0), ("busy", 0), ("idle", 0)]))
-    base = table.version().base_folders
-    table.merge(frame(PAIRS, [("gone", None)]), delete_when=F.isnull("value"))
-    for value in range(39):
-        table.merge(frame(PAIRS, [("busy", value)]))
-    assert table.version().base_folders == base
-    assert len(table.version().change_folders) < versioned.MAX_CHANGE_FOLDERS
-    assert rows(table.read()) == [("busy", 38), ("idle", 0)]
-    assert rows(table.read(for_keys=frame(PAIRS, [("busy", 1), ("gone", 1)]))) == [("busy", 38)]
+    assert rows(spark.read.parquet(f"{path}/{foreign}"), "name", "value") == [("a", 0), ("z", 0)]
+
+
+def test_merges_leave_other_buckets_untouched_and_storage_bounded(spark, frame, tmp_path):
+    names = [str(number) for number in range(200)]
+    table = KeyedTable(spark, str(tmp_path), ["name"], buckets=8)
+    first = table.replace(frame(PAIRS, [(name, 0) for name in names])).version()
+    stale = table.read()
+    for value in range(4):
+        previous = table.read()
+        table.merge(frame(PAIRS, [("7", value)]))
+    assert len(set(first.folders) - set(table.version().folders)) == 1
+    assert len(list(tmp_path.glob("*/key_bucket=*"))) == 8 + 1
+    assert dict(rows(table.read())) == dict.fromkeys(names, 0) | {"7": 3}
+    assert rows(table.read(for_keys=frame(PAIRS, [("7", 1), ("gone", 1), (None, 1)]))) == [("7", 3)]
+    assert dict(rows(previous))["7"] == 2
+    with pytest.raises(AnalysisException):
+        stale.count()
+
+
+def test_a_table_partitioned_by_a_key_replaces_only_the_partitions_changed(spark, frame, tmp_path):
+    schema = "day int, name string, value int"
+    table = KeyedTable(spark, str(tmp_path), ["day", "name"], partition_by="day")
+    table.replace(frame(schema, [(1, "a", 1), (2, "a", 2), (2, "b", 3), (3, "a", 4)]))
+    untouched = table.version().folders[0]
+    table.merge(frame(schema, [(2, "a", 5), (3, "a", None)]), delete_when=F.isnull("value"))
+    expected = [(1, "a", 1), (2, "a", 5), (2, "b", 3)]
+    assert rows(table.read()) == rows(VersionedTable(spark, table.path).read()) == expected
+    assert table.version().folders[0] == untouched and len(table.version().folders) == 2
 
 
 def test_only_the_result_of_a_staged_job_stays_on_storage(spark):
@@ -99,7 +116,7 @@ def test_only_the_result_of_a_staged_job_stays_on_storage(spark):
 
 
 def test_additions_are_packed_without_rewriting_earlier_packs(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(versioned, "ADDITIONS_PER_PACK", 2)
     log, first_folders = VersionedTable(spark, str(tmp_path)), []
     for number in (0, 1, 1, 2, 3, 4):
         log.append(frame(PAIRS, [("a", number)] * 2), Batch("job", number))

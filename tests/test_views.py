@@ -1,17 +1,23 @@
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 
+import numpy as np
 import pytest
 
 from tablework.jobs import views
 from tablework.jobs.items.model import item_table
 from tablework.plans.views import queries
 from tablework.sources.dataset import read_table
+from tablework.sources.metering import metered
+from tablework.sources.versioned import VersionedTable
+from tablework.streaming import markers
 from tablework.streaming import views as streams
 from tests.helpers import DAY, at, in_order, n, rows, s
 
 WEEK = 7 * DAY
+MARKERS = "value.groupState.markers"
 
 
 def counted_one_by_one(deliveries, gap=WEEK + 1) -> Counter:
@@ -41,8 +47,9 @@ def test_a_marker_lasts_exactly_a_week_and_is_not_renewed(frame, either_path):
     ]
 
 
+@pytest.mark.parametrize("table", ["tallies", "set_aside", "counters"])
 def test_expiring_counters_survive_a_stop_and_keep_few_markers(
-    spark, inbox, tmp_path, stop_before_commit, either_path
+    spark, inbox, tmp_path, stop_before_commit, table
 ):
     draw = random.Random(8)
     deliveries = [
@@ -50,15 +57,16 @@ def test_expiring_counters_survive_a_stop_and_keep_few_markers(
         for moment in sorted(at(draw.uniform(0, 45 * DAY)) for _ in range(500))
     ]
     box, folder = inbox("page_views"), str(tmp_path / "job")
-    streams.ExpiringViewCounter(spark, folder).catch_up(box.land(deliveries[:300]))
-    with stop_before_commit("markers"):
+    streams.ExpiringViewCounter(spark, folder, groups=1).catch_up(box.land(deliveries[:300]))
+    with stop_before_commit(table):
         streams.ExpiringViewCounter(spark, folder).catch_up(box.land(deliveries[300:]))
     job = streams.ExpiringViewCounter(spark, folder).catch_up(box.stream)
 
     expected, delivered = counted_one_by_one(deliveries), Counter(row[0] for row in deliveries)
     assert rows(job.counters.read()) == [(u, expected[u], delivered[u] - expected[u]) for u in "ab"]
     assert job.set_aside.read().count() == delivered[None]
-    (oldest,) = rows(job.markers.read(), "counted_at")[0]
+    ((state,),) = rows(spark.read.format("statestore").load(job.checkpoint), MARKERS)
+    oldest = np.frombuffer(state, markers._MARKER)["counted_at"].min()
     assert oldest >= int(deliveries[-1][3].timestamp()) - WEEK
 
 
@@ -69,8 +77,9 @@ def test_expiring_counters_survive_a_stop_and_keep_few_markers(
         (streams.UniqueViewCounter, [("a", 1, 3, 11), ("broken", 1, 0, None), ("new", 1, 0, 1)]),
     ],
 )
+@pytest.mark.parametrize("table", ["tallies", "items"])
 def test_item_counters_survive_a_stop(
-    spark, frame, inbox, tmp_path, stop_before_commit, counter, expected
+    spark, frame, inbox, tmp_path, stop_before_commit, counter, expected, table
 ):
     stored = [
         ("URL#a", "STATISTICS", {"views": n(10), "title": s("kept")}),
@@ -82,7 +91,7 @@ def test_item_counters_survive_a_stop(
     first = [("a", "t", "c"), ("a", "t", "c"), ("a", "old", "c"), (None, "t", "c")]
     second = [("a", "t", "c"), ("a", None, "c"), ("broken", "t", "c"), ("new", "t", "c")]
     counter(items, folder).catch_up(box.land([(*event, at(0)) for event in first]))
-    with stop_before_commit("items"):
+    with stop_before_commit(table):
         counter(items, folder).catch_up(box.land([(*event, at(0)) for event in second]))
     assert rows(counter(items, folder).catch_up(box.stream).counters()) == expected
     after = {(pk, sk): attrs for pk, sk, attrs in rows(items.read())}
@@ -90,6 +99,46 @@ def test_item_counters_survive_a_stop(
     assert all(after[pk, sk] == attrs for pk, sk, attrs in stored[1:])
 
 
+@pytest.mark.parametrize("counter", [streams.ViewCounter, streams.UniqueViewCounter])
+def test_a_later_batch_reads_nothing_of_the_stored_table(spark, inbox, tmp_path, counter):
+    stored = spark.range(50_000).selectExpr(
+        "'URL#a' AS pk", "concat('T#', id, '#CID#c') AS sk", "map('note', '') AS attrs"
+    )
+    items = item_table(spark, str(tmp_path / "items")).replace(stored)
+    box, job = inbox("page_views"), counter(items, str(tmp_path / "job"))
+    job.start(box.land([("a", "first", "c", at(0))])).awaitTermination()
+    later = [("a", view_time, "c", at(1)) for view_time in ("first", "49999", "new")]
+    _, reading = metered(spark, lambda: job.start(box.land(later)).awaitTermination())
+    assert 0 < reading.rows_read < 100
+    views = 2 if job.stateful else 4
+    assert rows(job.write_back().write_back().counters()) == [("a", views, 4 - views, views)]
+    assert job.stateful == bool(list(tmp_path.glob("job/checkpoint/state/0/0/*.changelog")))
+
+
+def test_a_new_job_takes_over_the_markers_and_counters_of_the_table(spark, frame, inbox, tmp_path):
+    items, box = item_table(spark, str(tmp_path / "items")), inbox("page_views")
+    first = streams.UniqueViewCounter(items, str(tmp_path / "first"))
+    first.start(box.land([("a", "t", "c", at(0))] * 3)).awaitTermination()
+    items.merge(frame("keyed_items", [("URL#a", "STATISTICS", {"views": n(100)})]))
+    first.write_back()
+    second = streams.UniqueViewCounter(items, str(tmp_path / "second"))
+    second.catch_up(box.land([("a", "u", "c", at(1))]))
+    assert rows(second.counters()) == [("a", 1, 3, 102)]
+    assert rows(items.read(), "sk") == [("STATISTICS",), ("T#t#CID#c",), ("T#u#CID#c",)]
+
+
+def test_a_running_counter_writes_back_by_itself(spark, inbox, tmp_path):
+    job = streams.ViewCounter(item_table(spark, str(tmp_path / "items")), str(tmp_path / "job"))
+    stream = inbox("page_views").land([("a", "t", "c", at(0))])
+    stored = VersionedTable(spark, job.items.path)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.follow, stream, "100 milliseconds", write_back_seconds=2)
+        while wait([running], timeout=0.2).not_done:
+            for query in spark.streams.active if stored.version().folders else ():
+                query.stop()
+    assert rows(running.result().counters()) == [("a", 1, 0, 1)]
+
+
 def test_a_counter_that_starts_as_a_whole_number_may_outgrow_one(spark, frame, inbox, tmp_path):
     starts = {"valid": 10**18 - 1, "too long": 10**18}
     stored = [(f"URL#{url}", "STATISTICS", {"hits": n(start)}) for url, start in starts.items()]
@@ -114,7 +163,7 @@ def test_daily_counts_are_corrected_by_deliveries_out_of_order(
     late = [("a", text, "c", at(3 * DAY)) for text in (evening, same_instant, "Invalid Date")]
     job = streams.DailyViews(spark, folder).catch_up(box.land(late))
     assert rows(job.counts.read()) == [("a", date(2024, 3, 1), 2, 2)]
-    with stop_before_commit("events"):
+    with stop_before_commit("tallies"):
         job.catch_up(box.land([("a", evening, "c", at(DAY - 1)), late[1]]))
     job = streams.DailyViews(spark, folder).catch_up(box.stream)
     assert rows(job.counts.read()) == [("a", date(2024, 3, 1), 2, 1)]
@@ -128,6 +177,8 @@ def test_lazy_expiry_forgets_old_events_but_not_within_a_week(spark, inbox, tmp_
         url = "clock" if day == 20 else "a"
         job.catch_up(box.land([(url, "1999-01-01T00:00:00Z", "c", at(day * DAY))] * 2))
         assert dict(rows(job.counters.read(), "url", "views"))["a"] == views_so_far
+    (oldest,) = rows(spark.read.format("statestore").load(job.checkpoint), "key.window.end")[0]
+    assert oldest > at(19 * DAY)
 
 
 def test_lazy_expiry_stays_between_never_and_promptly(spark, data_root):
