@@ -32,7 +32,16 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     unshuffled. A table ordered by the keys also skips the pages that cannot hold them.
     """
     wanted = wanted.select(*keys)
-    return table.where(covering_filter(wanted)).join(wanted.distinct(), list(keys), "left_semi")
+    return table.where(covering_filter(wanted)).join(distinct_keys(wanted), list(keys), "left_semi")
+
+
+def distinct_keys(keys: DataFrame) -> DataFrame:
+    """The distinct rows, for a join with a filtered table.
+
+    Catalyst copies the table's filter to this side. It cannot pass the generator, so keys that are
+    costly to derive are not derived again for each of the filter's comparisons.
+    """
+    return keys.select(F.inline(F.array(F.struct("*")))).distinct()
 
 
 def covering_filter(keys: DataFrame) -> Column:

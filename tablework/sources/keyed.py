@@ -20,7 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablework.operators.placement import SMALL_PAGES, arranged_for_writing, covering_filter
+from tablework.operators.placement import (
+    SMALL_PAGES,
+    arranged_for_writing,
+    covering_filter,
+    distinct_keys,
+)
 from tablework.operators.skew import null_safe_join
 from tablework.session import run_together, shared_folder, task_count
 from tablework.sources.partitioned import create_database, quoted_path
@@ -77,8 +82,8 @@ class KeyedTable(VersionedTable):
             wanted.dropna().select(self._partition_of_row().cast("string")).distinct().collect,
             lambda: covering_filter(wanted),
         )
-        stored = self._partitions(self._folders_of({value for (value,) in touched}))
-        return stored.where(could_match).join(self._bucketed(wanted.distinct()), keys, "left_semi")
+        stored = self._partitions(self._folders_of({one for (one,) in touched})).where(could_match)
+        return stored.join(self._bucketed(distinct_keys(wanted)), keys, "left_semi")
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Self:
         """Make ``rows``, one per key, the whole table, creating it if need be."""
