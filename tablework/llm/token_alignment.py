@@ -8,7 +8,7 @@ for the other; :mod:`tablework.llm.pair_counts` counts that over the whole corpu
 
 import json
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -112,7 +112,7 @@ class _Alignment(NamedTuple):
             for side, ends in ((self.a, _A_ENDS), (self.b, _B_ENDS))
         )
 
-    def spelled_groups(self) -> pa.Array:
+    def spelled_groups(self, spellings: pa.Array) -> pa.Array:
         """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
         closes_a, closes_b = (
             self.steps.compress(self.steps & ends > 0) == _BOTH_END for ends in (_A_ENDS, _B_ENDS)
@@ -124,12 +124,15 @@ class _Alignment(NamedTuple):
         codes[np.flatnonzero(is_b)] = 4 * self.b.ids + 2 * closes_b
         bounds = np.cumulative_sum(self.a.counts + self.b.counts, include_initial=True)
         codes[bounds[bounds > 0] - 1] |= 3
-        data, offsets = raw_bytes(_spellings(int(codes.max(initial=0)).bit_length()).take(codes))
+        data, offsets = raw_bytes(spellings.take(codes))
         return cut_at(data, offsets[bounds]).cast(pa.binary()).view(pa.string())
 
 
 class _Aligner:
-    """Both tokenizers, with the bytes that each of their ids stands for."""
+    """Both tokenizers, with the bytes that each of their ids stands for.
+
+    At ``4 * id + n``, ``spellings`` has the id in decimal followed by the n-th separator.
+    """
 
     def __init__(self, byte_level: bytes, piece_model: bytes):
         definition = json.loads(byte_level)
@@ -137,8 +140,11 @@ class _Aligner:
         self._a = Encoder(json.dumps(definition | {"added_tokens": added}))
         self._b = SentencePieceProcessor(model_proto=piece_model)
         self._vocabularies = _entry_bytes(definition), _piece_bytes(self._b)
-        if max(map(len, self._vocabularies)) > 2**pair_counts.ID_BITS:
+        ids = range(max(map(len, self._vocabularies)))
+        if len(ids) > 2**pair_counts.ID_BITS:
             raise ValueError(f"a vocabulary may have at most {2**pair_counts.ID_BITS} ids")
+        spelled = (f"{number}{separator}" for number in ids for separator in _SEPARATORS)
+        self.spellings = pa.array(spelled, pa.large_binary())
 
     def align(self, texts: pa.Array) -> _Alignment:
         texts = texts.cast(pa.binary()).fill_null(b"")
@@ -179,9 +185,10 @@ def _align(
         if "aligner" not in shared.value:
             shared.value["aligner"] = _Aligner(*shared.value["files"])
         aligned = shared.value["aligner"].align(docs["text"])
+        groups = aligned.spelled_groups(shared.value["aligner"].spellings)
         n_a, n_b, n_links = aligned.a.counts, aligned.b.counts, aligned.n_links
         sizes = dict(zip(SIZES, (n_a, n_b, n_a + n_b - n_links, n_links), strict=True))
-        named = {"row": docs["row"], "doc_id": docs["doc_id"], "groups": aligned.spelled_groups()}
+        named = {"row": docs["row"], "doc_id": docs["doc_id"], "groups": groups}
         yield widened(pa.record_batch(named | sizes))
         spiller.add(docs["row"][0].as_py(), n_links, *aligned.linked_ids())
         if spiller.is_full():
@@ -205,10 +212,3 @@ def _piece_bytes(model: SentencePieceProcessor) -> pa.Array:
         return piece.replace(_SPACE_PIECE, " ").encode()
 
     return pa.array(map(spelled, range(model.vocab_size())), pa.large_binary())
-
-
-@cache
-def _spellings(bits: int) -> pa.Array:
-    """At ``4 * id + n``, the id in decimal followed by the n-th separator."""
-    texts = (f"{code // 4}{_SEPARATORS[code % 4]}" for code in range(2**bits))
-    return pa.array(texts, pa.large_binary())
