@@ -1,18 +1,14 @@
 """Finding benchmark text in training documents with one Aho-Corasick automaton.
 
 Texts are normalised to words of lower-case letters, digits and non-ASCII characters. The automaton
-holds every window of every question and answer, and reads one hashed letter per word, which makes
-it a sixth of the size of one that reads characters. A document is scanned once, where it lies. Each
-match is confirmed on the words themselves and mapped back to its place in the original text.
+holds every window of every question and answer, and reads one symbol per word: its number in the
+benchmark's vocabulary, so a match is exact. A document is scanned once, where it lies, and each
+match is mapped back to its place in the original text.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
-from itertools import chain
-from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
@@ -20,17 +16,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.batches import column_function
+from tablework.llm.automaton import UNKNOWN, Automaton
+from tablework.llm.batches import column_function, cut_at
 from tablework.llm.documents import KEY, key_columns, with_fields, with_findings
 from tablework.llm.words import Words, merged, spelling
 from tablework.staging import stage
 
 WINDOW = 10
-WORDS_PER_AUTOMATON = 250_000
+WORDS_PER_AUTOMATON = 5_000_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _NORMALISED = spelling(_WORD, lower_case=True)
-_LETTERS = 127
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>"
 _FINDINGS = {"item_ids": "array<string>", "spans": _SPANS}
 _RESULT = f"""struct<
@@ -52,18 +48,19 @@ def find_leaks(
     ``item_ids`` of those windows, as strings; the ``spans`` of hit words, as half-open ranges of
     code points of the original text and of words; and whether the document is ``contaminated``.
 
-    An automaton takes about a kilobyte per benchmark word and is broadcast, so it holds at most
-    ``words_per_automaton`` plus one text. A larger benchmark takes one scan per automaton. Only the
-    hits are stored in between, and the texts are shuffled once to meet them.
+    The automaton takes up to 150 bytes per benchmark word in every Python worker. As it is
+    broadcast, it needs a bound: ``words_per_automaton`` plus one text. Only a benchmark beyond that
+    takes a further automaton and scan, with the same result.
 
     A null text has no words, in either table. An item without an ``item_id`` still hits but is not
-    listed, and items with one id count once. Each row of ``docs`` is judged alone; see
-    :mod:`tablework.llm.documents` for its other columns.
+    listed, and items with one id count once. Each row of ``docs`` is judged alone and whole,
+    however long; see :mod:`tablework.llm.documents` for its other columns. An empty ``docs`` stays
+    empty, and an empty benchmark hits nothing.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     blocks = _blocks(benchmark, text_columns, words_per_automaton)
-    indexes = (docs.sparkSession.sparkContext.broadcast(_index(items, window)) for items in blocks)
+    indexes = (docs.sparkSession.sparkContext.broadcast(_Index(items, window)) for items in blocks)
     index, hits = next(indexes), []
     for following in indexes:
         scanned = with_fields(docs.select(*key_columns(), "text"), _scanned(index))
@@ -102,53 +99,39 @@ def _blocks(benchmark: DataFrame, text_columns: Sequence[str], limit: int) -> It
     yield block
 
 
-class _Index(NamedTuple):
-    """The automaton, which reports a match's length, and each window's outline and item ids."""
+class _Index:
+    """The automaton of some items, with the items that each of its final states stands for."""
 
-    automaton: ahocorasick.Automaton
-    outlines: np.ndarray
-    items_of: dict[bytes, set]
+    def __init__(self, items: list, window: int):
+        words = Words.of(pa.array([text for _, text in items], pa.large_string()), _NORMALISED)
+        numbered, (starts, ends) = _spelled(words).dictionary_encode(), words.shingles(window)
+        self._vocabulary = numbered.dictionary
+        self._automaton = Automaton(numbered.indices.to_numpy(), starts, ends)
+        order = np.argsort(self._automaton.finals)
+        self._finals, self._owners = self._automaton.finals[order], words.owners[starts[order]]
+        self._item_ids = np.array([item_id for item_id, _ in items], object)
 
+    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The text of every occurrence, its first and end word there, and its final state."""
+        symbols = pc.index_in(_spelled(words), self._vocabulary).fill_null(UNKNOWN).to_numpy()
+        apart = np.insert(symbols, words.firsts[1:], UNKNOWN)
+        firsts = words.firsts + np.arange(len(words.firsts))
+        for starts, ends, states in self._automaton.matches(apart):
+            owners = np.searchsorted(firsts, starts, "right") - 1
+            columns = owners, starts - firsts[owners], ends - firsts[owners], states
+            yield from zip(*(column.tolist() for column in columns), strict=True)
 
-def _index(items: list, window: int) -> _Index:
-    words = Words.of(pa.array([text for _, text in items], pa.large_string()), _NORMALISED)
-    starts, ends = words.shingles(window)
-    hashes = words.hashes()
-    automaton, letters, items_of = ahocorasick.Automaton(), _letters(hashes), defaultdict(set)
-    for start, end, run in zip(starts, ends, words.runs(starts, ends), strict=True):
-        automaton.add_word(letters[start:end], int(end - start))
-        items_of[run].add(items[words.owners[start]][0])
-    automaton.make_automaton()
-    return _Index(automaton, _outlines(hashes, starts, ends), dict(items_of))
+    def items_of(self, state: int) -> set:
+        first, end = np.searchsorted(self._finals, [state, state + 1])
+        return set(self._item_ids[self._owners[first:end]])
 
 
-def _letters(hashes: np.ndarray) -> str:
-    return (hashes % _LETTERS + 1).astype(np.uint8).tobytes().decode("ascii")
-
-
-def _outlines(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the first and the last word of each run."""
-    return hashes[starts] + 2 * hashes[ends - 1]
-
-
-def _matches(words: Words, index: _Index) -> Iterator[tuple[int, int, int]]:
-    """The text, start and end of the runs of words that may be windows.
-
-    Short answers use up the letters, and then every word matches one. Outlines discard such chance
-    matches all at once.
-    """
-    hashes = words.hashes()
-    reported = index.automaton.iter(_letters(hashes)) if index.items_of else ()
-    lasts, lengths = np.fromiter(chain.from_iterable(reported), np.int64).reshape(-1, 2).T
-    owners, starts, ends = words.owners[lasts], lasts + 1 - lengths, lasts + 1
-    is_known = pc.is_in(pa.array(_outlines(hashes, starts, ends)), pa.array(index.outlines))
-    likely = is_known.to_numpy(zero_copy_only=False) & (words.owners[starts] == owners)
-    return zip(*(column[likely].tolist() for column in (owners, starts, ends)), strict=True)
+def _spelled(words: Words) -> pa.Array:
+    return cut_at(np.frombuffer(words.spaced, np.uint8), words.bounds)
 
 
 def _scan(index: Broadcast, texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> list[tuple]:
     """Scan ``texts``, and add what is found to the ``item_ids`` and ``spans`` of earlier scans."""
-    items_of = index.value.items_of
     words = Words.of(texts, _NORMALISED)
     firsts = words.firsts.tolist()
     found = [set(known or ()) for known in item_ids.to_pylist()]
@@ -157,13 +140,11 @@ def _scan(index: Broadcast, texts: pa.Array, item_ids: pa.Array, spans: pa.Array
         for known in spans.to_pylist()
     ]
     occurring = set()
-    for owner, start, end in _matches(words, index.value):
-        run = words.spaced[words.bounds[start] : words.bounds[end] - 1]
-        if run in items_of:
-            occurring.add((owner, run))
-            hits[owner].append((start - firsts[owner], end - firsts[owner]))
-    for owner, run in occurring:
-        found[owner] |= items_of[run]
+    for owner, start, end, state in index.value.matches(words):
+        occurring.add((owner, state))
+        hits[owner].append((start, end))
+    for owner, state in occurring:
+        found[owner] |= index.value.items_of(state)
 
     results = []
     for number, count in enumerate(words.counts.tolist()):

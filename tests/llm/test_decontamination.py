@@ -4,6 +4,7 @@ import re
 import pytest
 
 from tablework.llm.decontamination import find_leaks
+from tablework.sources.metering import metered
 from tests.helpers import in_order, plan_of, rows, staged_folders
 from tests.llm.samples import DOCS, ascii_lower, prose
 
@@ -73,6 +74,29 @@ def test_spans_point_into_the_original_text_of_questions_and_answers(frame):
     assert "Exchange" not in plan
 
 
+def test_overlapping_and_nested_windows_of_few_words_are_all_found(frame):
+    draw = random.Random(9)
+
+    def text(longest):
+        return " ".join(draw.choices("ab", k=draw.randint(4, longest)))
+
+    items, texts = [(number, text(14)) for number in range(25)], [text(400) for _ in range(60)]
+    expected = [(number, *by_brute_force(one, items)) for number, one in enumerate(texts)]
+    assert rows(find_leaks(frame(DOCS, enumerate(texts)), frame(ITEMS, items)), *RESULT) == expected
+
+
+def test_two_million_benchmark_words_take_one_scan(spark, frame, tmp_path):
+    words = "transform(sequence(1, 100), at -> concat('w', pmod(hash(id, at), 50000)))"
+    benchmark = spark.range(20_000).selectExpr("id AS item_id", f"concat_ws(' ', {words}) AS text")
+    ((quoted,),) = rows(benchmark.where("item_id = 19999"), "text")
+    frame(DOCS, [(1, f"It says: {quoted}!"), (2, prose(2, 500))]).write.parquet(f"{tmp_path}/docs")
+    before = staged_folders(spark)
+    found = find_leaks(spark.read.parquet(f"{tmp_path}/docs"), benchmark)
+    result, reading = metered(spark, lambda: rows(found, *RESULT))
+    assert result == [(1, 102, 100, ["19999"], True), (2, 500, 0, [], False)]
+    assert (reading.rows_read, reading.rows_shuffled, staged_folders(spark)) == (2, 0, before)
+
+
 def test_only_hits_are_stored_between_automata(spark, frame):
     items = [(seed, prose(seed, 10)) for seed in range(3)]
     docs = [(number, prose(100 + number, 30)) for number in range(50)]
