@@ -12,10 +12,6 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# What the markup says that a node is: never content, outside the article, nothing in particular,
-# a styled part of the article, or the article itself.
-FURNITURE, OUTSIDE, PLAIN, INSIDE, ARTICLE = "furniture", "outside", "plain", "inside", "article"
-
 # HTML elements by what they do: hold no visible prose, have no content, lay a page out, hold
 # running text, or hold only the furniture of a site.
 _UNSEEN = frozenset(
@@ -36,11 +32,15 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _ADVERT_WORDS = frozenset("ad ads advert advertisement adverts".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar social sponsor sponsored subscribe widget".split()
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply responses".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
+    "sponsored subscribe widget".split()
 )
+# Classes such as no-sidebar or category-social tell a state or a subject, and not what a node is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|topic|with|without)[-_]\S*")
+_TITLE_RANKS = {"h1": 2, "h2": 1}
 # The open elements that a start tag closes, besides a paragraph.
 _IMPLIED_ENDS = {
     "dd": ("dd", "dt"),
@@ -58,19 +58,26 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass
 class Node:
-    """An element that shapes the layout. ``style`` lists its children's looks, runs as one."""
+    """An element that shapes the layout. ``style`` lists its children's looks, runs as one.
+
+    Its tag or role may say that it ``is_furniture``. It may also be merely named like furniture,
+    and then perhaps like a reader's reply or like an insert: a form or a plain advert.
+    """
 
     id: int
     parent: int
     look: str = ""
     tag: str = ""
     is_furniture: bool = False
-    seems_furniture: bool = False
-    has_title: bool = False
+    is_named: bool = False
+    is_reply: bool = False
+    is_insert: bool = False
+    is_container: bool = False
+    has_paragraph: bool = False
+    heading: int = 0
     chars: int = 0
     link_chars: int = 0
     style: list[str] = field(default_factory=list)
-    mark: str = PLAIN
 
 
 def outline(html: str, site: str) -> tuple[list[Node], list[tuple[int, str]]]:
@@ -84,7 +91,6 @@ def outline(html: str, site: str) -> tuple[list[Node], list[tuple[int, str]]]:
     if not _CUT_MARKUP.match(reader.rawdata):
         reader.close()
     reader.end_block()
-    _mark(reader.nodes)
     return reader.nodes, reader.blocks
 
 
@@ -161,30 +167,32 @@ class _Reader(HTMLParser):
 
     def _enter_block(self, tag: str, attributes: dict) -> None:
         outer = self._open[-1]
-        id_words, words = (_name_words(attributes.get(name)) for name in ("id", "class"))
+        classes = _MODIFIER.sub("", attributes["class"]) if attributes.get("class") else ""
+        id_words, words = _name_words(attributes.get("id")), _name_words(classes)
         # Inside an article, a longer id is the anchor of a section and is made from its heading.
         if len(id_words) == 1 or not outer.in_article:
             words += id_words
         role = attributes.get("role")
         kind = role if role in ("article", "main") else tag
         is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        seems_furniture = tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
-        if outer.in_article:
-            # An article inside an article is a comment on it, and a header there holds its title.
-            seems_furniture |= kind == "article"
-        else:
-            is_furniture |= tag == "header"
-            seems_furniture |= "header" in words
+        # An article inside an article is a comment on it, and a header there holds its title.
+        is_reply = outer.in_article and kind == "article" or not _COMMENT_WORDS.isdisjoint(words)
+        is_header = not outer.in_article and (tag == "header" or "header" in words)
+        is_named = tag == "form" or is_reply or is_header or not _FURNITURE_WORDS.isdisjoint(words)
 
         number = outer.node
-        lays_out = tag in _CONTAINERS and not outer.in_article
-        if words or lays_out or is_furniture or seems_furniture:
+        lays_out = (tag in _CONTAINERS or tag in _TITLE_RANKS) and not outer.in_article
+        if words or lays_out or is_furniture or is_named:
             number = self._child(outer.node, " ".join([tag, *words]), tag in _CONTAINERS)
             node = self.nodes[number]
-            node.tag, node.is_furniture, node.seems_furniture = kind, is_furniture, seems_furniture
+            node.tag, node.is_furniture = kind, is_furniture
+            node.is_named, node.is_reply = is_named, is_reply
+            node.is_insert = tag == "form" or not _ADVERT_WORDS.isdisjoint(classes.split())
         else:
             self._add_to_style(number, tag)
-        self.nodes[number].has_title |= tag == "h1"
+        if tag in _TITLE_RANKS:
+            self.nodes[number].heading = max(self.nodes[number].heading, _TITLE_RANKS[tag])
+        self.nodes[number].has_paragraph |= tag == "p"
         self._push(_Open(tag, number, outer.is_unseen, outer.in_article or kind == "article"))
 
     def _child(self, parent: int, look: str, is_container: bool) -> int:
@@ -194,7 +202,7 @@ class _Reader(HTMLParser):
         node_id = hash_of(f"{look} {self._siblings[parent, look]}", self.nodes[parent].id)
         if node_id not in self._numbers:
             self._numbers[node_id] = len(self.nodes)
-            self.nodes.append(Node(node_id, parent, look))
+            self.nodes.append(Node(node_id, parent, look, is_container=is_container))
         return self._numbers[node_id]
 
     def _add_to_style(self, number: int, look: str) -> None:
@@ -225,39 +233,3 @@ def _is_left_out(tag: str, attributes: dict) -> bool:
     if tag in ("a", "ins", "span") and _ADVERT_WORDS & set(_name_words(attributes.get("class"))):
         return True
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-
-
-def _mark(nodes: list[Node]) -> None:
-    """Set each node's ``mark``. A wrapper of the title and most prose is not taken by its name."""
-    prose = [node.chars - node.link_chars for node in nodes]
-    for number in range(len(nodes) - 1, 0, -1):
-        node = nodes[number]
-        prose[node.parent] += 0 if node.is_furniture else prose[number]
-        node.has_title |= node.tag == "main"
-        nodes[node.parent].has_title |= node.has_title and not node.is_furniture
-    innermost_wrapper = nodes[0]
-    for node, size in zip(nodes[1:], prose[1:], strict=True):
-        node.is_furniture |= nodes[node.parent].is_furniture
-        if node.has_title and 2 * size > prose[0] and not node.is_furniture:
-            innermost_wrapper = node
-        elif not (node.has_title and node.tag in ("article", "main")):
-            node.is_furniture |= node.seems_furniture
-
-    declared = [
-        (node.has_title or 2 * size > prose[0], node.tag == "article", size, number)
-        for number, (node, size) in enumerate(zip(nodes, prose, strict=True))
-        if node.tag in ("article", "main") and not node.is_furniture
-    ]
-    # Where no article is declared, the wrapper only rules out what lies outside it and its like.
-    article = nodes[max(declared)[-1]] if declared else innermost_wrapper
-    for node in nodes:
-        if node.is_furniture:
-            node.mark = FURNITURE
-        elif declared and node is article:
-            node.mark = ARTICLE
-        elif not declared and (node.parent, node.look) == (article.parent, article.look):
-            node.mark = PLAIN
-        elif node.parent < 0 or nodes[node.parent].mark == OUTSIDE:
-            node.mark = OUTSIDE
-        else:
-            node.mark = INSIDE if declared else PLAIN

@@ -5,18 +5,21 @@ them, while the article differs. Their trees are merged, and each node gets two
 to 1. That of its presentation is the entropy of the ways in which pages arrange its children. That
 of its content is one minus the entropy with which its texts spread over pages (Yi, Liu and Li,
 "Eliminating noisy information in web pages for data mining", 2003). Branches that are uniform in
-both are removed from each page.
+both are removed from each page. Weighted by the length of their texts, the importances also show
+the branch in which a site keeps its titles and nearly all that is new; little outside it counts.
 
-Entropy cannot tell adverts and comments from articles, and says nothing on a site of one page. So
-a node's content is also weighted by what its markup declares, and by how little of it is links.
+Entropy cannot tell comments from articles, and says nothing on a site of one page. So a node's
+content is also weighted by what its markup suggests, and by how little of it is links. No weight is
+zero or infinite: given enough pages, the tree overrules the markup either way.
 
 Pages are parsed once, where they lie. Merging is plain aggregation of hashes, so a huge site is
 never gathered in one task.
 """
 
-import math
+import operator
 from collections.abc import Iterator, Mapping
 from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,19 +27,33 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tablework.llm.batches import slices
-from tablework.llm.page_outline import ARTICLE, FURNITURE, INSIDE, OUTSIDE, hash_of, outline
+from tablework.llm.page_marks import (
+    ARTICLE,
+    FURNITURE,
+    INSIDE,
+    OUTSIDE,
+    SUSPECT,
+    handed_down,
+    marks_of,
+    summed_up,
+)
+from tablework.llm.page_outline import Node, hash_of, outline
 from tablework.llm.urls import host_of
 from tablework.operators.skew import lookup_join
 from tablework.session import arrow_batch, arrow_schema
 from tablework.staging import stage, staged_result
 
 MIN_IMPORTANCE = 0.5
-MARKUP_WEIGHTS = {FURNITURE: 0.0, OUTSIDE: 0.05, INSIDE: 2.0, ARTICLE: math.inf}
+MARKUP_WEIGHTS = {FURNITURE: 0.02, OUTSIDE: 0.05, SUSPECT: 0.7, INSIDE: 2.0, ARTICLE: 8.0}
+SURE_PAGES = 5
+"""From so many distinct pages on, a site's tree names a main branch and can overrule markup."""
 
-_MAIN_SHARE = 0.5
+_MAIN_SHARE = 0.75
+_OFF_MAIN_BRANCH = 0.3
 _OUTLINE = """
     page_id bigint, url string, site bigint, layout bigint, digest bigint,
-    nodes array<struct<id: bigint, parent: int, style: bigint, weight: double>>,
+    nodes array<struct<id: bigint, parent: int, look: bigint, style: bigint, has_heading: boolean,
+        is_heading: boolean, weight: double, prose: double>>,
     features array<struct<node: bigint, feature: bigint, chars: int>>,
     blocks array<struct<node: int, text: string>>"""
 
@@ -53,7 +70,8 @@ def extract_main_text(
     pages. With empty ``markup_weights``, tag and class names mean nothing and the tree decides.
 
     Null html is empty and gives empty text. Pages without a host count as one site. Repeated rows
-    and exact copies each get their text, but enter the tree once. Other columns are ignored.
+    and exact copies each get their text, but enter the tree once. A page of any length is read
+    whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
     read = partial(_read_pages, dict(markup_weights), arrow_schema(_OUTLINE))
@@ -71,7 +89,7 @@ def extract_main_text(
 
 
 def _style_tree(outlines: DataFrame) -> DataFrame:
-    """Each ``node`` of the merged trees with its two importances and its mean ``chars``."""
+    """Each ``node`` of the merged trees with its importances, mean ``chars`` and ``pages``."""
     looks = "transform(nodes, one -> struct(one.id AS node, one.style)) AS styles"
     pages = stage(outlines.selectExpr("site", "digest", looks, "features").distinct())
     styles = pages.selectExpr("site", "inline(styles)").groupBy("site", "node", "style").count()
@@ -92,6 +110,7 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
         "style_entropy / most_entropy AS presentation",
         "1 - coalesce(text_entropy / chars, 0) / most_entropy AS content",
         "coalesce(chars, 0) / pages AS chars",
+        "pages",
     )
 
 
@@ -100,7 +119,7 @@ def _importances_by_layout(outlines: DataFrame) -> DataFrame:
     """Pages with the same nodes share a layout, which is looked up in the tree only once."""
     layouts = outlines.selectExpr("layout", "nodes.id AS ids").distinct()
     places = stage(layouts.selectExpr("layout", "posexplode(ids) AS (place, node)"))
-    in_order = "sort_array(collect_list(struct(place, presentation, content, chars)))"
+    in_order = "sort_array(collect_list(struct(place, presentation, content, chars, pages)))"
     found = lookup_join(places, _style_tree(outlines), ["node"], "inner")
     return found.groupBy("layout").agg(F.expr(in_order).alias("importances"))
 
@@ -108,46 +127,85 @@ def _importances_by_layout(outlines: DataFrame) -> DataFrame:
 def _read_pages(
     weights: Mapping[str, float], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def described(node: Node, mark: str) -> tuple:
+        hashes = hash_of(node.look), hash_of(",".join(node.style))
+        prose = max(node.chars - node.link_chars, 1) / max(node.chars, 1)
+        headings = node.heading > 0, node.heading > 0 and not node.is_container
+        return node.id, node.parent, *hashes, *headings, weights.get(mark, 1.0), prose
+
     def row(page_id: int | None, url: str | None, host: str, html: str | None) -> tuple:
         nodes, blocks = outline(html or "", host)
-        tree = []
-        for node in nodes:
-            prose = max(node.chars - node.link_chars, 1) / max(node.chars, 1)
-            weight = weights.get(node.mark, 1.0) * prose
-            tree.append((node.id, node.parent, hash_of(",".join(node.style)), weight))
-        sizes = {(nodes[number].id, _feature(text)): len(text) for number, text in blocks}
+        marks = marks_of(nodes, blocks)
+        sizes = {(nodes[at].id, _feature(text, marks[at])): len(text) for at, text in blocks}
         features = [(*feature, chars) for feature, chars in sizes.items()]
         layout = hash_of(str([node.id for node in nodes]))
         digest = hash_of("\n".join(text for _, text in blocks))
+        tree = list(map(described, nodes, marks))
         return page_id, url, nodes[0].id, layout, digest, tree, features, blocks
 
     for pages in slices(batches, "html"):
         yield arrow_batch(map(row, *pages.to_pydict().values()), schema)
 
 
-def _feature(text: str) -> int:
-    """A hash without the digits, since a date or a counter does not make a text a new one."""
-    return xxh3_64_intdigest(text.encode().translate(None, b"0123456789")) >> 1
+def _feature(text: str, mark: str) -> int:
+    """A text's hash. Outside an article, a date or a counter does not make it a new text."""
+    ignored = b"" if mark in (ARTICLE, INSIDE, SUSPECT) else b"0123456789"
+    return xxh3_64_intdigest(text.encode().translate(None, ignored)) >> 1
 
 
 def _prune(nodes: list[dict], importances: list[dict], threshold: float) -> list[bool]:
     """For each node of a page, whether the text that lies directly in it is kept."""
-    pairs = list(zip((node["weight"] for node in nodes), importances, strict=True))
-    own = [min(weight * merged["content"], 1.0) for weight, merged in pairs]
-    # Text that the markup rules out goes anyway, and must not take its branch with it.
-    chars = [merged["chars"] if weight else 0.0 for weight, merged in pairs]
-    own_worth = [size * importance for size, importance in zip(chars, own, strict=True)]
-    worth = list(own_worth)
-    for number in range(len(nodes) - 1, 0, -1):
-        chars[nodes[number]["parent"]] += chars[number]
-        worth[nodes[number]["parent"]] += worth[number]
-
-    def stays(importance: float, held: float) -> bool:
-        return importance >= threshold or held > _MAIN_SHARE * worth[0]
-
-    alive = [True]
-    for number, node in enumerate(nodes[1:], start=1):
-        content = worth[number] / chars[number] if chars[number] else 1.0
-        importance = 1 - (1 - content) * (1 - importances[number]["presentation"])
-        alive.append(alive[node["parent"]] and stays(importance, worth[number]))
-    return [lives and stays(*text) for lives, *text in zip(alive, own, own_worth, strict=True)]
+    nodes = [node | merged for node, merged in zip(nodes, importances, strict=True)]
+    parents, is_sure = [node["parent"] for node in nodes], nodes[0]["pages"] >= SURE_PAGES
+    if is_sure:
+        is_main = _main_branch(nodes, parents, threshold)
+        for node, counts in zip(nodes, is_main, strict=True):
+            node["weight"] *= 1.0 if counts else _OFF_MAIN_BRANCH
+    own = list(map(_own_importance, nodes))
+    own_worth = [node["chars"] * importance for node, importance in zip(nodes, own, strict=True)]
+    # Text that weighs little goes anyway, and must not take its branch with it.
+    chars = summed_up(parents, (node["chars"] * min(node["weight"], 1.0) for node in nodes))
+    worth = summed_up(parents, own_worth)
+
+    def holds_most(held: float) -> bool:
+        return 2 * held > worth[0]
+
+    def branch_stays(at: int) -> bool:
+        content = worth[at] / chars[at] if at and chars[at] else 1.0
+        importance = 1 - (1 - content) * (1 - nodes[at]["presentation"])
+        return importance >= threshold or holds_most(worth[at])
+
+    def is_overruled(at: int) -> bool:
+        """Whether the markup speaks against all prose of a branch with most of what is new."""
+        return is_sure and heaviest[at] < threshold and holds_most(worth[at])
+
+    def text_stays(at: int) -> bool:
+        if overruled[at]:
+            return is_main[at] and nodes[at]["prose"] * nodes[at]["content"] >= threshold
+        is_all_there_is = holds_most(own_worth[at]) and nodes[at]["weight"] >= threshold
+        return own[at] >= threshold or is_all_there_is
+
+    of_prose = (one["weight"] if one["chars"] and not one["is_heading"] else 0 for one in nodes)
+    heaviest = summed_up(parents, of_prose, max)
+    overruled = handed_down(parents, map(is_overruled, range(len(nodes))))
+    alive = handed_down(parents, map(branch_stays, range(len(nodes))), operator.and_)
+    return [lives and text_stays(at) for at, lives in enumerate(alive)]
+
+
+def _own_importance(node: dict) -> float:
+    return min(node["weight"] * node["prose"] * node["content"], 1.0)
+
+
+def _main_branch(nodes: list[dict], parents: list[int], threshold: float) -> list[bool]:
+    """Whether each node lies in the innermost branch with the title and nearly all that is new.
+
+    Branches of the same look beside it count too. Without a title, the branch is the whole page.
+    """
+    worth = summed_up(parents, (node["chars"] * _own_importance(node) for node in nodes))
+    headed = (at for at, node in enumerate(nodes) if node["has_heading"])
+    titles = (at for at in headed if nodes[at]["content"] >= threshold)
+    main = max(titles, key=lambda at: min(nodes[at]["weight"], 1.0), default=0)
+    while main and worth[main] < _MAIN_SHARE * worth[0]:
+        main = parents[main]
+    place = itemgetter("parent", "look")
+    return handed_down(parents, (place(node) == place(nodes[main]) for node in nodes), operator.or_)

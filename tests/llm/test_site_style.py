@@ -1,10 +1,13 @@
 import html
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablework.llm import site_style
 from tablework.llm.page_outline import outline
 from tablework.llm.site_style import extract_main_text
 from tests.helpers import rows
@@ -113,6 +116,71 @@ def test_markup_decides_where_the_tree_cannot(cluttered):
     assert extracted == [(page_id, text, len(text)) for page_id, text in texts]
 
 
+MISLEADING = [
+    '<article class="post category-social"><h2>{0}</h2><p>{1}<p>{2}</article>',
+    '<article class="social"><h2>{0}</h2><p>{1}<p>{2}</article>',
+    '<div class="content no-sidebar"><article><h2>{0}</h2><p>{1}<p>{2}</article></div>',
+    '<div class="sidebar-left"><article><h3>{0}</h3><p>{1}<p>{2}</article></div>',
+    "<form><div><h2>{0}</h2><p>{1}<p>{2}</div><div>Send us your thoughts.</div></form>",
+    '<article><h1>{0}</h1><div class="article-body has-ads"><p>{1}<p>{2}</div></article>',
+    '<article><h1>{0}</h1><div class=ads-on><p>{1}<div class=ad><p>{3}</div><p>{2}</div></article>',
+    '<article><h1>{0}</h1><p>{1}<p class="share-price">{2}</article>',
+    '<article><h1>{0}</h1><p>{1}<section id="menu"><p>{2}</section></article>',
+    "<main><header><h1>{0}</h1></header><p>{1}<p>{2}</main>",
+    "<main><header><h1>{0}</h1></header><article><p>{1}<p>{2}</article></main>",
+    "<h1>{0}</h1><article><p>{1}<h2>{2}</h2></article>",
+    '<div><h1>{0}</h1><p>{1}<p>{2}</div><div id="disqus_thread"><p>{3}<p>{4}</div>',
+    '<div><h2>{0}</h2><p>{1}<p>{2}<div id="disqus_thread"><h2>Replies</h2><p>{4}</div></div>',
+    '<article><h1>{0}</h1><p>{1}<p>{2}<section id="comments"><p>{4}</section></article>',
+    '<div class="post"><header><h1>{0}</h1></header><p>{1}<p>{2}</div><div>{3}</div>',
+    "<aside><h1>{0}</h1><p>{1}<p>{2}<div>Tell a friend.</div></aside>",
+    "<div><h1>{0}</h1><p>{1}<p>{2}</div><article><p>The same teaser on every page.</article>",
+]
+
+
+def test_misleading_markup_costs_no_article(frame):
+    around = """<header><h1>The Site</h1></header><nav><a href="/">Home</a></nav>{}
+        <div class="sidebar"><h2>About</h2><p>We write.</div><footer>Imprint</footer>"""
+    pages, expected = [], []
+    for site, body in enumerate(MISLEADING):
+        for number in range(20 * site, 20 * site + 20):
+            texts = [prose(5 * number + at, size) for at, size in enumerate([4, 70, 20, 6, 300])]
+            pages.append((number, f"http://{site}.net/", around.format(body.format(*texts))))
+            expected.append((number, "\n\n".join(texts[:3])))
+    found = rows(extract_main_text(frame(PAGES, pages)), "page_id", "text")
+    assert {MISLEADING[number // 20] for number, _ in set(expected) - set(found)} == set()
+
+
+def test_importances_equal_a_plain_computation(frame, monkeypatch):
+    draw, trees, merge = random.Random(5), [], site_style._style_tree
+
+    def box():
+        parts = (f"<{draw.choice(['p', 'h3'])}>{prose(draw.randrange(6), 3)}" for _ in range(2))
+        return f"<div>{''.join(parts)}</div>"
+
+    def recorded(outlines):
+        trees.append(rows(tree := merge(outlines), "node", "presentation", "content"))
+        return tree
+
+    markup = [f"{prose(50 + at, 3)}{box()}{box() * (at % 2)}" for at in range(30)]
+    monkeypatch.setattr(site_style, "_style_tree", recorded)
+    extract_main_text(frame(PAGES, [(at, "http://a/", page) for at, page in enumerate(markup * 2)]))
+
+    styles, texts, most = defaultdict(Counter), defaultdict(Counter), math.log(len(markup) + 1)
+    for nodes, blocks in (outline(page, "a") for page in markup):
+        for node in nodes:
+            styles[node.id][tuple(node.style)] += 1
+        for at, text in set(blocks):
+            texts[nodes[at].id][text] += 1
+    assert [node for node, _, _ in trees[0]] == sorted(styles)
+    for node, presentation, content in trees[0]:
+        shares = [count / styles[node].total() for count in styles[node].values()]
+        assert presentation == pytest.approx(-sum(p * math.log(p) for p in shares) / most)
+        sizes = [(len(text) * count, math.log(count)) for text, count in texts[node].items()]
+        entropy = sum(size * spread for size, spread in sizes) / sum(size for size, _ in sizes)
+        assert content == pytest.approx(1 - entropy / most)
+
+
 def test_the_articles_of_crawled_pages_with_and_without_telling_tags(spark, data_root):
     def article_of(page):
         inside = re.search(r"(?s)<article>(.*)</article>", page)[1].replace("<b>", "")
@@ -123,6 +191,9 @@ def test_the_articles_of_crawled_pages_with_and_without_telling_tags(spark, data
     expected = [(page_id, article_of(page)) for page_id, page in rows(pages, "page_id", "html")]
     assert rows(extract_main_text(pages), "page_id", "text") == expected
 
+    by_the_tree = rows(extract_main_text(pages, markup_weights={}), "page_id", "text")
+    assert len(set(by_the_tree) & set(expected)) > 0.95 * len(expected)
+
     # The crawl's hosts change their menus from page to page, so each menu is made a site here.
     site = F.concat(F.lit("http://"), F.md5(F.regexp_extract("html", "<nav>.*</nav>", 0)))
     neutral = F.regexp_replace("html", r"<(/?)(?:nav|article|footer|div)[^>]*>", "<$1div>")
