@@ -5,7 +5,7 @@ document is rejected if what they remove was much of its text, or if it is too s
 repetitive to begin with. Everything is a column expression on one row: there is no shuffle.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,60 +16,74 @@ from tablework.llm.documents import WHITE_SPACE, with_fields
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOST_SHARE = 0.4
+WRAP_WIDTHS = (40, 100)
 
 SYMBOLS = "#*$%&|<>"
 # The marks that part the entries of menus and breadcrumb trails.
 MENU_SEPARATORS = "|>›·•"
-# The whole text of common buttons and links.
+# The whole text of common buttons and links, in English, German, French and Spanish.
 MENU_ENTRIES = (
     "back to top", "home", "log in", "menu", "next page", "previous page", "read more", "search",
     "sign in", "sign up", "skip to content", "skip to main content",
+    "anmelden", "menü", "nach oben", "startseite", "suche", "weiterlesen",
+    "accueil", "haut de page", "lire la suite", "rechercher", "se connecter",
+    "buscar", "iniciar sesión", "inicio", "leer más", "menú", "volver arriba",
 )
-# Phrases of legal, cookie, script and subscription notices, and of filler text.
+# Phrases of legal, cookie, script and subscription notices and of filler text, likewise.
 BOILERPLATE_PHRASES = (
     "all rights reserved", "cookie policy", "enable javascript", "licensed under", "lorem ipsum",
     "privacy policy", "released under the", "subscribe to our", "terms of service", "terms of use",
     "use of cookies", "uses cookies", "we use cookies",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "verwendet cookies",
+    "conditions d'utilisation", "politique de confidentialité", "tous droits réservés",
+    "utilise des cookies",
+    "política de privacidad", "términos de uso", "todos los derechos reservados", "utiliza cookies",
 )
 
 LineRule = Callable[[Column], Column]
 """Tells whether a line fails. The line is not blank and has no white space around it."""
 
 _REPEAT_WINDOW = 3
-_FRAGMENT_BYTES = 80
-_NOTICE_BYTES = 300
-_BYTES_PER_SYMBOL = 12
-_BYTES_PER_ENTRY = 30
 _SENTENCE_END = r"""[.!?…:;。！？।؟]["'”’»)\]]*+\z"""
 _POSITION_BITS = 32
 
 
-def fails_punctuation(line: Column) -> Column:
-    """A short fragment that ends no sentence, or a line crowded with symbols and exclamations."""
-    size = F.octet_length(line)
-    is_fragment = (size < _FRAGMENT_BYTES) & ~line.rlike(_SENTENCE_END)
-    return is_fragment | (_BYTES_PER_SYMBOL * (_count_of(f"{SYMBOLS}!", line) - 1) > size)
+def line_rules(
+    fragment_bytes: int = 80,
+    bytes_per_symbol: int = 12,
+    bytes_per_entry: int = 30,
+    notice_bytes: int = 300,
+    menu_entries: Sequence[str] = MENU_ENTRIES,
+    phrases: Sequence[str] = BOILERPLATE_PHRASES,
+) -> Mapping[str, LineRule]:
+    """The three rules, in the order in which they are tried.
+
+    ``navigation`` fails one of the ``menu_entries``, or a line with a separator more often than
+    every ``bytes_per_entry``. ``boilerplate`` fails a line under ``notice_bytes`` with one of the
+    ``phrases``; a longer one is prose that mentions it. ``punctuation`` fails a line under
+    ``fragment_bytes`` that ends no sentence, or one with a further symbol or exclamation mark more
+    often than every ``bytes_per_symbol``.
+    """
 
+    def navigation(line: Column) -> Column:
+        size, bare = F.octet_length(line), F.lower(F.rtrim(line, F.lit(".:…")))
+        is_entry = (size < bytes_per_entry) & bare.isin(*menu_entries)
+        return is_entry | (bytes_per_entry * _count_of(MENU_SEPARATORS, line) > size)
 
-def fails_navigation(line: Column) -> Column:
-    """A common menu entry, or short entries with separators between them."""
-    size = F.octet_length(line)
-    is_entry = (size < _BYTES_PER_ENTRY) & F.lower(F.rtrim(line, F.lit(".:…"))).isin(*MENU_ENTRIES)
-    return is_entry | (_BYTES_PER_ENTRY * _count_of(MENU_SEPARATORS, line) > size)
+    def boilerplate(line: Column) -> Column:
+        listed = F.lit(list(phrases)).cast("array<string>")
+        found = let(F.lower(line), lambda lower: F.exists(listed, lambda one: lower.contains(one)))
+        return (F.octet_length(line) < notice_bytes) & found
 
+    def punctuation(line: Column) -> Column:
+        size = F.octet_length(line)
+        is_fragment = (size < fragment_bytes) & ~line.rlike(_SENTENCE_END)
+        return is_fragment | (bytes_per_symbol * (_count_of(f"{SYMBOLS}!", line) - 1) > size)
 
-def fails_boilerplate(line: Column) -> Column:
-    """A line of the length of a notice that holds a phrase of one."""
-    phrases = F.lit(list(BOILERPLATE_PHRASES))
-    has_phrase = let(F.lower(line), lambda lower: F.exists(phrases, lambda p: lower.contains(p)))
-    return (F.octet_length(line) < _NOTICE_BYTES) & has_phrase
+    return {"navigation": navigation, "boilerplate": boilerplate, "punctuation": punctuation}
 
 
-LINE_RULES: Mapping[str, LineRule] = {
-    "navigation": fails_navigation,
-    "boilerplate": fails_boilerplate,
-    "punctuation": fails_punctuation,
-}
+LINE_RULES = line_rules()
 
 
 def apply_quality_rules(
@@ -78,6 +92,7 @@ def apply_quality_rules(
     max_lost_share: float = MAX_LOST_SHARE,
     min_words: int = MIN_WORDS,
     max_repeated_percent: int = MAX_REPEATED_PERCENT,
+    wrap_widths: tuple[int, int] = WRAP_WIDTHS,
 ) -> DataFrame:
     """Add each document's measures, its cleaned text and whether it is ``kept``.
 
@@ -90,8 +105,13 @@ def apply_quality_rules(
     rule that they fail. ``lost_share`` is their part of the code points of all lines. A document is
     kept unless its base failed or it lost more than ``max_lost_share``.
 
+    Hard-wrapped prose is no heap of fragments. A line that breaks off in a sentence because the
+    next word would not fit, at a margin within ``wrap_widths``, is judged together with the next
+    line, and that one with it.
+
     Null and empty texts have zero counts and are rejected; null stays null. Blank lines pass. Each
-    row is judged alone; see :mod:`tablework.llm.documents` for its other columns.
+    row is judged alone and whole, however long; see :mod:`tablework.llm.documents` for its other
+    columns. An empty table stays empty.
     """
     text = F.coalesce("text", F.lit(""))
 
@@ -99,8 +119,8 @@ def apply_quality_rules(
         failures = (F.when(fails(line), name) for name, fails in rules.items())
         return F.when(line != "", F.coalesce(*failures, F.lit(None).cast("string")))
 
-    def judged(line: Column) -> Column:
-        return F.struct(line.alias("text"), let(_trimmed(line), first_failure).alias("failure"))
+    def judged(line: Column, unwrapped: Column) -> Column:
+        return F.struct(line.alias("text"), first_failure(unwrapped).alias("failure"))
 
     def measures(words: Column, lines: Column) -> Column:
         worded = F.filter(lines["text"], lambda line: _trimmed(line) != "")
@@ -124,7 +144,9 @@ def apply_quality_rules(
             F.when(F.isnotnull("text"), F.array_join(passed, "\n")).alias("kept_text"),
         )
 
-    all_lines = F.transform(F.split(text, "\n"), judged)
+    all_lines = let(
+        F.split(text, "\n"), lambda lines: F.zip_with(lines, _unwrapped(lines, wrap_widths), judged)
+    )
     measured = let(_words(text), lambda words: let(all_lines, lambda lines: measures(words, lines)))
     base_failed = F.expr(
         f"n_words < {min_words:d} OR 100 * n_repeat_words > {max_repeated_percent:d} * n_words"
@@ -133,6 +155,31 @@ def apply_quality_rules(
     return with_fields(docs, measured).withColumns({"base_failed": base_failed, "kept": kept})
 
 
+def _unwrapped(lines: Column, widths: tuple[int, int]) -> Column:
+    """Each line trimmed, and joined to the neighbours from which only wrapping parts it."""
+    narrowest, widest = widths
+
+    def with_wraps(trimmed: Column) -> Column:
+        def goes_on(line: Column, at: Column) -> Column:
+            before, after = F.get(trimmed, at - 1), F.get(trimmed, at + 1)
+            with_next_word = F.length(line) + 1 + F.length(F.substring_index(after, " ", 1))
+            above = F.when(F.length(before) <= widest, F.length(before))
+            is_full = with_next_word > F.greatest(above, F.length(after), F.lit(narrowest))
+            could_be = F.length(line).between(1, widest) & (after != "")
+            return could_be & is_full & ~line.rlike(_SENTENCE_END)
+
+        def joined(wraps: Column) -> Column:
+            def with_neighbours(line: Column, at: Column) -> Column:
+                before = F.when(F.get(wraps, at - 1), F.get(trimmed, at - 1))
+                return F.concat_ws(" ", before, line, F.when(wraps[at], F.get(trimmed, at + 1)))
+
+            return F.transform(trimmed, with_neighbours)
+
+        return let(F.transform(trimmed, goes_on), joined)
+
+    return let(F.transform(lines, _trimmed), with_wraps)
+
+
 def _repeated_words(words: Column) -> Column:
     """The number of words inside any three consecutive words that occur more than once.
 

@@ -1,7 +1,9 @@
 import random
 import re
+import textwrap
 from collections import Counter
 
+from tablework.llm import quality_rules
 from tablework.llm.quality_rules import apply_quality_rules
 from tests.helpers import plan_of, rows
 from tests.llm.samples import DOCS, prose, words_of
@@ -37,6 +39,65 @@ def test_measures_equal_brute_force(frame):
     assert rows(measured, "doc_id", *MEASURES) == expected
 
 
+def failures_by_brute_force(text):
+    """For each line, the first rule that it fails."""
+    lines = [line.strip(" \t\v\f\r") for line in text.split("\n")]
+
+    def ends_sentence(line):
+        return line.rstrip("\"'”’»)]").endswith(tuple(".!?…:;"))
+
+    def goes_on(at):
+        if not (0 <= at < len(lines) - 1 and 0 < len(lines[at]) <= 100 and lines[at + 1]):
+            return False
+        above = len(lines[at - 1]) if at and len(lines[at - 1]) <= 100 else 0
+        longer = f"{lines[at]} {lines[at + 1].split(' ')[0]}"
+        return len(longer) > max(40, above, len(lines[at + 1])) and not ends_sentence(lines[at])
+
+    for at in range(len(lines)):
+        line = " ".join(lines[at - goes_on(at - 1) : at + 1 + goes_on(at)])
+        size, lower = len(line.encode()), line.lower()
+        is_entry = size < 30 and lower.rstrip(".:…") in quality_rules.MENU_ENTRIES
+        is_crowded = 12 * (sum(map(line.count, "#*$%&|<>!")) - 1) > size
+        if is_entry or 30 * sum(map(line.count, "|>›·•")) > size:
+            yield "navigation"
+        elif size < 300 and any(phrase in lower for phrase in quality_rules.BOILERPLATE_PHRASES):
+            yield "boilerplate"
+        else:
+            yield "punctuation" if 0 < size < 80 and not ends_sentence(line) or is_crowded else None
+
+
+def test_line_verdicts_equal_brute_force(frame):
+    draw = random.Random(7)
+    clutter = ["", " ", "Leer más…", "A | B", "Tous droits réservés.", "Win $$$ now!!", '"So."']
+
+    def part():
+        sentence = prose(draw.random(), draw.choice([3, 8, 12, 50]))[: draw.choice([None, -1])]
+        wrapped = textwrap.fill(sentence, draw.randint(30, 110))
+        return draw.choice([sentence, wrapped, odd := draw.choice(clutter), sentence + odd])
+
+    texts, expected = ["\n".join(part() for _ in range(6)) for _ in range(400)], []
+    for number, text in enumerate(texts):
+        failures, lines = list(failures_by_brute_force(text)), text.split("\n")
+        passed = [line for line, failure in zip(lines, failures, strict=True) if not failure]
+        lost = 1 - len("".join(passed)) / len("".join(lines))
+        kept = not by_brute_force(text)[-1] and lost <= 0.4
+        counts = map(failures.count, quality_rules.LINE_RULES)
+        expected.append((number, kept, "\n".join(passed), *counts))
+    judged = apply_quality_rules(frame(DOCS, enumerate(texts)))
+    assert rows(judged, "doc_id", "kept", "kept_text", *LOSSES) == expected
+
+
+def test_wrapping_changes_almost_no_verdict(spark, frame, data_root):
+    def wrapped(text):
+        return "\n".join(textwrap.fill(line, 72) for line in (text or "").split("\n"))
+
+    docs = rows(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id", "text")
+    narrow = frame(DOCS, [(doc_id, wrapped(text)) for doc_id, text in docs])
+    judged = map(apply_quality_rules, (frame(DOCS, docs), narrow))
+    given, after = (set(rows(one, "doc_id", "kept")) for one in judged)
+    assert len(given - after) < 0.02 * len(docs)
+
+
 def test_bad_lines_go_first_and_only_a_heavy_loss_rejects(cluttered):
     article = f"{prose(5, 60)}\n\nIt costs $5!\n{prose(6, 30)[:-1]}"
     clutter = "Home | News | About\nRead more...\nAll Rights Reserved.\nClick here\nWOW!! $$$."
