@@ -28,14 +28,21 @@ def filter_urls(
     allow: Sequence[str] = (),
     block: Sequence[str] = (),
     seeds: str | None = None,
+    rule_table: str | None = None,
 ) -> DataFrame:
-    """Judge pages by host/path rules, and else by links to and from (host, verdict) seeds."""
+    """Judge pages by host/path rules, and else by links to and from (host, verdict) seeds.
+
+    A table of (verdict, host, path) can take the place of the listed rules.
+    """
+    if rule_table and (allow or block):
+        raise SystemExit("give the rules either as lists or as a table")
     rules = [
         url_filter.Rule(verdict, host.lower(), slash + path)
         for verdict, listed in ((url_filter.ALLOW, allow), (url_filter.BLOCK, block))
         for host, slash, path in (rule.partition("/") for rule in listed)
     ]
     seed_rows = spark.read.parquet(seeds) if seeds else None
+    rules = spark.read.parquet(rule_table) if rule_table else rules
     return url_filter.filter_urls(spark.read.parquet(pages), rules, seed_rows)
 
 

@@ -6,7 +6,7 @@ sites that link to them.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 from tablework.llm.link_graph import DAMPING, TOLERANCE, host_links, personalised_pagerank
 from tablework.llm.urls import host_of, path_of
 from tablework.operators.skew import lookup_join
+from tablework.session import small_table
 from tablework.staging import stage, staged_result
 
 ALLOW, BLOCK = "allow", "block"
 MIN_DISTRUST = 0.1
 
-# Words that mark a host name as adult, advertising, gambling, drug or spam content.
+# Words in a host name that suggest adult, advertising, gambling, drug or spam content.
 BLOCKED_WORDS = (
     "ads", "adult", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "spam",
     "viagra", "xxx",
 )
 
+_RULE = "verdict string, host string, path string"
+_ADDRESS = ["host", "path"]
+_STRICTEST = f"IF(any(verdict = '{BLOCK}'), '{BLOCK}', '{ALLOW}')"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -38,17 +43,10 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a verdict is {ALLOW} or {BLOCK}, not {self.verdict!r}")
 
-    def __str__(self) -> str:
-        return self.host + self.path
-
-    def covers(self, host: Column) -> Column:
-        """Whether ``host`` is the rule's host or lies below it."""
-        return (host == self.host) | host.endswith(f".{self.host}")
-
 
 def filter_urls(
     pages: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: DataFrame | Sequence[Rule] = (),
     seeds: DataFrame | None = None,
     min_distrust: float = MIN_DISTRUST,
     damping: float = DAMPING,
@@ -57,20 +55,31 @@ def filter_urls(
     """Judge every (page_id, url, html) row; other columns are ignored.
 
     Returns page_id, ``host``, ``path``, the ``rule`` that fits, the ``verdict``, and the host's
-    ``trust`` and ``distrust``. The longest fitting rule decides, and of equally long ones a
-    blocking one. Without a rule the verdict is the host's by :func:`judge_hosts`, from ``seeds``
-    or by default from :func:`seeds_by_name`.
+    ``trust`` and ``distrust``. ``rules`` may be a table of (verdict, host, path) of any size. The
+    longest fitting rule decides, and of equally long ones a blocking one. Without a rule the
+    verdict is the host's by :func:`judge_hosts`, from a table of (host, verdict) ``seeds`` or by
+    default from :func:`likely_seeds`.
 
     A null or hostless URL has an empty host and path, and is allowed like every host that no
-    distrust reaches. Null html has no links. Repeated rows are each judged, and add no weight.
+    distrust reaches. Null html has no links, and long html is searched whole. Repeated rows are
+    each judged, and add no weight. An empty table gives no rows.
     """
+    if not isinstance(rules, DataFrame):
+        rules = small_table(pages.sparkSession, map(astuple, rules), _RULE)
+    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy("host", "path")
+    rules = stage(rules.agg(F.expr(f"{_STRICTEST} AS verdict")).toDF("domain", "prefix", "verdict"))
     url = F.col("url")
     addresses = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
     links = stage(host_links(pages))
+
+    # A host is trusted by the rule for its front page, so that address is looked up with the rest.
+    hosts = addresses.select("host").union(links.select("target"))
+    asked = addresses.select(*_ADDRESS).union(hosts.withColumn("path", F.lit("/")))
+    ruled = _fitting_rules(asked.distinct(), rules)
     if seeds is None:
-        seeds = seeds_by_name(addresses.select("host").union(links.select("target")), rules)
-    hosts = judge_hosts(links, seeds, min_distrust, damping, tolerance)
-    judged = lookup_join(addresses, hosts, ["host"]).withColumn("fitting", _fitting_rule(rules))
+        seeds = likely_seeds(links, ruled.where(f"path = '/' AND fitting.verdict = '{ALLOW}'"))
+    reputations = judge_hosts(links, seeds, min_distrust, damping, tolerance)
+    judged = lookup_join(lookup_join(addresses, ruled, _ADDRESS), reputations, ["host"])
     return judged.selectExpr(
         *addresses.columns,
         "fitting.rule",
@@ -80,17 +89,22 @@ def filter_urls(
     )
 
 
-def seeds_by_name(
-    hosts: DataFrame, rules: Sequence[Rule], blocked_words: Sequence[str] = BLOCKED_WORDS
+def likely_seeds(
+    links: DataFrame, trusted: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS
 ) -> DataFrame:
-    """Seeds as (host, verdict): blocked by a word of their name, or else wholly allowed by rule."""
-    host = F.col("host")
-    has_word = F.exists(F.split(host, "[^a-z]+"), lambda word: word.isin(list(blocked_words)))
-    wholly_allowed = (rule for rule in rules if rule.verdict == ALLOW and rule.path in ("", "/"))
-    verdict = F.coalesce(
-        F.when(has_word, BLOCK), *(F.when(rule.covers(host), ALLOW) for rule in wholly_allowed)
-    )
-    return stage(hosts.select("host").distinct()).withColumn("verdict", verdict).dropna()
+    """Seeds as (host, verdict), for want of a reviewed list: the ``trusted`` hosts, and bad ones.
+
+    A word in a name proves nothing, as in ``anti-spam.net``. A host with such a word is blocked
+    only if it is not trusted and links to another one of the kind.
+    """
+
+    def has_word(host: str) -> Column:
+        return F.exists(F.split(host, "[^a-z]+"), lambda word: word.isin(list(blocked_words)))
+
+    trusted = trusted.select("host", F.lit(ALLOW).alias("verdict"))
+    suspects = links.where(has_word("source") & has_word("target")).selectExpr("source AS host")
+    blocked = suspects.distinct().join(trusted, "host", "left_anti")
+    return trusted.union(blocked.withColumn("verdict", F.lit(BLOCK)))
 
 
 @staged_result
@@ -106,7 +120,7 @@ def judge_hosts(
     Both are measured in what one seed starts with. A host is blocked if its distrust is at least
     ``min_distrust`` and exceeds its trust. A seed keeps its own verdict; given both, it is blocked.
     """
-    strictest = F.expr(f"IF(any(verdict = '{BLOCK}'), '{BLOCK}', '{ALLOW}') AS graph")
+    strictest = F.expr(f"{_STRICTEST} AS graph")
     named = seeds.where(F.isnotnull("host") & F.col("verdict").isin(ALLOW, BLOCK))
     seeds = named.groupBy(F.col("host").alias("node")).agg(strictest)
     forward = links.selectExpr(f"'{ALLOW}' AS graph", "source", "target")
@@ -123,15 +137,22 @@ def judge_hosts(
     )
 
 
-def _fitting_rule(rules: Sequence[Rule]) -> Column:
-    def precedence(rule: Rule) -> tuple[int, bool]:
-        return len(str(rule)), rule.verdict == BLOCK
+@staged_result
+def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``fitting`` rule and its verdict for those distinct addresses that have one.
 
-    choices = (
-        F.when(
-            rule.covers(F.col("host")) & F.col("path").startswith(rule.path),
-            F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=precedence, reverse=True)
-    )
-    return F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    An address offers the domains above its host, and for those that have rules the starts of its
+    path in the lengths that occur. Both are joined by equality, however many rules there are.
+    """
+    (labels,) = rules.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    domains = f"transform(sequence(1, {labels}), n -> substring_index(host, '.', -n))"
+    prefixes = "transform(filter(lengths, n -> n <= length(path)), n -> substring(path, 1, n))"
+
+    offers = stage(addresses).withColumn("domain", F.explode(F.array_distinct(F.expr(domains))))
+    offers = lookup_join(offers, lengths, ["domain"], "inner")
+    offers = offers.select(*_ADDRESS, "domain", F.explode(F.expr(prefixes)).alias("prefix"))
+    fits = lookup_join(offers, rules, ["domain", "prefix"], "inner")
+    precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule")
+    longest = F.max_by(F.struct("rule", "verdict"), precedence).alias("fitting")
+    return fits.withColumn("rule", F.concat("domain", "prefix")).groupBy(_ADDRESS).agg(longest)

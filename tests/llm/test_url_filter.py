@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,13 +10,15 @@ from tablework.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from tests.helpers import rows
 from tests.llm.samples import PAGES
 
+SEEDS = "host string, verdict string"
+
 
 def page(number, host, *targets):
     links = "".join(f'<a href="https://{target}/x">link</a>' for target in targets)
     return number, f"http://{host}/", links
 
 
-def test_the_longest_fitting_rule_decides(cluttered):
+def test_the_longest_fitting_rule_decides(frame, cluttered):
     rules = [*URL_RULES, Rule(ALLOW, "t.net", "/a"), Rule(BLOCK, "net", "/abc")]
     expected = [
         ("HTTP://WWW.Example.ORG/es/a?b#c", "www.example.org", "/es/a", "example.org/es/", BLOCK),
@@ -32,7 +35,8 @@ def test_the_longest_fitting_rule_decides(cluttered):
         (None, "", "", None, ALLOW),
     ]
     pages = [(number, row[0], None) for number, row in enumerate(expected)]
-    judged = filter_urls(cluttered(PAGES, [*pages, *[(None, None, "")] * 2]), rules)
+    seeds = frame(SEEDS, [("casino.com", BLOCK)])
+    judged = filter_urls(cluttered(PAGES, [*pages, *[(None, None, "")] * 2]), rules, seeds)
     assert rows(judged, "page_id", "host", "path", "rule", "verdict") == [
         *[(None, "", "", None, ALLOW)] * 2,
         *((number, *row[1:]) for number, row in enumerate(expected)),
@@ -49,7 +53,8 @@ def test_trust_flows_forward_and_distrust_backward(frame):
         page(6, "victim.net"),
         page(7, "alone.net"),
     ]
-    judged = filter_urls(frame(PAGES, pages), [Rule(ALLOW, "org")])
+    seeds = frame(SEEDS, [("casino.com", BLOCK), ("good.org", ALLOW)])
+    judged = filter_urls(frame(PAGES, pages), seeds=seeds)
     found = {host: rest for host, *rest in rows(judged, "host", "verdict", "distrust")}
     assert found["farm.net"] == [BLOCK, pytest.approx(0.85 / 2)]
     assert found["feeder.net"] == [BLOCK, pytest.approx(0.85**2 / 2)]
@@ -61,12 +66,65 @@ def test_trust_flows_forward_and_distrust_backward(frame):
 def test_unrelated_seeds_do_not_shorten_the_reach_of_distrust(frame):
     chain = [page(1, "a.net", "casino.com"), page(2, "b.net", "a.net"), page(3, "c.net", "b.net")]
     unlinked = [page(number, f"spam.site{number}.net") for number in range(4, 1000)]
-    judged = filter_urls(frame(PAGES, chain + unlinked)).where("page_id < 4")
+    blocked = ["casino.com", *(f"spam.site{number}.net" for number in range(4, 1000))]
+    seeds = frame(SEEDS, [(host, BLOCK) for host in blocked])
+    judged = filter_urls(frame(PAGES, chain + unlinked), seeds=seeds).where("page_id < 4")
     assert rows(judged, "page_id", "verdict", "distrust") == [
         (hops, BLOCK, pytest.approx(0.85**hops)) for hops in (1, 2, 3)
     ]
 
 
+def test_a_word_in_a_name_blocks_no_host_by_itself(frame):
+    pages = [
+        page(1, "ads.college.edu", "college.edu"),
+        page(2, "reader.net", "anti-spam.net"),
+        page(3, "gambling-help.org", "casino.com"),
+        page(4, "poker.net", "casino.com"),
+        page(5, "farm.net", "poker.net"),
+    ]
+    judged = filter_urls(frame(PAGES, pages), [Rule(ALLOW, "org")])
+    assert rows(judged.where(f"verdict = '{BLOCK}'"), "page_id") == [(4,), (5,)]
+    assert rows(judged.where("trust > 0"), "page_id") == [(3,)]
+
+
+def test_verdicts_equal_brute_force_under_a_hundred_thousand_rules(spark, frame):
+    draw, damping = random.Random(4), 0.5
+    hosts = [f"{sub}h{number}.{top}" for sub in ("", "m.") for number in range(8) for top in "xy"]
+    paths = ["", "/", "/a", "/ab", "/a/b", "/b"]
+    rules = [(ALLOW, "x", "/a"), (BLOCK, "y", "/ab")]
+    rules += [tuple(map(draw.choice, ([ALLOW, BLOCK], hosts, paths))) for _ in range(25)]
+    idle = spark.range(100_000).selectExpr(f"'{BLOCK}'", "concat('idle', id, '.x')", "'/'")
+    # Links lead only to later hosts, so the walk ends by itself and is exact.
+    edges = np.triu(np.random.default_rng(4).random((32, 32)) < 0.15, 8)
+    seeds = {0: ALLOW, 1: ALLOW, 2: ALLOW, 29: BLOCK, 30: BLOCK, 31: BLOCK}
+
+    def scores(links, verdict):
+        walk = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+        starts = [seeds.get(number) == verdict for number in range(32)]
+        return np.linalg.solve(np.eye(32) - damping * walk.T, starts)
+
+    trust, distrust = scores(edges, ALLOW), scores(edges.T, BLOCK)
+    pages, expected = [], []
+    for (at, host), path in product(enumerate(hosts), paths):
+        fitting = [
+            (len(domain + prefix), verdict == BLOCK, domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        by_links = BLOCK if distrust[at] >= 0.11 and distrust[at] > trust[at] + 1e-12 else ALLOW
+        expected.append((len(pages), *max(fitting, default=(None, seeds.get(at, by_links)))[-2:]))
+        _, _, html = page(0, host, *np.array(hosts)[edges[at]])
+        pages.append((len(pages), f"http://{host}{path}", html))
+    judged = filter_urls(
+        frame(PAGES, pages),
+        frame("verdict string, host string, path string", rules).union(idle),
+        frame(SEEDS, [(hosts[at], verdict) for at, verdict in seeds.items()]),
+        min_distrust=0.11,
+        damping=damping,
+    )
+    assert rows(judged, "page_id", "rule", "verdict") == expected
+
+
 def test_pagerank_equals_the_solved_equations_with_a_split_hub(frame, hot):
     draw, size, damping = random.Random(2), 30, 0.3
     edges = {(0, node) for node in range(1, size)}
