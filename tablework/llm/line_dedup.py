@@ -34,13 +34,14 @@ def remove_cross_site_lines(
     A line ends at a line feed. It is removed everywhere if it occurs on at least ``min_sites``
     sites. Lines are compared by a 64-bit hash of their text without surrounding white space.
 
-    An article that so many sites reprint consists only of such lines, and no copy of it is left.
-    With ``spare_reprints`` a document that would lose every line loses none, which leaves it to
-    the removal of near copies to keep one.
+    An article that so many sites reprint consists of such lines, and only its bylines are left.
+    With ``spare_reprints`` a document that would lose more than half of its characters loses none,
+    which leaves it to the removal of near copies.
 
     Blank lines stay. A null site adds to no line's spread, and repeated rows add nothing either. A
-    null text has no lines and stays null; an empty one is one blank line. See
-    :mod:`tablework.llm.documents` for odd ids and other columns.
+    null text has no lines and stays null; an empty one is one blank line; of a long one every line
+    counts. An empty table stays empty. See :mod:`tablework.llm.documents` for odd ids and other
+    columns.
     """
     if min_sites < 1:
         raise ValueError("min_sites must be at least 1")
@@ -56,8 +57,8 @@ def remove_cross_site_lines(
 
     def cleaned(spread: Column, lines: Column) -> Column:
         if spare_reprints:
-            worded = F.filter(lines, lambda line: _trimmed(line) != "")
-            spread = F.when(F.array_size(spread) < F.array_size(worded), spread)
+            lost = _characters(F.transform(spread, lambda number: lines[number]))
+            spread = F.when(spread.isNotNull() & (2 * lost <= _characters(lines)), spread)
         return let(spread, lambda removed: without(removed, lines))
 
     return with_findings(
@@ -103,5 +104,9 @@ def _boilerplate_by_document(
     return removed.groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
 
 
+def _characters(lines: Column) -> Column:
+    return F.length(F.concat_ws("", F.transform(lines, _trimmed))).cast("bigint")
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE))

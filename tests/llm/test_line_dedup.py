@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 from tablework.llm.line_dedup import remove_cross_site_lines, spread_lines
@@ -41,6 +42,23 @@ def test_lines_go_by_their_number_of_sites_and_not_of_occurrences(cluttered, eit
     )
 
 
+def test_equals_brute_force_around_the_threshold(frame):
+    draw = random.Random(1)
+
+    def lines():
+        return [draw.choice(["", " "]) + str(int(draw.expovariate(0.01))) for _ in range(12)] + [""]
+
+    docs = [(number, lines(), draw.choice([None, *map(str, range(40))])) for number in range(400)]
+    pairs = {(line.strip(), site) for _, own, site in docs for line in own if site and line}
+    sites = Counter(line for line, _ in pairs)
+    assert {9, 10} <= set(sites.values())
+    kept = [[line for line in own if sites[line.strip()] < 10] for _, own, _ in docs]
+    given = frame(SOURCED, [(number, "\n".join(own), site) for number, own, site in docs])
+    assert rows(remove_cross_site_lines(given), *RESULT) == [
+        (number, "\n".join(own), 13, 13 - len(own)) for number, own in enumerate(kept)
+    ]
+
+
 def test_reprints_can_be_spared_while_their_lines_go_elsewhere(frame):
     docs = [(1, "one\n \ntwo", "a"), (2, "one\ntwo", "b"), (3, "own\ntwo", "c"), (4, None, "c")]
     cleaned = remove_cross_site_lines(frame(SOURCED, docs), min_sites=2, spare_reprints=True)
