@@ -19,8 +19,8 @@ leaves at most a file that the manifest does not name.
 import json
 from collections.abc import Iterator
 from contextlib import ExitStack
-from functools import partial
-from itertools import accumulate, groupby
+from functools import lru_cache, partial
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ KEYS_PER_INDEX = 100_000
 
 _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"), ("offset", "<u8")])
 _SPARK_HASH_SEED = 42
+# Reading over a gap of so many ids costs less than another request to an object store.
+_BRIDGED_IDS = 16_384
 _CATALOG = "doc_id bigint, shard string, offset bigint, n_tokens bigint"
 _ADDRESS = "doc_id bigint, shard bigint, offset bigint, n_tokens bigint"
 _SHARD_NUMBER = "number bigint, shard string"
@@ -246,15 +248,20 @@ def _look_up(
     uri: str, indexes: list, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files, base = open_in_task(uri)
+
+    @lru_cache(maxsize=1)
+    def loaded(name: str, count: int) -> tuple[np.ndarray, np.ndarray]:
+        with files.open_input_file(f"{base}/index/{name}") as index:
+            pilots = _read(index, PILOT_TYPE, 0, perfect_hash.bucket_count(count))
+            return pilots, _read(index, _SLOT, 0, count, skip=_pilot_bytes(count))
+
     for batch in batches:
         parts = batch["part"].to_numpy()
         for part in np.unique(parts):
             name, count = indexes[part]
             if not count:
                 continue
-            with files.open_input_file(f"{base}/index/{name}") as index:
-                pilots = _read(index, PILOT_TYPE, 0, perfect_hash.bucket_count(count))
-                slots = _read(index, _SLOT, 0, count, skip=_pilot_bytes(count))
+            pilots, slots = loaded(name, count)
             asked = batch.filter(parts == part)
             keys = asked["fingerprint"].to_numpy().view(np.uint64)
             pilots = pilots[perfect_hash.buckets_of(keys, count)]
@@ -274,7 +281,7 @@ def _read_documents(
         for (number, _), group in groupby(range(len(batch)), portions.__getitem__):
             rows = list(group)
             with files.open_input_file(f"{base}/shards/{manifest['shards'][number]}") as shard:
-                ids = [_read(shard, manifest["id_type"], offsets[i], lengths[i]) for i in rows]
+                ids = list(_read_ranges(shard, manifest["id_type"], offsets[rows], lengths[rows]))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
@@ -285,6 +292,18 @@ def _read_documents(
             )
 
 
+def _read_ranges(
+    source: pa.NativeFile, kind, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Ranges of an array in ascending order. Those that lie close together take one read."""
+    ends = starts + lengths
+    is_apart = (starts[1:] - ends[:-1] > _BRIDGED_IDS) | (np.diff(starts // SLICE_BYTES) > 0)
+    for first, end in pairwise([0, *np.flatnonzero(is_apart) + 1, len(starts)]):
+        values = _read(source, kind, starts[first], ends[end - 1] - starts[first])
+        for at in range(first, end):
+            yield values[starts[at] - starts[first] : ends[at] - starts[first]].copy()
+
+
 def _pilot_bytes(key_count: int) -> int:
     return perfect_hash.bucket_count(key_count) * PILOT_TYPE.itemsize
 

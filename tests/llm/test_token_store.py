@@ -1,8 +1,10 @@
 import random
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -79,3 +81,19 @@ def test_no_documents(frame, tmp_path, tokenizer_path):
     assert store.get(1) is None
     assert rows(store.read_all()) == []
     assert rows(store.fetch(frame("doc_id int", [(1,)]))) == []
+
+
+def test_ranges_that_lie_close_together_take_one_read():
+    shard = Mock(wraps=pa.BufferReader(np.arange(100_000, dtype="<u4").tobytes()))
+    starts, lengths = np.array([0, 2, 500, 90_000]), np.array([2, 1, 2, 1])
+    ranges = token_store._read_ranges(shard, "<u4", starts, lengths)
+    assert [ids.tolist() for ids in ranges] == [[0, 1], [2], [500, 501], [90_000]]
+    assert shard.read_at.call_count == 2
+
+
+def test_of_two_texts_under_one_id_both_are_stored_and_the_first_is_found(
+    frame, tmp_path, tokenizer_path, plain_ids
+):
+    store = write_token_store(frame(DOCS, [(1, "b"), (1, "a")]), str(tmp_path), tokenizer_path, 0)
+    assert stored_ids(store) == [*plain_ids("a"), 0, *plain_ids("b"), 0]
+    assert store.get(1).tolist() == [*plain_ids("a"), 0]
