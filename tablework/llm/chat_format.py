@@ -111,7 +111,8 @@ def format_conversations(
 
     Turns go in ascending order with nulls last, and ties by role and then content. Repeated rows
     are repeated turns. A null role, text or list of parts is empty, and rows with a null conv_id
-    form one conversation. A part may lack any field of ``PART``. Other columns are ignored.
+    form one conversation. A part may lack any field of ``PART``. A long turn is never cut. Other
+    columns are ignored, and an empty table gives no rows.
     """
     role = F.coalesce("role", F.lit(""))
     turns = messages.select(

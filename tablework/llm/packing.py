@@ -37,7 +37,8 @@ def cut_into_pieces(
     little-endian 32-bit bytes. Every piece but a document's first fills a whole sequence.
 
     A null or empty text is one piece of just the end id. Every row is cut on its own, so repeated
-    rows give repeated pieces and a null id stays null. Other columns are ignored.
+    rows give repeated pieces and a null id stays null. Other columns are ignored, and an empty
+    table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")

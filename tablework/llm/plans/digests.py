@@ -53,3 +53,10 @@ def conversation_report(segments: DataFrame) -> DataFrame:
         digest(F.col("loss")).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
     )
+
+
+def attachment_report(segments: DataFrame) -> DataFrame:
+    """Every attachment with its tokens, and the ``placeholder`` that stands at its start."""
+    placeholder = "substring(formatted, int(one.start) + 1, length(one.type) + 4) AS placeholder"
+    listed = f"transform(attachments, one -> struct(one.type, one.uri, one.tokens, {placeholder}))"
+    return segments.selectExpr("conv_id", f"inline({listed}) AS (type, uri, tokens, placeholder)")

@@ -50,7 +50,8 @@ def group_near_copies(
     smallest doc_id that links lead to.
 
     Null and wordless texts have fingerprint zero and are linked like any other. Repeated rows get
-    equal results. A component of only null ids is named null. Other columns are ignored.
+    equal results. A component of only null ids is named null. All shingles of a long text count.
+    Other columns are ignored, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, radius).select("doc_id", "fingerprint", "component")
     groups = members.groupBy("component").agg(F.expr("min(doc_id) name"), F.expr("count(*) size"))

@@ -56,8 +56,9 @@ def remove_repeated_passages(
     The buckets are handled in ``passes``, each of which reads the texts and frees its shuffle files
     when it ends. More passes take less disk; neither they nor ``minimiser_words`` change a result.
 
-    A null text has no words and stays null. A text shorter than a window loses nothing. Repeated
-    rows are one document and do not repeat each other; see :mod:`tablework.llm.documents`.
+    A null text has no words and stays null. A text shorter than a window loses nothing, and every
+    window of a long one is judged. Repeated rows are one document and do not repeat each other; see
+    :mod:`tablework.llm.documents`. An empty table stays empty.
     """
     if min(window, minimiser_words, passes) < 1:
         raise ValueError("window, minimiser_words and passes must be at least 1")

@@ -40,6 +40,17 @@ def test_each_stage_removes_its_own_kind_and_clean_text_arrives(spark, frame, co
     }
 
 
+def test_an_article_with_many_bylines_arrives_and_no_stub_does(spark, frame, corpus, plain_ids):
+    article = "\n".join(prose(seed, 60) for seed in range(4))
+    texts = {number: f"By {prose(100 + number, 4)}\n{article}" for number in range(15)}
+    texts |= {number: f"{prose(number, 35)}\n{prose(99, 20)}" for number in range(20, 35)}
+    docs = [(number, text, "en", f"site {number}", 0) for number, text in texts.items()]
+    frame(DOCUMENTS, docs).write.parquet(f"{corpus}/documents.parquet")
+    lengths = dict(rows(corpus_pipeline.run(spark, corpus).groupBy("doc_id").sum("length")))
+    assert 0 in lengths and max(lengths) < 15
+    assert lengths == {number: len(plain_ids(texts[number])) + 1 for number in lengths}
+
+
 @pytest.mark.parametrize(
     "stage, kept",
     [

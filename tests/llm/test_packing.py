@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations, permutations, product
 
 import numpy as np
 import pytest
@@ -82,3 +82,36 @@ def test_lengths_that_cannot_be_placed_stay_visible(cluttered):
 
 def test_no_documents(frame, tokenizer_path):
     assert rows(pack(cut_into_pieces(frame(DOCS, []), tokenizer_path, 2))) == []
+
+
+def test_the_search_leaves_no_gainful_exchange_and_is_nearly_always_optimal():
+    def totals(lengths):
+        return {sum(some) for count in range(3) for some in combinations(lengths, count)}
+
+    def fewest_bins(lengths, rooms=()):
+        if not lengths:
+            return len(rooms)
+        first, *rest = lengths
+        places = [at for at, room in enumerate(rooms) if room >= first]
+        options = [(*rooms[:at], rooms[at] - first, *rooms[at + 1 :]) for at in places]
+        return min(fewest_bins(rest, option) for option in [*options, (*rooms, 100 - first)])
+
+    draw, excess = random.Random(11), Counter()
+    for _ in range(300):
+        lengths = [draw.randint(18, 55) for _ in range(9)]
+        bins = improve(best_fit(lengths, 100), 100)
+        assert sorted(sum(bins, [])) == sorted(lengths) and max(map(sum, bins)) <= 100
+        excess[len(bins) - fewest_bins(lengths)] += 1
+        could_spare_one = sum(lengths) <= 100 * (len(bins) - 1)
+        for taker, giver in permutations(bins, 2) if could_spare_one else ():
+            gains = {given - back for given, back in product(totals(giver), totals(taker))}
+            room = 100 - sum(taker)
+            assert sum(taker) <= sum(giver) or not any(0 < gain <= room for gain in gains)
+    assert max(excess) <= 1 and excess[0] >= 294
+
+
+def test_equal_lengths_are_taken_in_the_order_of_the_input(frame):
+    pieces = frame("number int, length int", [(number, 3) for number in range(6)]).coalesce(1)
+    placed = rows(pack(pieces, capacity=10), "number", "sequence_id", "offset")
+    assert [offset for _, _, offset in placed] == [0, 3, 6] * 2
+    assert len({sequence_id for _, sequence_id, _ in placed[:3]}) == 1
