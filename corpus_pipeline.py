@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns of ``documents``, with ``n_chars`` counted anew where lines can
-go; other columns are dropped. An empty table stays empty. The operators say what becomes of null
-and repeated ids.
+go; other columns are dropped. Every stage takes a text of any length whole, and an empty table
+stays empty. The operators say what becomes of null and repeated ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tablework.llm import packing
 from tablework.llm.corpus import DOCUMENT_COLUMNS, SEQUENCE_END_ID, TOKENIZER, read_corpus_table
 from tablework.llm.decontamination import find_leaks
 from tablework.llm.line_dedup import remove_cross_site_lines
-from tablework.llm.quality_rules import apply_quality_rules
+from tablework.llm.quality_rules import MIN_WORDS, apply_quality_rules
 from tablework.llm.simhash import drop_near_copies
 from tablework.llm.tokenizing import tokenizer_file
 from tablework.staging import staged_result
@@ -27,9 +27,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share. Null and empty texts lose nothing and stay.
 
-    A text that many sources reprint whole goes on whole, so that the next stage keeps one copy.
+    An article that many sources reprint goes on whole, whatever bylines they add, and is left to
+    the next stage. A document that the removal leaves with too few words goes.
     """
-    return _with_kept_text(remove_cross_site_lines(docs, site="source", spare_reprints=True))
+    cleaned = remove_cross_site_lines(docs, site="source", spare_reprints=True)
+    is_long_enough = F.col("kept_text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
+    return _with_kept_text(cleaned.where((F.col("n_removed_lines") == 0) | is_long_enough))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
