@@ -1,5 +1,6 @@
 """Connected components of a graph of any size, by turning it into stars."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ from tablework.staging import stage
 EDGE = "node bigint, root bigint"
 
 _EDGES_PER_FOLD = 1_000_000
+_EDGES_PER_SALT = 64
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves are left out. Each step lets every node skip to its root's root, brings the
     edges of a node together, and has each task contract what it sees. A component is never
-    gathered: its members only point at it. Chains shorten by a constant factor per step.
+    gathered: its members only point at it. Chains shorten by a constant factor per step. Repeated
+    edges are dropped first, and while some node has many, each node's edges are salted.
     """
     ends = edges.toDF("one", "other").where("one != other")
     stars = stage(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root"))
-    while not _is_settled(stars):
+    while (most := _most_roles(stars)) > 1:
         onward = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
-        skipped = lookup_join(stars, onward, ["root"]).select("node", F.least("root", "onward"))
-        stars = stage(skipped.repartition("node").mapInArrow(_contract, EDGE))
+        ahead = lookup_join(stars, onward, ["root"])
+        skipped = ahead.selectExpr("node", "least(root, onward) AS root")
+        salt = F.pmod(F.hash("root"), F.lit(math.ceil(most / _EDGES_PER_SALT)))
+        stars = stage(skipped.distinct().repartition("node", salt).mapInArrow(_contract, EDGE))
     return stars
 
 
@@ -65,8 +70,8 @@ def _fold(pairs: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_member], "root": nodes[roots[is_member]]})
 
 
-def _is_settled(stars: DataFrame) -> bool:
-    """Whether each node has just one edge, to a root that has none itself."""
+def _most_roles(stars: DataFrame) -> int:
+    """The most edges of any node, plus one if it is a root too. For finished stars that is 1."""
     ends = stars.selectExpr("posexplode(array(node, root)) AS (is_root, node)").groupBy("node")
     roles = F.expr("sum(1 - is_root) + max(is_root) AS roles")
-    return ends.agg(roles).where("roles > 1").isEmpty()
+    return ends.agg(roles).agg(F.max("roles")).first()[0] or 0
