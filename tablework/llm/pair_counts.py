@@ -94,9 +94,8 @@ def contributions(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
         raise ValueError("a merge takes at least two runs")
     slabs = max(math.ceil(runs.select("spill").distinct().count() / fan_in), 1)
     runs = runs.withColumn("slab", F.pmod(F.xxhash64("spill"), F.lit(slabs)))
-    counts = _merged(runs.select("digit", "slab", "pairs"), slabs, fan_in)
-    copies = counts.withColumn("slab", F.expr(f"explode(sequence(0L, {slabs - 1}L))"))
-    shares = _by_digit(runs.unionByName(copies, allowMissingColumns=True), slabs).applyInArrow(
+    counts = _counts_for_slabs(runs.select("digit", "slab", "pairs"), slabs, fan_in)
+    shares = _by_digit(runs.unionByName(counts, allowMissingColumns=True), slabs).applyInArrow(
         _stream_back, "spill bigint, n_best binary, count_sum binary"
     )
     return shares.groupBy("spill").applyInArrow(
@@ -104,13 +103,19 @@ def contributions(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     )
 
 
-def _merged(runs: DataFrame, slabs: int, fan_in: int) -> DataFrame:
-    """One run of pairs and counts per digit, merged slab by slab and then level by level."""
+def _counts_for_slabs(runs: DataFrame, slabs: int, fan_in: int) -> DataFrame:
+    """For each slab, a copy of every digit's run of pairs with their counts over all slabs.
+
+    Runs are merged level by level, and the result is handed down the same levels again.
+    """
     merged = _by_digit(runs, slabs).applyInArrow(_merge, "digit bigint, slab bigint, pairs binary")
     if slabs == 1:
         return merged
     fewer = merged.withColumn("slab", F.expr(f"slab DIV {fan_in:d}"))
-    return _merged(fewer, math.ceil(slabs / fan_in), fan_in)
+    above = _counts_for_slabs(fewer, math.ceil(slabs / fan_in), fan_in)
+    below = f"sequence(slab * {fan_in}, least((slab + 1) * {fan_in}, {slabs}) - 1)"
+    spread = above.repartition(task_count(runs.sparkSession), "digit", "slab")
+    return spread.withColumn("slab", F.explode(F.expr(below)))
 
 
 def _by_digit(runs: DataFrame, slabs: int) -> GroupedData:
