@@ -126,7 +126,7 @@ def compare_scan_costs(
     def measure(layout: str, name: str) -> tuple:
         totals = scan(copies[layout], scans[name], columns).agg(*digest)
         found, reading = metered(spark, totals.first)
-        return layout, name, *reading, *found
+        return layout, name, reading.bytes_read, reading.rows_read, *found
 
     measured = run_together(spark, *(partial(measure, *one) for one in product(layouts, scans)))
     results = "collect_set(struct(row_count, checksum)) OVER (PARTITION BY scan)"
