@@ -12,7 +12,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +60,8 @@ def find_leaks(
     if window < 1:
         raise ValueError("a window has at least one word")
     blocks = _blocks(benchmark, text_columns, words_per_automaton)
-    indexes = (docs.sparkSession.sparkContext.broadcast(_Index(items, window)) for items in blocks)
+    context = docs.sparkSession.sparkContext
+    indexes = (context.broadcast(_WithClasses(_Index(items, window))) for items in blocks)
     index, hits = next(indexes), []
     for following in indexes:
         scanned = with_fields(docs.select(*key_columns(), "text"), _scanned(index))
@@ -126,6 +127,16 @@ class _Index:
         return set(self._item_ids[self._owners[first:end]])
 
 
+class _WithClasses:
+    """Pickles to its value with the classes that it needs, which a broadcast would only name."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def _spelled(words: Words) -> pa.Array:
     return cut_at(np.frombuffer(words.spaced, np.uint8), words.bounds)
 
