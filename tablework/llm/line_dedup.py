@@ -18,6 +18,8 @@ from tablework.staging import stage, staged_result
 
 MIN_SITES = 10
 SKETCH_BITS = 9
+REPRINT_SHARE = 0.75
+STUB_CHARACTERS = 400
 
 _MARGIN_IN_STANDARD_ERRORS = 6
 
@@ -35,8 +37,9 @@ def remove_cross_site_lines(
     sites. Lines are compared by a 64-bit hash of their text without surrounding white space.
 
     An article that so many sites reprint consists of such lines, and only its bylines are left.
-    With ``spare_reprints`` a document that would lose more than half of its characters loses none,
-    which leaves it to the removal of near copies.
+    With ``spare_reprints`` such a document loses nothing, which leaves it to the removal of near
+    copies. It is one that would lose over ``REPRINT_SHARE`` of its characters, or most of them and
+    keep fewer than ``STUB_CHARACTERS``.
 
     Blank lines stay. A null site adds to no line's spread, and repeated rows add nothing either. A
     null text has no lines and stays null; an empty one is one blank line; of a long one every line
@@ -58,7 +61,8 @@ def remove_cross_site_lines(
     def cleaned(spread: Column, lines: Column) -> Column:
         if spare_reprints:
             lost = _characters(F.transform(spread, lambda number: lines[number]))
-            spread = F.when(spread.isNotNull() & (2 * lost <= _characters(lines)), spread)
+            sizes = F.struct(lost.alias("lost"), _characters(lines).alias("total"))
+            spread = F.when(spread.isNotNull() & ~let(sizes, _is_reprint), spread)
         return let(spread, lambda removed: without(removed, lines))
 
     return with_findings(
@@ -104,6 +108,11 @@ def _boilerplate_by_document(
     return removed.groupBy(*KEY).agg(F.collect_set("number").alias("numbers"))
 
 
+def _is_reprint(sizes: Column) -> Column:
+    lost, kept = sizes["lost"], sizes["total"] - sizes["lost"]
+    return (lost > REPRINT_SHARE * sizes["total"]) | (kept < F.least(lost, F.lit(STUB_CHARACTERS)))
+
+
 def _characters(lines: Column) -> Column:
     return F.length(F.concat_ws("", F.transform(lines, _trimmed))).cast("bigint")
 

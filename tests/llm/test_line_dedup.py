@@ -70,6 +70,13 @@ def test_reprints_can_be_spared_while_their_lines_go_elsewhere(frame):
     ]
 
 
+def test_a_document_with_enough_text_of_its_own_is_no_reprint(frame):
+    sizes = [30, 330, 390, 500, 2000]
+    docs = [(size, f"{'o' * size}\n{'s' * 1000}", str(size)) for size in sizes]
+    cleaned = remove_cross_site_lines(frame(SOURCED, docs), min_sites=2, spare_reprints=True)
+    assert rows(cleaned.where("n_removed_lines = 1"), "doc_id") == [(500,), (2000,)]
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     spreads = [5, *range(990, 1011), 5000]
     occurrences = spark.range(5000).selectExpr(
