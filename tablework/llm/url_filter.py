@@ -79,7 +79,9 @@ def filter_urls(
     if seeds is None:
         seeds = likely_seeds(links, ruled.where(f"path = '/' AND fitting.verdict = '{ALLOW}'"))
     reputations = judge_hosts(links, seeds, min_distrust, damping, tolerance)
-    judged = lookup_join(lookup_join(addresses, ruled, _ADDRESS), reputations, ["host"])
+    # The ruled addresses grow with the pages, and compress so well that they would pass for few.
+    judged = lookup_join(addresses, reputations, ["host"])
+    judged = lookup_join(judged, ruled, _ADDRESS, strategy="shuffle_hash")
     return judged.selectExpr(
         *addresses.columns,
         "fitting.rule",
