@@ -48,6 +48,8 @@ _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
 _OTHER_STRING = rf'"(?:[^"\\]|\\.){{0,{_LONG_NAME}}}+"|"{_STRING_REST}(?!\s*+:)'
 _NEXT_LONG_NAME = rf'\G((?:[^"]++|{_OTHER_STRING})*+)"({_STRING_REST})'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SPACE = r"[ \t\r\n]*+"
 _BRACKET_AND_REST = rf'[\[\]{{}}](?:[^"\[\]{{}}]++|"{_STRING_REST})*+'
 
 # The depth of a bracket follows from its place among all brackets and among those of its own kind,
@@ -136,12 +138,17 @@ def has_member(value: Column, name: str) -> Column:
 def only_string(text: Column, name: str) -> Column:
     """The string in JSON text of the form ``{name: string}``; null for any other text.
 
-    Unlike :func:`parse`, this has no lambda, so the steps that use it stay in generated code.
+    Unlike :func:`parse`, this has no lambda, so the steps that use it stay in generated code. The
+    parser's limits do not apply: every other name is exchanged for a short flag, and only the last
+    member is asked for, so those that it overrides are checked but never copied.
     """
-    sealed = F.regexp_replace(text, r'"[ \t\r\n]*+\}[ \t\r\n]*+\z', f'","{_SEAL}":""}}')
-    members = _read(sealed, "map<string,string>")
-    has_no_other = F.array_distinct(F.map_keys(members)) == F.lit([name, _SEAL])
-    return F.when(has_no_other, F.try_element_at(F.map_values(members), F.lit(-2)))
+    own = '"{}"'.format("".join(rf"(?:\Q{one}\E|\\u(?i:{ord(one):04x}))" for one in name))
+    next_other_name = rf'\G((?:[^"]++|{own}|"{_STRING_REST}(?!\s*+:))*+){_VALID_STRING}'
+    last_member = _SPACE.join([own, ":", f"({_VALID_STRING})", r"\}", r"\z"])
+    flagged = F.regexp_replace(text, next_other_name, f'$1"{_NAME_HOLDER}":true,"{_STAND_IN}"')
+    sealed = F.regexp_replace(flagged, last_member, f'"{_SEAL}":$1}}')
+    members = _read(sealed, f"`{_NAME_HOLDER}` boolean, `{_SEAL}` string")
+    return F.when(members[_NAME_HOLDER].isNull(), members[_SEAL])
 
 
 def characters_of(string: Column) -> Column:

@@ -4,6 +4,7 @@ All texts are made up for the tests, and some are deliberately damaged.
 """
 
 import json
+import random
 import time
 
 import pytest
@@ -13,10 +14,11 @@ from tablework.functions import json_text, tagged
 from tablework.jobs import listings
 from tablework.plans.exchange import queries as exchange
 from tablework.plans.inventory.queries import object_details
+from tablework.plans.items.queries import get_items
 from tablework.plans.latency.queries import latency_summary_report, unwrap_notifications
 from tablework.plans.listings import queries as pages
 from tablework.plans.messages.queries import route_outcomes_stream, system_test_run
-from tests.helpers import at, rows
+from tests.helpers import at, rows, s
 
 
 def nested(depth, core='"a\\"]"'):
@@ -66,6 +68,42 @@ def test_all_readers_let_the_last_of_a_repeated_tag_win(evaluate):
     assert evaluate(tagged.text, texts) == evaluate(by_parsing, texts) == expected
 
 
+def test_a_key_is_read_whatever_its_overridden_repeat_holds(spark, dataset):
+    keys = [f'{{"S":{{{extra}}},"S":"p"}}' for extra in EXTRAS.values()]
+    keys += [f'{{{extra},"S":"p"}}' for extra in EXTRAS.values()]
+    keys += [f'{{"S":{nested(3000, "01")},"S":"p"}}', f'{{"S":{{"{LONG_NAME}\n":1}},"S":"p"}}']
+    gets = [(turn, at(0), "get", {"PK": pk, "SK": s("x")}, None) for turn, pk in enumerate(keys)]
+    folder = dataset(keyed_items=[("p", "x", {})], item_requests=gets)
+    found = [True] * len(EXTRAS) + [False] * (len(EXTRAS) + 2)
+    assert rows(get_items(spark, folder), "request_id", "found") == list(enumerate(found))
+
+
+def test_tagged_strings_equal_those_of_a_plain_parser(evaluate):
+    draw = random.Random(11)
+    names = ['"S"'] * 6 + ['"\\u0053"', '"s"', '"N"', '"\\"S"', '""']
+    values = ['"a"', '""', '"S"', '"\\"S\\":\\"b"', '"\\u00e9\\\\"', '"$1"', "1", "null", '["S"]']
+
+    def an_object(depth):
+        sides = names, [*values, an_object(depth - 1)] if depth else values
+        colons = draw.choices([":", " : "], k=draw.randint(1, 3))
+        return "{" + ",".join(colon.join(map(draw.choice, sides)) for colon in colons) + "}"
+
+    def damaged(text):
+        place, stray = draw.randrange(len(text) + 1), draw.choice(["", *'"\\{}[],: \n\f'])
+        return text[:place] + stray + text[place + draw.randrange(2) :]
+
+    def plainly(text):
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            return None
+        return parsed["S"] if list(parsed) == ["S"] and isinstance(parsed["S"], str) else None
+
+    texts = [an_object(2) for _ in range(3000)]
+    texts += [damaged(text) for text in texts * 5]
+    assert evaluate(tagged.text, texts) == list(map(plainly, texts))
+
+
 def test_many_members_with_a_repeat_take_seconds(evaluate):
     text = "{" + "".join(f'"m{number}":{number},' for number in range(100_000)) + '"m0":-1}'
 
