@@ -2,15 +2,20 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.operators.placement import arranged_for_writing
+from tablework.session import run_together
 from tablework.sources.storage import StoragePath
 from tablework.staging import stage
 
 Partition = tuple[int, ...]
 
+_EMPTIED_AT_ONCE = 16
+
 
 def quoted_name(name: str) -> str:
     """A possibly dotted database or table name, safe to put into SQL."""
@@ -71,12 +76,11 @@ class CatalogTable:
         """Make ``rows`` the contents of ``partitions``, by default of all; touch no other.
 
         Dynamic overwrite alone would keep the old rows of a partition that has no new ones, so
-        such partitions are emptied explicitly. Both steps can be repeated after a stop.
+        such partitions are emptied, side by side. Both steps can be repeated after a stop.
         """
         self.create_if_missing()
         self._check_location()
-        stored = self.read()
-        rows = stage(rows.to(stored.schema))
+        rows = stage(rows.to(self.read().schema))
         filled = {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
         existing = self.partitions()
         replaced = existing | filled if partitions is None else set(partitions)
@@ -90,12 +94,9 @@ class CatalogTable:
         if filled - existing:
             added = " ".join(map(self._partition_clause, filled - existing))
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {added}")
-        for partition in (replaced & existing) - filled:
-            nulls = ", ".join("NULL" for name in stored.columns if name not in self.partition_by)
-            self.spark.sql(
-                f"INSERT OVERWRITE {self._sql_name} {self._partition_clause(partition)} "
-                f"SELECT {nulls} WHERE false"
-            )
+        no_rows = rows.drop(*self.partition_by).limit(0)
+        for some in batched((replaced & existing) - filled, _EMPTIED_AT_ONCE):
+            run_together(self.spark, *(partial(self._overwrite, one, no_rows) for one in some))
         self.spark.catalog.refreshTable(self._sql_name)
 
     @property
@@ -106,6 +107,12 @@ class CatalogTable:
         values = zip(self.partition_by, partition, strict=True)
         return "PARTITION ({})".format(", ".join(f"{name} = {value:d}" for name, value in values))
 
+    def _overwrite(self, partition: Partition, rows: DataFrame) -> None:
+        # Writes through the table would share one temporary folder, and could not run side by side.
+        values = zip(self.partition_by, partition, strict=True)
+        folders = (f"{name}={value:d}" for name, value in values)
+        rows.write.parquet("/".join([self.location, *folders]), mode="overwrite")
+
     def _check_location(self) -> None:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name}").collect()
         actual = [row.data_type for row in described if row.col_name == "Location"][-1]

@@ -58,6 +58,19 @@ def test_days_are_replaced_one_by_one_even_with_no_rows(spark, tables, tmp_path)
     assert rows(sales.load_days(cancelled, in_a_new_catalog, MONDAY)) == []
 
 
+def test_many_days_are_emptied_at_once_and_can_be_filled_again(spark, frame, tables, tmp_path):
+    days = [datetime(1995, 6, day) for day in range(1, 31)]
+    june = replace(tables, orders=frame(ORDERS, [(1, 1.0, day) for day in days]))
+    first, *_, spared = dates = [day.date() for day in days]
+    table = sales.daily_table(spark, unique_name("daily"), str(tmp_path / "100% daily"))
+    sales.load_days(june, table, first, spared)
+    sales.load_days(replace(june, orders=frame(ORDERS, [])), table, first, dates[-2])
+    assert rows(table.read(), "o_orderdate") == [(spared,)]
+    assert rows(spark.read.parquet(table.location), "o_orderdate") == [(spared,)]
+    sales.load_days(june, table, first)
+    assert rows(table.read(), "o_orderdate") == [(first,), (spared,)]
+
+
 def test_a_month_is_the_sum_of_its_days(spark, tables, tmp_path):
     table = sales.monthly_table(spark, unique_name("monthly"), str(tmp_path))
     stored = sales.load_month(tables, table, date(1995, 6, 30))
