@@ -1,6 +1,9 @@
 """Replaying a mixed log of write requests, where each outcome depends on those before it.
 
-The log is partitioned by key and sorted, and tasks stream through it with one item in memory. The
+Most keys get one kind of request only. Those go to the bulk planners, which need no order of rows
+and no Python, however busy the key.
+
+The rest is partitioned by key and sorted, and tasks stream through it with one item in memory. The
 log of a hot key is cut into slices that are replayed side by side, each from a guess at the item it
 starts with. The slices' net effects then give better guesses, and slices whose guess was wrong are
 replayed, until every slice starts from exactly what the one before it left. Puts, patches and
@@ -9,7 +12,7 @@ counter steps settle in two or three passes; every pass settles at least one mor
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions import tagged, tagged_tree
+from tablework.jobs.items import writes
 from tablework.jobs.items.model import (
     CONDITION_FAILED,
     COUNTER,
@@ -36,14 +40,15 @@ from tablework.jobs.items.model import (
 )
 from tablework.jobs.items.writes import WritePlan, keyed_requests
 from tablework.operators.ordering import SLICE, last_per_key, sliced
-from tablework.operators.skew import split_hot
-from tablework.session import arrow_schema, materialize, task_count
+from tablework.operators.skew import lookup_join, split_hot
+from tablework.session import arrow_schema, materialize, run_together, task_count
 from tablework.staging import stage, staged_result
 
 Item = dict[str, str] | None
 
 WRITE_OPS = ("put", "put_if_absent", "update", "add", "increment", "delete")
 
+_KIND, _MIXED = "kind_of_key", "mixed"
 _SLICE_KEY = [*KEY, SLICE]
 # Splitting a key replays it at least twice, which pays only well above the usual threshold.
 _TOLERANCE = 4
@@ -66,6 +71,31 @@ def plan_replay(
 
     Steps move the attribute ``counter``. No write may leave one of ``index_keys`` mistyped.
     """
+    planners = {
+        "put": partial(writes.plan_puts, index_keys=index_keys),
+        "put_if_absent": partial(writes.plan_inserts, index_keys=index_keys),
+        "update": partial(writes.plan_updates, index_keys=index_keys),
+        "add": partial(writes.plan_counter_steps, counter=counter),
+        "delete": writes.plan_deletes,
+        _MIXED: partial(plan_walk, counter=counter, index_keys=index_keys),
+    }
+    routed = stage(_with_kind_of_key(items, requests, index_keys), [_KIND])
+
+    def plan(kind: str) -> WritePlan:
+        return planners[kind](items, routed.where(F.col(_KIND) == kind).drop(_KIND))
+
+    kinds = sorted(kind for (kind,) in routed.select(_KIND).distinct().collect()) or ["put"]
+    plans = run_together(requests.sparkSession, *(partial(plan, kind) for kind in kinds))
+    return reduce(WritePlan.union, plans)
+
+
+def plan_walk(
+    items: DataFrame,
+    requests: DataFrame,
+    counter: str = COUNTER,
+    index_keys: Sequence[str] = INDEX_KEYS,
+) -> WritePlan:
+    """The result of :func:`plan_replay`, found by walking through the requests of every key."""
     replay = partial(_replay, counter, index_keys)
     keyed = materialize(keyed_requests(requests, *WRITE_OPS))
     log = keyed.where("reason IS NULL").select(*KEY, *REQUEST_ORDER, "op", "attrs")
@@ -86,6 +116,25 @@ def plan_replay(
     return WritePlan(verdicts, finals.where("attrs IS NOT NULL").unionByName(deleted))
 
 
+def _with_kind_of_key(
+    items: DataFrame, requests: DataFrame, index_keys: Sequence[str]
+) -> DataFrame:
+    """The write requests with the one kind that their key gets, if there is only one.
+
+    A key with mistyped index keys, sent or stored, counts as mixed too: the bulk planners do not
+    all refuse those, or not before other faults.
+    """
+    is_mistyped = F.size(mistyped_index_keys(index_keys)) > 0
+    own_kind = F.when(is_mistyped, _MIXED).otherwise(F.expr("IF(op = 'increment', 'add', op)"))
+    keyed = materialize(keyed_requests(requests, *WRITE_OPS).withColumn(_KIND, own_kind))
+    valid = keyed.where("reason IS NULL")
+    stored = items.where(is_mistyped).select(*KEY, F.lit(_MIXED).alias(_KIND))
+    only_kind = F.when(F.min(_KIND) == F.max(_KIND), F.min(_KIND)).otherwise(_MIXED)
+    kinds = valid.select(*KEY, _KIND).union(stored).groupBy(*KEY).agg(only_kind.alias(_KIND))
+    routed = lookup_join(valid.drop(_KIND), kinds, KEY, "inner")
+    return routed.unionByName(keyed.where("reason IS NOT NULL")).select(*requests.columns, _KIND)
+
+
 class _Read(NamedTuple):
     """Attributes with what the JVM has read in them, so that no request is parsed in Python."""
 

@@ -35,6 +35,12 @@ class WritePlan:
     verdicts: DataFrame
     changes: DataFrame
 
+    def union(self, other: "WritePlan") -> "WritePlan":
+        """This plan together with one for other keys."""
+        return WritePlan(
+            self.verdicts.unionByName(other.verdicts), self.changes.unionByName(other.changes)
+        )
+
     def rejected(self) -> DataFrame:
         """The rejected requests with their reasons."""
         return self.verdicts.where("reason IS NOT NULL")

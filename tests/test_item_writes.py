@@ -21,6 +21,7 @@ PLANNERS = {
     writes.plan_deletes: ["delete"],
     replay.plan_replay: replay.WRITE_OPS,
 }
+REPLAYS = [replay.plan_replay, replay.plan_walk]
 
 
 def whole(value):
@@ -107,6 +108,36 @@ def test_bulk_writes_equal_single_ones(spark, frame, tmp_path, workload, either_
     assert rows(logged, "request_id") == sorted(zip(rejected))
 
 
+def test_keys_with_one_kind_of_request_get_the_verdicts_of_a_walk(frame, workload, either_path):
+    items, sent = workload
+    kinds = [*PLANNERS.values(), ["add", "increment"]]
+    requests = []
+    for number, moment, _, _, attrs in sent:
+        place = number % 130
+        ops = kinds[place % len(kinds)]
+        typed = {name: text for name, text in (attrs or {}).items() if not name.startswith("GSI")}
+        op = ops[number // 130 % len(ops)]
+        requests.append((number, moment, op, key(f"k{place}"), typed if place % 5 else attrs))
+    tables = frame("keyed_items", items), frame("item_requests", requests)
+    routed, walked = replay.plan_replay(*tables), replay.plan_walk(*tables)
+    verdict = "request_id", "reason"
+    assert rows(routed.verdicts, *verdict) == rows(walked.verdicts, *verdict)
+    stored = {(pk, sk): attrs for pk, sk, attrs in [*items, *rows(routed.changes)]}
+    expected, _ = one_at_a_time(items, requests, replay.WRITE_OPS)
+    assert {place: attrs for place, attrs in stored.items() if attrs is not None} == expected
+
+
+def test_keys_with_one_kind_of_request_are_not_walked(frame, monkeypatch):
+    monkeypatch.delattr(replay, "_replay")
+    sent = enumerate([("add", "a"), ("increment", "a"), ("put", "b")] * 3)
+    requests = [(turn, at(0), op, key(pk), {"views": n(turn)}) for turn, (op, pk) in sent]
+    items = frame("keyed_items", [])
+    plan = replay.plan_replay(items, frame("item_requests", requests))
+    assert rows(plan.changes) == [("a", "x", {"views": n(21)}), ("b", "x", {"views": n(8)})]
+    idle = replay.plan_replay(items, frame("item_requests", []))
+    assert rows(idle.changes) == rows(idle.verdicts) == []
+
+
 def test_a_hot_counter_that_is_deleted_at_a_limit_is_replayed_exactly(frame, hot):
     steps = [("add", {"views": n(1)}), ("delete", {"views": n(7)})] * 40
     requests = [(turn, at(turn), op, key("a"), attrs) for turn, (op, attrs) in enumerate(steps)]
@@ -126,7 +157,7 @@ def test_a_hot_counter_settles_in_one_further_pass(frame, hot, monkeypatch):
     assert len(passes) == 3
 
 
-@pytest.mark.parametrize("planner", [writes.plan_counter_steps, replay.plan_replay])
+@pytest.mark.parametrize("planner", [writes.plan_counter_steps, *REPLAYS])
 def test_a_counter_that_outgrows_a_whole_number_takes_no_more_steps(frame, planner):
     steps = enumerate([-1, 1, 1, -5])
     requests = [(turn, at(0), "add", key("a"), {"views": n(step)}) for turn, step in steps]
@@ -147,20 +178,22 @@ def test_a_mistyped_item_refuses_updates_until_one_repairs_all_its_keys(frame):
 
 
 @pytest.mark.parametrize(
-    "planner", [writes.plan_puts, writes.plan_inserts, writes.plan_updates, replay.plan_replay]
+    "planner", [writes.plan_puts, writes.plan_inserts, writes.plan_updates, *REPLAYS]
 )
 @pytest.mark.parametrize("index_keys, written", [(["owner"], ["a"]), ([], ["a", "b"])])
 def test_the_caller_names_the_index_keys(frame, planner, index_keys, written):
     sent = enumerate([("a", {"GSI1PK": n(1)}), ("b", {"owner": n(1)})])
-    requests = [(turn, at(0), PLANNERS[planner][0], key(pk), attrs) for turn, (pk, attrs) in sent]
+    op, *_ = PLANNERS.get(planner, replay.WRITE_OPS)
+    requests = [(turn, at(0), op, key(pk), attrs) for turn, (pk, attrs) in sent]
     tables = frame("keyed_items", []), frame("item_requests", requests)
     assert rows(planner(*tables, index_keys=index_keys).changes, "pk") == list(zip(written))
 
 
-def test_a_replay_steps_the_counter_that_the_caller_names(frame, either_path):
+@pytest.mark.parametrize("planner", REPLAYS)
+def test_a_replay_steps_the_counter_that_the_caller_names(frame, either_path, planner):
     requests = [(turn, at(turn), "add", key("a"), {"likes": n(2)}) for turn in range(60)]
     items = frame("keyed_items", [("a", "x", {"likes": n(1), "views": n(5)})])
-    plan = replay.plan_replay(items, frame("item_requests", requests), counter="likes")
+    plan = planner(items, frame("item_requests", requests), counter="likes")
     assert rows(plan.changes) == [("a", "x", {"likes": n(121), "views": n(5)})]
 
 
