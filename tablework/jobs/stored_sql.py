@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablework.session import run_together, unique_name
+from tablework.session import own_session, run_together, unique_name
 from tablework.sources.metering import VECTORED_READS, metered
 from tablework.sources.partitioned import quoted_name
 from tablework.sources.storage import StoragePath
@@ -105,8 +105,7 @@ class ResultStore:
 
     def _plan(self, query: str, database: str, parameters: Mapping | None) -> DataFrame:
         # The current database belongs to a session, so every execution gets a copy of its own.
-        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
-        session.conf.set(VECTORED_READS, "false")
+        session = own_session(self.spark, {VECTORED_READS: "false"})
         session.catalog.setCurrentDatabase(quoted_name(database))
         return session.sql(query, args=dict(parameters or {}))
 

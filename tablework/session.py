@@ -48,6 +48,18 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, earlier)
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other ``settings``, which reach no job that runs beside it."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same ``rows`` in a copy of their session, for one action that needs other settings."""
+    session = own_session(rows.sparkSession, settings)
+    datasets = session._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which a job spreads work that it partitions by hand."""
     shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyarrow import parquet as arrow_parquet
 from pyspark.sql import DataFrame, SparkSession
 
-from tablework.session import arrow_batch, arrow_schema, session_setting
+from tablework.session import arrow_batch, arrow_schema, with_settings
 from tablework.sources.storage import StoragePath, open_in_task
 
 ROWS_PER_GROUP = 200_000
@@ -26,9 +26,8 @@ def write_clustered(
     if sort_by:
         rows = rows.orderBy(*sort_by)
     # Spark's default INT96 timestamps carry no statistics, so time filters would skip nothing.
-    setting = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    with session_setting(rows.sparkSession, *setting):
-        rows.write.option("parquet.block.row.count.limit", rows_per_group).parquet(path)
+    rows = with_settings(rows, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+    rows.write.option("parquet.block.row.count.limit", rows_per_group).parquet(path)
 
 
 def row_group_stats(spark: SparkSession, path: str) -> DataFrame:

@@ -1,29 +1,32 @@
 """Intermediate results as Parquet files in the shared folder, and freeing them again."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 
 from pyspark.sql import DataFrame
 
-from tablework.session import shared_folder
+from tablework.session import shared_folder, with_settings
 from tablework.sources.storage import OwnFolder
 
 _temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary_stages")
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(
+    rows: DataFrame, partition_by: Sequence[str] = (), settings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into files that survive the loss of executors.
 
     A checkpoint inherits the planner's guess at its size, whereas files have a real one. Use this
     in loops and after steps whose output is far larger than their input, so that later joins
-    never broadcast on a wrong guess.
+    never broadcast on a wrong guess. Session ``settings`` hold for this computation alone.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "stage")
     _temporary.get([]).append(folder)
-    rows.write.partitionBy(*partition_by).parquet(folder.path, compression="zstd")
+    writer = (with_settings(rows, settings) if settings else rows).write
+    writer.partitionBy(*partition_by).parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

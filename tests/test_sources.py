@@ -183,3 +183,11 @@ def test_remote_storage_is_listed_like_mounted_storage(tmp_path):
 def test_files_cannot_be_written_outside_their_root(frame, tmp_path, path):
     with pytest.raises(PythonException, match="not a plain relative file path"):
         file_tree.write_files(frame("path string, body binary", [(path, b"")]), f"{tmp_path}/root")
+
+
+def test_the_settings_of_a_stage_reach_no_other_job(spark):
+    setting = "spark.sql.session.timeZone"
+    usual, zones = spark.conf.get(setting), spark.range(1).selectExpr("current_timezone() AS zone")
+    staged = stage(zones, settings={setting: "Asia/Tokyo"})
+    assert rows(staged.union(zones)) == [(usual,), ("Asia/Tokyo",)]
+    assert staged.sparkSession.conf.get(setting) == spark.active().conf.get(setting) == usual
