@@ -10,8 +10,8 @@ from tablework.jobs.items.index import INDEX_COLUMNS, index_entries, index_key_c
 from tablework.jobs.items.model import COUNTER, KEY, attribute, with_key
 from tablework.operators.ordering import with_position
 from tablework.operators.placement import narrowed_to
-from tablework.operators.skew import lookup_join
-from tablework.session import materialize
+from tablework.operators.skew import hot_keys, lookup_join, salted_join
+from tablework.session import materialize, run_together
 from tablework.staging import stage
 
 _AUTHOR_PREFIX = "AUTHOR#"
@@ -26,8 +26,10 @@ def get_items(
     The counter is 0 where there is none. With ``strict``, a miss fails the job.
     """
     gets = with_key(requests.where("op = 'get'")).select("request_id", *KEY)
-    wanted = narrowed_to(items, gets, KEY)
-    return lookup_join(gets, wanted, KEY).select(
+    wanted, hot = run_together(
+        items.sparkSession, lambda: narrowed_to(items, gets, KEY), lambda: hot_keys(gets, KEY)
+    )
+    return salted_join(gets, wanted, KEY, hot).select(
         "request_id",
         F.expr(f"IF(attrs IS NULL, {_FAIL if strict else False}, true) AS found"),
         "attrs",

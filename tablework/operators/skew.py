@@ -105,7 +105,19 @@ def lookup_join(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``strategy`` is a join hint,
     for a ``lookup`` whose size the planner would misjudge.
     """
-    if hot := hot_keys(rows, keys):
+    return salted_join(rows, lookup, keys, hot_keys(rows, keys), how, strategy)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys | None,
+    how: str = "left",
+    strategy: str | None = None,
+) -> DataFrame:
+    """:func:`lookup_join` for a caller that has found the ``hot`` keys of ``rows`` already."""
+    if hot:
         # The salt comes from the row and not from chance, so a repeated task repeats itself.
         salt = F.pmod(_row_hash(rows), "_salts")
         every_salt = F.expr("explode(sequence(0, _salts - 1))")
