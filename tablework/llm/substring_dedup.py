@@ -23,7 +23,6 @@ from tablework.llm.batches import SLICE_BYTES, column_function, slices
 from tablework.llm.documents import KEY, key_columns, with_findings
 from tablework.llm.words import Words, merged, spelling
 from tablework.operators.skew import HotKeys, hot_key_rows, hot_keys, lookup_join
-from tablework.session import session_setting
 from tablework.staging import stage, staged_result
 
 WINDOW = 20
@@ -33,7 +32,7 @@ PASSES = 2
 _AS_WRITTEN = spelling()
 _LONGEST_STRETCH = 1024
 _SAMPLES_PER_HOT_MINIMISER = 500
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # A stretch of a document's words. It has no ``words`` once it is known to consist of repeats.
 _STRETCH = "id bigint, text_hash bigint, start int, length int, minimiser bigint, words binary"
@@ -73,14 +72,13 @@ def _repeats_by_document(docs: DataFrame, window: int, gram: int, passes: int) -
     def super_kmers(rows: DataFrame, number: int, count: int) -> DataFrame:
         return rows.mapInArrow(partial(_pack, window, gram, number, count), _STRETCH)
 
-    spark = docs.sparkSession
-    share = min(1.0, _SAMPLES_PER_HOT_MINIMISER / hot_key_rows(spark))
+    share = min(1.0, _SAMPLES_PER_HOT_MINIMISER / hot_key_rows(docs.sparkSession))
     hot = hot_keys(super_kmers(docs.sample(share, seed=1), 0, 1), ["minimiser"], tolerance=share)
 
     judge = partial(_judge_buckets, window, SLICE_BYTES)
-    with session_setting(spark, _FREE_SHUFFLE_FILES, "true"):
-        buckets = (_in_buckets(super_kmers(docs, number, passes), hot) for number in range(passes))
-        judged = reduce(DataFrame.union, (stage(b.mapInArrow(judge, _STRETCH)) for b in buckets))
+    buckets = (_in_buckets(super_kmers(docs, number, passes), hot) for number in range(passes))
+    verdicts = (one.mapInArrow(judge, _STRETCH) for one in buckets)
+    judged = reduce(DataFrame.union, (stage(one, settings=_FREE_SHUFFLE_FILES) for one in verdicts))
 
     undecided, place = judged.where("words IS NOT NULL"), F.struct(*_PLACE)
     earliest = undecided.groupBy("words").agg(F.min(place).alias("earliest"))
