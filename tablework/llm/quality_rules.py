@@ -115,17 +115,8 @@ def apply_quality_rules(
     """
     text = F.coalesce("text", F.lit(""))
 
-    def first_failure(line: Column) -> Column:
-        failures = (F.when(fails(line), name) for name, fails in rules.items())
-        return F.when(line != "", F.coalesce(*failures, F.lit(None).cast("string")))
-
-    def judged(line: Column, unwrapped: Column) -> Column:
-        return F.struct(line.alias("text"), first_failure(unwrapped).alias("failure"))
-
     def measures(words: Column, lines: Column) -> Column:
         worded = F.filter(lines["text"], lambda line: _trimmed(line) != "")
-        passed = F.filter(lines, lambda line: line["failure"].isNull())["text"]
-        failed = F.filter(lines, lambda line: line["failure"].isNotNull())["text"]
         counts = {
             "n_words": F.size(words),
             "word_chars": _code_points(words),
@@ -137,16 +128,13 @@ def apply_quality_rules(
                 for name in rules
             },
         }
-        lost_share = _code_points(failed) / F.greatest(_code_points(lines["text"]), F.lit(1))
         return F.struct(
             *(count.cast("bigint").alias(name) for name, count in counts.items()),
-            lost_share.alias("lost_share"),
-            F.when(F.isnotnull("text"), F.array_join(passed, "\n")).alias("kept_text"),
+            _lost_share(lines).alias("lost_share"),
+            _kept_text(lines).alias("kept_text"),
         )
 
-    all_lines = let(
-        F.split(text, "\n"), lambda lines: F.zip_with(lines, _unwrapped(lines, wrap_widths), judged)
-    )
+    all_lines = _judged_lines(text, rules, wrap_widths)
     measured = let(_words(text), lambda words: let(all_lines, lambda lines: measures(words, lines)))
     base_failed = F.expr(
         f"n_words < {min_words:d} OR 100 * n_repeat_words > {max_repeated_percent:d} * n_words"
@@ -155,6 +143,62 @@ def apply_quality_rules(
     return with_fields(docs, measured).withColumns({"base_failed": base_failed, "kept": kept})
 
 
+def keep_good_documents(
+    docs: DataFrame,
+    rules: Mapping[str, LineRule] = LINE_RULES,
+    max_lost_share: float = MAX_LOST_SHARE,
+    min_words: int = MIN_WORDS,
+    max_repeated_percent: int = MAX_REPEATED_PERCENT,
+    wrap_widths: tuple[int, int] = WRAP_WIDTHS,
+) -> DataFrame:
+    """Exactly the rows that :func:`apply_quality_rules` keeps, with only ``kept_text`` added.
+
+    As no measure is reported, the tests run from cheap to costly and stop at the first that
+    decides. Repeats are counted only where a bound on them does not already clear the document.
+    Null and empty texts go, a long text is judged whole, and an empty table stays empty.
+    """
+    text = F.coalesce("text", F.lit(""))
+
+    def has_sound_base(words: Column) -> Column:
+        def is_allowed(repeated: Column) -> Column:
+            size = F.size(words).cast("bigint")
+            return 100 * repeated.cast("bigint") <= max_repeated_percent * size
+
+        is_varied = is_allowed(_most_repeated_words(words)) | is_allowed(_repeated_words(words))
+        return (F.size(words) >= min_words) & is_varied
+
+    def if_kept(lines: Column) -> Column:
+        is_kept = (_lost_share(lines) <= max_lost_share) & let(_words(text), has_sound_base)
+        return F.when(is_kept, F.array(_kept_text(lines)))
+
+    kept_text = let(_judged_lines(text, rules, wrap_widths), if_kept)
+    return docs.withColumn("kept_text", F.explode(kept_text))
+
+
+def _judged_lines(text: Column, rules: Mapping[str, LineRule], widths: tuple[int, int]) -> Column:
+    """The ``text`` of each line, and as its ``failure`` the first rule that it fails."""
+
+    def first_failure(line: Column) -> Column:
+        failures = (F.when(fails(line), name) for name, fails in rules.items())
+        return F.when(line != "", F.coalesce(*failures, F.lit(None).cast("string")))
+
+    def judged(line: Column, unwrapped: Column) -> Column:
+        return F.struct(line.alias("text"), first_failure(unwrapped).alias("failure"))
+
+    all_lines = F.split(text, "\n")
+    return let(all_lines, lambda lines: F.zip_with(lines, _unwrapped(lines, widths), judged))
+
+
+def _lost_share(lines: Column) -> Column:
+    failed = F.filter(lines, lambda line: line["failure"].isNotNull())["text"]
+    return _code_points(failed) / F.greatest(_code_points(lines["text"]), F.lit(1))
+
+
+def _kept_text(lines: Column) -> Column:
+    passed = F.filter(lines, lambda line: line["failure"].isNull())["text"]
+    return F.when(F.isnotnull("text"), F.array_join(passed, "\n"))
+
+
 def _unwrapped(lines: Column, widths: tuple[int, int]) -> Column:
     """Each line trimmed, and joined to the neighbours from which only wrapping parts it."""
     narrowest, widest = widths
@@ -180,6 +224,20 @@ def _unwrapped(lines: Column, widths: tuple[int, int]) -> Column:
     return let(F.transform(lines, _trimmed), with_wraps)
 
 
+def _most_repeated_words(words: Column) -> Column:
+    """An upper bound on :func:`_repeated_words` that needs no sorting.
+
+    Each window that repeats an earlier one covers at most its own words and those of that one.
+    Hashes that collide only raise the bound.
+    """
+
+    def window_hash(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, at + step) for step in range(1, _REPEAT_WINDOW)))
+
+    repeats = F.size(words) - F.size(F.array_distinct(F.transform(words, window_hash)))
+    return 2 * _REPEAT_WINDOW * repeats.cast("bigint")
+
+
 def _repeated_words(words: Column) -> Column:
     """The number of words inside any three consecutive words that occur more than once.
 

@@ -4,7 +4,7 @@ import textwrap
 from collections import Counter
 
 from tablework.llm import quality_rules
-from tablework.llm.quality_rules import apply_quality_rules
+from tablework.llm.quality_rules import apply_quality_rules, keep_good_documents
 from tests.helpers import plan_of, rows
 from tests.llm.samples import DOCS, prose, words_of
 
@@ -85,6 +85,24 @@ def test_line_verdicts_equal_brute_force(frame):
         expected.append((number, kept, "\n".join(passed), *counts))
     judged = apply_quality_rules(frame(DOCS, enumerate(texts)))
     assert rows(judged, "doc_id", "kept", "kept_text", *LOSSES) == expected
+    good = keep_good_documents(frame(DOCS, enumerate(texts)))
+    assert rows(good, "doc_id", "kept_text") == [(one[0], one[2]) for one in expected if one[1]]
+
+
+def test_filtering_alone_is_exact_around_the_limit_on_repeats(cluttered):
+    def scattered(count):
+        """Repeats of just three words, for which the cheap bound is tight."""
+        return " ".join(f"a{n % count} b{n % count} c{n % count} x{n}" for n in range(2 * count))
+
+    texts = [f"{scattered(10)} {prose(1, size)}" for size in range(35, 45)]
+    texts += [f"{prose(3, 25)} {prose(4, size)} {prose(3, 25)}" for size in range(45, 55)]
+    texts += [None, "", prose(1, 49), prose(1, 50), prose(2, 200_000), "a " * 500]
+    docs = [*enumerate(texts), (9, texts[9]), (None, texts[9])]
+    good = keep_good_documents(cluttered(DOCS, docs)).where("words = 'extra'")
+    expected = [(doc_id, text) for doc_id, text in docs if not by_brute_force(text)[-1]]
+    assert Counter(rows(good, "doc_id", "kept_text")) == Counter(expected)
+    assert len(expected) == 14
+    assert not re.search("Python|Pandas|Arrow|Exchange", plan_of(good))
 
 
 def test_wrapping_changes_almost_no_verdict(spark, frame, data_root):
@@ -131,3 +149,4 @@ def test_verdicts_agree_with_held_out_labels(spark, data_root):
 
 def test_no_documents(frame):
     assert rows(apply_quality_rules(frame(DOCS, [])), "kept") == []
+    assert rows(keep_good_documents(frame(DOCS, []))) == []
