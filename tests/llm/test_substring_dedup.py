@@ -1,5 +1,7 @@
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -85,3 +87,25 @@ def test_a_word_travels_about_three_times_and_every_window_once():
     lengths = stretches["length"].to_pylist()
     assert sum(length - 19 for length in lengths) == 50_000 - 19
     assert sum(lengths) < 3.3 * 50_000
+
+
+def test_a_pass_frees_its_shuffle_files_and_leaves_the_session_alone(spark, frame, monkeypatch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    left, stage = [], substring_dedup.stage
+
+    def shuffle_files():
+        folders = map(Path, disk.localDirsString())
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    def watched(buckets, settings):
+        before = shuffle_files()
+        staged = stage(buckets, settings=settings)
+        deadline = time.monotonic() + 5
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        left.append((shuffle_files() - before, *map(spark.conf.get, settings)))
+        return staged
+
+    monkeypatch.setattr(substring_dedup, "stage", watched)
+    remove_repeated_passages(frame(DOCS, [(1, prose(1, 500)), (2, prose(2, 500))]), passes=2)
+    assert left == [(set(), "false")] * 2
