@@ -1,6 +1,7 @@
 """The graph of links between hosts, and personalised PageRank on it."""
 
 import math
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tablework.staging import stage, staged_result
 
 DAMPING = 0.85
 TOLERANCE = 0.01
+# The scores are written out after so many steps, which is all that a lost executor can cost.
+STEPS_PER_WRITE = 5
 
 _ANCHOR = r"(?i)<a\s[^<>]*+"
 _ABSOLUTE_TARGET = r"""(?i)\shref\s*+=\s*+["']?+\s*+(?:https?:)?+(//[^/?#\s"'\\]++)"""
@@ -58,19 +61,32 @@ def personalised_pagerank(
     edges = edges.select(*origin, F.pmod(F.xxhash64("target"), blocks).alias("block"), "target")
     edges = edges.repartition(*origin, "block").sortWithinPartitions(*origin, "block").persist()
 
+    def step(nodes: DataFrame) -> DataFrame:
+        # Block -1 has no edges and carries what a node has so far, so a step reads its input once.
+        last_block = F.coalesce(F.when(F.col("moving") > 0, blocks - 1), F.lit(-1))
+        shares = nodes.join(degrees, origin, "left").select(
+            *origin,
+            "score",
+            F.explode(F.sequence(F.lit(-1), last_block)).alias("block"),
+            (F.col("moving") * damping / F.col("degree")).alias("share"),
+        )
+        arrivals = shares.join(edges, [*origin, "block"], "left").selectExpr(
+            "graph",
+            "coalesce(target, node) AS node",
+            "IF(block < 0, score, 0D) AS held",
+            "IF(target IS NULL, 0D, share) AS share",
+        )
+        sums = F.expr("sum(held + share) AS score"), F.expr("sum(share) AS moving")
+        return arrivals.groupBy(*origin).agg(*sums)
+
     try:
-        received = step = stage(seeds.selectExpr(*origin, "1D AS score"))
-        for _ in range(math.ceil(math.log(tolerance, damping))):
-            shares = step.join(degrees, origin).select(
-                *origin,
-                F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-                (F.col("score") * damping / F.col("degree")).alias("score"),
-            )
-            arrivals = shares.join(edges, [*origin, "block"]).groupBy("graph", "target")
-            step = stage(arrivals.sum("score").toDF(*step.columns))
-            if step.isEmpty():
+        nodes = stage(seeds.selectExpr(*origin, "1D AS score", "1D AS moving"))
+        for steps in batched(range(math.ceil(math.log(tolerance, damping))), STEPS_PER_WRITE):
+            if nodes.where("moving > 0").join(degrees, origin, "left_semi").isEmpty():
                 break
-            received = received.union(step)
+            for _ in steps:
+                nodes = step(nodes)
+            nodes = stage(nodes)
     finally:
         edges.unpersist()
-    return received.groupBy(*origin).agg(F.sum("score").alias("score"))
+    return nodes.drop("moving")
