@@ -13,7 +13,7 @@ from tablework.llm import packing
 from tablework.llm.corpus import DOCUMENT_COLUMNS, SEQUENCE_END_ID, TOKENIZER, read_corpus_table
 from tablework.llm.decontamination import find_leaks
 from tablework.llm.line_dedup import remove_cross_site_lines
-from tablework.llm.quality_rules import MIN_WORDS, apply_quality_rules
+from tablework.llm.quality_rules import MIN_WORDS, keep_good_documents
 from tablework.llm.simhash import drop_near_copies
 from tablework.llm.tokenizing import tokenizer_file
 from tablework.staging import staged_result
@@ -21,7 +21,7 @@ from tablework.staging import staged_result
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that fail a rule. Rejected documents go, null and empty texts among them."""
-    return _with_kept_text(apply_quality_rules(docs).where("kept"))
+    return _with_kept_text(keep_good_documents(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
