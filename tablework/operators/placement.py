@@ -11,18 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from tablework.session import task_count
+from tablework.session import PUSHED_LIST_LENGTH, task_count
 
 SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 """Write options for sorted data. Parquet indexes its pages, so a key then costs 500 rows."""
 
 LISTED_KEYS = 10_000
 PUSHED_VALUES = 200
+PUSHED_LISTS = 40
 PUSHED_RANGES = 16
 
-# Spark hands Parquet a list of up to ten values as equalities, and a longer one as a set, of which
-# the page index considers only the ends.
+# By default Spark hands Parquet a list of up to ten values as equalities, and a longer one as a
+# set, of which the page index considers only the ends.
 _VALUES_PER_LIST = 10
+# About the least that 500 rows take. With less per key, the keys leave no page to skip.
+_PAGE_BYTES = 4096
 
 
 def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,7 +35,8 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     unshuffled. A table ordered by the keys also skips the pages that cannot hold them.
     """
     wanted = wanted.select(*keys)
-    return table.where(covering_filter(wanted)).join(distinct_keys(wanted), list(keys), "left_semi")
+    could_match = table.where(covering_filter(wanted, table))
+    return could_match.join(distinct_keys(wanted), list(keys), "left_semi")
 
 
 def distinct_keys(keys: DataFrame) -> DataFrame:
@@ -44,11 +48,13 @@ def distinct_keys(keys: DataFrame) -> DataFrame:
     return keys.select(F.inline(F.array(F.struct("*")))).distinct()
 
 
-def covering_filter(keys: DataFrame) -> Column:
+def covering_filter(keys: DataFrame, table: DataFrame | None = None) -> Column:
     """A condition of bounded size, which a scan can use, that every row without a null meets.
 
     It names up to ``PUSHED_VALUES`` values of a column one by one, and covers more by ranges that
-    leave out the widest gaps. Beyond ``LISTED_KEYS`` rows it is each column's whole range.
+    leave out the widest gaps. If the ``table`` to be scanned has more pages than the first column
+    has values, it names up to ``PUSHED_LISTS`` lists of those, each as long as the session allows.
+    Beyond ``LISTED_KEYS`` rows it is each column's whole range.
     """
     names = [one.name for one in keys.schema if isinstance(one.dataType, StringType | IntegralType)]
     if not names:
@@ -57,8 +63,13 @@ def covering_filter(keys: DataFrame) -> Column:
     if len(listed) > LISTED_KEYS:
         ends = keys.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in names)).first()
         return reduce(operator.and_, (F.col(name).between(*ends[name]) for name in names))
-    values = (sorted({row[at] for row in listed} - {None}) for at in range(len(names)))
-    return reduce(operator.and_, map(_covering, map(F.col, names), values))
+    values = [sorted({row[at] for row in listed} - {None}) for at in range(len(names))]
+    conditions = list(map(_covering, map(F.col, names), values))
+    length, count = int(keys.sparkSession.conf.get(PUSHED_LIST_LENGTH)), len(values[0])
+    fits_lists = table is not None and PUSHED_VALUES < count <= PUSHED_LISTS * length
+    if fits_lists and count * _PAGE_BYTES < _stored_bytes(table):
+        conditions[0] = _in_lists(names[0], values[0], length)
+    return reduce(operator.and_, conditions)
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -71,6 +82,28 @@ def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFr
     return rows.hint("rebalance", *partition_by)
 
 
+def _stored_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _in_lists(name: str, values: list[str] | list[int], length: int) -> Column:
+    """Whether a column has one of the sorted ``values``.
+
+    Each list stands behind its range, by which a row group dismisses it in a single step.
+    """
+    is_text = isinstance(values[0], str)
+
+    def literal(value: str | int) -> str:
+        return f"CAST(X'{value.encode().hex()}' AS STRING)" if is_text else str(value)
+
+    # One text is one call into the JVM, where columns would take several per value.
+    lists = (
+        f"`{name}` >= {some[0]} AND `{name}` <= {some[-1]} AND `{name}` IN ({', '.join(some)})"
+        for some in batched(map(literal, values), length)
+    )
+    return F.expr(" OR ".join(lists))
+
+
 def _covering(key: Column, values: list[str] | list[int]) -> Column:
     def gap_before(at: int) -> int:
         low, high = values[at - 1], values[at]

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+PUSHED_LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With lists of the default ten, a lookup could name only 400 keys to Parquet's page index.
+    PUSHED_LIST_LENGTH: "250",
 }
 
 
