@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.operators.chains import path_from_first
-from tablework.operators.ordering import along, last_per_key
+from tablework.operators.ordering import along
 from tablework.operators.skew import split_hot
 from tablework.staging import stage, staged_result
 
@@ -68,10 +68,17 @@ def decide(requests: DataFrame, leases: DataFrame | None = None) -> DataFrame:
     )
 
 
-def final_leases(decided: DataFrame) -> DataFrame:
-    """The lease that each resource is left with; ``holder`` is null for a free one."""
-    states = decided.select(*RESOURCE, *_ORDER, "holder", "lease_end")
-    return last_per_key(states, RESOURCE, _ORDER).drop(*_ORDER)
+def changed_leases(decided: DataFrame) -> DataFrame:
+    """The lease that each changed resource is left with; ``holder`` is null for a freed one.
+
+    A resource is unchanged if nothing was granted, or if it was free and has been released again.
+    """
+    order = F.struct(*_ORDER)
+    ends = decided.where("outcome = 'granted'").groupBy(*RESOURCE).agg(
+        F.min_by(F.isnull("earlier_end"), order).alias("was_free"),
+        F.max_by(F.struct("holder", "lease_end"), order).alias("lease"),
+    )
+    return ends.where("NOT was_free OR lease.holder IS NOT NULL").select(*RESOURCE, "lease.*")
 
 
 def contention_report(requests: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ class LeaseArbiter(StreamJob):
     """Applies :func:`tablework.jobs.leases.decide` to each batch, carrying the leases in a table.
 
     A batch is sorted before it is decided, but a resource's batches must arrive in time order. It
-    reads and rewrites only the buckets of its own resources.
+    reads only the buckets of its own resources, and rewrites only those in which a lease changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,4 +28,4 @@ class LeaseArbiter(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         decided = materialize(leases.decide(rows, self.leases.read(for_keys=rows)))
         self.outcomes.append(decided, batch)
-        self.leases.merge(leases.final_leases(decided), batch, delete_when=F.isnull("holder"))
+        self.leases.merge(leases.changed_leases(decided), batch, delete_when=F.isnull("holder"))
