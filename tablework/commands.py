@@ -146,9 +146,12 @@ def preview(
 
 
 @command
-def compact(spark: SparkSession, table: str) -> str:
-    """Rewrite a stored table as one folder, and name the folders that it no longer needs."""
-    return "\n".join(open_table(spark, table).compact().unused_folders())
+def compact(spark: SparkSession, table: str, buckets: int = 0) -> str:
+    """Rewrite a stored table as one folder, and name the folders that it no longer needs.
+
+    A keyed table gets ``buckets``, or else one per shuffle partition.
+    """
+    return "\n".join(open_table(spark, table, buckets).compact().unused_folders())
 
 
 @command

@@ -80,7 +80,8 @@ class KeyedTable(VersionedTable):
         touched, could_match = run_together(
             self.spark,
             wanted.dropna().select(self._partition_of_row().cast("string")).distinct().collect,
-            lambda: covering_filter(wanted),
+            # Every bucket spans all keys, so it is the pages of one that the keys must leave over.
+            lambda: covering_filter(wanted, self._scan(self._known.folders[:1])),
         )
         stored = self._partitions(self._folders_of({one for (one,) in touched})).where(could_match)
         return stored.join(self._bucketed(distinct_keys(wanted)), keys, "left_semi")
@@ -222,10 +223,10 @@ class KeyedTable(VersionedTable):
         create_database(self.spark, DATABASE, f"{shared_folder(self.spark)}/{DATABASE}.db")
 
 
-def open_table(spark: SparkSession, path: str) -> VersionedTable:
+def open_table(spark: SparkSession, path: str, buckets: int | None = None) -> VersionedTable:
     """The table at ``path``, ready to be written whether or not it has keys."""
     table = VersionedTable(spark, path)
-    return KeyedTable(spark, path) if table.version().keys else table
+    return KeyedTable(spark, path, buckets=buckets) if table.version().keys else table
 
 
 def _value_of(folder: str) -> str:

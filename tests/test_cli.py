@@ -60,6 +60,8 @@ def test_commands_share_a_keyed_table(run, spark, tmp_path):
     write_rows(tmp_path / "inbox/0.parquet", "page_views", [("a", "t", "c", at(0))] * 2)
     run("count-views", tmp_path / "inbox", tmp_path / "job", table, "--no-unique")
     assert str(table) in run("compact", table)
+    run("compact", table, "--buckets", 11)
+    assert VersionedTable(spark, str(table)).version().buckets == 11
     assert 'views -> {"N":"2"}' in run("preview", table, "--rows", 5)
     assert rows(VersionedTable(spark, str(table)).read(), "sk") == [("STATISTICS",), ("SUMMARY",)]
 

@@ -8,10 +8,12 @@ from tablework.jobs import latency, leases
 from tablework.jobs.items import reads, totals, writes
 from tablework.jobs.items.lookups import LookupStore
 from tablework.jobs.items.model import item_table
+from tablework.operators import placement
 from tablework.plans.items import queries
-from tablework.session import SHUFFLE_PARTITIONS, session_setting
+from tablework.session import PUSHED_LIST_LENGTH, SHUFFLE_PARTITIONS, session_setting
+from tablework.sources.keyed import KeyedTable
 from tablework.sources.metering import metered
-from tablework.sources.versioned import Batch
+from tablework.sources.versioned import Batch, VersionedTable
 from tablework.streaming.leases import LeaseArbiter
 from tests.helpers import at, key, n, rows
 
@@ -83,6 +85,46 @@ def test_gets_and_index_lookups_read_under_a_tenth(spark, frame, store, numbers)
     assert 0 < reading.rows_read < SIZE / 10
 
 
+def test_each_of_many_scattered_keys_costs_at_most_a_page(spark, frame, tmp_path):
+    size = 3_000_000
+    items = spark.range(size).selectExpr("concat('CLIENT#', id) AS pk", "xxhash64(id) AS total")
+    stored = VersionedTable(spark, str(tmp_path), cluster_by=["pk"]).replace(items)
+    for count, list_length in ((400, "10"), (1_500, "250")):
+        numbers = random.Random(count).sample(range(size), count)
+        keys = frame("pk string", [(f"CLIENT#{number}",) for number in numbers])
+        with session_setting(spark, PUSHED_LIST_LENGTH, list_length):
+            narrowed = placement.narrowed_to(stored.read(), keys, ["pk"])
+            found, reading = metered(spark, narrowed.select("pk").collect)
+        assert sorted(map(tuple, found)) == rows(keys)
+        assert 0 < reading.rows_read <= 500 * count
+
+
+def test_many_scattered_keys_cost_at_most_a_page_in_each_bucket(spark, frame, tmp_path):
+    size, count, buckets = 2_000_000, 300, 2
+    items = spark.range(size).selectExpr("id", "xxhash64(id) AS total")
+    stored = KeyedTable(spark, str(tmp_path), ["id"], buckets=buckets).replace(items)
+    keys = frame("id bigint", zip(random.Random(2).sample(range(size), count)))
+    found, reading = metered(spark, lambda: rows(stored.read(for_keys=keys), "id"))
+    assert found == rows(keys)
+    assert 0 < reading.rows_read <= 500 * count * buckets
+
+
+@pytest.mark.parametrize(
+    ("data_type", "values"),
+    [
+        ("string", ["", "'", "\\", "${x}", "\0", "é", "\uffff", "😀", *map(str, range(600))]),
+        ("bigint", [-(2**63), 2**63 - 1, *range(-300, 300)]),
+        ("int", [-(2**31), 2**31 - 1, *range(-300, 300)]),
+    ],
+)
+def test_long_lists_of_odd_keys_lose_no_row(frame, monkeypatch, data_type, values):
+    monkeypatch.setattr(placement, "_PAGE_BYTES", 0)
+    stored = frame(f"pk {data_type}", zip([*values, None]))
+    wanted = frame(f"pk {data_type}", zip([*values[:501], *values[:5], None]))
+    kept = stored.where(placement.covering_filter(wanted, stored))
+    assert rows(kept) == sorted(zip(values[:501]))
+
+
 def test_one_clients_total_skips_most_of_a_changed_table(spark, frame, table):
     table.merge(frame("keyed_items", [("CLIENT#8", "TX#2", {"total": n(1)})]))
     client = frame("client_id string", [("8",)])
@@ -157,6 +199,23 @@ def test_a_few_lock_requests_touch_only_their_buckets(spark, inbox, tmp_path):
     assert 0 < reading.rows_read < 80_000 / 10
 
 
+def test_locks_that_end_as_they_began_rewrite_no_bucket(spark, inbox, tmp_path):
+    job, box = LeaseArbiter(spark, str(tmp_path / "job")), inbox("lease_requests")
+    held = [(number, f"held {number}", at(0), "acquire", "old", 60) for number in range(50)]
+    before = job.catch_up(box.land(held)).leases.version()
+
+    steps = [("held", "acquire"), ("held", "release"), ("free", "acquire"), ("free", "release")]
+    passing = [
+        (100 * second + number, f"{kind} {number}", at(second), op, "new", 60)
+        for second, (kind, op) in enumerate(steps, start=1)
+        for number in range(50)
+    ]
+    job.catch_up(box.land([*passing, (999, "held 7", at(9), "release", "old", None)]))
+    assert len(set(before.folders) - set(job.leases.version().folders)) == 1
+    still_held = sorted((f"held {number}", "old") for number in range(50) if number != 7)
+    assert rows(job.leases.read(), *leases.RESOURCE, "holder") == still_held
+
+
 def test_a_few_measurements_touch_only_their_buckets(spark, tmp_path):
     def measured(count, second):
         known = spark.range(count).selectExpr(
