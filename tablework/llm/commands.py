@@ -132,6 +132,11 @@ def align_tokens(spark: SparkSession, docs: str, byte_level: str, piece_model: s
     return token_alignment.align_tokenizers(spark.read.parquet(docs), byte_level, piece_model)
 
 
+def map_vocabulary(spark: SparkSession, docs: str, byte_level: str, piece_model: str) -> DataFrame:
+    """Count the documents in which each id of one tokenizer overlaps each id of the other."""
+    return token_alignment.linked_id_pairs(spark.read.parquet(docs), byte_level, piece_model)
+
+
 def store_tokens(spark: SparkSession, docs: str, store: str, tokenizer: str, end_id: int) -> str:
     """Tokenize documents into a new token store."""
     written = token_store.write_token_store(spark.read.parquet(docs), store, tokenizer, end_id)
@@ -159,6 +164,7 @@ COMMANDS = [
     pack,
     concatenate,
     align_tokens,
+    map_vocabulary,
     store_tokens,
     get_tokens,
 ]

@@ -19,6 +19,7 @@ import heapq
 import io
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -42,6 +43,7 @@ _DOC_BITS = 64 - 2 * ID_BITS
 _ENTRY = np.dtype([("pair", "<i8"), ("count", "<i8")])
 _ENTRIES_PER_BLOCK = 2048
 _CONTRIBUTIONS = ("n_best", "count_sum")
+_TOTAL = "left bigint, right bigint, count bigint, share double, is_best boolean"
 
 
 class Spiller:
@@ -90,10 +92,7 @@ def contributions(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     A link's count is the number of rows that hold its pair. It is best if no pair with the same
     left id has a higher count. ``runs`` are read several times, so they should be stored.
     """
-    if fan_in < 2:
-        raise ValueError("a merge takes at least two runs")
-    slabs = max(math.ceil(runs.select("spill").distinct().count() / fan_in), 1)
-    runs = runs.withColumn("slab", F.pmod(F.xxhash64("spill"), F.lit(slabs)))
+    runs, slabs = _in_slabs(runs, fan_in)
     counts = _counts_for_slabs(runs.select("digit", "slab", "pairs"), slabs, fan_in)
     shares = _by_digit(runs.unionByName(counts, allowMissingColumns=True), slabs).applyInArrow(
         _stream_back, "spill bigint, n_best binary, count_sum binary"
@@ -103,12 +102,37 @@ def contributions(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     )
 
 
+def totals(runs: DataFrame, radix_bits: int = RADIX_BITS, fan_in: int = FAN_IN) -> DataFrame:
+    """Every pair of a ``left`` and a ``right`` id, with its ``count`` and whether it ``is_best``.
+
+    Its ``share`` is its part of the counts of its left id. ``radix_bits`` are those of the spills.
+    """
+    runs, slabs = _in_slabs(runs, fan_in)
+    merged = _merged(runs.select("digit", "slab", "pairs"), slabs)
+    while slabs > 1:
+        slabs = math.ceil(slabs / fan_in)
+        merged = _merged(merged.withColumn("slab", F.expr(f"slab DIV {fan_in:d}")), slabs)
+    return merged.mapInArrow(partial(_as_rows, radix_bits), _TOTAL)
+
+
+def _in_slabs(runs: DataFrame, fan_in: int) -> tuple[DataFrame, int]:
+    """The runs with their ``slab`` of about ``fan_in`` spills, and the number of slabs."""
+    if fan_in < 2:
+        raise ValueError("a merge takes at least two runs")
+    slabs = max(math.ceil(runs.select("spill").distinct().count() / fan_in), 1)
+    return runs.withColumn("slab", F.pmod(F.xxhash64("spill"), F.lit(slabs))), slabs
+
+
+def _merged(runs: DataFrame, slabs: int) -> DataFrame:
+    return _by_digit(runs, slabs).applyInArrow(_merge, "digit bigint, slab bigint, pairs binary")
+
+
 def _counts_for_slabs(runs: DataFrame, slabs: int, fan_in: int) -> DataFrame:
     """For each slab, a copy of every digit's run of pairs with their counts over all slabs.
 
     Runs are merged level by level, and the result is handed down the same levels again.
     """
-    merged = _by_digit(runs, slabs).applyInArrow(_merge, "digit bigint, slab bigint, pairs binary")
+    merged = _merged(runs, slabs)
     if slabs == 1:
         return merged
     fewer = merged.withColumn("slab", F.expr(f"slab DIV {fan_in:d}"))
@@ -156,14 +180,36 @@ def _compressed(entries: Iterable[tuple[int, int]]) -> bytes:
     return b"".join([*(packer.compress(block.tobytes()) for block in blocks), packer.flush()])
 
 
+def _over_partners(combine: np.ufunc, merged: np.ndarray) -> np.ndarray:
+    """For each entry of a merged run, the combined counts of all entries with its left id."""
+    _, partners = _run_lengths(merged["pair"] >> ID_BITS)
+    return np.repeat(combine.reduceat(merged["count"], np.cumsum(partners) - partners), partners)
+
+
+def _as_rows(radix_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for frame in (frame for batch in batches for frame in batch["pairs"]):
+        merged = _all_entries(frame.as_py())
+        counts = np.ascontiguousarray(merged["count"])
+        turned, right = np.divmod(merged["pair"], 1 << ID_BITS)
+        low, high = np.divmod(turned, 1 << ID_BITS - radix_bits)
+        yield pa.record_batch(
+            {
+                "left": high << radix_bits | low,
+                "right": right,
+                "count": counts,
+                "share": counts / _over_partners(np.add, merged),
+                "is_best": counts == _over_partners(np.maximum, merged),
+            }
+        )
+
+
 def _stream_back(group: pa.Table) -> pa.Table:
     """What one digit adds to each spill's documents. The row without a spill has the counts."""
     is_counts = group["spill"].is_null()
     merged = _all_entries(group.filter(is_counts)["pairs"][0].as_py())
     pairs, counts = np.ascontiguousarray(merged["pair"]), merged["count"]
-    _, partners = _run_lengths(pairs >> ID_BITS)
-    highest = np.maximum.reduceat(counts, np.cumsum(partners) - partners)
-    worth = dict(zip(_CONTRIBUTIONS, (counts == np.repeat(highest, partners), counts), strict=True))
+    is_best = counts == _over_partners(np.maximum, merged)
+    worth = dict(zip(_CONTRIBUTIONS, (is_best, counts), strict=True))
 
     def share(run: dict) -> dict:
         own, links = _all_entries(run["pairs"]), _unpacked(run["links"])

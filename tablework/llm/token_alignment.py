@@ -69,19 +69,48 @@ def align_tokenizers(
     by one task. Every row is a document, also a repeated one or one with a null id. Other columns
     are ignored. An empty table gives no rows.
     """
+    paths, spiller = (byte_level_path, piece_model_path), Spiller(links_per_spill, radix_bits)
+    aligned, runs = _aligned_and_spilled(docs, paths, spiller, groups_as)
+    sums = pair_counts.contributions(runs, fan_in)
+    rated = aligned.join(sums.hint("shuffle_hash"), "row", "left")
+    figures = (F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum"))
+    return rated.select("doc_id", *SIZES, *figures, "groups")
+
+
+def linked_id_pairs(
+    docs: DataFrame,
+    byte_level_path: str,
+    piece_model_path: str,
+    links_per_spill: int = LINKS_PER_SPILL,
+    radix_bits: int = RADIX_BITS,
+    fan_in: int = FAN_IN,
+) -> DataFrame:
+    """The counts behind :func:`align_tokenizers`, as a map from one vocabulary to the other.
+
+    Returns every linked ``a_id`` and ``b_id``, the ``n_docs`` that link them, and whether the pair
+    ``is_best``. The ``share`` values of an A id are proportional to these counts and add up to 1,
+    so they can weigh B's embeddings or probabilities. Only ``text`` is read. Odd, long and repeated
+    texts count as they do there, and a table without links gives no rows.
+    """
+    paths, spiller = (byte_level_path, piece_model_path), Spiller(links_per_spill, radix_bits)
+    texts = docs.selectExpr("0 AS doc_id", "text")
+    _, runs = _aligned_and_spilled(texts, paths, spiller, groups_as=lambda _: F.lit(""))
+    pairs = pair_counts.totals(runs, radix_bits, fan_in)
+    return pairs.withColumnsRenamed({"left": "a_id", "right": "b_id", "count": "n_docs"})
+
+
+def _aligned_and_spilled(
+    docs: DataFrame, paths: tuple[str, str], spiller: Spiller, groups_as: Callable[[Column], Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The aligned documents under their ``row`` numbers, and the runs of their links."""
     spark, schema = docs.sparkSession, f"{_ALIGNED}, {pair_counts.RUN}"
-    files = [Path(path).read_bytes() for path in (byte_level_path, piece_model_path)]
-    shared = spark.sparkContext.broadcast({"files": files})
-    work = partial(_align, shared, Spiller(links_per_spill, radix_bits), arrow_schema(schema))
+    shared = spark.sparkContext.broadcast({"files": [Path(path).read_bytes() for path in paths]})
+    work = partial(_align, shared, spiller, arrow_schema(schema))
     rows = docs.selectExpr("monotonically_increasing_id() row", "bigint(doc_id) doc_id", "text")
     # Tokenizing costs the most, so one pass yields and stores both the documents and the runs.
     stored = stage(rows.mapInArrow(work, schema).withColumn("groups", groups_as(F.col("groups"))))
-
     runs = stored.where("spill IS NOT NULL").select(arrow_schema(pair_counts.RUN).names)
-    sums = pair_counts.contributions(runs, fan_in)
-    rated = stored.where("row IS NOT NULL").join(sums.hint("shuffle_hash"), "row", "left")
-    figures = (F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum"))
-    return rated.select("doc_id", *SIZES, *figures, "groups")
+    return stored.where("row IS NOT NULL"), runs
 
 
 class _Tokens(NamedTuple):

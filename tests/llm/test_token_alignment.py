@@ -8,9 +8,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tablework.cli import main
+from tablework.llm import commands
 from tablework.llm.corpus import PIECE_MODEL
 from tablework.llm.plans.queries import aligned_tokens
-from tablework.llm.token_alignment import align_tokenizers
+from tablework.llm.token_alignment import align_tokenizers, linked_id_pairs
 from tablework.llm.tokenizing import tokenizer_file
 from tests.helpers import bag, duckdb_rows, in_order, rows
 from tests.llm.samples import DOCS, prose
@@ -27,8 +29,8 @@ def paths(tokenizer_path):
 
 
 @pytest.fixture(scope="module")
-def plain_alignment(paths):
-    """Aligns (doc_id, text) rows byte by byte, and counts their pairs in dictionaries."""
+def plain_links(paths):
+    """Aligns one text byte by byte, and gives its links and its groups."""
     side_a, side_b = Tokenizer.from_file(paths[0]), SentencePieceProcessor(model_file=paths[1])
     side_a.encode_special_tokens = True
 
@@ -54,8 +56,15 @@ def plain_alignment(paths):
             groups[-1][1].extend([b[j]] * (j != last_j))
         return [(a[i], b[j]) for i, j in links], groups
 
+    return links_and_groups
+
+
+@pytest.fixture(scope="module")
+def plain_alignment(plain_links):
+    """Aligns (doc_id, text) rows, and counts their pairs in dictionaries."""
+
     def align(docs):
-        aligned = [(doc_id, *links_and_groups(text)) for doc_id, text in docs]
+        aligned = [(doc_id, *plain_links(text)) for doc_id, text in docs]
         counts = Counter(pair for _, links, _ in aligned for pair in set(links))
         highest = defaultdict(int)
         for (a, _), count in counts.items():
@@ -126,3 +135,32 @@ def test_the_named_query_equals_brute_force(spark, data_root, plain_alignment):
         (*figures, groups and sha256(groups.encode()).hexdigest())
         for *figures, groups in plain_alignment(docs)
     ]
+
+
+@pytest.mark.parametrize(
+    "division",
+    [{}, {"links_per_spill": 1, "radix_bits": 3, "fan_in": 2}],
+    ids=["one merge", "three levels"],
+)
+def test_the_vocabulary_map_equals_brute_force(cluttered, paths, plain_links, division):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(ODD_PARTS, k=draw.randint(1, 25))) for _ in range(300)]
+    texts += [None, "", "a▁b", prose(1, 20_000), *["A third of all rows say this."] * 150]
+    counts = Counter(pair for text in texts for pair in set(plain_links(text)[0]))
+    of_a = defaultdict(list)
+    for (a, _), count in counts.items():
+        of_a[a].append(count)
+
+    docs = cluttered(DOCS, [(None, text) for text in texts]).repartition(6)
+    assert rows(linked_id_pairs(docs, *paths, **division)) == [
+        (a, b, count, count / sum(of_a[a]), count == max(of_a[a]))
+        for (a, b), count in sorted(counts.items())
+    ]
+
+
+def test_a_vocabulary_map_from_the_command_line(spark, frame, tmp_path, paths):
+    docs, output = f"{tmp_path}/docs", f"{tmp_path}/map"
+    frame(DOCS, [(1, "1984"), (1, "1984")]).write.parquet(docs)
+    main(["map-vocabulary", docs, *paths, "--output", output], spark, commands)
+    assert rows(spark.read.parquet(output), "n_docs", "share", "is_best") == [(2, 0.2, True)] * 5
+    assert rows(linked_id_pairs(frame(DOCS, []), *paths)) == []
