@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import batched, chain
+from itertools import chain, starmap
 
 import ahocorasick
 import pyarrow as pa
@@ -15,14 +15,13 @@ from tablework.functions.encoding import utf8_text
 from tablework.functions.json_text import with_computed_once
 from tablework.operators.ordering import first_per_key, with_position
 from tablework.operators.skew import lookup_join
-from tablework.session import arrow_batch, arrow_schema
+from tablework.session import arrow_schema, python_rows, text_batches
 from tablework.sources.file_tree import read_files
 from tablework.staging import stage
 
 # The planner sees only the size of a listing, and would take the files' contents as small.
 _NEVER_BROADCAST = "merge"
 _PASSAGES_PER_SEARCH = 50_000
-_CONTEXTS_PER_BATCH = 2_000
 _LOCATED = """
     article_path string, passage string, has_article boolean, link_start int, context string"""
 
@@ -179,8 +178,8 @@ def _search(
                 yield path, passage, True, start + 1, context
 
     for batch in batches:
-        rows = chain.from_iterable(map(located, *batch.to_pydict().values()))
-        yield from (arrow_batch(some, schema) for some in batched(rows, _CONTEXTS_PER_BATCH))
+        rows = chain.from_iterable(starmap(located, python_rows(batch.columns)))
+        yield from text_batches(rows, schema)
 
 
 def _first_occurrences(passages: list[str], text: str) -> dict[str, int]:

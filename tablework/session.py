@@ -17,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 PUSHED_LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
 
+CHARACTERS_PER_BATCH = 250_000
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -112,6 +114,27 @@ def arrow_batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def python_rows(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    """The rows of Arrow ``columns``, each turned into Python values only when its turn comes.
+
+    Python takes up to four bytes for a character, so a whole batch of texts would multiply in size.
+    """
+    return (tuple(value.as_py() for value in row) for row in zip(*columns, strict=True))
+
+
+def text_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``rows`` as Arrow batches, each closed once its strings reach ``CHARACTERS_PER_BATCH``."""
+    gathered, characters = [], 0
+    for row in rows:
+        gathered.append(row)
+        characters += sum(len(value) for value in row if isinstance(value, str))
+        if characters >= CHARACTERS_PER_BATCH:
+            yield arrow_batch(gathered, schema)
+            gathered, characters = [], 0
+    if gathered:
+        yield arrow_batch(gathered, schema)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few literal rows as a DataFrame whose size the planner knows."""
     batch = arrow_batch(rows, arrow_schema(schema))

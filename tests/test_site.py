@@ -1,3 +1,4 @@
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tablework.jobs import alt_text
-from tablework.jobs.site import Site
+from tablework.jobs.site import _LOCATED, Site, _search
+from tablework.session import arrow_batch, arrow_schema
 from tests.helpers import rows, write_tree
 
 # Made up for the tests; the bytes of each image only name it.
@@ -96,6 +98,26 @@ def test_a_long_article_with_many_links_takes_linear_time(frame):
     ]
 
 
+@pytest.mark.parametrize("reach", [10, 50_000], ids=["short contexts", "long contexts"])
+def test_a_search_holds_only_a_few_articles_and_contexts_at_a_time(spark, reach):
+    # As Python strings, these articles take 100 MB together.
+    link, rest = "![](a.png)", "😀".ljust(50_000)
+    paths = [f"content/{number}.md" for number in range(500)]
+    given = arrow_schema("article_path string, passages array<string>, text string")
+    batch = arrow_batch([(path, [link], link + rest) for path in paths], given)
+    results, found = _search(reach, arrow_schema(_LOCATED), iter([batch])), []
+    tracemalloc.start()
+    try:
+        for located in results:
+            assert located["context"].unique().to_pylist() == [link + rest[:reach]]
+            found += located["article_path"].to_pylist()
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == paths
+    assert peak_bytes < 10_000_000
+
+
 def test_discovery_adds_only_unknown_links_and_reports_broken_ones(site, ledger, frame):
     known = record(HIDDEN, "../../b.png", "elsewhere", "![]()", status=alt_text.UPDATED)
     new = record(INDEX, "/a.png", "static/a.png", "![](/a.png)")
