@@ -14,8 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablework.session import python_rows, text_batches
+
 # So few plain scans take less time than one with an automaton.
 _FEW_STEPS = 32
+_NEW_TEXT = pa.schema({"text": pa.string()})
 
 Steps = Sequence[tuple[str, str]]
 
@@ -30,14 +33,18 @@ class _Edit(NamedTuple):
 def replace_in_turn(text: Column, replacements: Column) -> Column:
     """Apply an array of literal (old, new) replacements in order, each to every occurrence.
 
-    Later replacements see what earlier ones wrote. An empty ``old`` replaces nothing.
+    Later replacements see what earlier ones wrote. An empty ``old`` replaces nothing. A task works
+    on one text at a time and hands the results back as it goes.
     """
 
     @F.arrow_udf("string")
-    def replace(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        steps = ([(one["old"], one["new"]) for one in own.as_py() if one["old"]] for own in lists)
-        pairs = zip(texts.to_pylist(), steps, strict=True)
-        return pa.array((text and replaced(text, own) for text, own in pairs), pa.string())
+    def replace(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            rows = (
+                [text and replaced(text, [(one["old"], one["new"]) for one in own if one["old"]])]
+                for text, own in python_rows(columns)
+            )
+            yield from (batch["text"] for batch in text_batches(rows, _NEW_TEXT))
 
     return replace(text, replacements)
 

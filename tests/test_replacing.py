@@ -44,3 +44,31 @@ def test_the_column_function_takes_odd_rows(frame):
     texts = frame("text string, steps array<struct<old: string, new: string>>", given)
     results = texts.select(replacing.replace_in_turn(F.col("text"), F.col("steps")))
     assert in_order(results) == [("a<100>",), ("\\0",), ("",), (None,), ("a",)]
+
+
+def test_a_task_holds_only_a_few_new_texts_at_a_time(spark, monkeypatch):
+    class Counted(str):
+        alive = 0
+
+        def __del__(self):
+            type(self).alive -= 1
+
+    def with_number_alive(text, steps):
+        Counted.alive += 1
+        return Counted(f"{Counted.alive} {in_turn(text, steps)}")
+
+    monkeypatch.setattr(replacing, "replaced", with_number_alive)
+    steps = F.expr("array(struct('a' AS old, 'b' AS new))")
+    new_text = replacing.replace_in_turn(F.expr("rpad(id, 50000, 'a')"), steps)
+    alive = F.substring_index(new_text, " ", 1).cast("int")
+    counts = [count for (count,) in in_order(spark.range(500, numPartitions=1).select(alive))]
+    assert len(counts) == 500
+    assert max(counts) <= 20
+
+
+def test_new_texts_stay_with_their_rows_across_batches(frame):
+    texts = [None, "", "a😀", "a" * 300_000, "éa" * 50_000] * 8
+    given = [(number, text, [("a", str(number))]) for number, text in enumerate(texts)]
+    table = frame("number int, text string, steps array<struct<old: string, new: string>>", given)
+    results = table.select("number", replacing.replace_in_turn(F.col("text"), F.col("steps")))
+    assert in_order(results) == [(one, text and in_turn(text, steps)) for one, text, steps in given]
